@@ -51,12 +51,14 @@ def fit(volumes: DataFrame) -> DataFrame:
         mean_records="avg(records)",
         weight="sum(records) - max(records) + 1",
     )
-    neighbours = "array(struct(-1, 1), struct(0, 2), struct(1, 1))"
+    # An hour leans toward its neighbours by no more than its own noise, so a job at a fixed hour stays sharp.
+    neighbours = "array(struct(-1, 0.25D), struct(0, 0.5D), struct(1, 0.25D))"
+    own, nearby = "max(IF(shift = 0, weight, NULL))", "sum(weight * factor)"
     smoothed = summarize(
         hours.selectExpr("*", f"inline({neighbours}) AS (shift, factor)"),
         ["table_name", "pmod(hour_of_day + shift, 24) AS hour_of_day"],
         mean_records="max(IF(shift = 0, mean_records, NULL))",
-        weight="sum(weight * factor)",
+        weight=f"least(greatest({nearby}, {own} - sqrt({own})), {own} + sqrt({own}))",
     ).selectExpr("*", "weight / sum(weight) OVER (PARTITION BY table_name) AS share")
     stopped = f"last_day.records = 0 AND IF(last_day.weekend, weekend_level, weekday_level) >= {STOPPED_LEVEL}"
     return smoothed.join(levels.where("total > 0"), "table_name").selectExpr(
