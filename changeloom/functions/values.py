@@ -47,7 +47,8 @@ def typed(text: str, sql_type: str) -> str:
     form = _FORMS.get(sql_type.partition("(")[0])
     if form:
         whole_text = literal(rf"\A(?:{form})\z")
-        text = f"regexp_extract({text}, {whole_text}, 0)"
+        # Null, not the empty string, for no match: a cast that fails costs an exception.
+        text = f"get(regexp_extract_all({text}, {whole_text}, 0), 0)"
     value = f"try_cast({text} AS {sql_type})"
     if sql_type == "DOUBLE":
         return f"IF(abs({value}) < DOUBLE('Infinity'), {value}, NULL)"

@@ -92,9 +92,14 @@ class TableLoad:
         except Exception as error:
             return self._fail(error, start)
 
-    def from_batch(self, records: DataFrame, spec: TableSpec, progress: Mapping[str, int] | None = None) -> LoadResult:
-        """Merge records whatever their landing keys, and commit a stream's ``progress`` with them."""
-        reached = self.target.commit.checkpoint or 0
+    def from_batch(
+        self, records: DataFrame, spec: TableSpec, progress: Mapping[str, int] | None = None, checkpoint: int = 0
+    ) -> LoadResult:
+        """Merge records whatever their landing keys, and commit a stream's ``progress`` with them.
+
+        The logged checkpoint never goes back, neither behind the last commit's nor behind ``checkpoint``.
+        """
+        reached = max(self.target.commit.checkpoint or 0, checkpoint)
         try:
             extent = batches.measure_batch(records, spec)
             extent = replace(extent, last_landing_key=max(extent.last_landing_key or 0, reached))
@@ -125,7 +130,7 @@ class TableLoad:
             if not current.is_small():
                 batch = replace(batch, rows=scratch.enter_context(staged(batch.rows)))
             draft = self._write(current, batch)
-            self._commit(draft, extent.last_landing_key if extent.records else None, progress)
+            self._commit(draft, extent.last_landing_key or None, progress)
         return LoadResult(
             self.target.table, Status.SUCCESS, None, extent.last_landing_key, extent.records, self._counts
         )
@@ -157,8 +162,7 @@ class TableLoad:
         if self._options.before_commit:
             self._options.before_commit(draft)
         seconds = round(monotonic() - self._started, 3)
-        logged_key = self.target.commit.checkpoint if checkpoint is None else checkpoint
-        attributes = self._attributes(last_landing_key=logged_key, duration_seconds=seconds)
+        attributes = self._attributes(last_landing_key=checkpoint, duration_seconds=seconds)
         self.target.publish(self._run_time, attributes, draft.snapshot, checkpoint, progress)
 
     def _fail(self, error: Exception, start: int) -> LoadResult:

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 
 from changeloom.functions.documents import members, text, with_documents
 from changeloom.functions.sql import literal
-from changeloom.functions.values import PLACEHOLDER, holds_placeholder, is_misfit
+from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
 from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
 from changeloom.operators.grouping import summarize
 from changeloom.sources.scratch import stage_unless_small
 from changeloom.tables import TableSpec
 
-# A payload can only hold the placeholder if its text does, plainly or with escapes.
-MAY_HOLD_PLACEHOLDER = rf"(contains(record_content, '{PLACEHOLDER}') OR contains(record_content, '\\u00'))"
+# A payload can only hold the placeholder if its text does, plainly or with an escaped letter.
+MAY_HOLD_PLACEHOLDER = rf"""(contains(record_content, '{PLACEHOLDER}')
+    OR (contains(record_content, '\\u00') AND record_content RLIKE 'u00[5-7]'))"""
+
+# In a text without escapes, the name before each placeholder. It may be a nested member's.
+_NAMES_BEFORE_PLACEHOLDERS = f"""transform(split(record_content, '"{PLACEHOLDER}"'),
+    piece -> substring_index(substring_index(piece, '"', -2), '"', 1))"""
 
 
 @dataclass(frozen=True)
@@ -26,15 +31,21 @@ class BatchExtent:
 
 
 def measure_batch(records: DataFrame, spec: TableSpec) -> BatchExtent:
-    """Scan a batch once. Only payloads that may hold the placeholder are parsed."""
-    names = ", ".join(literal(column.name) for column in spec.value_columns) or "NULL"
-    left_out = f"(name, value) -> name IN ({names}) AND {holds_placeholder('value')}"
-    flags = with_documents(records, payload=f"IF({MAY_HOLD_PLACEHOLDER}, record_content, NULL)").selectExpr(
-        "landing_key",
-        f"posexplode_outer(map_keys(map_filter({members('payload')}, {left_out}))) AS (place, column_name)",
+    """Scan a batch once. The raw text tells which payloads and members are worth a look."""
+    names = f"array({', '.join(literal(column.name) for column in spec.value_columns) or 'STRING(NULL)'})"
+    suspects = f"""CASE
+        WHEN {MAY_HOLD_PLACEHOLDER} IS NOT TRUE THEN NULL
+        WHEN contains(record_content, '\\\\') THEN {names}
+        ELSE array_intersect({_NAMES_BEFORE_PLACEHOLDERS}, {names}) END"""
+    suspected = records.selectExpr("landing_key", "record_content", f"{suspects} AS suspects")
+    parsed = with_documents(suspected, payload="IF(size(suspects) > 0, record_content, NULL)")
+    flags = parsed.selectExpr("landing_key", "suspects", f"{members('payload')} AS members").selectExpr(
+        "*", "posexplode_outer(suspects) AS (place, name)"
     )
     (extent,) = flags.selectExpr(
-        "count_if(coalesce(place, 0) = 0)", "max(landing_key)", "collect_set(column_name)"
+        "count_if(coalesce(place, 0) = 0)",
+        "max(landing_key)",
+        f"collect_set(IF({is_placeholder('CAST(members[name] AS STRING)')}, name, NULL))",
     ).collect()
     return BatchExtent(extent[0], extent[1], frozenset(extent[2]))
 
@@ -55,3 +66,9 @@ def without_stale(pending: DataFrame, applied: DataFrame, spec: TableSpec) -> Da
     compared = decode(pending, spec).join(stage_unless_small(reached), spec.key_aliases, "left")
     stale = f"{is_change(spec)} AND {SOURCE_POSITION} <= reached"
     return compared.where(f"({stale}) IS NOT TRUE").selectExpr(*pending.columns)
+
+
+def sharing_keys_with(records: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes among ``records``, still raw, whose key also has a change among ``others``."""
+    keys = stage_unless_small(changes(others, spec).select(*spec.key_aliases).distinct())
+    return changes(records, spec).join(keys, spec.key_aliases, "left_semi").selectExpr(*records.columns)

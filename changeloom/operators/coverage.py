@@ -83,19 +83,23 @@ def checkpointed_runs(events: DataFrame, tables: Collection[str], schema: str) -
     return furthest.select("table_name", "logged_at", "run.*")
 
 
-def missed_records(logs: Logs, runs: DataFrame) -> DataFrame:
-    """Records loaded after a run's checkpoint had already passed their landing key.
+def skipped_logs(logs: Logs, runs: DataFrame) -> Logs:
+    """Of each log, the records loaded after a checkpoint had passed their key, with ``passed_at``.
 
-    The search reads landing keys and load times only; just the hits are parsed.
+    The search reads landing keys and load times only, and parses nothing.
     """
     arrivals = union_over(logs, lambda _, records: _arrivals(records))
     passed = _with_first_run_reaching(_stack(arrivals, runs), ["table_name"])
     missed = stage_unless_small(
-        passed.where("reached_at < load_time").select("table_name", "landing_key", "reached_at")
+        passed.where("reached_at < load_time").selectExpr("table_name", "landing_key", "reached_at AS passed_at")
     )
-    hits = [(spec, records.join(missed, ["table_name", "landing_key"])) for spec, records in logs]
-    return decode_all(hits).selectExpr(
-        "table_name", "landing_key", "row_key", "dw_created_date AS load_time", "reached_at AS passed_at"
+    return [(spec, records.join(missed, ["table_name", "landing_key"])) for spec, records in logs]
+
+
+def missed_records(logs: Logs, runs: DataFrame) -> DataFrame:
+    """The records of :func:`skipped_logs`, with their keys."""
+    return decode_all(skipped_logs(logs, runs)).selectExpr(
+        "table_name", "landing_key", "row_key", "dw_created_date AS load_time", "passed_at"
     )
 
 

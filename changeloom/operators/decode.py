@@ -14,6 +14,7 @@ from changeloom.functions.documents import JSON_SPACE, evaluate_once, member, me
 from changeloom.functions.sql import LONG_MAX, literal
 from changeloom.functions.times import from_millis, valid_millis
 from changeloom.functions.values import holds_placeholder, kind_of, typed
+from changeloom.sources.scratch import spread
 from changeloom.tables import MappedColumn, TableSpec
 
 # Payload members that describe the change and are not columns of the row.
@@ -79,22 +80,23 @@ def decode(records: DataFrame, spec: TableSpec | None = None) -> DataFrame:
 
 def parse(records: DataFrame) -> DataFrame:
     """Add the documents ``metadata`` and ``payload`` and nothing else."""
-    return with_documents(records, metadata="record_metadata", payload="record_content")
+    return with_documents(spread(records, "landing_key"), metadata="record_metadata", payload="record_content")
 
 
 def parse_payload(records: DataFrame) -> DataFrame:
     """Add ``payload`` alone, so that the metadata is not even read."""
-    return with_documents(records, payload="record_content")
+    return with_documents(spread(records, "landing_key"), payload="record_content")
 
 
 def parse_metadata(records: DataFrame) -> DataFrame:
     """Add ``metadata`` alone, so that the payload is not even read."""
-    return with_documents(records, metadata="record_metadata")
+    return with_documents(spread(records, "landing_key"), metadata="record_metadata")
 
 
-def with_record_time(parsed: DataFrame) -> DataFrame:
-    """Add ``record_time``, the moment the message was created."""
-    millis = parsed.selectExpr("*", f"{typed(text('metadata', 'CreateTime'), 'BIGINT')} AS record_time")
+def with_record_time(parsed: DataFrame, only_if: str = "true") -> DataFrame:
+    """Add ``record_time``, the moment the message was created, on the rows that meet ``only_if``."""
+    created = typed(text("metadata", "CreateTime"), "BIGINT")
+    millis = parsed.selectExpr("*", f"IF({only_if}, {created}, NULL) AS record_time")
     return millis.withColumn("record_time", F.expr(from_millis(valid_millis("record_time"))))
 
 

@@ -14,14 +14,16 @@ from changeloom.operators.decode import (
     OPERATION,
     Logs,
     changes_of_all,
+    decode_all,
     key_values,
     message_key_value,
     parse,
     parse_metadata,
     payload_value,
     union_over,
+    with_record_time,
 )
-from changeloom.operators.grouping import summarize
+from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.sequence import KeyedSequence, max_before, previous
 from changeloom.tables import TableSpec
 
@@ -102,6 +104,30 @@ def overtaken_changes(logs: Logs, checkpoints: Mapping[str, int]) -> DataFrame:
     )
 
 
+def unannounced_tombstones(logs: Logs) -> DataFrame:
+    """Keys whose last message is a tombstone although their newest change is no delete.
+
+    The connector follows every delete with a tombstone, and loads ignore tombstones.
+    So such a key has probably lost its delete, and its row stays live for ever.
+    """
+    messages = with_record_time(decode_all(logs)).where("row_id IS NOT NULL")
+    keys = summarize(
+        messages.selectExpr("*", f"{IS_TOMBSTONE} AS is_tombstone", "payload IS NOT NULL AS is_change"),
+        ["table_name", "row_id", "row_key"],
+        tombstone="max(struct(record_time, landing_key)) FILTER (WHERE is_tombstone)",
+        change=newest("struct(record_time, landing_key, operation)", "is_change"),
+    )
+    lost = keys.where("change.operation IS DISTINCT FROM 'd' AND tombstone.record_time >= change.record_time")
+    return lost.selectExpr(
+        "table_name",
+        "row_key",
+        "tombstone.landing_key AS tombstone_landing_key",
+        "tombstone.record_time AS tombstone_time",
+        "change.landing_key AS last_change_landing_key",
+        "change.operation AS last_operation",
+    )
+
+
 def missing_offsets(records: DataFrame) -> DataFrame:
     """The holes in the offsets of each topic partition.
 

@@ -79,10 +79,10 @@ def reduce_batch(records: DataFrame, spec: TableSpec, flagged: Collection[str])
         else:
             image.append(f"{payload_value(column, 'upsert.payload')} AS value_{index}")
     per_key = summarize(
-        with_record_time(changes(records, spec)),
+        with_record_time(changes(records, spec), only_if=IS_DELETE),
         spec.key_aliases,
         changes="count(*)",
-        winner=newest(f"struct(landing_key, operation, IF({IS_DELETE}, record_time, NULL) AS delete_time)"),
+        winner=newest("struct(landing_key, operation, record_time)"),
         upsert=newest("struct(operation, payload)", IS_UPSERT),
         **recovered,
     )
@@ -91,7 +91,7 @@ def reduce_batch(records: DataFrame, spec: TableSpec, flagged: Collection[str])
         "changes",
         "winner.landing_key AS winner_landing_key",
         "winner.operation AS winner_operation",
-        "winner.delete_time AS winner_delete_time",
+        "winner.record_time AS winner_delete_time",
         "upsert.operation AS upsert_operation",
         *image,
     )
@@ -162,6 +162,19 @@ def rows_after(effects: DataFrame) -> DataFrame:
     return effects.where("stored OR inserted").select("after.*")
 
 
+def change_feed(effects: DataFrame) -> DataFrame:
+    """The target rows that a merge touched, for readers that follow the table instead of rescanning it.
+
+    ``change_type`` is BEFORE for a stored row as it was, and INSERT, UPDATE or
+    DELETE for a row as it is afterwards.
+    """
+    outcome = "CASE WHEN deleted THEN 'DELETE' WHEN inserted THEN 'INSERT' ELSE 'UPDATE' END"
+    images = effects.where("inserted OR updated OR deleted").selectExpr(
+        f"stack(2, IF(stored, 'BEFORE', NULL), before, {outcome}, after) AS (change_type, image)"
+    )
+    return images.where("change_type IS NOT NULL").select("change_type", "image.*")
+
+
 def preview(target: DataFrame, batch: ReducedBatch) -> DataFrame:
     """One row per key of the batch, naming what a merge would do to it."""
     spec = batch.spec

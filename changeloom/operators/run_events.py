@@ -1,5 +1,6 @@
 """Reading the run log: attributes, checkpoints and the everyday monitoring lists."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,15 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import typed
 from changeloom.operators.grouping import summarize
 from changeloom.sources.run_log import APPLY_OPERATION, EVENT_COLUMNS
+from changeloom.sources.scratch import spread
 
 IS_SUCCESS = "(record_type = 'INFO' AND run_status = 'SUCCESS')"
 IS_FAILURE = "(run_status = 'FAILED')"
 
 TARGET = ("table_name", "target_schema")
 
+_TAIL_MARGIN = 20
+
 _TEXT_ATTRIBUTES = {
     "table_name": "table_name",
     "target_schema": "schema",
@@ -34,7 +38,7 @@ _COUNT_ATTRIBUTES = (
 
 def with_attributes(events: DataFrame) -> DataFrame:
     """Add the typed attributes. Each is null if absent, a misfit, or in unreadable JSON."""
-    return with_documents(events, attributes="record_attributes").selectExpr(
+    return with_documents(spread(events, "logged_at"), attributes="record_attributes").selectExpr(
         *EVENT_COLUMNS,
         *(f"{text('attributes', name)} AS {alias}" for alias, name in _TEXT_ATTRIBUTES.items()),
         *(f"{typed(text('attributes', name), 'BIGINT')} AS {name}" for name in _COUNT_ATTRIBUTES),
@@ -83,21 +87,31 @@ def recent_events(events: DataFrame, since: datetime, limit: int = 100) -> DataF
 
 
 def recent_counts(events: DataFrame, limit: int = 50) -> DataFrame:
-    """The row counts of the newest events that name a table."""
-    counts = with_attributes(events).selectExpr(
-        "table_name",
-        "record_processed AS records",
-        "insert_count AS inserts",
-        "update_count AS updates",
-        "delete_count AS deletes",
-        "logged_at",
-    )
-    return _newest(counts.where("table_name IS NOT NULL"), limit, counts.columns)
+    """The row counts of the newest events that name a table.
+
+    The log is parsed whole only if its newest events hold too few of those.
+    """
+
+    def counts_of(rows: DataFrame) -> DataFrame:
+        counts = with_attributes(rows).selectExpr(
+            "table_name",
+            "record_processed AS records",
+            "insert_count AS inserts",
+            "update_count AS updates",
+            "delete_count AS deletes",
+            "logged_at",
+        )
+        return counts.where("table_name IS NOT NULL")
+
+    counts = counts_of(_tail(events, limit * _TAIL_MARGIN))
+    if counts.count() < limit:
+        counts = counts_of(events)
+    return _newest(counts, limit, counts.columns)
 
 
 def recent_statuses(events: DataFrame, since: datetime, limit: int = 100) -> DataFrame:
     """Table, operation, status and row count of the newest events since a moment."""
-    statuses = with_attributes(logged_since(events, since)).selectExpr(
+    statuses = with_attributes(_tail(logged_since(events, since), limit)).selectExpr(
         "table_name", "operation", "run_status", "logged_at", "record_processed AS records"
     )
     return _newest(statuses, limit, statuses.columns)
@@ -126,5 +140,11 @@ def failures(events: DataFrame, since: datetime) -> DataFrame:
     return with_attributes(failed).select(*EVENT_COLUMNS, *TARGET, "error_text").orderBy(F.desc("logged_at"))
 
 
-def _newest(rows: DataFrame, limit: int, tie_breakers) -> DataFrame:
+def _tail(events: DataFrame, size: int) -> DataFrame:
+    """The newest ``size`` events and all that tie with them, found from the time column alone."""
+    times = events.select("logged_at").orderBy(F.desc("logged_at")).limit(size).collect()
+    return logged_since(events, times[-1].logged_at) if times else events
+
+
+def _newest(rows: DataFrame, limit: int, tie_breakers: Sequence[str]) -> DataFrame:
     return rows.orderBy(F.desc("logged_at"), *map(F.asc_nulls_last, tie_breakers)).limit(limit)

@@ -10,6 +10,12 @@ from changeloom.plans.business import SUBSCRIPTION, log_of, main_logs, open_lake
 from changeloom.sources.scratch import store
 
 
+def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records that the configured tables' next loads will read: all above their checkpoints."""
+    lake = open_lakehouse(spark, data_dir)
+    return Checkpoints(lake, lake.configured_tables()).pending()
+
+
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription's log as a typed change feed: operation, position, key and columns."""
     return typed_feed(log_of(open_lakehouse(spark, data_dir), SUBSCRIPTION), SUBSCRIPTION)

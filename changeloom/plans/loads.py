@@ -10,6 +10,7 @@ from changeloom.functions.sql import literal
 from changeloom.jobs.apply import Draft, LoadOptions, MisfitError
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.load import catch_up, load_groups, load_table, load_tables, load_whole_log
+from changeloom.jobs.repair import apply_missed
 from changeloom.jobs.results import LoadResult, RunReport, Status
 from changeloom.jobs.totals import LiveTotals
 from changeloom.operators import merge
@@ -18,6 +19,7 @@ from changeloom.operators.cells import cells, no_cells
 from changeloom.plans.business import INVOICE_LINE, MAIN_TABLES, SUBSCRIPTION, log_of, open_lakehouse
 from changeloom.sources.frames import local_frame
 from changeloom.sources.lakehouse import Lakehouse
+from changeloom.sources.scratch import store
 from changeloom.tables import TableSpec
 
 COUNT_COLUMNS = "insert_count BIGINT, update_count BIGINT, delete_count BIGINT, record_processed BIGINT"
@@ -136,6 +138,26 @@ def apply_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame
     return _stacked(attempts).selectExpr("INT(attempt) AS attempt", "* EXCEPT (attempt)")
 
 
+def repair_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the subscription records that loads skipped, without replaying other keys; return the table."""
+    lake = open_lakehouse(spark, data_dir)
+    apply_missed(lake, SUBSCRIPTION).raise_if_failed()
+    return lake.target(SUBSCRIPTION.name).read()
+
+
+def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load invoice_line and write the rows it touched, before and after, for downstream readers."""
+    lake = open_lakehouse(spark, data_dir)
+    feeds = [lake.target(INVOICE_LINE.name).read().selectExpr("'' AS change_type", "*").limit(0)]
+
+    def capture(draft: Draft) -> None:
+        if draft.effects is not None:
+            feeds.append(store(merge.change_feed(draft.effects), lake.new_output("invoice_line_changes")))
+
+    load_table(lake, INVOICE_LINE, LoadOptions(before_commit=capture)).raise_if_failed()
+    return feeds[-1]
+
+
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what subscription's next load would do to each key. Nothing is committed."""
     lake = open_lakehouse(spark, data_dir)

@@ -52,6 +52,11 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.overtaken_changes(main_logs(lake), Checkpoints(lake, MAIN_NAMES).as_dict())
 
 
+def lost_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that a tombstone shows to be gone although no delete came, so that their rows stay live."""
+    return delivery.unannounced_tombstones(main_logs(open_lakehouse(spark, data_dir)))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages, seen as holes in the offsets of each topic partition."""
     return delivery.missing_offsets(open_lakehouse(spark, data_dir).landing.read())

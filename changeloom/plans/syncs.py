@@ -12,7 +12,8 @@ from changeloom.jobs.load import sync_and_load
 from changeloom.jobs.results import SyncResult
 from changeloom.operators.cells import cells, no_cells
 from changeloom.operators.discovery import message_keys
-from changeloom.plans.business import INVOICE_LINE, SUBSCRIPTION, open_lakehouse
+from changeloom.operators.run_events import logged_since, with_attributes
+from changeloom.plans.business import INVOICE_LINE, MAIN_NAMES, SUBSCRIPTION, open_lakehouse
 from changeloom.sources.frames import local_frame
 from changeloom.tables import GUARD_NAME
 
@@ -71,6 +72,14 @@ def sync_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(gained, tables), no_cells(spark).selectExpr("'' AS table_name", "*"))
 
 
+def daily_job_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync and load the main tables, then read back what the job logged: syncs, loads and heartbeats."""
+    lake = open_lakehouse(spark, data_dir)
+    sync_and_load(lake, MAIN_NAMES)
+    logged = with_attributes(logged_since(lake.run_log.read_own(), lake.now()))
+    return logged.drop("record_attributes", "error_text", "duration_seconds")
+
+
 def backfill_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the fields that subscription's past loads passed over, and add them to its target."""
     return backfill_columns(open_lakehouse(spark, data_dir), SUBSCRIPTION)

@@ -44,10 +44,12 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """All events."""
-        if not self.folder.exists():
-            return self.read_inherited()
+        return self.read_inherited().union(self.read_own()) if self.folder.exists() else self.read_inherited()
+
+    def read_own(self) -> DataFrame:
+        """The events in the state folder alone."""
         reader = self.inputs.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
-        return self.read_inherited().union(reader.json(self.folder.path))
+        return reader.json(self.folder.create().path)
 
     def read_inherited(self) -> DataFrame:
         """The events of the input table alone."""

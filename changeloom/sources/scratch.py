@@ -12,6 +12,7 @@ from changeloom.sources.files import Folder, hadoop_path
 
 SMALL_BYTES_SETTING = "spark.changeloom.smallInputBytes"
 _DEFAULT_SMALL_BYTES = 8 * 2**20
+_BYTES_PER_PARSE_TASK = 2**18
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -35,15 +36,18 @@ def is_small(frame: DataFrame) -> bool:
 
     A frame that reads no files has an unknown size and is not small.
     """
-    spark = frame.sparkSession
-    files = frame.inputFiles()
-    remaining = small_bytes(spark)
-    for file in files:
-        file_system, path = hadoop_path(spark, unquote(file))
-        remaining -= file_system.getFileStatus(path).getLen()
-        if remaining < 0:
-            return False
-    return bool(files)
+    return bool(_small_file_sizes(frame))
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small input's rows out to idle cores, ahead of costly work per row.
+
+    Spark sizes tasks by compressed bytes, so it gives a few megabytes of JSON to
+    one task although parsing them takes seconds. Larger inputs are left alone.
+    """
+    sizes = _small_file_sizes(rows)
+    tasks = min(sum(sizes) // _BYTES_PER_PARSE_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, by) if tasks >= 2 * max(len(sizes), 1) else rows
 
 
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +85,18 @@ def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
         file_system.delete(path, True)
 
 
+def _small_file_sizes(frame: DataFrame) -> list[int]:
+    """The sizes of a frame's files, or none if they exceed :func:`small_bytes` together."""
+    spark = frame.sparkSession
+    sizes, limit = [], small_bytes(spark)
+    for file in [] if frame.isStreaming else frame.inputFiles():
+        file_system, path = hadoop_path(spark, unquote(file))
+        sizes.append(file_system.getFileStatus(path).getLen())
+        if sum(sizes) > limit:
+            return []
+    return sizes
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="changeloom-")

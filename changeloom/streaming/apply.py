@@ -13,10 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from changeloom.functions.sql import lookup
 from changeloom.jobs.apply import LoadOptions, TableLoad
+from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.concurrency import JobPool
 from changeloom.jobs.results import LoadResult, RunReport, Status
 from changeloom.jobs.sync import sync_from
 from changeloom.operators import discovery
+from changeloom.operators.coverage import is_pending
+from changeloom.sources.files import Journal
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.run_log import APPLY_OPERATION
 from changeloom.sources.scratch import staged
@@ -34,6 +37,20 @@ class _LoadingStream(StreamJob):
         super().__init__(lake, name)
         self._options = options
 
+    def landing_stream(self, tables: Collection[str]) -> DataFrame:
+        """The tables' landing records above the checkpoints they had when this stream first read them.
+
+        That bound is stored and never moves, so a record that appears late is still applied.
+        """
+        journal = Journal(self.folder / "start")
+        number, starts = journal.latest()
+        starts = starts or {}
+        if new := [table for table in tables if table not in starts]:
+            options = self._options
+            starts |= Checkpoints(self.lake, new, options.schema, options.checkpoint_lifetime).as_dict()
+            journal.append(number, starts)
+        return self.lake.landing.stream(tables).where(is_pending(starts))
+
     def _last_batch(self, table: str, identity: str) -> int:
         return self.lake.target(table, self._options.schema).commit.stream_batches.get(identity, -1)
 

@@ -1,15 +1,18 @@
 """Starting a stream with stored progress."""
 
+from abc import ABC, abstractmethod
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeloom.operators.decode import Logs
 from changeloom.sources.lakehouse import Lakehouse
 
 TEN_MINUTES = "10 minutes"
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A named stream whose progress and outputs live in one folder of the lakehouse."""
 
     def __init__(self, lake: Lakehouse, name: str):
@@ -17,17 +20,18 @@ class StreamJob:
         self.folder = (lake.state / "streams").named(name)
         self._progress = self.folder / "progress"
 
-    def start(self, source, interval: str | None = TEN_MINUTES) -> StreamingQuery:
+    def start(self, source: DataFrame | Logs, interval: str | None = TEN_MINUTES) -> StreamingQuery:
         """Process ``source`` every ``interval``; with None, process what is there and stop."""
         writer = self._writer(source).option("checkpointLocation", self._progress.path)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def drain(self, source) -> None:
+    def drain(self, source: DataFrame | Logs) -> None:
         """Process what has arrived since the last stop, then stop again."""
         self.start(source, interval=None).awaitTermination()
 
-    def _writer(self, source) -> DataStreamWriter:
-        raise NotImplementedError
+    @abstractmethod
+    def _writer(self, source: DataFrame | Logs) -> DataStreamWriter:
+        """The transformation of ``source`` and its sink."""
 
     def _identity(self) -> str:
         """Names this series of batch ids. It is kept with the progress, so both start over together."""

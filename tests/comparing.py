@@ -1,23 +1,11 @@
 """Setting a plan's rows against its brute-force version."""
 
-import inspect
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-from changeloom import plans
 from tests.naive import estimates, loading, logs, runs
 from tests.naive.world import World, nulls_last
 
 
-def all_plans() -> list:
-    """Every function of ``(spark, data_dir)`` in the plans package."""
-    modules = (import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
-    functions = (function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction))
-    return [function for function in functions if list(inspect.signature(function).parameters) == ["spark", "data_dir"]]
-
-
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets, allowing floats to differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=lambda row: nulls_last(*row)) for rows in (actual, expected))

@@ -1,7 +1,9 @@
 """Loads and syncs, as three separate statements over lists of dictionaries."""
 
 from datetime import datetime, timedelta
+from itertools import zip_longest
 
+from tests.naive import runs
 from tests.naive.world import (
     AUDIT,
     COLUMNS,
@@ -195,6 +197,34 @@ def scheduled_apply_runs(world):
         yield at, len(batch), *counts, checkpoint, len(rows), len(live), sum(r.get("amount") or 0 for r in live)
 
 
+def repair_missed_records(world):
+    consumed = world.consumed("subscription")
+    missed = {row[1] for row in runs.missed_by_checkpoint(world) if row[0] == "subscription"}
+    keys = by_key(record for record in consumed if record.id in missed)
+    batch = [record for record in consumed if record.change and record.key in keys]
+    return _listed("subscription", _after(world, "subscription", batch))
+
+
+def load_change_feed(world):
+    table = "invoice_line"
+    for old, new in zip_longest(_listed(table, world.target(table)), _listed(table, _after(world, table))):
+        if old != new:
+            yield "DELETE" if new[-2] else "UPDATE" if old else "INSERT", *new
+            if old:
+                yield "BEFORE", *old
+
+
+def daily_job_events(world):
+    control = world.control()
+    for table in KEYS:
+        status, new = sync(control, table, world.logs[table], window(world.logs[table], "DEFAULT"))
+        level, added = (("WARNING", "SKIPPED"), None) if status.startswith("NO_") else (("INFO", "SUCCESS"), len(new))
+        yield NOW, *level, table, None, "DDL_SYNC", *[None] * 5, added
+    for table, _, *counts, total, key in _load_many(world, {table: world.checkpoint(table) for table in KEYS}):
+        if key:
+            yield NOW, "INFO", "SUCCESS", table, "IMPORT", "STREAMS_PROCESSOR", total, *counts, key, None
+
+
 def merge_dry_run(world):
     before, after = (
         group(rows, lambda row: (row["subscription_id"],))

@@ -35,6 +35,10 @@ def _real_values(records, name):
     return [record.fields[name] for record in records if is_real(record.fields[name])]
 
 
+def incremental_scan(world):
+    return [(table, r.id, *r.texts, r.loaded) for table in world.configured() for r in world.pending(table)]
+
+
 def decode_changes(world):
     log = world.logs[SUBSCRIPTION]
     return [(r.id, r.op, r.op_class, r.ms, r.lsn, r.created, *r.values()) for r in log if not r.tombstone]
@@ -327,6 +331,14 @@ def out_of_order_changes(world):
                     yield table, change.id, row_key(key), max(other.ms for other in ahead) - change.ms, crosses
 
 
+def lost_deletes(world):
+    for (table, key), records in group(world.main, lambda record: (record.table, record.key)).items():
+        last = newest(record for record in records if record.change)
+        tombstone = max(((r.created, r.id) for r in records if r.tombstone and r.created), default=None)
+        if last and last.created and tombstone and not last.delete and tombstone[0] >= last.created:
+            yield table, row_key(key), tombstone[1], tombstone[0], last.id, last.op
+
+
 def offset_gaps(world):
     offsets = defaultdict(set)
     for record in world.records:
