@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.sql import literal
 
-JSON_SPACE = r"' \t\r\n'"
+_JSON_SPACE = r"' \t\r\n'"
 
 # Spark's parser stops after the first value and ignores what follows it. Each
 # text is therefore parsed as [text, marker]: the marker is the second element
@@ -54,7 +54,7 @@ def members(document: str, *names: str) -> str:
 
 
 def _parse(source: str) -> str:
-    opens_object = f"startswith(trim(LEADING {JSON_SPACE} FROM {source}), '{{')"
+    opens_object = f"startswith(trim(LEADING {_JSON_SPACE} FROM {source}), '{{')"
     return f"IF({opens_object}, try_parse_json(concat('[', {source}, ',{_MARKER}]')), NULL)"
 
 

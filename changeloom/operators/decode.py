@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.documents import JSON_SPACE, evaluate_once, member, members, text, with_documents
+from changeloom.functions.documents import evaluate_once, member, members, text, with_documents
 from changeloom.functions.sql import LONG_MAX, literal
 from changeloom.functions.times import from_millis, valid_millis
 from changeloom.functions.values import holds_placeholder, kind_of, typed
@@ -21,10 +21,9 @@ from changeloom.tables import MappedColumn, TableSpec
 SYSTEM_MEMBERS = ("__op", "__deleted", "__source_ts_ms", "__lsn", "__table")
 _SYSTEM_LIST = ", ".join(map(literal, SYSTEM_MEMBERS))
 
-IS_TOMBSTONE = (
-    "(record_content IS NULL OR substring(trim(record_content), 2, 1) = ''"
-    f" OR trim(BOTH {JSON_SPACE} FROM record_content) = 'null')"
-)
+# Under two characters without outer spaces, or JSON null.
+_NEXT_TO_NOTHING = r"(?s)\A(?: *+.? *+|[ \t\r\n]*+null[ \t\r\n]*+)\z"
+IS_TOMBSTONE = f"(record_content IS NULL OR record_content RLIKE {literal(_NEXT_TO_NOTHING)})"
 
 # Both are null for a record without an operation.
 IS_DELETE = "(operation = 'd')"

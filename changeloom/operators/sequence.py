@@ -183,6 +183,7 @@ def _segment(cuts: list[list[int]], key_hash: str, order: str) -> str:
     hot_keys = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in cuts}))
     steps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length())))
     table = f"from_json('{json.dumps(cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
-    reached = f"get({table}, found + step - 1) <= concat(array({key_hash}), {order})"
-    search = f"aggregate(array({steps}), 0, (found, step) -> IF({reached}, found + step, found))"
-    return f"IF({key_hash} IN ({hot_keys}), {search}, {_UNCUT})"
+    advance = f"IF(get({table}, found + step - 1) <= point, found + step, found)"
+    search = f"point -> aggregate(array({steps}), 0, (found, step) -> {advance})"
+    point = f"concat(array({key_hash}), {order})"
+    return f"IF({key_hash} IN ({hot_keys}), transform(array({point}), {search})[0], {_UNCUT})"

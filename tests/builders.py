@@ -60,12 +60,12 @@ RECENTLY = NOW - timedelta(hours=1)
 LONG_AGO = datetime(2024, 1, 1)
 
 
-def add_rows(folder: Path, table: str, rows: list[dict], layout: dict[str, str] | None = None) -> None:
+def add_rows(folder: Path, table: str, rows: list[dict], layout: dict | None = None, file: str | None = None) -> None:
     """Add one Parquet file to a table of a data folder."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in (layout or LAYOUTS.get(table, LANDING)).items()})
     location = folder / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), location / f"part-{uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), location / f"{file or uuid4().hex}.parquet")
 
 
 def millis(moment: datetime) -> int:
