@@ -49,8 +49,8 @@ def hourly_features(records: DataFrame, until: datetime) -> DataFrame:
         records="count(*)",
         deletes=f"count_if({IS_DELETE})",
         unreadable="count_if(payload IS NULL OR operation IS NULL)",
-        upserts="count_if(size(cells) > 0)",
-        null_rows="sum(try_divide(size(filter(cells, cell -> is_variant_null(cell))), size(cells)))",
+        upserts="count_if(array_size(cells) > 0)",
+        null_rows="sum(try_divide(array_size(filter(cells, cell -> is_variant_null(cell))), array_size(cells)))",
         log_lag=f"avg(log1p(greatest({LAG_MS}, 0) / 1000)) FILTER (WHERE source_ts_ms IS NOT NULL)",
         first_load=f"min({period_start(load_ms, 60)})",
     )
