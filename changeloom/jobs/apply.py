@@ -54,6 +54,10 @@ class LoadOptions:
     before_commit: Callable[[Draft], None] | None = None
     max_workers: int = 8
 
+    def start(self, checkpoint: int) -> int:
+        """The landing key above which a load reads."""
+        return self.bypass_key if self.bypass_key > USE_CHECKPOINT else checkpoint
+
 
 class MisfitError(ValueError):
     """A strict load met values that do not fit their columns."""
@@ -77,8 +81,7 @@ class TableLoad:
 
     def from_log(self, log: DataFrame, spec: TableSpec | None, checkpoint: int) -> LoadResult:
         """Merge the records above the checkpoint, or above the bypass key if there is one."""
-        bypass_key = self._options.bypass_key
-        start = bypass_key if bypass_key > USE_CHECKPOINT else checkpoint
+        start = self._options.start(checkpoint)
         pending = log.where(f"landing_key > {literal(start)}")
         consumed = log.where(f"landing_key <= {literal(start)}") if self._options.ignore_stale else None
         try:

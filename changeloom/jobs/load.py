@@ -1,16 +1,22 @@
 """Checkpointed loads: apply each table's new landing records to its typed target."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from changeloom.functions.sql import literal
 from changeloom.jobs.apply import LoadOptions, TableLoad
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.concurrency import JobPool
-from changeloom.jobs.results import LoadResult, RunReport, Status, SyncResult
-from changeloom.jobs.sync import sync_tables
+from changeloom.jobs.results import LoadResult, RunReport, Status, SyncResult, logger
+from changeloom.jobs.sync import sync_table, sync_tables
+from changeloom.operators.coverage import is_pending
 from changeloom.operators.discovery import RunMode
 from changeloom.sources.lakehouse import Lakehouse
+from changeloom.sources.landing import divided_by_table
+from changeloom.sources.scratch import is_small
 from changeloom.tables import TableSpec
 
 
@@ -39,13 +45,14 @@ def load_tables(
         raise ValueError("there are no tables to load")
     checkpoints = Checkpoints(lake, specs, options.schema, options.checkpoint_lifetime)
     run_time = lake.now()
+    unknown = [table for table, spec in specs.items() if spec is None]
 
-    def load(table: str, spec: TableSpec | None) -> LoadResult:
-        attempt = TableLoad(lake, table, options, run_time)
-        return attempt.from_log(lake.landing.read([table]), spec, checkpoints.of(attempt.target))
+    with _logs(lake, checkpoints, options) as log_of, JobPool(lake.spark, options.max_workers) as pool:
+
+        def load(table: str, spec: TableSpec | None) -> LoadResult:
+            attempt = TableLoad(lake, table, options, run_time)
+            return attempt.from_log(log_of(table), spec, checkpoints.of(attempt.target))
 
-    unknown = [table for table, spec in specs.items() if spec is None]
-    with JobPool(lake.spark, options.max_workers) as pool:
         runs = {table: pool.submit(load, table, specs[table]) for table in dict.fromkeys([*unknown, *specs])}
         if skipped := [table for table in unknown if runs[table].result().status is Status.SKIPPED]:
             synced = sync_tables(lake, skipped, options.schema, RunMode.TEST)
@@ -53,9 +60,16 @@ def load_tables(
         return RunReport(tuple(runs[table].result() for table in specs)).announce("load")
 
 
-def load_whole_log(lake: Lakehouse, spec: TableSpec, options: LoadOptions = LoadOptions()) -> LoadResult:
-    """Merge every landing record as one batch, creating the target even if there are none."""
-    return TableLoad(lake, spec.name, options).from_batch(lake.landing.read([spec.name]), spec)
+def load_whole_log(lake: Lakehouse, table: str | TableSpec, options: LoadOptions = LoadOptions()) -> LoadResult:
+    """Merge every landing record as one batch, creating the target even if there are none.
+
+    A table without a control row is synced first, and SKIPPED if that gives it none.
+    """
+    name, spec = _resolve(lake, table)
+    spec = spec or sync_table(lake, name, options.schema, RunMode.TEST).spec
+    if spec is None:
+        return LoadResult(name, Status.SKIPPED)
+    return TableLoad(lake, name, options).from_batch(lake.landing.read([name]), spec)
 
 
 def sync_and_load(
@@ -84,5 +98,20 @@ def catch_up(
         yield run_time, attempt.from_log(arrived, spec, checkpoints.of(attempt.target))
 
 
+@contextmanager
+def _logs(lake: Lakehouse, checkpoints: Checkpoints, options: LoadOptions) -> Iterator[Callable[[str], DataFrame]]:
+    """Gives each table's log. The new part of a large shared log is divided once, not scanned per table."""
+    own = lake.landing.tables_with_own_log()
+    starts = {table: options.start(key) for table, key in checkpoints.as_dict().items() if table not in own}
+    shared = lake.landing.read
+    with ExitStack() as scratch:
+        if len(starts) > 1 and not options.ignore_stale and not is_small(shared(starts)):
+            try:
+                shared = scratch.enter_context(divided_by_table(shared(starts).where(is_pending(starts)), starts))
+            except Exception:
+                logger.exception("could not divide the shared log; each table will read it by itself")
+        yield lambda table: (shared if table in starts else lake.landing.read)([table])
+
+
 def _resolve(lake: Lakehouse, table: str | TableSpec) -> tuple[str, TableSpec | None]:
     return (table, lake.control.lookup(table)) if isinstance(table, str) else (table.name, table)

@@ -4,19 +4,21 @@ It only ever adds. Stored keys never change, and columns are never dropped,
 renamed or retyped.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from time import monotonic
 
-from pyspark.sql import DataFrame
-
 from changeloom.jobs.results import RunReport, Status, SyncResult
 from changeloom.operators import discovery
 from changeloom.operators.discovery import RunMode
 from changeloom.sources.lakehouse import Lakehouse
+from changeloom.sources.landing import RecordsOf
 from changeloom.sources.run_log import SYNC_OPERATION
 from changeloom.tables import DEFAULT_SCHEMA, MappedColumn, TableSpec, split_names
 
+# More fields than this are data used as names, not a schema. The table's sync fails rather than fetch them.
+MAX_FIELDS = 20_000
+
 
 @dataclass
 class _Findings:
@@ -56,8 +58,8 @@ def sync_tables(
 def sync_from(
     lake: Lakehouse,
     tables: Iterable[str],
-    window: Callable[[Sequence[str]], DataFrame],
-    log: Callable[[Sequence[str]], DataFrame],
+    window: RecordsOf,
+    log: RecordsOf,
     schema: str = DEFAULT_SCHEMA,
     always_write: bool = False,
 ) -> RunReport[SyncResult]:
@@ -84,14 +86,14 @@ def sync_from(
     return RunReport(tuple(sync(names))).announce("sync")
 
 
-def _discover(
-    tables: list[str], window: Callable[[Sequence[str]], DataFrame], log: Callable[[Sequence[str]], DataFrame]
-) -> dict[str, _Findings]:
+def _discover(tables: list[str], window: RecordsOf, log: RecordsOf) -> dict[str, _Findings]:
     """Fetch the schemas: one row per table and one per field."""
     records = window(tables)
     keys = discovery.message_keys(records).select("table_name", "primary_keys")
     fields = discovery.field_types(discovery.field_values(records)).select(*discovery.FIELD, "data_type")
-    rows = keys.unionByName(fields, allowMissingColumns=True).collect()
+    rows = keys.unionByName(fields, allowMissingColumns=True).take(MAX_FIELDS + 1)
+    if len(rows) > MAX_FIELDS:
+        raise ValueError(f"the payloads have {MAX_FIELDS} or more different fields")
 
     findings = {table: _Findings() for table in tables}
     key_names = {row.table_name: row.primary_keys for row in rows if row.primary_keys is not None}

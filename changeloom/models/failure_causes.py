@@ -6,7 +6,7 @@ the run's own table name. Other variable words are learned, after Vaarandi's
 is a variable if it is much rarer at its place than its message's other words are at theirs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.operators.grouping import summarize
@@ -35,6 +35,7 @@ def causes(events: DataFrame) -> DataFrame:
             failures.withColumn("words", _masked_words()),
             ["words", "table_name"],
             failures="count(*)",
+            variants="count(DISTINCT xxhash64(error_text))",
             first_failed_at="min(logged_at)",
             last_failed_at="max(logged_at)",
             example="min(error_text)",
@@ -52,23 +53,25 @@ def causes(events: DataFrame) -> DataFrame:
     ).orderBy(F.desc("failures"), "template")
 
 
-def _masked_words():
+def _masked_words() -> Column:
     """The words of the whole error text. Lines that mask alike, such as stack frames, count once."""
     text = F.coalesce(F.nullif(F.btrim("error_text", F.lit(" \t\r\n")), F.lit("")), F.lit(NO_TEXT))
     for pattern, replacement in ((_QUOTED, WILDCARD), (_WORD_WITH_DIGIT, WILDCARD), (_REPEATED_LINE, "")):
         text = F.regexp_replace(text, pattern, replacement)
-    return F.transform(F.split(text, r"\s+"), lambda word: F.when(word == F.col("table_name"), WILDCARD).otherwise(word))
+    words = F.split(text, r"\s+")
+    return F.transform(words, lambda word: F.when(word == F.col("table_name"), WILDCARD).otherwise(word))
 
 
 def _templates(messages: DataFrame) -> DataFrame:
-    """Each distinct masked message with its template. Support counts distinct messages, not failures."""
+    """Each masked message with its template.
+
+    Support counts distinct texts, so one message that repeats for days does not make its words constants.
+    """
     slot = ["length", "place", "word"]
-    words = (
-        messages.select("message_id", "words")
-        .distinct()
-        .selectExpr("message_id", "size(words) AS length", "posexplode(words) AS (place, word)")
+    words = summarize(messages, ["message_id", "words"], variants="sum(variants)").selectExpr(
+        "message_id", "variants", "size(words) AS length", "posexplode(words) AS (place, word)"
     )
-    supported = words.join(stage_unless_small(summarize(words, slot, support="count(*)")), slot)
+    supported = words.join(stage_unless_small(summarize(words, slot, support="sum(variants)")), slot)
     # Gathers the words of a single message.
     regrouped = summarize(
         supported,

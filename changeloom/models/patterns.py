@@ -15,7 +15,7 @@ from changeloom.functions.sql import literal
 from changeloom.functions.times import period_start, to_millis
 from changeloom.operators.decode import IS_DELETE, IS_TOMBSTONE, IS_UPSERT, decode
 from changeloom.operators.grouping import summarize
-from changeloom.operators.traffic import LAG_MS
+from changeloom.operators.traffic import LAG_MS, PERCENTILE_ACCURACY
 
 SCORE_THRESHOLD = 5.0
 
@@ -34,7 +34,7 @@ _SHARES = {
 
 
 def hourly_features(records: DataFrame, until: datetime) -> DataFrame:
-    """Volume, operation mix, nulls and lag per table and hour, silent hours before ``until`` included.
+    """Volume, operation mix, nulls and median lag per table and hour, silent hours before ``until`` included.
 
     A record belongs to the hour of its source time, or of its load if that is missing or absurd.
     """
@@ -51,7 +51,7 @@ def hourly_features(records: DataFrame, until: datetime) -> DataFrame:
         unreadable="count_if(payload IS NULL OR operation IS NULL)",
         upserts="count_if(array_size(cells) > 0)",
         null_rows="sum(try_divide(array_size(filter(cells, cell -> is_variant_null(cell))), array_size(cells)))",
-        log_lag=f"avg(log1p(greatest({LAG_MS}, 0) / 1000)) FILTER (WHERE source_ts_ms IS NOT NULL)",
+        log_lag=f"log1p(abs(percentile_approx({LAG_MS}, 0.5, {PERCENTILE_ACCURACY})) / 1000)",
         first_load=f"min({period_start(load_ms, 60)})",
     )
     table = "PARTITION BY table_name"
@@ -99,9 +99,9 @@ def flag(features: DataFrame, habits: DataFrame, threshold: float = SCORE_THRESH
 
     surplus = "IF(watched, 2 * (sqrt(records + 0.375) - sqrt(usual_records + 0.375)), NULL)"
     lag_excess = "(log_lag - usual_log_lag) * least(sqrt(records), 4) / 4"
+    direction = "IF(records > usual_records, 'VOLUME_SPIKE', 'VOLUME_DROP')"
     signals = [
-        _signal("IF(records > usual_records, 'VOLUME_SPIKE', 'VOLUME_DROP')", "records", "usual_records",
-                f"IF(records > 0, abs({surplus}), NULL)"),
+        _signal(direction, "records", "usual_records", f"IF(records > 0, abs({surplus}), NULL)"),
         _signal("'SILENT_FEED'", "records", "usual_records", "sqrt(2 * missed)"),
         _signal("'HIGH_LAG'", "expm1(log_lag)", "expm1(usual_log_lag)", lag_excess),
         *(_share_signal(finding, *counts) for finding, counts in _SHARES.items()),

@@ -107,8 +107,7 @@ def pair_rows(stored: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFra
     """
     if is_small(stored):
         return stored.join(per_key, keys, "full")
-    matched = stored.select(*keys).join(per_key, keys, "left_semi").distinct()
-    unmatched = per_key.join(matched, keys, "left_anti")
+    unmatched = per_key.join(stored.select(*keys).distinct(), keys, "left_anti")
     return stored.join(per_key, keys, "left").unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -11,7 +11,7 @@ from changeloom.jobs.apply import Draft, LoadOptions, MisfitError
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.load import catch_up, load_groups, load_table, load_tables, load_whole_log
 from changeloom.jobs.repair import apply_missed
-from changeloom.jobs.results import LoadResult, RunReport, Status
+from changeloom.jobs.results import LoadResult, RunReport
 from changeloom.jobs.totals import LiveTotals
 from changeloom.operators import merge
 from changeloom.operators.batches import measure_batch
@@ -48,9 +48,9 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_on_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load device with no description at all: discover it, create it, fill it, and list its cells."""
     lake = open_lakehouse(spark, data_dir, inherit=False)
-    result = load_table(lake, "device")
+    result = load_whole_log(lake, "device")
     spec = lake.control.lookup("device")
-    if result.status is Status.IDLE or not (spec and spec.columns and spec.keys):
+    if not (spec and spec.columns and spec.keys):
         return no_cells(spark)
     result.raise_if_failed()
     return cells(lake.target(spec.name).read(), spec, spec.columns)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.functions.sql import literal, lookup
+from changeloom.jobs.apply import LoadOptions
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.cells import cells
 from changeloom.operators.grouping import summarize
@@ -60,20 +61,21 @@ def stream_apply_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the configured tables of the shared log from one stream; describe each table after each batch.
 
     The two batches were loaded until a week ago and since, with a restart between them.
+    The targets are built from empty, in a schema of their own.
     """
     lake = open_lakehouse(spark, data_dir)
-    tables = lake.configured_tables()
+    tables, options = lake.configured_tables(), LoadOptions(schema="STREAMED")
     replay = Replay(lake.landing.read_shared(), [lake.now() - timedelta(days=7)], lake.state.fresh("replay"))
     outcomes = []
     tallies = [empty_frame(spark, "table_name STRING, batch_no INT, waiting BOOLEAN")]
     for batch in replay:
         reports = []
-        job = MixedStream(lake, tables, name=replay.name, on_batch=reports.append)
+        job = MixedStream(lake, tables, options, name=replay.name, on_batch=reports.append)
         job.drain(replay.stream)
         tallies.append(job.waiting().selectExpr("table_name", str(batch), "true"))
         for result in (result for report in reports for result in report):
             outcomes.append({"batch_no": batch, **result.as_dict()})
-            if snapshot := lake.target(result.table_name).snapshot:
+            if snapshot := lake.target(result.table_name, options.schema).snapshot:
                 live = snapshot.read().where("NOT is_deleted")
                 tallies.append(live.selectExpr(literal(result.table_name), str(batch), "false"))
 

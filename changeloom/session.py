@@ -8,6 +8,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even if the next step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep state for every key or message, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads repeat the same few plans for every table and batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls per column expression.

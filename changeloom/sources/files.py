@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -95,7 +97,26 @@ class Folder:
         return [] if matches is None else matches
 
     def _resolve(self):
-        return hadoop_path(self.spark, self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """A folder that this run makes under a new random name. It is the only kind that can be removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, parent.fresh("stage").path)
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its contents when the application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
 
 
 class Journal:
@@ -120,7 +141,8 @@ class Journal:
         self._folder.publish_json(f"entry-{after + 1:012d}.json", content)
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+def input_file_sizes(frame: DataFrame) -> Iterator[int]:
+    """The size of each file under a frame, fetched one by one so that a caller can stop early."""
+    for uri in frame._jdf.inputFiles():
+        file_system, path = Folder(frame.sparkSession, unquote(uri))._resolve()
+        yield file_system.getFileStatus(path).getLen()

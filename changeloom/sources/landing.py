@@ -1,13 +1,15 @@
 """Landing logs: the raw change records, which are only ever read."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.sql import literal
+from changeloom.functions.sql import literal, lookup
 from changeloom.sources.inputs import InputTables
+from changeloom.sources.scratch import staged
 
 LANDING_SCHEMA = (
     "landing_key BIGINT, record_metadata STRING, record_content STRING, dw_created_date TIMESTAMP_NTZ"
@@ -15,6 +17,9 @@ LANDING_SCHEMA = (
 LANDING_COLUMNS = ("landing_key", "record_metadata", "record_content", "dw_created_date")
 RECORD_SCHEMA = f"table_name STRING, {LANDING_SCHEMA}"
 
+# Gives the records of the named tables.
+RecordsOf = Callable[[Collection[str]], DataFrame]
+
 _PREFIX = "landing_"
 _SHARED = "minor"
 
@@ -70,3 +75,12 @@ class LandingZone:
             shared = open_log(_PREFIX + _SHARED, RECORD_SCHEMA)
             logs.append(shared.where(wanted).selectExpr("table_name", *LANDING_COLUMNS))
         return reduce(DataFrame.union, logs)
+
+
+@contextmanager
+def divided_by_table(records: DataFrame, tables: Collection[str]) -> Iterator[RecordsOf]:
+    """Write mixed records out by table, so that each table's job reads only its own."""
+    slots = {table: slot for slot, table in enumerate(tables)}
+    numbered = records.selectExpr("*", f"{lookup('table_name', slots)} AS slot")
+    with staged(numbered, partition_by=["slot"]) as divided:
+        yield lambda names: divided.where(F.col("slot").isin([slots[name] for name in names])).drop("slot")

@@ -4,11 +4,10 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.sources.files import Folder, hadoop_path
+from changeloom.sources.files import Folder, TemporaryFolder, input_file_sizes
 
 SMALL_BYTES_SETTING = "spark.changeloom.smallInputBytes"
 _DEFAULT_SMALL_BYTES = 8 * 2**20
@@ -63,9 +62,8 @@ def stage(frame: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives the planner the true size: a join
     broadcasts the table only if it is small, and may split it if it is skewed.
     """
-    folder = shared_folder(frame.sparkSession).fresh("stage").create()
-    file_system, path = hadoop_path(frame.sparkSession, folder.path)
-    file_system.deleteOnExit(path)
+    folder = TemporaryFolder(shared_folder(frame.sparkSession))
+    folder.remove_at_exit()
     return store(frame, (folder / "rows").path)
 
 
@@ -77,21 +75,18 @@ def stage_unless_small(frame: DataFrame) -> DataFrame:
 @contextmanager
 def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`stage`, but remove the table on leaving the block."""
-    folder = shared_folder(frame.sparkSession).fresh("stage")
+    folder = TemporaryFolder(shared_folder(frame.sparkSession))
     try:
-        yield store(frame, folder.path, partition_by)
+        yield store(frame, (folder / "rows").path, partition_by)
     finally:
-        file_system, path = hadoop_path(frame.sparkSession, folder.path)
-        file_system.delete(path, True)
+        folder.remove()
 
 
 def _small_file_sizes(frame: DataFrame) -> list[int]:
     """The sizes of a frame's files, or none if they exceed :func:`small_bytes` together."""
-    spark = frame.sparkSession
-    sizes, limit = [], small_bytes(spark)
-    for file in [] if frame.isStreaming else frame.inputFiles():
-        file_system, path = hadoop_path(spark, unquote(file))
-        sizes.append(file_system.getFileStatus(path).getLen())
+    sizes, limit = [], small_bytes(frame.sparkSession)
+    for size in () if frame.isStreaming else input_file_sizes(frame):
+        sizes.append(size)
         if sum(sizes) > limit:
             return []
     return sizes

@@ -4,7 +4,7 @@ The batch id is committed with the target, so a batch that Spark offers again
 after a restart is recognised and not applied twice.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,8 @@ from changeloom.operators import discovery
 from changeloom.operators.coverage import is_pending
 from changeloom.sources.files import Journal
 from changeloom.sources.lakehouse import Lakehouse
+from changeloom.sources.landing import RecordsOf, divided_by_table
 from changeloom.sources.run_log import APPLY_OPERATION
-from changeloom.sources.scratch import staged
 from changeloom.streaming.runner import StreamJob
 from changeloom.streaming.stored import StoredTable
 from changeloom.tables import TableSpec
@@ -135,22 +135,14 @@ class MixedStream(_LoadingStream):
         numbered = records.selectExpr("*", f"{batch_id}L AS batch_id")
         parked = self._parked.read().where(f"batch_id < {batch_id}")
         unmerged = parked.unionByName(numbered).where(self._is_unmerged(due))
-        slots = {table: slot for slot, table in enumerate(due)}
-        # Divided by table once, so that each merge reads only its own records.
-        with staged(unmerged.selectExpr("*", f"{lookup('table_name', slots)} AS slot"), ["slot"]) as divided:
-
-            def of(tables: Sequence[str]) -> DataFrame:
-                return divided.where(F.col("slot").isin([slots[table] for table in tables])).drop("slot")
-
-            report = self._load(due, of, {identity: batch_id})
+        with divided_by_table(unmerged, due) as records_of:
+            report = self._load(due, records_of, {identity: batch_id})
             if held := [result.table_name for result in report if result.status is not Status.SUCCESS]:
-                self._parked.append(of(held).where(f"batch_id = {batch_id}"), batch_id)
+                self._parked.append(records_of(held).where(f"batch_id = {batch_id}"), batch_id)
         if self._on_batch:
             self._on_batch(report)
 
-    def _load(
-        self, tables: list[str], records_of: Callable[[Sequence[str]], DataFrame], progress: dict[str, int]
-    ) -> RunReport[LoadResult]:
+    def _load(self, tables: list[str], records_of: RecordsOf, progress: dict[str, int]) -> RunReport[LoadResult]:
         lake, schema = self.lake, self._options.schema
 
         def load(table: str) -> LoadResult:
@@ -159,7 +151,7 @@ class MixedStream(_LoadingStream):
             lake.run_log.log_skip(table, schema, lake.now(), {"schema": schema, "operation": APPLY_OPERATION})
             return LoadResult(table, Status.SKIPPED)
 
-        def latest_day(names: Sequence[str]) -> DataFrame:
+        def latest_day(names: Collection[str]) -> DataFrame:
             return discovery.window(records_of(names), discovery.RunMode.TEST, lake.now())
 
         with JobPool(lake.spark, self._options.max_workers) as pool:

@@ -57,6 +57,7 @@ MINOR = {
     "unmapped": ({"id": "BIGINT"}, {"body": "STRING"}),
     "keyless": ({}, {"verb": "STRING"}),
     "keyed/late": ({"id": "BIGINT"}, {"verb": "STRING"}),
+    "member": ({"member_id": "BIGINT"}, {"tier": "STRING"}),
     "unlisted": ({"id": "BIGINT"}, {"verb": "STRING"}),
 }
 

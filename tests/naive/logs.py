@@ -295,10 +295,11 @@ def target_integrity_audit(world):
             {row["is_deleted"] is True, row["record_change_flag"] == "d", row["dw_deleted_date"] is not None}
             for row in rows
         ]
+        audits = [(row["dw_created_date"], row["is_deleted"], row["record_change_flag"]) for row in rows]
         checks = {
             "NULL_KEY": sum(count for key, count in keys.items() if None in key),
             "REPEATED_KEY": sum(count for key, count in keys.items() if None not in key and count > 1),
-            "MISSING_AUDIT": sum(None in (r["dw_created_date"], r["is_deleted"], r["record_change_flag"]) for r in rows),
+            "MISSING_AUDIT": sum(None in audit for audit in audits),
             "DELETE_MISMATCH": sum(len(mark) > 1 for mark in marks),
             "STORED_PLACEHOLDER": sum(any(row[name] == PLACEHOLDER for name in COLUMNS[table]) for row in rows),
         }

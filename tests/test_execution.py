@@ -52,7 +52,8 @@ def test_discovery_reads_only_the_text_it_needs(spark, messy, explain):
 )
 def test_no_nested_loop_join_and_no_python(spark, messy, explain, plan):
     physical = explain(plan(spark, messy.folder))
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python", "SinglePartition") if node in physical]
+    for node in ("CartesianProduct", "NestedLoopJoin", "Python", "SinglePartition"):
+        assert node not in physical
 
 
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):

@@ -84,13 +84,14 @@ def test_a_load_that_was_overtaken_fails_instead_of_undoing_the_other(data, open
     assert sizes(open_lake()) == {1: 6}
 
 
-def test_an_unreadable_log_fails_only_its_own_table(data, open_lake):
+@pytest.mark.usefixtures("large_inputs")
+def test_an_unreadable_log_fails_only_its_own_tables(data, open_lake):
     add_rows(data, "landing_item", [upsert(1, 1, 5)])
     # A deliberately corrupted file, made up for the test.
-    (data / "landing_broken.parquet").write_text("not parquet")
-    report = load_tables(open_lake(), ["broken", "item", "item"])
-    assert [result.status for result in report] == [Status.FAILED, Status.SUCCESS]
-    assert report.failed_tables == ["broken"]
+    (data / "landing_minor.parquet").write_text("not parquet")
+    report = load_tables(open_lake(), ["first", "item", "item", "second"])
+    assert [result.status for result in report] == [Status.FAILED, Status.SUCCESS, Status.FAILED]
+    assert report.failed_tables == ["first", "second"]
 
 
 def test_an_empty_table_list_is_refused(open_lake):

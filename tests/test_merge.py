@@ -1,7 +1,5 @@
 """The merge rules, one hand-written case each."""
 
-from datetime import timedelta
-
 import pytest
 
 from changeloom.functions.values import PLACEHOLDER

@@ -61,6 +61,7 @@ def test_the_forecast_beats_the_hourly_mean_without_seeing_the_held_out_days(spa
 def test_error_texts_fall_into_their_causes(spark, data):
     # Invented error messages.
     errors = [("item", None), ("item", "access denied"), ("item", "quota exceeded")]
+    errors.append(("item", "item is locked by session beef"))
     for number, word in enumerate(["alpha", "beta", "gamma", "delta", "omega"]):
         table = ["item", "order"][number % 2]
         errors += [
@@ -72,7 +73,7 @@ def test_error_texts_fall_into_their_causes(spark, data):
     add_rows(data, "run_events", rows + rows[:5])
     causes = capacity.failure_message_clusters(spark, str(data)).collect()
     assert {cause.template: (cause.failures, cause.affected_tables) for cause in causes} == {
-        "<*> is locked by session <*>": (5, "item, order"),
+        "<*> is locked by session <*>": (6, "item, order"),
         "cannot read <*> as a number in column <*> of <*>": (5, "item"),
         "worker crashed in <*>": (5, "order"),
         "access denied": (1, "item"),

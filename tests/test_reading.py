@@ -55,7 +55,8 @@ def test_text_is_compact_with_sorted_names_and_no_trailing_zeros(spark):
 
 
 def test_tombstones(spark):
-    expected = dict.fromkeys([None, "", "  0 ", "😀", "null", " null\n"], True) | dict.fromkeys(["{}", "10", "NULL"], False)
+    expected = dict.fromkeys([None, "", "  0 ", "😀", "null", " null\n"], True)
+    expected |= dict.fromkeys(["{}", "10", "NULL"], False)
     assert evaluate(spark, expected, IS_TOMBSTONE) == expected
 
 
