@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from time import monotonic
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from changeloom.functions.sql import literal
-from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME
+from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME, Checkpoints
+from changeloom.jobs.positions import consumed_positions
 from changeloom.jobs.results import Counts, LoadResult, Status
 from changeloom.operators import batches, merge
+from changeloom.operators.batches import BatchExtent
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.run_log import APPLY_OPERATION
 from changeloom.sources.scratch import staged
@@ -69,13 +71,18 @@ class MisfitError(ValueError):
 
 
 class TableLoad:
-    """A single attempt, from the target's state at the time this object is made."""
+    """A single attempt, from the target's state at the time this object is made.
+
+    Rows are stamped with the time it starts and its event with the time it ends,
+    so that a long load's checkpoint is not born expired. ``run_time`` replaces both.
+    """
 
     def __init__(self, lake: Lakehouse, table: str, options: LoadOptions, run_time: datetime | None = None):
         self.target = lake.target(table, options.schema)
         self._lake = lake
         self._options = options
-        self._run_time = run_time or lake.now()
+        self._clock = (lambda: run_time) if run_time else lake.now
+        self._run_time = self._clock()
         self._started = monotonic()
         self._counts = Counts()
 
@@ -83,7 +90,6 @@ class TableLoad:
         """Merge the records above the checkpoint, or above the bypass key if there is one."""
         start = self._options.start(checkpoint)
         pending = log.where(f"landing_key > {literal(start)}")
-        consumed = log.where(f"landing_key <= {literal(start)}") if self._options.ignore_stale else None
         try:
             extent = batches.measure_batch(pending, spec or TableSpec(self.target.table, ()))
             if not extent.records:
@@ -91,7 +97,12 @@ class TableLoad:
                 return LoadResult(self.target.table, Status.IDLE, last_landing_key=start)
             if spec is None:
                 return LoadResult(self.target.table, Status.SKIPPED, last_landing_key=start)
-            return self._apply(pending, spec, extent, consumed=consumed)
+            spec = self._as_stored(spec)
+            if not self._options.ignore_stale:
+                return self._apply(pending, spec, extent)
+            positions = consumed_positions(self.target, log, spec, start)
+            with staged(batches.without_stale(pending, positions, spec)) as fresh:
+                return self._apply(fresh, spec, replace(extent, flagged=batches.measure_batch(fresh, spec).flagged))
         except Exception as error:
             return self._fail(error, start)
 
@@ -105,35 +116,28 @@ class TableLoad:
         reached = max(self.target.commit.checkpoint or 0, checkpoint)
         try:
             extent = batches.measure_batch(records, spec)
+            if not extent.records and not reached:
+                reached = Checkpoints(self._lake, [self.target.table], self.target.schema).of(self.target)
             extent = replace(extent, last_landing_key=max(extent.last_landing_key or 0, reached))
-            return self._apply(records, spec, extent, progress=progress)
+            return self._apply(records, self._as_stored(spec), extent, progress)
         except Exception as error:
             return self._fail(error, reached)
 
-    def _apply(
-        self,
-        records: DataFrame,
-        spec: TableSpec,
-        extent: batches.BatchExtent,
-        consumed: DataFrame | None = None,
-        progress: Mapping[str, int] | None = None,
-    ) -> LoadResult:
+    def _as_stored(self, spec: TableSpec) -> TableSpec:
         if not spec.columns or not spec.keys:
             raise ValueError(f"the control row has no {'key' if spec.columns else 'mapped'} columns")
+        return spec.stored_as(self.target.widened(spec).schema)
+
+    def _apply(
+        self, records: DataFrame, spec: TableSpec, extent: BatchExtent, progress: Mapping[str, int] | None = None
+    ) -> LoadResult:
+        if self._options.strict_types:
+            _refuse_misfits(records, spec)
         current = self.target.widened(spec)
-        spec = spec.stored_as(current.schema)
-        with ExitStack() as scratch:
-            flagged = extent.flagged
-            if consumed is not None:
-                records = scratch.enter_context(staged(batches.without_stale(records, consumed, spec)))
-                flagged = batches.measure_batch(records, spec).flagged
-            if self._options.strict_types:
-                _refuse_misfits(records, spec)
-            batch = merge.reduce_batch(records, spec, flagged)
-            if not current.is_small():
-                batch = replace(batch, rows=scratch.enter_context(staged(batch.rows)))
-            draft = self._write(current, batch)
-            self._commit(draft, extent.last_landing_key or None, progress)
+        batch = merge.reduce_batch(records, spec, extent.flagged)
+        # A large target reads the batch three times: to find its files, its rows, and the new keys.
+        with nullcontext(batch.rows) if current.is_small() else staged(batch.rows) as rows:
+            self._commit(self._write(current, replace(batch, rows=rows)), extent.last_landing_key, progress)
         return LoadResult(
             self.target.table, Status.SUCCESS, None, extent.last_landing_key, extent.records, self._counts
         )
@@ -161,17 +165,17 @@ class TableLoad:
         elif self._options.before_commit:
             self._options.before_commit(Draft())
 
-    def _commit(self, draft: Draft, checkpoint: int | None, progress: Mapping[str, int] | None = None) -> None:
+    def _commit(self, draft: Draft, checkpoint: int, progress: Mapping[str, int] | None = None) -> None:
         if self._options.before_commit:
             self._options.before_commit(draft)
         seconds = round(monotonic() - self._started, 3)
         attributes = self._attributes(last_landing_key=checkpoint, duration_seconds=seconds)
-        self.target.publish(self._run_time, attributes, draft.snapshot, checkpoint, progress)
+        self.target.publish(self._clock(), attributes, draft.snapshot, checkpoint, progress)
 
     def _fail(self, error: Exception, start: int) -> LoadResult:
         """Log the error with the counts of the work that is abandoned."""
         table, schema = self.target.table, self.target.schema
-        self._lake.run_log.log_failure(table, schema, self._run_time, self._attributes(error=str(error)))
+        self._lake.run_log.log_failure(table, schema, self._clock(), self._attributes(error=str(error)))
         return LoadResult(table, Status.FAILED, error, start)
 
     def _attributes(self, **details) -> dict:

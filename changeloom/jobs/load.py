@@ -44,15 +44,15 @@ def load_tables(
     if not specs:
         raise ValueError("there are no tables to load")
     checkpoints = Checkpoints(lake, specs, options.schema, options.checkpoint_lifetime)
-    run_time = lake.now()
     unknown = [table for table, spec in specs.items() if spec is None]
 
     with _logs(lake, checkpoints, options) as log_of, JobPool(lake.spark, options.max_workers) as pool:
 
         def load(table: str, spec: TableSpec | None) -> LoadResult:
-            attempt = TableLoad(lake, table, options, run_time)
+            attempt = TableLoad(lake, table, options)
             return attempt.from_log(log_of(table), spec, checkpoints.of(attempt.target))
 
+        # Unknown tables go first, so that their sync overlaps the other loads.
         runs = {table: pool.submit(load, table, specs[table]) for table in dict.fromkeys([*unknown, *specs])}
         if skipped := [table for table in unknown if runs[table].result().status is Status.SKIPPED]:
             synced = sync_tables(lake, skipped, options.schema, RunMode.TEST)

@@ -9,7 +9,7 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
 from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
 from changeloom.operators.grouping import summarize
-from changeloom.sources.scratch import stage_unless_small
+from changeloom.sources.scratch import is_small, stage_unless_small
 from changeloom.tables import TableSpec
 
 # A payload can only hold the placeholder if its text does, plainly or with an escaped letter.
@@ -60,9 +60,16 @@ def changes_with_misfits(records: DataFrame, spec: TableSpec) -> DataFrame:
     return changes(records, spec).where(" OR ".join(misfits) or "false")
 
 
-def without_stale(pending: DataFrame, applied: DataFrame, spec: TableSpec) -> DataFrame:
-    """Drop each pending change that an applied change of its key equals or follows at the source."""
-    reached = summarize(changes(applied, spec), spec.key_aliases, reached=f"max({SOURCE_POSITION})")
+def source_positions(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key with the greatest source time and lsn that its changes have ``reached``."""
+    return summarize(changes(records, spec), spec.key_aliases, reached=f"max({SOURCE_POSITION})")
+
+
+def without_stale(pending: DataFrame, positions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Drop each pending change that is no further than one of its key's ``positions``."""
+    if not is_small(positions):
+        positions = positions.join(_keys_of(pending, spec), spec.key_aliases, "left_semi")
+    reached = summarize(positions, spec.key_aliases, reached="max(reached)")
     compared = decode(pending, spec).join(stage_unless_small(reached), spec.key_aliases, "left")
     stale = f"{is_change(spec)} AND {SOURCE_POSITION} <= reached"
     return compared.where(f"({stale}) IS NOT TRUE").selectExpr(*pending.columns)
@@ -70,5 +77,9 @@ def without_stale(pending: DataFrame, applied: DataFrame, spec: TableSpec) -> Da
 
 def sharing_keys_with(records: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes among ``records``, still raw, whose key also has a change among ``others``."""
-    keys = stage_unless_small(changes(others, spec).select(*spec.key_aliases).distinct())
-    return changes(records, spec).join(keys, spec.key_aliases, "left_semi").selectExpr(*records.columns)
+    related = changes(records, spec).join(_keys_of(others, spec), spec.key_aliases, "left_semi")
+    return related.selectExpr(*records.columns)
+
+
+def _keys_of(records: DataFrame, spec: TableSpec) -> DataFrame:
+    return stage_unless_small(changes(records, spec).select(*spec.key_aliases).distinct())

@@ -137,7 +137,8 @@ def latest_runs(events: DataFrame, since: datetime) -> DataFrame:
 def failures(events: DataFrame, since: datetime) -> DataFrame:
     """The failures since a moment with their errors, newest first."""
     failed = logged_since(events, since).where(IS_FAILURE)
-    return with_attributes(failed).select(*EVENT_COLUMNS, *TARGET, "error_text").orderBy(F.desc("logged_at"))
+    described = with_attributes(failed).select(*EVENT_COLUMNS, *TARGET, "error_text")
+    return described.orderBy(F.desc("logged_at"), "record_attributes")
 
 
 def _tail(events: DataFrame, size: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table that a stream keeps current, one whole version per micro-batch."""
+"""A Parquet table that one job keeps current, a whole version at a time."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -10,8 +10,6 @@ from changeloom.functions.sql import quoted
 from changeloom.sources.files import Folder, Journal
 from changeloom.sources.snapshots import Snapshot
 
-_NO_BATCH = -1
-
 
 class StoredTable:
     """Readers see the last published version; files of an interrupted write are never listed."""
@@ -23,39 +21,43 @@ class StoredTable:
     def create(self, schema: T.StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if self._versions.latest()[1] is None:
-            self._publish(0, Snapshot(self._folder.spark, schema), _NO_BATCH)
+            self._publish(0, Snapshot(self._folder.spark, schema), None)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._latest()[1].read()
 
-    def replace(self, rows: DataFrame) -> None:
+    def last_mark(self) -> int | None:
+        """The mark of the last :meth:`append`, if any."""
+        return self._latest()[2]
+
+    def rewrite(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
-        number, current, batch_id = self._latest()
-        self._publish(number, replace(current, files={}).plus(rows, self._folder), batch_id)
+        number, current, mark = self._latest()
+        self._publish(number, replace(current, files={}).plus(rows, self._folder), mark)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's rows, unless they were added before a restart."""
-        number, current, appended = self._latest()
-        if batch_id > appended:
-            self._publish(number, current.plus(rows, self._folder), batch_id)
+    def append(self, rows: DataFrame, mark: int) -> None:
+        """Add rows under a rising mark, such as a batch id. A mark that was already reached adds nothing."""
+        number, current, reached = self._latest()
+        if reached is None or mark > reached:
+            self._publish(number, current.plus(rows, self._folder), mark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows with the same non-null keys and add the others. Doing so twice changes nothing."""
-        number, current, batch_id = self._latest()
+        number, current, mark = self._latest()
         fresh = replace(current, files={}).plus(rows, self._folder)
         fresh_keys = fresh.read().select(*map(quoted, keys))
         touched, kept = current.split(keys, fresh_keys)
         if touched.files:
             survivors = touched.read().join(fresh_keys, list(keys), "left_anti")
             kept = kept.plus(survivors, self._folder)
-        self._publish(number, replace(kept, files=kept.files | fresh.files), batch_id)
+        self._publish(number, replace(kept, files=kept.files | fresh.files), mark)
 
-    def _latest(self) -> tuple[int, Snapshot, int]:
+    def _latest(self) -> tuple[int, Snapshot, int | None]:
         number, version = self._versions.latest()
         if version is None:
-            raise LookupError(f"no stream has written {self._folder.path} yet")
-        return number, Snapshot.from_json(self._folder.spark, version), version["appended_batch"]
+            raise LookupError(f"no job has written {self._folder.path} yet")
+        return number, Snapshot.from_json(self._folder.spark, version), version["mark"]
 
-    def _publish(self, after: int, snapshot: Snapshot, batch_id: int) -> None:
-        self._versions.append(after, {**snapshot.to_json(), "appended_batch": batch_id})
+    def _publish(self, after: int, snapshot: Snapshot, mark: int | None) -> None:
+        self._versions.append(after, {**snapshot.to_json(), "mark": mark})

@@ -23,8 +23,8 @@ from changeloom.sources.files import Journal
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import RecordsOf, divided_by_table
 from changeloom.sources.run_log import APPLY_OPERATION
+from changeloom.sources.stored import StoredTable
 from changeloom.streaming.runner import StreamJob
-from changeloom.streaming.stored import StoredTable
 from changeloom.tables import TableSpec
 
 

@@ -17,8 +17,8 @@ from changeloom.operators.traffic import change_rates
 from changeloom.sources.control import mapped_columns
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.scratch import staged
+from changeloom.sources.stored import StoredTable
 from changeloom.streaming.runner import StreamJob
-from changeloom.streaming.stored import StoredTable
 from changeloom.tables import TableSpec
 
 
@@ -141,11 +141,11 @@ class RunHealth(StreamView):
         with staged(evidence) as evidence:
             recovered = summarize(evidence, TARGET, recovered_at="max(last_success_at)")
             failures = evidence.where("failure IS NOT NULL").join(recovered, list(TARGET))
-            self._open.replace(
+            self._open.rewrite(
                 failures.where("recovered_at IS NULL OR last_failure_at > recovered_at").select(*outcomes.columns)
             )
             closed = evidence.selectExpr("* EXCEPT (failure)", "NULL AS failure")
-            self._table.replace(self._health(closed.unionByName(self._open.read())))
+            self._table.rewrite(self._health(closed.unionByName(self._open.read())))
 
     def _health(self, outcomes: DataFrame) -> DataFrame:
         expiry = literal(self.lake.now() - CHECKPOINT_LIFETIME)

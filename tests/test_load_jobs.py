@@ -51,6 +51,24 @@ def test_heartbeats_keep_a_quiet_checkpoint_from_expiring(data, open_lake):
     assert Checkpoints(too_late, ["item"], lifetime=None).as_dict() == {"item": 5}
 
 
+def test_a_load_that_takes_a_day_leaves_a_fresh_checkpoint(data, open_lake):
+    add_rows(data, "landing_item", [upsert(5, 1, 5)])
+    lake, times = open_lake(), [NOW - timedelta(days=1)]
+    lake.now = lambda: times[-1]
+    load_table(lake, ITEM, LoadOptions(before_commit=lambda _: times.append(NOW)))
+    assert Checkpoints(open_lake(), ["item"]).as_dict() == {"item": 5}
+
+
+def test_stale_changes_are_dropped_in_every_later_load_but_not_in_a_replay(data, open_lake):
+    guarded = LoadOptions(ignore_stale=True)
+    for landing_key, source_time, size_afterwards in [(1, 50, 1), (2, 10, 1), (3, 20, 1), (4, 60, 4), (5, 60, 4)]:
+        add_rows(data, "landing_item", [upsert(landing_key, 1, landing_key, at=source_time)])
+        assert load_table(open_lake(), ITEM, guarded).last_landing_key == landing_key
+        assert sizes(open_lake()) == {1: size_afterwards}
+    load_table(open_lake(), ITEM, LoadOptions(ignore_stale=True, bypass_key=3))
+    assert sizes(open_lake()) == {1: 5}
+
+
 def test_an_idle_table_without_a_checkpoint_logs_nothing(open_lake):
     assert load_table(open_lake(), ITEM).status is Status.IDLE
     assert logged(open_lake()) == []

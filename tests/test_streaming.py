@@ -10,7 +10,7 @@ from changeloom.plans import streams
 from changeloom.plans.business import STATE_SETTING
 from changeloom.streaming.apply import MixedStream, TableStream
 from changeloom.streaming.views import RunHealth
-from tests.builders import LAYOUTS, add_rows
+from tests.builders import LAYOUTS, RECENTLY, add_rows, event
 from tests.comparing import check_plan
 from tests.items import ITEM, logged, sizes, upsert
 from tests.naive.world import World
@@ -62,6 +62,13 @@ def test_a_stream_takes_over_from_the_checkpoint_and_drops_nothing_for_lateness(
     assert sorted((e.last_landing_key, e.record_processed) for e in logged(open_lake())) == [(1, 1), (9, 1), (9, 1)]
 
 
+def test_an_empty_first_batch_repeats_the_inherited_checkpoint(data, open_lake):
+    add_rows(data, "landing_item", [upsert(7, 1, 1)])
+    add_rows(data, "run_events", [event(RECENTLY, "item", last_landing_key=7)])
+    drain(open_lake())
+    assert [(entry.last_landing_key, entry.record_processed) for entry in logged(open_lake())] == [(7, 0)]
+
+
 def test_a_failed_batch_is_retried_and_a_repeated_one_ignored(data, open_lake):
     def crash(_):
         raise OSError("disk full")
