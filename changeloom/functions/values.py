@@ -66,8 +66,8 @@ def is_misfit(text: str, sql_type: str) -> str:
 
 
 def holds_placeholder(variant: str) -> str:
-    """Whether a VARIANT is the placeholder, without rendering nested values as text."""
-    return f"(schema_of_variant({variant}) <=> 'STRING' AND {is_placeholder(f'CAST({variant} AS STRING)')})"
+    """Whether a VARIANT is the placeholder. Only strings cast to BINARY, so nothing else is rendered."""
+    return f"(try_cast({variant} AS BINARY) <=> BINARY('{PLACEHOLDER}'))"
 
 
 def kind_of(variant: str, schema: str) -> str:

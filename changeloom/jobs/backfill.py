@@ -60,13 +60,13 @@ def _columns_for(types: list[tuple[str, str]]) -> dict[str, MappedColumn]:
 def _fill(target: Target, spec: TableSpec, columns: dict[str, MappedColumn], recovered: DataFrame) -> Snapshot:
     current = target.widened(spec.with_columns(columns.values()))
     spec = spec.with_columns(columns.values()).stored_as(current.schema)
-    per_key = stage_unless_small(
-        summarize(
-            recovered.where("from_landing_key IS NOT NULL"),
-            spec.key_aliases,
-            texts="map_from_entries(collect_list(struct(column_name, value_text)))",
-        )
+    # A key has one entry per field, so the map is as small as the table is wide.
+    texts = summarize(
+        recovered.where("from_landing_key IS NOT NULL"),
+        spec.key_aliases,
+        texts="map_from_entries(collect_list(struct(column_name, value_text)))",
     )
+    per_key = stage_unless_small(texts, current.read())
     key_names = [column.stored.name for column in spec.key_columns]
     touched, kept = current.split(key_names, per_key.select(*spec.key_aliases))
 

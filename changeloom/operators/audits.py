@@ -10,7 +10,7 @@ from changeloom.functions.values import is_placeholder
 from changeloom.operators.decode import Logs, changes, is_sent, payload_value, select_named, union_over
 from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.merge import StoredRows, pair_rows
-from changeloom.sources.scratch import is_small, stage
+from changeloom.sources.scratch import stage_unless_small
 from changeloom.tables import TableSpec
 
 
@@ -33,7 +33,7 @@ def drifted_keys(applied: DataFrame, target: DataFrame, spec: TableSpec) -> Data
         *(f"{payload_value(column, 'change.payload')} AS value_{index}" for index, column in indexed),
         *(f"{is_sent(column, 'change.payload')} AS sent_{index}" for index, column in indexed),
     )
-    paired = pair_rows(old.rows, latest if is_small(target) else stage(latest), spec.key_aliases)
+    paired = pair_rows(old.rows, stage_unless_small(latest, target), spec.key_aliases)
     differing = (
         f"IF(bool_or(sent_{index} AND value_{index} IS DISTINCT FROM {old[column]}), {literal(column.name)}, NULL)"
         for index, column in indexed

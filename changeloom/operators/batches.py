@@ -9,7 +9,7 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
 from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
 from changeloom.operators.grouping import summarize
-from changeloom.sources.scratch import is_small, stage_unless_small
+from changeloom.sources.scratch import is_small, stage, stage_unless_small
 from changeloom.tables import TableSpec
 
 # A payload can only hold the placeholder if its text does, plainly or with an escaped letter.
@@ -70,7 +70,7 @@ def without_stale(pending: DataFrame, positions: DataFrame, spec: TableSpec) ->
     if not is_small(positions):
         positions = positions.join(_keys_of(pending, spec), spec.key_aliases, "left_semi")
     reached = summarize(positions, spec.key_aliases, reached="max(reached)")
-    compared = decode(pending, spec).join(stage_unless_small(reached), spec.key_aliases, "left")
+    compared = decode(pending, spec).join(stage_unless_small(reached, pending), spec.key_aliases, "left")
     stale = f"{is_change(spec)} AND {SOURCE_POSITION} <= reached"
     return compared.where(f"({stale}) IS NOT TRUE").selectExpr(*pending.columns)
 
@@ -82,4 +82,4 @@ def sharing_keys_with(records: DataFrame, others: DataFrame, spec: TableSpec) ->
 
 
 def _keys_of(records: DataFrame, spec: TableSpec) -> DataFrame:
-    return stage_unless_small(changes(records, spec).select(*spec.key_aliases).distinct())
+    return stage(changes(records, spec).select(*spec.key_aliases).distinct())

@@ -52,6 +52,9 @@ def _inline(name: str, sql_type: str) -> str:
 
 
 OPERATION = f"coalesce({_header('__op', 'STRING')}, {_inline('__op', 'STRING')})"
+_HEADER_MS = _header("__source_ts_ms", "BIGINT")
+_INLINE_MS = _inline("__source_ts_ms", "BIGINT")
+_SOURCE_MS = f"coalesce({valid_millis('header_ms')}, {valid_millis('inline_ms')})"
 
 
 def decode(records: DataFrame, spec: TableSpec | None = None) -> DataFrame:
@@ -65,18 +68,33 @@ def decode(records: DataFrame, spec: TableSpec | None = None) -> DataFrame:
     envelope = evaluate_once(
         parse(records),
         operation=OPERATION,
-        lsn=f"coalesce({_header('__lsn', 'BIGINT')}, {_inline('__lsn', 'BIGINT')})",
-        header_ms=_header("__source_ts_ms", "BIGINT"),
-        inline_ms=_inline("__source_ts_ms", "BIGINT"),
+        header_ms=_HEADER_MS,
+        inline_ms=_INLINE_MS,
         **(key_values(spec) if spec else {}),
     )
     timed = envelope.selectExpr(
-        "* EXCEPT (header_ms, inline_ms)",
-        f"coalesce({valid_millis('header_ms')}, {valid_millis('inline_ms')}) AS source_ts_ms",
+        "*",
+        f"{_SOURCE_MS} AS source_ts_ms",
+        f"coalesce({_header('__lsn', 'BIGINT')}, {_inline('__lsn', 'BIGINT')}) AS lsn",
     )
     return timed.selectExpr("*", f"{from_millis('source_ts_ms')} AS source_time", f"{_POSITION} AS position")
 
 
+def with_source_time(records: DataFrame) -> DataFrame:
+    """Add just ``source_ts_ms`` and ``source_time``, parsing a payload only if the headers give none."""
+    headers = evaluate_once(parse_metadata(records), header_ms=_HEADER_MS)
+    parsed = with_documents(headers, payload=f"IF({valid_millis('header_ms')} IS NULL, record_content, NULL)")
+    return evaluate_once(parsed, inline_ms=_INLINE_MS).selectExpr(
+        *records.columns, f"{_SOURCE_MS} AS source_ts_ms", f"{from_millis(_SOURCE_MS)} AS source_time"
+    )
+
+
+def parse_operation(records: DataFrame, code: str) -> DataFrame:
+    """The parsed records of one operation. Those whose headers name another are dropped unparsed."""
+    candidates = parse_metadata(records).where(f"({_header('__op', 'STRING')} = {literal(code)}) IS NOT FALSE")
+    return with_documents(candidates, payload="record_content").where(f"{OPERATION} = {literal(code)}")
+
+
 def parse(records: DataFrame) -> DataFrame:
     """Add the documents ``metadata`` and ``payload`` and nothing else."""
     return with_documents(spread(records, "landing_key"), metadata="record_metadata", payload="record_content")

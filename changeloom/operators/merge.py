@@ -27,7 +27,7 @@ from changeloom.operators.decode import (
     with_record_time,
 )
 from changeloom.operators.grouping import newest, summarize
-from changeloom.sources.scratch import is_small, stage
+from changeloom.sources.scratch import is_small, stage_unless_small
 from changeloom.tables import GUARD_NAME, MappedColumn, TableSpec
 
 
@@ -177,8 +177,7 @@ def change_feed(effects: DataFrame) -> DataFrame:
 def preview(target: DataFrame, batch: ReducedBatch) -> DataFrame:
     """One row per key of the batch, naming what a merge would do to it."""
     spec = batch.spec
-    if not is_small(target):
-        batch = replace(batch, rows=stage(batch.rows))
+    batch = replace(batch, rows=stage_unless_small(batch.rows, target))
     outcomes = summarize(
         merge_effects(target, batch, run_time=datetime.min).where("changes IS NOT NULL"),
         [*spec.key_aliases, "changes", "winner_landing_key", "winner_operation"],

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from changeloom.functions.documents import members
+from changeloom.functions.documents import evaluate_once, members
 from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import Kind, has_kind, holds_placeholder, is_misfit
 from changeloom.operators.batches import MAY_HOLD_PLACEHOLDER
@@ -15,6 +15,7 @@ from changeloom.operators.decode import (
     IS_UPSERT,
     decode,
     explode_fields,
+    parse_operation,
     parse_payload,
     with_kind,
 )
@@ -63,7 +64,7 @@ def profile_fields(records: DataFrame) -> DataFrame:
 def key_candidates(records: DataFrame) -> DataFrame:
     """How nearly unique each field is among newly created rows, from a sketch per field."""
     fields = _per_field(
-        decode(records).where("operation = 'c'"),
+        parse_operation(records, "c"),
         filled_records="count(text)",
         approx_distinct=f"least(hll_sketch_estimate({distinct_sketch('text')}), count(text))",
     )
@@ -123,10 +124,8 @@ def misfits(records: DataFrame, specs: Collection[TableSpec]) -> DataFrame:
     tests = (f"(sql_type = {literal(name)} AND {is_misfit('value_text', name)})" for name in sql_types)
     checked = mapped_columns(records.sparkSession, specs).where("sql_type <> 'STRING'")
     values = explode_fields(parse_payload(records), "table_name", "landing_key").join(checked, list(FIELD))
-    texts = values.selectExpr(
-        "table_name", "landing_key", "column_name", "data_type", "CAST(value AS STRING) AS value_text", "sql_type"
-    )
-    return texts.where(" OR ".join(tests) or "false").drop("sql_type")
+    texts = evaluate_once(values, value_text="CAST(value AS STRING)").where(" OR ".join(tests) or "false")
+    return texts.select("table_name", "landing_key", "column_name", "data_type", "value_text")
 
 
 def placeholder_fields(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import period_start, to_millis
-from changeloom.operators.decode import IS_DELETE, IS_TOMBSTONE, Logs, changes_of_all, decode
+from changeloom.operators.decode import IS_DELETE, IS_TOMBSTONE, Logs, changes_of_all, with_source_time
 from changeloom.operators.discovery import LOAD_DATE
 from changeloom.operators.grouping import distinct_sketch, summarize
 
@@ -17,8 +17,8 @@ _OPERATION_COUNTS = {"creates": "c", "snapshots": "r", "updates": "u", "deletes"
 
 
 def timed_records(records: DataFrame) -> DataFrame:
-    """The decoded records that are no tombstones and have a source time."""
-    return decode(records.where(f"NOT {IS_TOMBSTONE}")).where("source_ts_ms IS NOT NULL")
+    """The records that are not tombstones and have a source time, with that time."""
+    return with_source_time(records.where(f"NOT {IS_TOMBSTONE}")).where("source_ts_ms IS NOT NULL")
 
 
 def busiest_keys(logs: Logs, limit: int = 20) -> DataFrame:

@@ -67,9 +67,12 @@ def stage(frame: DataFrame) -> DataFrame:
     return store(frame, (folder / "rows").path)
 
 
-def stage_unless_small(frame: DataFrame) -> DataFrame:
-    """Like :func:`stage`, but leave a frame alone that is cheaper to compute again."""
-    return frame if is_small(frame) else stage(frame)
+def stage_unless_small(frame: DataFrame, *partners: DataFrame) -> DataFrame:
+    """Like :func:`stage`, unless the frame and all ``partners`` that it will be joined to are small.
+
+    Partners count because Spark splits no skewed join whose other side comes straight from an aggregation.
+    """
+    return frame if all(map(is_small, (frame, *partners))) else stage(frame)
 
 
 @contextmanager

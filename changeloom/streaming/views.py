@@ -138,12 +138,13 @@ class RunHealth(StreamView):
             [*TARGET, "last_failure_at", "failure"],
             last_success_at="max(last_success_at)",
         )
-        with staged(evidence) as evidence:
-            recovered = summarize(evidence, TARGET, recovered_at="max(last_success_at)")
-            failures = evidence.where("failure IS NOT NULL").join(recovered, list(TARGET))
-            self._open.rewrite(
-                failures.where("recovered_at IS NULL OR last_failure_at > recovered_at").select(*outcomes.columns)
-            )
+        with (
+            staged(evidence) as evidence,
+            staged(summarize(evidence, TARGET, recovered_at="max(last_success_at)")) as recoveries,
+        ):
+            failures = evidence.where("failure IS NOT NULL").join(recoveries, list(TARGET))
+            still_open = failures.where("recovered_at IS NULL OR last_failure_at > recovered_at")
+            self._open.rewrite(still_open.select(*outcomes.columns))
             closed = evidence.selectExpr("* EXCEPT (failure)", "NULL AS failure")
             self._table.rewrite(self._health(closed.unionByName(self._open.read())))
 
