@@ -25,6 +25,10 @@ from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
 USE_CHECKPOINT = -1
 
+# A first fill from this many records is written by key range, not by hash. Later
+# changes tend to favour recent keys, and then leave most of its files alone.
+KEY_ORDER_RECORDS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -135,6 +139,8 @@ class TableLoad:
             _refuse_misfits(records, spec)
         current = self.target.widened(spec)
         batch = merge.reduce_batch(records, spec, extent.flagged)
+        if not current.files and extent.records >= KEY_ORDER_RECORDS:
+            batch = replace(batch, rows=batch.rows.repartitionByRange(*spec.key_aliases))
         # A large target reads the batch three times: to find its files, its rows, and the new keys.
         with nullcontext(batch.rows) if current.is_small() else staged(batch.rows) as rows:
             self._commit(self._write(current, replace(batch, rows=rows)), extent.last_landing_key, progress)

@@ -8,9 +8,8 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import inferred_type, typed
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.compaction import unmapped_values
-from changeloom.operators.decode import select_named
 from changeloom.operators.grouping import summarize
-from changeloom.operators.merge import StoredRows
+from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.scratch import stage_unless_small, store
 from changeloom.sources.snapshots import Snapshot

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.operators import run_events
-from changeloom.operators.coverage import is_pending
+from changeloom.operators.batches import is_pending
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.targets import Target
 from changeloom.tables import DEFAULT_SCHEMA

@@ -12,7 +12,7 @@ from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.concurrency import JobPool
 from changeloom.jobs.results import LoadResult, RunReport, Status, SyncResult, logger
 from changeloom.jobs.sync import sync_table, sync_tables
-from changeloom.operators.coverage import is_pending
+from changeloom.operators.batches import is_pending
 from changeloom.operators.discovery import RunMode
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import divided_by_table

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.sql import literal, quoted
 from changeloom.functions.values import is_placeholder
-from changeloom.operators.decode import Logs, changes, is_sent, payload_value, select_named, union_over
+from changeloom.operators.decode import changes, is_sent, payload_value
 from changeloom.operators.grouping import newest, summarize
-from changeloom.operators.merge import StoredRows, pair_rows
+from changeloom.operators.logs import Logs, union_over
+from changeloom.operators.merge import pair_rows
+from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.scratch import stage_unless_small
 from changeloom.tables import TableSpec
 

@@ -1,11 +1,12 @@
-"""Checks on a batch of raw records before it is merged."""
+"""Choosing and checking a batch of raw records before it is merged."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from changeloom.functions.documents import members, text, with_documents
-from changeloom.functions.sql import literal
+from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
 from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
 from changeloom.operators.grouping import summarize
@@ -30,6 +31,13 @@ class BatchExtent:
     flagged: frozenset[str]
 
 
+def is_pending(checkpoints: Mapping[str, int]) -> str:
+    """Whether a record of one of these tables lies above its table's checkpoint."""
+    # The plain bound is implied, but it is the part that a scan of the shared log can use.
+    lowest = literal(min(checkpoints.values(), default=0))
+    return f"(landing_key > {lowest} AND landing_key > {lookup('table_name', checkpoints)})"
+
+
 def measure_batch(records: DataFrame, spec: TableSpec) -> BatchExtent:
     """Scan a batch once. The raw text tells which payloads and members are worth a look."""
     names = f"array({', '.join(literal(column.name) for column in spec.value_columns) or 'STRING(NULL)'})"
@@ -42,12 +50,12 @@ def measure_batch(records: DataFrame, spec: TableSpec) -> BatchExtent:
     flags = parsed.selectExpr("landing_key", "suspects", f"{members('payload')} AS members").selectExpr(
         "*", "posexplode_outer(suspects) AS (place, name)"
     )
-    (extent,) = flags.selectExpr(
+    ((count, last_key, flagged),) = flags.selectExpr(
         "count_if(coalesce(place, 0) = 0)",
         "max(landing_key)",
         f"collect_set(IF({is_placeholder('CAST(members[name] AS STRING)')}, name, NULL))",
     ).collect()
-    return BatchExtent(extent[0], extent[1], frozenset(extent[2]))
+    return BatchExtent(count, last_key, frozenset(flagged))
 
 
 def changes_with_misfits(records: DataFrame, spec: TableSpec) -> DataFrame:

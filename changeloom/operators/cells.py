@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.functions.sql import literal
-from changeloom.operators.decode import row_key
-from changeloom.operators.merge import StoredRows
+from changeloom.operators.logs import row_key
+from changeloom.operators.naming import StoredRows
 from changeloom.sources.frames import empty_frame
 from changeloom.tables import MappedColumn, TableSpec
 

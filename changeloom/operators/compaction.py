@@ -7,19 +7,10 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import member, members
 from changeloom.functions.sql import literal
 from changeloom.functions.values import Kind, holds_placeholder
-from changeloom.operators.decode import (
-    IS_FIELD,
-    IS_UPSERT,
-    OPERATION_CLASS,
-    changes,
-    is_sent,
-    payload_value,
-    select_named,
-    with_kind,
-    with_record_time,
-)
+from changeloom.operators.decode import IS_UPSERT, OPERATION_CLASS, changes, is_sent, payload_value, with_record_time
+from changeloom.operators.fields import IS_FIELD, with_kind
 from changeloom.operators.grouping import newest, summarize
-from changeloom.operators.merge import StoredRows
+from changeloom.operators.naming import StoredRows, select_named
 from changeloom.operators.sequence import KeyedSequence, count_after
 from changeloom.sources.landing import LANDING_COLUMNS
 from changeloom.sources.scratch import stage_unless_small

@@ -9,17 +9,12 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.sql import literal, lookup
+from changeloom.functions.sql import literal
 from changeloom.functions.times import to_micros, whole_seconds
-from changeloom.operators.decode import (
-    IS_TOMBSTONE,
-    Logs,
-    decode_all,
-    parse_metadata,
-    union_over,
-    with_record_time,
-)
+from changeloom.operators.batches import is_pending
+from changeloom.operators.decode import IS_TOMBSTONE, parse_metadata, with_record_time
 from changeloom.operators.grouping import summarize
+from changeloom.operators.logs import Logs, decode_all, union_over
 from changeloom.operators.run_events import IS_SUCCESS, apply_events
 from changeloom.operators.sequence import (
     KeyedSequence,
@@ -37,13 +32,6 @@ _IS_RUN = "logged_at IS NOT NULL"
 _RUNS_LAST = f"IF({_IS_RUN}, 1L, 0L)"
 
 
-def is_pending(checkpoints: Mapping[str, int]) -> str:
-    """Whether a record of one of these tables lies above its table's checkpoint."""
-    # The plain bound is implied, but it is the part that a scan of the shared log can use.
-    lowest = literal(min(checkpoints.values(), default=0))
-    return f"(landing_key > {lowest} AND landing_key > {lookup('table_name', checkpoints)})"
-
-
 def backlog(records: DataFrame, checkpoints: Mapping[str, int]) -> DataFrame:
     """Per table: how many records wait, since when, and where the next checkpoint will be."""
     waiting = summarize(

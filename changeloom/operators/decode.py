@@ -4,23 +4,17 @@ A *tombstone* has no payload to speak of. A *change* has an object payload and
 a complete key. Every other record is a *reject*.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.documents import evaluate_once, member, members, text, with_documents
+from changeloom.functions.documents import evaluate_once, member, text, with_documents
 from changeloom.functions.sql import LONG_MAX, literal
 from changeloom.functions.times import from_millis, valid_millis
-from changeloom.functions.values import holds_placeholder, kind_of, typed
+from changeloom.functions.values import holds_placeholder, typed
+from changeloom.operators.naming import select_named
 from changeloom.sources.scratch import spread
 from changeloom.tables import MappedColumn, TableSpec
 
-# Payload members that describe the change and are not columns of the row.
-SYSTEM_MEMBERS = ("__op", "__deleted", "__source_ts_ms", "__lsn", "__table")
-_SYSTEM_LIST = ", ".join(map(literal, SYSTEM_MEMBERS))
-
 # Under two characters without outer spaces, or JSON null.
 _NEXT_TO_NOTHING = r"(?s)\A(?: *+.? *+|[ \t\r\n]*+null[ \t\r\n]*+)\z"
 IS_TOMBSTONE = f"(record_content IS NULL OR record_content RLIKE {literal(_NEXT_TO_NOTHING)})"
@@ -36,12 +30,6 @@ _POSITION = f"array(coalesce(source_ts_ms, {LONG_MAX}), IF(lsn IS NULL, 1L, 0L),
 # The part of the position that the source assigned, which redeliveries share.
 SOURCE_POSITION = "slice(position, 1, 3)"
 
-IS_FIELD = f"column_name NOT IN ({_SYSTEM_LIST})"
-FIELD_NAMES = f"array_except(map_keys({members('payload')}), array({_SYSTEM_LIST}))"
-
-# Several tables at once: each one's spec with its rows.
-Logs = Sequence[tuple[TableSpec, DataFrame]]
-
 
 def _header(name: str, sql_type: str) -> str:
     return typed(text("metadata", "headers", name), sql_type)
@@ -127,42 +115,6 @@ def is_change(spec: TableSpec) -> str:
     return "(" + " AND ".join(f"{name} IS NOT NULL" for name in ["payload", *spec.key_aliases]) + ")"
 
 
-def decode_all(logs: Logs) -> DataFrame:
-    """The decoded records of tables with different keys, as one frame.
-
-    ``row_key`` shows a key to people. ``row_id`` tells keys apart within a table,
-    even if their values contain the separator. Both are null for an incomplete key.
-    """
-
-    def labelled(spec: TableSpec, records: DataFrame) -> DataFrame:
-        parts = [
-            f"hex({alias})" if column.sql_type == "STRING" else alias
-            for alias, column in zip(spec.key_aliases, spec.key_columns)
-        ]
-        return decode(records, spec).selectExpr(
-            f"* EXCEPT ({', '.join(spec.key_aliases)})",
-            f"{row_key(spec.key_aliases)} AS row_key",
-            f"{row_key(parts)} AS row_id",
-        )
-
-    return union_over(logs, labelled)
-
-
-def changes_of_all(logs: Logs) -> DataFrame:
-    """The rows of :func:`decode_all` that are changes."""
-    return decode_all(logs).where("payload IS NOT NULL AND row_id IS NOT NULL")
-
-
-def union_over(logs: Logs, transform: Callable[[TableSpec, DataFrame], DataFrame]) -> DataFrame:
-    """Transform each table's frame with its spec and stack the results."""
-    return reduce(DataFrame.unionByName, (transform(spec, frame) for spec, frame in logs))
-
-
-def row_key(values: Sequence[str]) -> str:
-    """Key values joined with ``|``; null if one of them is."""
-    return "concat(" + ", '|', ".join(f"CAST({value} AS STRING)" for value in values) + ")"
-
-
 def key_values(spec: TableSpec) -> dict[str, str]:
     """Each key alias with its value: from the message key, else from the payload."""
     return {
@@ -187,31 +139,6 @@ def is_sent(column: MappedColumn, payload: str = "payload") -> str:
     return f"({value} IS NOT NULL AND NOT {holds_placeholder(value)})"
 
 
-def explode_fields(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per payload field: the ``keep`` expressions, ``column_name`` and its VARIANT ``value``."""
-    exploded = parsed.selectExpr(*keep, f"explode({members('payload')}) AS (column_name, value)")
-    return exploded.where(IS_FIELD)
-
-
-def with_kind(fields: DataFrame) -> DataFrame:
-    """Add the ``kind`` of each exploded field's value."""
-    described = fields.selectExpr("*", "schema_of_variant(value) AS kind")
-    return described.withColumn("kind", F.expr(kind_of("value", "kind")))
-
-
-def select_named(frame: DataFrame, spec: TableSpec, *columns: str | tuple[MappedColumn, str]) -> DataFrame:
-    """Project expressions, giving key aliases and ``(column, value)`` pairs their table's names."""
-    key_names = {alias: column.stored.name for alias, column in zip(spec.key_aliases, spec.key_columns)}
-    selected = frame.selectExpr(
-        *(entry if isinstance(entry, str) else f"{entry[1]} AS value" for entry in columns)
-    )
-    names = (
-        key_names.get(name, name) if isinstance(entry, str) else entry[0].stored.name
-        for entry, name in zip(columns, selected.columns)
-    )
-    return selected.toDF(*names)
-
-
 def typed_feed(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Every record but the tombstones, with its envelope and typed columns."""
     return select_named(

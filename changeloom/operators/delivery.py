@@ -8,22 +8,19 @@ from changeloom.functions.documents import evaluate_once, text
 from changeloom.functions.sql import literal
 from changeloom.functions.times import whole_seconds
 from changeloom.functions.values import typed
-from changeloom.operators.coverage import is_pending
+from changeloom.operators.batches import is_pending
 from changeloom.operators.decode import (
     IS_TOMBSTONE,
     OPERATION,
-    Logs,
-    changes_of_all,
-    decode_all,
     key_values,
     message_key_value,
     parse,
     parse_metadata,
     payload_value,
-    union_over,
     with_record_time,
 )
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.logs import Logs, changes_of_all, decode_all, union_over
 from changeloom.operators.sequence import KeyedSequence, max_before, previous
 from changeloom.tables import TableSpec
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import members
 from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import inferred_type
-from changeloom.operators.decode import explode_fields, parse_metadata, parse_payload, with_kind
+from changeloom.operators.decode import parse_metadata, parse_payload
+from changeloom.operators.fields import explode_fields, with_kind
 from changeloom.operators.grouping import summarize
 
 RECENT_DAYS = 5

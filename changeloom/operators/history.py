@@ -12,22 +12,14 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import member, members, text
 from changeloom.functions.sql import literal, quoted
 from changeloom.functions.values import holds_placeholder, is_placeholder, typed
-from changeloom.operators.decode import (
-    FIELD_NAMES,
-    IS_DELETE,
-    IS_UPSERT,
-    SOURCE_POSITION,
-    Logs,
-    changes,
-    changes_of_all,
-    explode_fields,
-    payload_value,
-    select_named,
-)
+from changeloom.operators.decode import IS_DELETE, IS_UPSERT, SOURCE_POSITION, changes, payload_value
+from changeloom.operators.fields import FIELD_NAMES, explode_fields
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.logs import Logs, changes_of_all
+from changeloom.operators.naming import select_named
 from changeloom.operators.sequence import KeyedSequence, count_before, following, previous
 from changeloom.sources.frames import local_frame
-from changeloom.tables import TableSpec
+from changeloom.tables import MappedColumn, TableSpec
 
 _ON_TIMELINE = "operation IS NOT NULL AND source_ts_ms IS NOT NULL"
 _ROW = ("row_id", "table_name")
@@ -180,6 +172,7 @@ def join_parent_as_of(
         child_spec.key_aliases,
         *(f"{payload_value(column)} AS {name}" for name, column in references.items()),
     ).where(IS_UPSERT)
+    # Ordered by source time alone, parents first: log positions of two tables cannot be compared.
     children = upserts.rows.selectExpr(
         *references,
         "array(position[0], 1L, 0L, 0L, landing_key) AS position",
@@ -187,13 +180,7 @@ def join_parent_as_of(
         "landing_key",
         "source_time",
     )
-    cells = (f"IF({IS_UPSERT}, {payload_value(column)}, NULL) AS value_{n}" for n, column in enumerate(columns))
-    entries = changes(parent_records, parent_spec).where(_ON_TIMELINE)
-    parents = entries.selectExpr(
-        *(f"{alias} AS {name}" for alias, name in zip(parent_spec.key_aliases, references)),
-        "array_insert(position, 2, 0L) AS position",
-        f"struct({', '.join(['landing_key', 'operation', *cells])}) AS entry",
-    )
+    parents = _parent_entries(parent_records, parent_spec, columns)
     stacked = children.unionByName(parents, allowMissingColumns=True)
     scanned = KeyedSequence.of(stacked, list(references)).scan(parent=previous("entry"))
     return select_named(
@@ -209,6 +196,17 @@ def join_parent_as_of(
     )
 
 
+def _parent_entries(records: DataFrame, spec: TableSpec, columns: Sequence[MappedColumn]) -> DataFrame:
+    """A parent's timeline for an as-of join. Tied entries may stay, since only the last is ever seen."""
+    cells = (f"IF({IS_UPSERT}, {payload_value(column)}, NULL) AS value_{n}" for n, column in enumerate(columns))
+    entries = changes(records, spec).where(_ON_TIMELINE)
+    return entries.selectExpr(
+        *(f"{alias} AS parent_{alias}" for alias in spec.key_aliases),
+        "array_insert(position, 2, 0L) AS position",
+        f"struct({', '.join(['landing_key', 'operation', *cells])}) AS entry",
+    )
+
+
 def _versions(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """The upserts of each timeline, with their ``successor`` and what :func:`_version_columns` reads."""
     indexed = list(enumerate(spec.value_columns))

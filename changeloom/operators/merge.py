@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import member
 from changeloom.functions.sql import literal
 from changeloom.functions.values import typed
-from changeloom.operators.decode import (
-    IS_DELETE,
-    IS_UPSERT,
-    changes,
-    is_sent,
-    payload_value,
-    select_named,
-    with_record_time,
-)
+from changeloom.operators.decode import IS_DELETE, IS_UPSERT, changes, is_sent, payload_value, with_record_time
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.scratch import is_small, stage_unless_small
 from changeloom.tables import GUARD_NAME, MappedColumn, TableSpec
 
@@ -45,25 +38,6 @@ class ReducedBatch:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class StoredRows:
-    """A target whose columns are renamed by position, so that none can clash with a batch's."""
-
-    rows: DataFrame
-    names: list[str]
-
-    @classmethod
-    def of(cls, target: DataFrame, spec: TableSpec) -> StoredRows:
-        """Rename the columns, and add the key aliases and the marker ``stored``."""
-        renamed = cls(target.toDF(*(f"old_{index}" for index in range(len(target.columns)))), target.columns)
-        keys = (f"{renamed[column]} AS {alias}" for alias, column in zip(spec.key_aliases, spec.key_columns))
-        return cls(renamed.rows.selectExpr("*", *keys, "true AS stored"), target.columns)
-
-    def __getitem__(self, column: MappedColumn | str) -> str:
-        """What a mapped or an audit column is called in ``rows``."""
-        return f"old_{self.names.index(column if isinstance(column, str) else column.stored.name)}"
-
-
 def reduce_batch(records: DataFrame, spec: TableSpec, flagged: Collection[str]) -> ReducedBatch:
     """Find each key's newest change and image in one aggregation.
 

@@ -9,17 +9,9 @@ from changeloom.functions.documents import evaluate_once, members
 from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import Kind, has_kind, holds_placeholder, is_misfit
 from changeloom.operators.batches import MAY_HOLD_PLACEHOLDER
-from changeloom.operators.decode import (
-    FIELD_NAMES,
-    IS_FIELD,
-    IS_UPSERT,
-    decode,
-    explode_fields,
-    parse_operation,
-    parse_payload,
-    with_kind,
-)
+from changeloom.operators.decode import IS_UPSERT, decode, parse_operation, parse_payload
 from changeloom.operators.discovery import FIELD, field_values
+from changeloom.operators.fields import FIELD_NAMES, IS_FIELD, explode_fields, with_kind
 from changeloom.operators.grouping import distinct_sketch, summarize
 from changeloom.operators.sequence import KeyedSequence, count_before
 from changeloom.sources.control import mapped_columns

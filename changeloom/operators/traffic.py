@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.times import period_start, to_millis
-from changeloom.operators.decode import IS_DELETE, IS_TOMBSTONE, Logs, changes_of_all, with_source_time
+from changeloom.operators.decode import IS_DELETE, IS_TOMBSTONE, with_source_time
 from changeloom.operators.discovery import LOAD_DATE
 from changeloom.operators.grouping import distinct_sketch, summarize
+from changeloom.operators.logs import Logs, changes_of_all
 
 LAG_MS = f"{to_millis('dw_created_date')} - source_ts_ms"
 

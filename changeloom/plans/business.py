@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.operators.decode import Logs
+from changeloom.operators.logs import Logs
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.tables import TableSpec
 

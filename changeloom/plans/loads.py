@@ -75,7 +75,10 @@ def process_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_selected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole logs of the billing and people groups again, leaving other tables alone."""
+    """Merge the whole logs of the billing and people groups again, leaving other tables alone.
+
+    A listed group that is not configured, like ``nonesuch``, is ignored.
+    """
     lake = open_lakehouse(spark, data_dir)
     return _statuses(spark, load_groups(lake, "billing, people, nonesuch", LoadOptions(bypass_key=0)))
 

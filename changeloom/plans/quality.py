@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.load import load_tables
 from changeloom.operators import audits, delivery
-from changeloom.plans.business import (
-    INVOICE_LINE,
-    MAIN_NAMES,
-    MAIN_TABLES,
-    SUBSCRIPTION,
-    main_logs,
-    open_lakehouse,
-)
+from changeloom.plans.business import INVOICE_LINE, MAIN_NAMES, MAIN_TABLES, SUBSCRIPTION, main_logs, open_lakehouse
 
 
 def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:

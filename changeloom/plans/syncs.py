@@ -46,7 +46,10 @@ def sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_selected_groups_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the billing, offers and product groups from their entire logs; list their mapped columns."""
+    """Sync the billing, offers and product groups from their entire logs; list their mapped columns.
+
+    A listed group that is not configured, like ``nonesuch``, is ignored.
+    """
     report = sync.sync_groups(open_lakehouse(spark, data_dir), "billing, offers, product, nonesuch", mode="full")
     return _mapped_columns(spark, report)
 

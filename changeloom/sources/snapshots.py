@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from changeloom.functions.sql import quoted
 from changeloom.sources.files import Folder
 from changeloom.sources.frames import empty_frame
-from changeloom.sources.scratch import small_bytes
+from changeloom.sources.scratch import is_small, small_bytes
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,9 @@ class Snapshot:
         kept = {path: size for path, size in self.files.items() if size > limit}
         if kept:
             stored = replace(self, files=kept).read().select(*map(quoted, key_names), "_metadata.file_name")
+            if not is_small(keys):
+                # The join will shuffle, so a key that fills whole files is thinned out first.
+                stored = stored.distinct()
             hits = stored.toDF(*keys.columns, "file_name").join(keys, keys.columns, "left_semi")
             touched = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
             kept = {path: size for path, size in kept.items() if path.rpartition("/")[2] not in touched}

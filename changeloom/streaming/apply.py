@@ -18,7 +18,7 @@ from changeloom.jobs.concurrency import JobPool
 from changeloom.jobs.results import LoadResult, RunReport, Status
 from changeloom.jobs.sync import sync_from
 from changeloom.operators import discovery
-from changeloom.operators.coverage import is_pending
+from changeloom.operators.batches import is_pending
 from changeloom.sources.files import Journal
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import RecordsOf, divided_by_table

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changeloom.operators.decode import Logs
+from changeloom.operators.logs import Logs
 from changeloom.sources.lakehouse import Lakehouse
 
 TEN_MINUTES = "10 minutes"

@@ -10,8 +10,10 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import is_placeholder, typed
 from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME
 from changeloom.operators import discovery
-from changeloom.operators.decode import IS_UPSERT, Logs, changes, select_named
+from changeloom.operators.decode import IS_UPSERT, changes
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.logs import Logs
+from changeloom.operators.naming import select_named
 from changeloom.operators.run_events import IS_FAILURE, IS_SUCCESS, TARGET, apply_events
 from changeloom.operators.traffic import change_rates
 from changeloom.sources.control import mapped_columns
@@ -120,6 +122,10 @@ class RunHealth(StreamView):
         super().__init__(lake, "run_health")
         self._open = StoredTable(self.folder / "open_failures")
 
+    def read(self) -> DataFrame:
+        """The stored table, judged at the time of reading: a loader that has died sends no batch."""
+        return self._judged(super().read().drop("health"))
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         outcomes = apply_events(source).selectExpr(
             *TARGET,
@@ -132,7 +138,7 @@ class RunHealth(StreamView):
         return outcomes.writeStream.foreachBatch(self._update)
 
     def _update(self, outcomes: DataFrame, _batch_id: int) -> None:
-        known = self.read().selectExpr(*TARGET, "last_success_at", "last_failure_at", "NULL AS failure")
+        known = self._table.read().selectExpr(*TARGET, "last_success_at", "last_failure_at", "NULL AS failure")
         evidence = summarize(
             known.unionByName(self._open.read()).unionByName(outcomes),
             [*TARGET, "last_failure_at", "failure"],
@@ -149,12 +155,15 @@ class RunHealth(StreamView):
             self._table.rewrite(self._health(closed.unionByName(self._open.read())))
 
     def _health(self, outcomes: DataFrame) -> DataFrame:
-        expiry = literal(self.lake.now() - CHECKPOINT_LIFETIME)
-        return summarize(
+        targets = summarize(
             outcomes,
             TARGET,
             last_success_at="max(last_success_at)",
             last_failure_at="max(last_failure_at)",
             open_failures="count(failure)",
-            health=f"IF(max(last_success_at) >= {expiry}, IF(count(failure) > 0, 'FAILING', 'OK'), 'EXPIRED')",
         )
+        return self._judged(targets)
+
+    def _judged(self, targets: DataFrame) -> DataFrame:
+        current = f"last_success_at >= {literal(self.lake.now() - CHECKPOINT_LIFETIME)}"
+        return targets.selectExpr("*", f"IF({current}, IF(open_failures > 0, 'FAILING', 'OK'), 'EXPIRED') AS health")

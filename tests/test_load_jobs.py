@@ -139,6 +139,18 @@ def test_only_files_with_changed_keys_are_rewritten(data, open_lake):
     assert sorted(data.rglob("*")) == inputs
 
 
+@pytest.mark.usefixtures("large_inputs")
+def test_after_a_large_first_fill_changes_to_recent_keys_touch_one_file(spark, data, open_lake, monkeypatch, request):
+    monkeypatch.setattr("changeloom.jobs.apply.KEY_ORDER_RECORDS", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    add_rows(data, "landing_item", [upsert(key, key, 0) for key in range(1, 201)])
+    assert load_table(open_lake(), ITEM).counts.insert_count == 200
+    add_rows(data, "landing_item", [upsert(key + 200, key, 1) for key in range(181, 201)])
+    assert load_table(open_lake(), ITEM).counts.update_count == 20
+    assert len(open_lake().target("item").superseded_files()) == 1
+
+
 def test_stored_types_and_unmapped_columns_survive_a_load(spark, data, open_lake):
     stored = spark.sql("SELECT 1 AS ID, 0 AS size, 'kept' AS extra, 'north' AS region, false AS is_deleted")
     stored.write.partitionBy("region").parquet(str(data / "import_item.parquet"))

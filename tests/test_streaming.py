@@ -1,6 +1,7 @@
 """Streams fed in pieces, out of order, with a restart after each."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from changeloom.streaming.views import RunHealth
 from tests.builders import LAYOUTS, RECENTLY, add_rows, event
 from tests.comparing import check_plan
 from tests.items import ITEM, logged, sizes, upsert
-from tests.naive.world import World
+from tests.naive.world import NOW, World
 
 
 @pytest.fixture
@@ -112,3 +113,4 @@ def test_health_follows_the_events_that_jobs_write(data, open_lake):
         view.drain(open_lake().run_log.stream())
         seen += view.read().select("open_failures", "health").collect()
     assert seen == [(1, "EXPIRED"), (0, "OK")]
+    assert RunHealth(open_lake(NOW + timedelta(hours=7))).read().first().health == "EXPIRED"
