@@ -43,7 +43,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     lake, tables = _open(spark, args)
-    return _report(*sync_and_load(lake, tables, args.mode, _options(args)))
+    code = _report(*sync_and_load(lake, tables, args.mode, _options(args)))
+    lake.run_log.pack()
+    return code
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -124,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_subparsers(dest="command", required=True).add_parser
     add("sync", parents=[job, syncing], help="register new columns").set_defaults(run=_sync)
     add("load", parents=[job, merging, resuming], help="apply pending changes").set_defaults(run=_load)
-    add("daily", parents=[job, syncing, merging, resuming], help="sync, then load").set_defaults(run=_daily)
+    add("daily", parents=[job, syncing, merging, resuming], help="sync, load, pack the log").set_defaults(run=_daily)
 
     stream = add("stream", parents=[job, merging], help="apply changes as they land")
     stream.add_argument("--interval", default=TEN_MINUTES, help="time between batches (default: %(default)s)")

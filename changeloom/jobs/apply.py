@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from changeloom.functions.sql import literal
-from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME, Checkpoints
+from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME, checkpoint_of
 from changeloom.jobs.positions import consumed_positions
 from changeloom.jobs.results import Counts, LoadResult, Status
 from changeloom.operators import batches, merge
@@ -121,7 +121,7 @@ class TableLoad:
         try:
             extent = batches.measure_batch(records, spec)
             if not extent.records and not reached:
-                reached = Checkpoints(self._lake, [self.target.table], self.target.schema).of(self.target)
+                reached = checkpoint_of(self._lake, self.target.table, self.target.schema)
             extent = replace(extent, last_landing_key=max(extent.last_landing_key or 0, reached))
             return self._apply(records, self._as_stored(spec), extent, progress)
         except Exception as error:

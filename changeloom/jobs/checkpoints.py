@@ -62,3 +62,8 @@ class Checkpoints:
         found = run_events.checkpoints(recent.where(run_events.IS_SUCCESS), self._since)
         wanted = found.where(F.col("table_name").isin(tables) & (F.col("target_schema") == schema))
         return dict(wanted.select("table_name", "last_landing_key").collect())
+
+
+def checkpoint_of(lake: Lakehouse, table: str, schema: str = DEFAULT_SCHEMA) -> int:
+    """One table's checkpoint."""
+    return Checkpoints(lake, [table], schema).as_dict()[table]

@@ -164,17 +164,17 @@ def join_parent_as_of(
     parent's timeline and look back, so no child meets more than one version.
     """
     (child_spec, child_records), (parent_spec, parent_records) = child, parent
-    references = dict(zip((f"parent_{alias}" for alias in parent_spec.key_aliases), map(child_spec.find, foreign_key)))
+    parent_key = dict(zip((f"parent_{alias}" for alias in parent_spec.key_aliases), map(child_spec.find, foreign_key)))
     columns = [parent_spec.find(name) for name in wanted]
 
     upserts = timeline(
         changes(child_records, child_spec),
         child_spec.key_aliases,
-        *(f"{payload_value(column)} AS {name}" for name, column in references.items()),
+        *(f"{payload_value(column)} AS {name}" for name, column in parent_key.items()),
     ).where(IS_UPSERT)
     # Ordered by source time alone, parents first: log positions of two tables cannot be compared.
     children = upserts.rows.selectExpr(
-        *references,
+        *parent_key,
         "array(position[0], 1L, 0L, 0L, landing_key) AS position",
         *child_spec.key_aliases,
         "landing_key",
@@ -182,13 +182,13 @@ def join_parent_as_of(
     )
     parents = _parent_entries(parent_records, parent_spec, columns)
     stacked = children.unionByName(parents, allowMissingColumns=True)
-    scanned = KeyedSequence.of(stacked, list(references)).scan(parent=previous("entry"))
+    scanned = KeyedSequence.of(stacked, list(parent_key)).scan(parent=previous("entry"))
     return select_named(
         scanned.rows.where("entry IS NULL"),
         child_spec,
         "landing_key",
         *child_spec.key_aliases,
-        *((column, name) for name, column in references.items()),
+        *((column, name) for name, column in parent_key.items()),
         "source_time AS changed_at",
         "IF(parent IS NULL, 'UNKNOWN', IF(parent.operation = 'd', 'DELETED', 'LIVE')) AS parent_state",
         "parent.landing_key AS parent_landing_key",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.jobs.checkpoints import Checkpoints
+from changeloom.jobs.checkpoints import Checkpoints, checkpoint_of
 from changeloom.operators import compaction, delivery, profiling
 from changeloom.operators.batches import measure_batch
 from changeloom.operators.decode import typed_feed
@@ -39,7 +39,7 @@ def compact_landing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The reason for keeping a record is its folder, so the files have the landing schema.
     """
     lake = open_lakehouse(spark, data_dir)
-    checkpoint = Checkpoints(lake, [SUBSCRIPTION.name]).as_dict()[SUBSCRIPTION.name]
+    checkpoint = checkpoint_of(lake, SUBSCRIPTION.name)
     kept = compaction.records_to_keep(log_of(lake, SUBSCRIPTION), SUBSCRIPTION, checkpoint)
     return store(kept, lake.new_output("landing_subscription"), partition_by=["keep_reason"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.functions.sql import literal
 from changeloom.jobs.apply import Draft, LoadOptions, MisfitError
-from changeloom.jobs.checkpoints import Checkpoints
+from changeloom.jobs.checkpoints import Checkpoints, checkpoint_of
 from changeloom.jobs.load import catch_up, load_groups, load_table, load_tables, load_whole_log
 from changeloom.jobs.repair import apply_missed
 from changeloom.jobs.results import LoadResult, RunReport
@@ -135,7 +135,7 @@ def apply_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame
             "attempt": attempt,
             "status": result.status,
             **result.counts.as_dict(),
-            "checkpoint_after": result.last_landing_key,
+            "checkpoint_after": checkpoint_of(lake, SUBSCRIPTION.name),
         }
         attempts.append(_beside_target(lake, SUBSCRIPTION.name, facts, _TARGET_ROWS, _LIVE_ROWS))
     return _stacked(attempts).selectExpr("INT(attempt) AS attempt", "* EXCEPT (attempt)")

@@ -7,14 +7,16 @@ that it produced, so data and checkpoint become visible in the same rename.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from changeloom.sources.files import Folder, Journal
 from changeloom.sources.inputs import InputTables
+from changeloom.sources.stored import StoredTable
 
 EVENT_SCHEMA = "logged_at TIMESTAMP_NTZ, record_type STRING, run_status STRING, record_attributes STRING"
 EVENT_COLUMNS = ("logged_at", "record_type", "run_status", "record_attributes")
@@ -23,6 +25,8 @@ EVENT_COLUMNS = ("logged_at", "record_type", "run_status", "record_attributes")
 APPLY_OPERATION = "STREAMS_PROCESSOR"
 SYNC_OPERATION = "DDL_SYNC"
 
+_WRITTEN_AT = "unix_seconds(_metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -47,9 +51,22 @@ class RunLog:
         return self.read_inherited().union(self.read_own()) if self.folder.exists() else self.read_inherited()
 
     def read_own(self) -> DataFrame:
-        """The events in the state folder alone."""
-        reader = self.inputs.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
-        return reader.json(self.folder.create().path)
+        """The events in the state folder alone: the packed ones, then the files written since."""
+        packed_until = self._packed.last_mark()
+        if packed_until is None:
+            return self._event_files()
+        return self._packed.read().union(self._event_files().where(f"{_WRITTEN_AT} > {packed_until}"))
+
+    def pack(self, settled: timedelta = timedelta(hours=1)) -> None:
+        """Copy the event files older than ``settled`` into Parquet, so that reports no longer open them.
+
+        The margin keeps an event that is still being written from being passed over.
+        """
+        until = int(time.time() - settled.total_seconds())
+        files = self._event_files()
+        self._packed.create(files.schema)
+        fresh = files.where(f"{_WRITTEN_AT} > {self._packed.last_mark() or 0} AND {_WRITTEN_AT} <= {until}")
+        self._packed.append(fresh.orderBy("logged_at"), mark=until)
 
     def read_inherited(self) -> DataFrame:
         """The events of the input table alone."""
@@ -81,6 +98,14 @@ class RunLog:
         """Append a WARNING/SKIPPED event for a run that found nothing to work with."""
         self._note(table, schema, _event(at, "WARNING", "SKIPPED", {"table_name": table, **attributes}))
 
+    @property
+    def _packed(self) -> StoredTable:
+        return StoredTable(Folder(self.folder.spark, f"{self.folder.path}_packed"))
+
+    def _event_files(self) -> DataFrame:
+        reader = self.inputs.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
+        return reader.json(self.folder.create().path)
+
     def _note(self, table: str, schema: str, event: dict) -> None:
         self._folder_of(table, schema).publish_json(f"note-{uuid.uuid4().hex}.json", event)
 

@@ -11,6 +11,7 @@ from changeloom.sources.files import Folder, TemporaryFolder, input_file_sizes
 
 SMALL_BYTES_SETTING = "spark.changeloom.smallInputBytes"
 _DEFAULT_SMALL_BYTES = 8 * 2**20
+_MOST_SMALL_FILES = 100
 _BYTES_PER_PARSE_TASK = 2**18
 
 
@@ -31,7 +32,7 @@ def small_bytes(spark: SparkSession) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the files under a frame add up to :func:`small_bytes` or less.
+    """Whether a frame reads a few files that add up to :func:`small_bytes` or less.
 
     A frame that reads no files has an unknown size and is not small.
     """
@@ -86,11 +87,11 @@ def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
 
 
 def _small_file_sizes(frame: DataFrame) -> list[int]:
-    """The sizes of a frame's files, or none if they exceed :func:`small_bytes` together."""
+    """The sizes of a frame's files, or none if they are too large or too many to be small."""
     sizes, limit = [], small_bytes(frame.sparkSession)
     for size in () if frame.isStreaming else input_file_sizes(frame):
         sizes.append(size)
-        if sum(sizes) > limit:
+        if sum(sizes) > limit or len(sizes) > _MOST_SMALL_FILES:
             return []
     return sizes
 

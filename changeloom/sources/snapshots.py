@@ -69,7 +69,8 @@ class Snapshot:
         limit = small_bytes(self.spark)
         kept = {path: size for path, size in self.files.items() if size > limit}
         if kept:
-            stored = replace(self, files=kept).read().select(*map(quoted, key_names), "_metadata.file_name")
+            key_columns = Snapshot(self.spark, T.StructType([self.schema[name] for name in key_names]), kept)
+            stored = key_columns.read().select("*", "_metadata.file_name")
             if not is_small(keys):
                 # The join will shuffle, so a key that fills whole files is thinned out first.
                 stored = stored.distinct()

@@ -29,7 +29,8 @@ class StoredTable:
 
     def last_mark(self) -> int | None:
         """The mark of the last :meth:`append`, if any."""
-        return self._latest()[2]
+        _, version = self._versions.latest()
+        return version and version["mark"]
 
     def rewrite(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""

@@ -233,11 +233,11 @@ def point_in_time_join(world):
     parents = world.timelines(SUBSCRIPTION)
     for key, line in world.timelines("invoice_line").items():
         for entry in (entry for entry in line if entry.upsert):
-            reference = entry.value("subscription_id")
-            parent = newest(p for p in parents.get((reference,), []) if p.time <= entry.time)
+            parent_id = entry.value("subscription_id")
+            parent = newest(p for p in parents.get((parent_id,), []) if p.time <= entry.time)
             state = "UNKNOWN" if parent is None else "LIVE" if parent.upsert else "DELETED"
             values = (parent.value(name) if state == "LIVE" else None for name in ("plan_code", "status"))
-            yield entry.id, *key, reference, entry.time, state, parent and parent.id, *values
+            yield entry.id, *key, parent_id, entry.time, state, parent and parent.id, *values
 
 
 def daily_live_rows(world):

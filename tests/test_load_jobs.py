@@ -1,5 +1,7 @@
 """What loads store and log, seen from a newly opened lakehouse."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -198,3 +200,27 @@ def test_totals_follow_every_load_even_one_made_without_them(data, open_lake):
     add_rows(data, "landing_item", [record(4, "d", {"id": 1}, {})])
     load_table(open_lake(), ITEM)
     assert totals_after_load() == {None: (1, 1, 2)}
+
+
+def test_packing_the_run_log_loses_and_repeats_no_event(data, open_lake, tmp_path):
+    for landing_key, hours_old in [(1, 3), (2, 2), (3, 0)]:
+        add_rows(data, "landing_item", [upsert(landing_key, 1, 5)])
+        load_table(open_lake(), ITEM)
+        written = time.time() - hours_old * 3600
+        os.utime(max(tmp_path.glob("state/run_events/**/entry-*")), (written, written))
+        open_lake().run_log.pack(settled=timedelta(hours=max(hours_old - 0.5, 1)))
+    assert sorted(entry.last_landing_key for entry in logged(open_lake())) == [1, 2, 3]
+
+    # A packed event is no longer read from its own file.
+    min(tmp_path.glob("state/run_events/**/entry-*")).unlink()
+    assert sorted(entry.last_landing_key for entry in logged(open_lake())) == [1, 2, 3]
+
+
+@pytest.mark.usefixtures("large_inputs")
+def test_any_field_name_can_be_a_column(data, open_lake):
+    names = ["", " ", "*", "_metadata", "a,b;(c)=", "a`b", "before", "file_name", "key_0", "old_0", "straße", "x\ny"]
+    for landing_key in (1, 2):
+        add_rows(data, "landing_item", [record(landing_key, "u", {"a.b": 1}, dict.fromkeys(names, landing_key))])
+        load_table(open_lake(), "item").raise_if_failed()
+    (row,) = open_lake().target("item").read().collect()
+    assert [row[name] for name in names] == [2] * len(names)
