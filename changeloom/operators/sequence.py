@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from changeloom.operators.grouping import summarize
 from changeloom.sources.scratch import is_small, stage
 
-_SEGMENTS_PER_PARTITION = 8
+_SEGMENTS_PER_PARTITION = 32
 _MAX_SEGMENTS = 8192
 _SAMPLES_PER_SEGMENT = 32
 _UNCUT = -1
@@ -143,7 +143,7 @@ class KeyedSequence:
         )
         if not self.segmented:
             return replace(self, rows=inside)
-        whole = inside.join(self._other_segments(aggregates), self.partition, "left").selectExpr(
+        whole = inside.join(stage(self._other_segments(aggregates)), self.partition, "left").selectExpr(
             *self.rows.columns,
             *(f"{running.combine(name, f'outside_{name}')} AS {name}" for name, running in aggregates.items()),
         )

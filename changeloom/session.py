@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even if the next step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payloads in intermediate tables are read back whole, so splitting them into columns is wasted.
+    "spark.sql.variant.writeShredding.enabled": "false",
     # Streams keep state for every key or message, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

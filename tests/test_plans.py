@@ -18,6 +18,7 @@ CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
+    "spark.sql.variant.writeShredding.enabled": "true",
 }
 
 
