@@ -1,6 +1,6 @@
 """Checkpointed loads: apply each table's new landing records to its typed target."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
@@ -73,13 +73,19 @@ def load_whole_log(lake: Lakehouse, table: str | TableSpec, options: LoadOptions
 
 
 def sync_and_load(
-    lake: Lakehouse, tables: Iterable[str], mode: str = "", options: LoadOptions = LoadOptions()
+    lake: Lakehouse, tables: Collection[str | TableSpec], mode: str = "", options: LoadOptions = LoadOptions()
 ) -> tuple[RunReport[SyncResult], RunReport[LoadResult]]:
-    """Widen the tables with newly seen columns, then load them. Nothing loads if a sync fails."""
-    synced = sync_tables(lake, tables, options.schema, mode)
+    """Widen the tables with newly seen columns, then load them. Nothing loads if a sync fails.
+
+    A table given as a spec keeps its keys and columns, and gains the control row's others.
+    """
+    names = [table if isinstance(table, str) else table.name for table in tables]
+    synced = sync_tables(lake, names, options.schema, mode)
     if synced.failed_tables:
         return synced, RunReport(())
-    return synced, load_tables(lake, [result.table_name for result in synced], options)
+    mapped = {result.table_name: result.spec.columns for result in synced if result.spec}
+    widened = [table if isinstance(table, str) else table.with_columns(mapped.get(table.name, ())) for table in tables]
+    return synced, load_tables(lake, widened, options)
 
 
 def catch_up(

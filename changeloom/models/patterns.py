@@ -22,6 +22,9 @@ SCORE_THRESHOLD = 5.0
 # A source time further than this before the load is not trusted to place the record.
 _LONGEST_LAG_MS = 30 * 24 * 3600 * 1000
 
+# A table that stays silent for longer than this counts as retired, and is no longer flagged.
+RETIRED_AFTER_DAYS = 30
+
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -54,13 +57,19 @@ def hourly_features(records: DataFrame, until: datetime) -> DataFrame:
         log_lag=f"log1p(abs(percentile_approx({LAG_MS}, 0.5, {PERCENTILE_ACCURACY})) / 1000)",
         first_load=f"min({period_start(load_ms, 60)})",
     )
+    return _with_silent_hours(busy, until)
+
+
+def _with_silent_hours(busy: DataFrame, until: datetime) -> DataFrame:
+    """Follow each busy hour with its empty ones. Only hours since a table's first load are ``watched``."""
     table = "PARTITION BY table_name"
     spans = busy.selectExpr(
         "*",
         f"hour_start >= min(first_load) OVER ({table}) AS watched",
         f"lead(hour_start, 1, {literal(until)}) OVER ({table} ORDER BY hour_start) - INTERVAL 1 HOUR AS quiet_until",
     )
-    hours = "sequence(hour_start, IF(watched, greatest(hour_start, quiet_until), hour_start), INTERVAL 1 HOUR)"
+    last_hour = f"least(greatest(hour_start, quiet_until), hour_start + INTERVAL {RETIRED_AFTER_DAYS} DAYS)"
+    hours = f"sequence(hour_start, IF(watched, {last_hour}, hour_start), INTERVAL 1 HOUR)"
     counts = ("records", "deletes", "unreadable", "upserts", "null_rows")
     return spans.selectExpr("*", f"posexplode({hours}) AS (silent_hours, moment)").selectExpr(
         "table_name",

@@ -28,6 +28,7 @@ from changeloom.operators.sequence import (
 from changeloom.sources.frames import local_frame
 from changeloom.sources.scratch import stage_unless_small
 
+# In a stack of records and runs, a run's landing_key is its checkpoint, and it follows records that tie with it.
 _IS_RUN = "logged_at IS NOT NULL"
 _RUNS_LAST = f"IF({_IS_RUN}, 1L, 0L)"
 
@@ -128,8 +129,10 @@ def latency_by_day(records: DataFrame, runs: DataFrame) -> DataFrame:
         ["table_name", "CAST(load_time AS DATE) AS load_date", f"{whole_seconds('load_time', 'covered_at')} AS wait"],
         records="count(*)",
     )
-    covered = "sum(IF(wait IS NULL, 0, records)) OVER (PARTITION BY table_name, load_date"
-    cumulated = histogram.selectExpr("*", f"{covered} ORDER BY wait) AS so_far", f"{covered}) AS covered")
+    covered, same_day = "sum(IF(wait IS NULL, 0, records))", f"PARTITION BY {', '.join(day)}"
+    cumulated = histogram.selectExpr(
+        "*", f"{covered} OVER ({same_day} ORDER BY wait) AS so_far", f"{covered} OVER ({same_day}) AS covered"
+    )
     return summarize(
         cumulated,
         day,
@@ -148,11 +151,6 @@ def consumed_ranges(logs: Logs, runs: DataFrame) -> DataFrame:
     and a run adds up its slots, so a record meets only the runs that read it.
     """
     ends = stage_unless_small(_range_ends(runs))
-    run = ["table_name", "logged_at", "from_key", "to_key", "logged_records"]
-    numbered = KeyedSequence.of(ends, ["table_name"]).scan(slot=count_before("true")).rows
-    spans = summarize(numbered, run, low="min(slot)", high="max(slot)")
-    run_slots = spans.selectExpr(*run, "explode(sequence(low + 1, high)) AS slot")
-
     records = decode_all(logs).selectExpr(
         "table_name", "IF(payload IS NULL, NULL, row_id) AS row_id", "array(landing_key, 0L, 0L) AS position"
     )
@@ -160,6 +158,12 @@ def consumed_ranges(logs: Logs, runs: DataFrame) -> DataFrame:
     placed = KeyedSequence.of(stacked, ["table_name"]).scan(slot=count_before(_IS_RUN)).rows
     counts = summarize(placed.where(f"NOT {_IS_RUN}"), ["table_name", "slot", "row_id"], records="count(*)")
 
+    run = ["table_name", "logged_at", "from_key", "to_key", "logged_records"]
+    numbered = KeyedSequence.of(ends, ["table_name"]).scan(slot=count_before("true")).rows
+    spans = summarize(numbered, run, low="min(slot)", high="max(slot)")
+    run_slots = stage_unless_small(spans.selectExpr(*run, "explode(sequence(low + 1, high)) AS slot"), counts)
+
+    # The bare spans are added so that a range without records still gets its row.
     totals = summarize(
         run_slots.join(counts, ["table_name", "slot"]).unionByName(spans.select(*run), allowMissingColumns=True),
         run,
@@ -218,6 +222,6 @@ def _cover_later(stacked: DataFrame) -> DataFrame:
     bits = "sequence(0, length(bin(runs_before + runs_after + 1)) - 1)"
     blocks = f"transform({bits}, bit -> shiftleft(IF({_IS_RUN}, {run_block}, {record_block}), bit))"
     record = ["table_name", "landing_key", "load_time"]
-    spread = stacked.selectExpr(*record, "logged_at", f"explode(array_compact({blocks})) AS block")
-    reached = _with_first_run_reaching(spread, ["table_name", "block"])
+    in_blocks = stacked.selectExpr(*record, "logged_at", f"explode(array_compact({blocks})) AS block")
+    reached = _with_first_run_reaching(in_blocks, ["table_name", "block"])
     return summarize(reached, record, covered_at="min(reached_at)")

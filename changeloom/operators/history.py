@@ -181,6 +181,7 @@ def join_parent_as_of(
         "source_time",
     )
     parents = _parent_entries(parent_records, parent_spec, columns)
+    # Children with a null parent key form a group without parents, so there is nothing to carry to them.
     stacked = children.unionByName(parents, allowMissingColumns=True)
     scanned = KeyedSequence.of(stacked, list(parent_key)).scan(parent=previous("entry"))
     return select_named(

@@ -15,7 +15,7 @@ from changeloom.operators.discovery import message_keys
 from changeloom.operators.run_events import logged_since, with_attributes
 from changeloom.plans.business import INVOICE_LINE, MAIN_NAMES, SUBSCRIPTION, open_lakehouse
 from changeloom.sources.frames import local_frame
-from changeloom.tables import GUARD_NAME
+from changeloom.tables import GUARD_NAME, TableSpec
 
 
 def sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +57,18 @@ def sync_selected_groups_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen subscription and invoice_line, then load them; list the cells of the columns they gained."""
     lake = open_lakehouse(spark, data_dir)
-    had = {
-        spec.name: {name.upper() for name in lake.target(spec.name).read().columns}
-        for spec in (SUBSCRIPTION, INVOICE_LINE)
-    }
-    _, loads = sync_and_load(lake, had)
-    loads.raise_if_failed()
-
-    def gained(table: str) -> DataFrame:
-        spec = lake.control.lookup(table)
-        columns = [column for column in spec.columns if column.stored.name.upper() not in had[table]]
-        return cells(lake.target(table).widened(spec).read(), spec, columns).selectExpr(
-            f"{literal(table)} AS table_name", "*"
-        )
-
-    tables = [result.table_name for result in loads if lake.control.lookup(result.table_name)]
-    return reduce(DataFrame.union, map(gained, tables), no_cells(spark).selectExpr("'' AS table_name", "*"))
+    specs = (SUBSCRIPTION, INVOICE_LINE)
+    synced, loaded = sync_and_load(lake, specs)
+    if synced.failed_tables:
+        return no_cells(spark).selectExpr("'' AS table_name", "*")
+    loaded.raise_if_failed()
+
+    def gained(spec: TableSpec, result: SyncResult) -> DataFrame:
+        columns = [column for column in result.new_columns if not spec.find(column.name)]
+        listed = cells(lake.target(spec.name).read(), spec.with_columns(columns), columns)
+        return listed.selectExpr(f"{literal(spec.name)} AS table_name", "*")
+
+    return reduce(DataFrame.union, map(gained, specs, synced))
 
 
 def daily_job_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.sources.files import Folder, Journal
 from changeloom.sources.frames import local_frame
@@ -71,7 +71,7 @@ class ControlTable:
         return {row.table_name: row.asDict(recursive=True) for row in rows}
 
 
-def mapped_columns(spark, specs: Collection[TableSpec]) -> DataFrame:
+def mapped_columns(spark: SparkSession, specs: Collection[TableSpec]) -> DataFrame:
     """One row per table and mapped column, with its declared and its stored type."""
     rows = (
         {

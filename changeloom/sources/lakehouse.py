@@ -12,6 +12,7 @@ from changeloom.sources.inputs import InputTables, NoInputTables
 from changeloom.sources.landing import LandingZone
 from changeloom.sources.run_log import RunLog
 from changeloom.sources.scratch import shared_folder
+from changeloom.sources.stored import StoredTable
 from changeloom.sources.targets import Target
 from changeloom.tables import DEFAULT_SCHEMA, split_names
 
@@ -47,7 +48,7 @@ class Lakehouse:
         self._inherited = self._inputs if inherit else NoInputTables(self._inputs.folder)
         self.landing = LandingZone(self._inputs)
         self.control = ControlTable(self._inherited, self.state / "ddl_control")
-        self.run_log = RunLog(self._inherited, self.state / "run_events")
+        self.run_log = RunLog(self._inherited, self.state / "run_events", StoredTable(self.state / "packed_events"))
 
     def target(self, table: str, schema: str = DEFAULT_SCHEMA) -> Target:
         """A typed table as of its last commit."""

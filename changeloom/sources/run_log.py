@@ -45,6 +45,7 @@ class RunLog:
 
     inputs: InputTables
     folder: Folder
+    packed: StoredTable
 
     def read(self) -> DataFrame:
         """All events."""
@@ -52,10 +53,10 @@ class RunLog:
 
     def read_own(self) -> DataFrame:
         """The events in the state folder alone: the packed ones, then the files written since."""
-        packed_until = self._packed.last_mark()
+        packed_until = self.packed.last_mark()
         if packed_until is None:
             return self._event_files()
-        return self._packed.read().union(self._event_files().where(f"{_WRITTEN_AT} > {packed_until}"))
+        return self.packed.read().union(self._event_files().where(f"{_WRITTEN_AT} > {packed_until}"))
 
     def pack(self, settled: timedelta = timedelta(hours=1)) -> None:
         """Copy the event files older than ``settled`` into Parquet, so that reports no longer open them.
@@ -64,9 +65,9 @@ class RunLog:
         """
         until = int(time.time() - settled.total_seconds())
         files = self._event_files()
-        self._packed.create(files.schema)
-        fresh = files.where(f"{_WRITTEN_AT} > {self._packed.last_mark() or 0} AND {_WRITTEN_AT} <= {until}")
-        self._packed.append(fresh.orderBy("logged_at"), mark=until)
+        self.packed.create(files.schema)
+        fresh = files.where(f"{_WRITTEN_AT} > {self.packed.last_mark() or 0} AND {_WRITTEN_AT} <= {until}")
+        self.packed.append(fresh.orderBy("logged_at"), mark=until)
 
     def read_inherited(self) -> DataFrame:
         """The events of the input table alone."""
@@ -98,10 +99,6 @@ class RunLog:
         """Append a WARNING/SKIPPED event for a run that found nothing to work with."""
         self._note(table, schema, _event(at, "WARNING", "SKIPPED", {"table_name": table, **attributes}))
 
-    @property
-    def _packed(self) -> StoredTable:
-        return StoredTable(Folder(self.folder.spark, f"{self.folder.path}_packed"))
-
     def _event_files(self) -> DataFrame:
         reader = self.inputs.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
         return reader.json(self.folder.create().path)

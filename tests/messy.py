@@ -7,9 +7,10 @@ Times lie on a coarse grid, so that ties and exact boundaries are common.
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
-from tests.builders import LAYOUTS, add_rows, control_row, event, millis
+from tests.builders import LAYOUTS, add_rows, control_row, event, millis, record
 from tests.naive.world import COLUMNS, KEYS, NOW, PLACEHOLDER, typed
 
 VALUES = {
@@ -88,6 +89,25 @@ def write_messy_folder(folder: Path, seed: int) -> None:
     add_rows(folder, "table_groups", [{"group_name": g, "table_name": t} for g in groups for t in groups[g]])
 
 
+def add_extremes(folder: Path) -> None:
+    """Add records and events at the limits of their types, and tables whose names are no safe paths."""
+    keys = [-(2**63), -1, 0, 1, 2**53 + 1, 2**63 - 1]
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 30), NOW, datetime.max]
+    source_times = [millis(datetime.min) - 1, *map(millis, times)]
+    names = ["", "..", "minor", "a*[b]{c}", "Device", "ünï"]
+    for table, key_names in (KEYS | {"minor": ["id"]}).items():
+        key = dict.fromkeys(key_names, 2)
+        rows = [
+            record(landing_key, "u", key, key, at=at, created=loaded, loaded=loaded, table=name)
+            for landing_key, at, loaded, name in zip(keys, source_times, cycle(times), names)
+        ]
+        add_rows(folder, f"landing_{table}", rows)
+    add_rows(folder, "table_groups", [{"group_name": "people", "table_name": name} for name in names])
+    events = [event(at, "", status, schema="") for at, status in zip(times, cycle(["FAILED", "SUCCESS"]))]
+    events += [event(datetime(2025, 3, day, 1), "member", last_landing_key=key) for day, key in enumerate(keys, 2)]
+    add_rows(folder, "run_events", events)
+
+
 def write_empty_folder(folder: Path) -> None:
     """Write all tables without rows, apart from one configured table."""
     for table in LAYOUTS:

@@ -314,11 +314,11 @@ def sync_all_tables(world):
 
 def sync_then_apply(world):
     control, tables = world.control(), ["subscription", "invoice_line"]
-    if "FAILED" in [sync(control, t, world.logs[t], window(world.logs[t], "DEFAULT"))[0] for t in tables]:
+    outcomes = {t: sync(control, t, world.logs[t], window(world.logs[t], "DEFAULT")) for t in tables}
+    if any(status == "FAILED" for status, _ in outcomes.values()):
         return
-    for table in tables:
-        had = set(map(str.upper, COLUMNS[table]))
-        gained = {name: kind for name, kind in control.get(table, ([], {}))[1].items() if name.upper() not in had}
+    for table, (_, new) in outcomes.items():
+        gained = {name: kind for name, kind in new.items() if name.upper() not in map(str.upper, COLUMNS[table])}
         rows = world.target(table)
         merge(rows, world.pending(table), KEYS[table], COLUMNS[table] | gained)
         for row in rows:

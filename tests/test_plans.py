@@ -7,7 +7,7 @@ import pytest
 from changeloom.plans.catalog import all_plans
 from changeloom.sources.scratch import SMALL_BYTES_SETTING
 from tests.comparing import check_plan
-from tests.messy import write_empty_folder, write_messy_folder
+from tests.messy import add_extremes, write_empty_folder, write_messy_folder
 from tests.naive.world import World
 
 PLANS = all_plans()
@@ -28,6 +28,7 @@ def checks(request, spark, messy, sample_tables, tmp_path_factory):
     session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
     if request.param == "cluster_like":
         write_messy_folder(folder, seed=2)
+        add_extremes(folder)
         for name, value in CLUSTER_LIKE.items():
             session.conf.set(name, value)
     elif request.param == "empty":
