@@ -59,8 +59,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.state:
         spark.conf.set(STATE_SETTING, args.state)
-    if args.now:
-        spark.conf.set(NOW_SETTING, args.now.isoformat())
+    spark.conf.set(NOW_SETTING, (args.now or utc_now()).isoformat())
     result = all_plans()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -96,7 +95,7 @@ def _report(*reports: RunReport) -> int:
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of landing logs; only read")
-    data.add_argument("--now", type=datetime.fromisoformat, help="UTC time to run as of")
+    data.add_argument("--now", type=datetime.fromisoformat, help="UTC time to run as of (default: the clock)")
 
     job = argparse.ArgumentParser(add_help=False, parents=[data])
     job.add_argument("--state", required=True, help="folder for targets, control rows and the run log")

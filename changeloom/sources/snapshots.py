@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from changeloom.sources.files import Folder
 from changeloom.sources.frames import empty_frame
 from changeloom.sources.scratch import is_small, small_bytes
 
+_UNKNOWN_SIZE = -1
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -33,7 +36,7 @@ class Snapshot:
         schema = location.spark.read.parquet(location.path).schema
         if not location.is_file() and location.names("*=*"):
             # Partition values live in folder names, so the first write replaces the whole table.
-            return cls(location.spark, schema, {location.path: 0})
+            return cls(location.spark, schema, {location.path: _UNKNOWN_SIZE})
         return cls(location.spark, schema, location.data_files())
 
     @classmethod
@@ -54,7 +57,7 @@ class Snapshot:
 
     def is_small(self) -> bool:
         """Whether all files together are within the small-input size."""
-        return sum(self.files.values()) <= small_bytes(self.spark) and 0 not in self.files.values()
+        return sum(self.files.values()) <= small_bytes(self.spark) and _UNKNOWN_SIZE not in self.files.values()
 
     def with_schema(self, schema: T.StructType) -> Snapshot:
         """The same rows under a wider schema. No data is rewritten."""
@@ -67,16 +70,9 @@ class Snapshot:
         files are rewritten unasked, which keeps frequent loads from piling them up.
         """
         limit = small_bytes(self.spark)
-        kept = {path: size for path, size in self.files.items() if size > limit}
-        if kept:
-            key_columns = Snapshot(self.spark, T.StructType([self.schema[name] for name in key_names]), kept)
-            stored = key_columns.read().select("*", "_metadata.file_name")
-            if not is_small(keys):
-                # The join will shuffle, so a key that fills whole files is thinned out first.
-                stored = stored.distinct()
-            hits = stored.toDF(*keys.columns, "file_name").join(keys, keys.columns, "left_semi")
-            touched = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
-            kept = {path: size for path, size in kept.items() if path.rpartition("/")[2] not in touched}
+        large = {path: size for path, size in self.files.items() if size > limit}
+        touched = replace(self, files=large)._names_holding(key_names, keys) if large else set()
+        kept = {path: size for path, size in large.items() if basename(path) not in touched}
         rewritten = {path: size for path, size in self.files.items() if path not in kept}
         return replace(self, files=rewritten), replace(self, files=kept)
 
@@ -85,3 +81,16 @@ class Snapshot:
         folder = table_folder.fresh("data")
         rows.write.parquet(folder.path)
         return replace(self, files={**self.files, **folder.data_files()})
+
+    def _names_holding(self, key_names: Sequence[str], keys: DataFrame) -> set[str]:
+        key_columns = self.with_schema(T.StructType([self.schema[name] for name in key_names]))
+        stored = key_columns.read().select("*", "_metadata.file_name").toDF(*keys.columns, "file_name")
+        if not is_small(keys):
+            # The join will shuffle, so a key that fills whole files is thinned out first.
+            stored = stored.distinct()
+        hits = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        names = {unquote(row.file_name) for row in hits.collect()}
+        if strangers := names - set(map(basename, self.files)):
+            # Keeping such a file would silently leave its old rows beside the new ones.
+            raise RuntimeError(f"cannot tell which files these are: {sorted(strangers)}")
+        return names

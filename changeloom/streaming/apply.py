@@ -40,14 +40,16 @@ class _LoadingStream(StreamJob):
     def landing_stream(self, tables: Collection[str]) -> DataFrame:
         """The tables' landing records above the checkpoints they had when this stream first read them.
 
-        That bound is stored and never moves, so a record that appears late is still applied.
+        That bound, or the bypass key in its place, is stored and never moves, so a
+        record that appears late is still applied.
         """
         journal = Journal(self.folder / "start")
         number, starts = journal.latest()
         starts = starts or {}
         if new := [table for table in tables if table not in starts]:
             options = self._options
-            starts |= Checkpoints(self.lake, new, options.schema, options.checkpoint_lifetime).as_dict()
+            checkpoints = Checkpoints(self.lake, new, options.schema, options.checkpoint_lifetime)
+            starts |= {table: options.start(key) for table, key in checkpoints.as_dict().items()}
             journal.append(number, starts)
         return self.lake.landing.stream(tables).where(is_pending(starts))
 

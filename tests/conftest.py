@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from changeloom import Lakehouse, build_session
+from changeloom.plans.business import STATE_SETTING
 from changeloom.sources.scratch import SMALL_BYTES_SETTING
 from tests.messy import write_messy_folder
 from tests.naive.world import NOW, World
@@ -25,11 +26,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def large_inputs(spark):
+def set_conf(spark, request):
+    """Changes a Spark setting for the rest of the test."""
+
+    def change(name, value):
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
+@pytest.fixture
+def large_inputs(set_conf):
     """Treat every input as large, so that tiny tables take the code paths meant for a cluster."""
-    spark.conf.set(SMALL_BYTES_SETTING, "0")
-    yield
-    spark.conf.unset(SMALL_BYTES_SETTING)
+    set_conf(SMALL_BYTES_SETTING, "0")
+
+
+@pytest.fixture
+def lasting_state(set_conf, tmp_path):
+    """A state folder that all plans of the test share."""
+    set_conf(STATE_SETTING, str(tmp_path / "state"))
+    return tmp_path / "state"
 
 
 @pytest.fixture(scope="session")

@@ -129,23 +129,22 @@ def test_schemas_have_their_own_targets_and_checkpoints(data, open_lake):
 @pytest.mark.usefixtures("large_inputs")
 def test_only_files_with_changed_keys_are_rewritten(data, open_lake):
     for key in (1, 2, 3):
-        add_rows(data, "import_item", [stored_row(id=key, size=0)], ITEM_LAYOUT, file=f"rows {key}%")
+        add_rows(data, "import_item", [stored_row(id=key, size=0)], ITEM_LAYOUT, file=f"ü+ {key}%")
     add_rows(data, "landing_item", [upsert(1, 2, 5), upsert(2, 4, 6)])
     inputs = sorted(data.rglob("*"))
     load_table(open_lake(), ITEM).raise_if_failed()
 
     kept = [path.rpartition("/")[2] for path in open_lake().target("item").snapshot.files if str(data) in path]
-    assert sorted(kept) == ["rows 1%.parquet", "rows 3%.parquet"]
+    assert sorted(kept) == ["ü+ 1%.parquet", "ü+ 3%.parquet"]
     assert open_lake().target("item").read().count() == 4
     assert sizes(open_lake()) == {1: 0, 2: 5, 3: 0, 4: 6}
     assert sorted(data.rglob("*")) == inputs
 
 
 @pytest.mark.usefixtures("large_inputs")
-def test_after_a_large_first_fill_changes_to_recent_keys_touch_one_file(spark, data, open_lake, monkeypatch, request):
+def test_after_a_large_first_fill_changes_to_recent_keys_touch_one_file(data, open_lake, monkeypatch, set_conf):
     monkeypatch.setattr("changeloom.jobs.apply.KEY_ORDER_RECORDS", 100)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     add_rows(data, "landing_item", [upsert(key, key, 0) for key in range(1, 201)])
     assert load_table(open_lake(), ITEM).counts.insert_count == 200
     add_rows(data, "landing_item", [upsert(key + 200, key, 1) for key in range(181, 201)])

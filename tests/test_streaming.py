@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from changeloom import LoadOptions, load_table
 from changeloom.plans import streams
-from changeloom.plans.business import STATE_SETTING
 from changeloom.streaming.apply import MixedStream, TableStream
 from changeloom.streaming.views import RunHealth
 from tests.builders import LAYOUTS, RECENTLY, add_rows, event
@@ -17,13 +16,6 @@ from tests.items import ITEM, logged, sizes, upsert
 from tests.naive.world import NOW, World
 
 
-@pytest.fixture
-def lasting_state(spark, tmp_path):
-    spark.conf.set(STATE_SETTING, str(tmp_path / "state"))
-    yield
-    spark.conf.unset(STATE_SETTING)
-
-
 @pytest.mark.usefixtures("lasting_state", "large_inputs")
 @pytest.mark.parametrize(
     "plan",
