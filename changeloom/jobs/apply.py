@@ -93,7 +93,8 @@ class TableLoad:
     def from_log(self, log: DataFrame, spec: TableSpec | None, checkpoint: int) -> LoadResult:
         """Merge the records above the checkpoint, or above the bypass key if there is one."""
         start = self._options.start(checkpoint)
-        pending = log.where(f"landing_key > {literal(start)}")
+        # Records without a landing key are let through, so that they fail the load instead of making it look idle.
+        pending = log.where(f"landing_key > {literal(start)} OR landing_key IS NULL")
         try:
             extent = batches.measure_batch(pending, spec or TableSpec(self.target.table, ()))
             if not extent.records:

@@ -1,5 +1,6 @@
 """Checkpointed loads: apply each table's new landing records to its typed target."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
@@ -10,7 +11,7 @@ from changeloom.functions.sql import literal
 from changeloom.jobs.apply import LoadOptions, TableLoad
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.concurrency import JobPool
-from changeloom.jobs.results import LoadResult, RunReport, Status, SyncResult, logger
+from changeloom.jobs.results import LoadResult, RunReport, Status, SyncResult
 from changeloom.jobs.sync import sync_table, sync_tables
 from changeloom.operators.batches import is_pending
 from changeloom.operators.discovery import RunMode
@@ -19,6 +20,8 @@ from changeloom.sources.landing import divided_by_table
 from changeloom.sources.scratch import is_small
 from changeloom.tables import TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 def load_table(lake: Lakehouse, table: str | TableSpec, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Load one table, given by name or by a spec that stands in for its control row."""

@@ -10,7 +10,7 @@ from typing import Generic, TypeVar
 
 from changeloom.tables import MappedColumn, TableSpec
 
-logger = logging.getLogger("changeloom")
+logger = logging.getLogger(__name__)
 
 
 class Status(StrEnum):

@@ -52,7 +52,7 @@ def measure_batch(records: DataFrame, spec: TableSpec) -> BatchExtent:
     )
     ((count, last_key, flagged),) = flags.selectExpr(
         "count_if(coalesce(place, 0) = 0)",
-        "max(landing_key)",
+        "max(coalesce(landing_key, raise_error('a record has no landing key')))",
         f"collect_set(IF({is_placeholder('CAST(members[name] AS STRING)')}, name, NULL))",
     ).collect()
     return BatchExtent(count, last_key, frozenset(flagged))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.sql import literal, lookup
+from changeloom.functions.sql import literal, lookup, quoted
 from changeloom.sources.inputs import InputTables
 from changeloom.sources.scratch import staged
 
@@ -17,6 +17,9 @@ LANDING_SCHEMA = (
 LANDING_COLUMNS = ("landing_key", "record_metadata", "record_content", "dw_created_date")
 RECORD_SCHEMA = f"table_name STRING, {LANDING_SCHEMA}"
 
+# What the key column is called in a table's own log; "{table}" stands for the table's name.
+KEY_COLUMN_SETTING = "spark.changeloom.landingKeyColumn"
+
 # Gives the records of the named tables.
 RecordsOf = Callable[[Collection[str]], DataFrame]
 
@@ -62,13 +65,7 @@ class LandingZone:
     def _combine(self, open_log: Callable[[str, str], DataFrame], tables: Collection[str] | None) -> DataFrame:
         names = self._inputs.names(_PREFIX)
         own = [name for name in names if name != _SHARED]
-        logs = [
-            open_log(_PREFIX + name, LANDING_SCHEMA).selectExpr(
-                f"{literal(name)} AS table_name", *LANDING_COLUMNS
-            )
-            for name in own
-            if tables is None or name in tables
-        ]
+        logs = [self._open_own(open_log, name) for name in own if tables is None or name in tables]
         others = sorted(set(tables or ()) - set(own))
         if others or not logs or (tables is None and _SHARED in names):
             wanted = ~F.col("table_name").isin(own) if tables is None else F.col("table_name").isin(others)
@@ -76,6 +73,11 @@ class LandingZone:
             logs.append(shared.where(wanted).selectExpr("table_name", *LANDING_COLUMNS))
         return reduce(DataFrame.union, logs)
 
+    def _open_own(self, open_log: Callable[[str, str], DataFrame], table: str) -> DataFrame:
+        key = quoted(self._inputs.spark.conf.get(KEY_COLUMN_SETTING, "landing_key").format(table=table))
+        log = open_log(_PREFIX + table, LANDING_SCHEMA.replace("landing_key", key))
+        return log.selectExpr(f"{literal(table)} AS table_name", f"{key} AS landing_key", *LANDING_COLUMNS[1:])
+
 
 @contextmanager
 def divided_by_table(records: DataFrame, tables: Collection[str]) -> Iterator[RecordsOf]:

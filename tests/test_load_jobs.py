@@ -12,7 +12,8 @@ from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.repair import apply_missed
 from changeloom.jobs.totals import LiveTotals
 from changeloom.operators.run_events import checkpoints
-from tests.builders import LONG_AGO, RECENTLY, add_rows, event, record, stored_row
+from changeloom.sources.landing import KEY_COLUMN_SETTING
+from tests.builders import LANDING, LONG_AGO, RECENTLY, add_rows, event, record, stored_row
 from tests.items import ITEM, ITEM_LAYOUT, logged, sizes, upsert
 from tests.naive.world import NOW
 
@@ -114,6 +115,14 @@ def test_an_unreadable_log_fails_only_its_own_tables(data, open_lake):
     assert report.failed_tables == ["first", "second"]
 
 
+def test_a_key_column_of_another_name_fails_the_load_until_it_is_configured(data, open_lake, set_conf):
+    layout = {name.replace("landing_key", "ITEM_LANDING_KEY"): kind for name, kind in LANDING.items()}
+    add_rows(data, "landing_item", [upsert(7, 1, 5) | {"ITEM_LANDING_KEY": 7}], layout)
+    assert "no landing key" in str(load_table(open_lake(), ITEM).error)
+    set_conf(KEY_COLUMN_SETTING, "{table}_landing_key")
+    assert load_table(open_lake(), ITEM).last_landing_key == 7
+
+
 def test_an_empty_table_list_is_refused(open_lake):
     with pytest.raises(ValueError, match="no tables"):
         load_groups(open_lake(), "nonesuch")
