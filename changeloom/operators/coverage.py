@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.blocks import blocks_above, blocks_holding
 from changeloom.functions.sql import literal
 from changeloom.functions.times import to_micros, whole_seconds
 from changeloom.operators.batches import is_pending
@@ -16,15 +17,7 @@ from changeloom.operators.decode import IS_TOMBSTONE, parse_metadata, with_recor
 from changeloom.operators.grouping import summarize
 from changeloom.operators.logs import Logs, decode_all, union_over
 from changeloom.operators.run_events import IS_SUCCESS, apply_events
-from changeloom.operators.sequence import (
-    KeyedSequence,
-    count_after,
-    count_before,
-    following,
-    max_after,
-    min_after,
-    previous,
-)
+from changeloom.operators.sequence import KeyedSequence, count_after, count_before, following, max_after, min_after
 from changeloom.sources.frames import local_frame
 from changeloom.sources.scratch import stage_unless_small
 
@@ -144,56 +137,6 @@ def latency_by_day(records: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def consumed_ranges(logs: Logs, runs: DataFrame) -> DataFrame:
-    """For each run that advanced its checkpoint, what the log holds in the key range it consumed.
-
-    Range ends cut the key axis into slots. Records are counted per slot and key,
-    and a run adds up its slots, so a record meets only the runs that read it.
-    """
-    ends = stage_unless_small(_range_ends(runs))
-    records = decode_all(logs).selectExpr(
-        "table_name", "IF(payload IS NULL, NULL, row_id) AS row_id", "array(landing_key, 0L, 0L) AS position"
-    )
-    stacked = records.unionByName(ends.select("table_name", "logged_at", "position"), allowMissingColumns=True)
-    placed = KeyedSequence.of(stacked, ["table_name"]).scan(slot=count_before(_IS_RUN)).rows
-    counts = summarize(placed.where(f"NOT {_IS_RUN}"), ["table_name", "slot", "row_id"], records="count(*)")
-
-    run = ["table_name", "logged_at", "from_key", "to_key", "logged_records"]
-    numbered = KeyedSequence.of(ends, ["table_name"]).scan(slot=count_before("true")).rows
-    spans = summarize(numbered, run, low="min(slot)", high="max(slot)")
-    run_slots = stage_unless_small(spans.selectExpr(*run, "explode(sequence(low + 1, high)) AS slot"), counts)
-
-    # The bare spans are added so that a range without records still gets its row.
-    totals = summarize(
-        run_slots.join(counts, ["table_name", "slot"]).unionByName(spans.select(*run), allowMissingColumns=True),
-        run,
-        landing_records="coalesce(sum(records), 0)",
-        changes="coalesce(sum(IF(row_id IS NULL, 0, records)), 0)",
-        changed_keys="count(DISTINCT row_id)",
-    )
-    return totals.selectExpr("* EXCEPT (logged_records)", "logged_records")
-
-
-def _range_ends(runs: DataFrame) -> DataFrame:
-    """Two rows for each run that advanced, placed just after the records at its two keys."""
-    timed = runs.selectExpr("*", f"array({to_micros('logged_at')}) AS position")
-    ranges = (
-        KeyedSequence.of(timed, ["table_name"])
-        .scan(earlier=previous("landing_key"))
-        .rows.selectExpr(
-            "table_name",
-            "logged_at",
-            "coalesce(earlier, 0) AS from_key",
-            "landing_key AS to_key",
-            "record_processed AS logged_records",
-        )
-    )
-    moment = to_micros("logged_at")
-    return ranges.where("to_key > from_key").selectExpr(
-        "*", f"explode(array(array(from_key, 1L, {moment}), array(to_key, 1L, {moment}))) AS position"
-    )
-
-
 def _arrivals(records: DataFrame) -> DataFrame:
     return records.selectExpr("table_name", "landing_key", "dw_created_date AS load_time")
 
@@ -211,17 +154,10 @@ def _with_first_run_reaching(stacked: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _cover_later(stacked: DataFrame) -> DataFrame:
-    """Search all later runs of each record, as in a Fenwick tree.
-
-    With runs numbered from 1, those after the first ``n`` form one aligned
-    block per zero bit of ``n``, and a run lies in one block per one bit of its
-    number. Each block is scanned by landing key and the earliest hit wins.
-    """
-    run_block = "IF(getbit(runs_before + 1, bit) = 1, shiftright(runs_before + 1, bit), NULL)"
-    record_block = "IF(getbit(runs_before, bit) = 0, shiftright(runs_before, bit) + 1, NULL)"
-    bits = "sequence(0, length(bin(runs_before + runs_after + 1)) - 1)"
-    blocks = f"transform({bits}, bit -> shiftleft(IF({_IS_RUN}, {run_block}, {record_block}), bit))"
+    """Search all later runs of each record: each block of them is scanned by landing key, and the earliest hit wins."""
+    later_runs = blocks_above("runs_before", greatest="runs_before + runs_after")
+    blocks = f"IF({_IS_RUN}, {blocks_holding('runs_before + 1')}, {later_runs})"
     record = ["table_name", "landing_key", "load_time"]
-    in_blocks = stacked.selectExpr(*record, "logged_at", f"explode(array_compact({blocks})) AS block")
+    in_blocks = stacked.selectExpr(*record, "logged_at", f"explode({blocks}) AS block")
     reached = _with_first_run_reaching(in_blocks, ["table_name", "block"])
     return summarize(reached, record, covered_at="min(reached_at)")

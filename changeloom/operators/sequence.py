@@ -69,9 +69,14 @@ def following(value: str) -> Running:
     return Running("nearest", value, ahead=True)
 
 
+def sum_before(value: str) -> Running:
+    """The sum over the earlier rows, 0 if there are none."""
+    return Running("sum", value)
+
+
 def count_before(condition: str) -> Running:
     """How many earlier rows meet the condition."""
-    return Running("sum", f"IF({condition}, 1L, 0L)")
+    return sum_before(f"IF({condition}, 1L, 0L)")
 
 
 def count_after(condition: str) -> Running:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME, Checkpoints
 from changeloom.operators import coverage, run_events, run_history
+from changeloom.operators.ranges import consumed_ranges
 from changeloom.plans.business import MAIN_NAMES, main_logs, open_lakehouse
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.tables import DEFAULT_SCHEMA
@@ -85,7 +86,7 @@ def missed_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count that each past run logged, beside the landing records in the key range it consumed."""
     lake = open_lakehouse(spark, data_dir)
-    return coverage.consumed_ranges(main_logs(lake), _main_runs(lake))
+    return consumed_ranges(main_logs(lake), _main_runs(lake))
 
 
 def apply_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from changeloom.functions.blocks import blocks_above, blocks_holding
 from changeloom.operators import sequence
 from changeloom.operators.lineage import follow_links
 from changeloom.operators.sequence import KeyedSequence
@@ -61,3 +62,9 @@ def test_links_are_followed_through_long_chains_and_stop_at_cycles(spark):
     walks = follow_links(local_frame(spark, links, "origin BIGINT, successor BIGINT")).collect()
     expected = {node: (70, 70 - node) for node in chain} | dict.fromkeys(endless, (None, None)) | {200: (70, 2)}
     assert sorted((walk.origin, (walk.final, walk.hops)) for walk in walks) == sorted(expected.items())
+
+
+def test_a_number_shares_one_block_with_each_smaller_bound_and_none_with_others(spark):
+    rows = spark.range(70).selectExpr("id", blocks_holding("id"), blocks_above("id", "69")).collect()
+    for number, holding, _ in rows:
+        assert [len(set(holding) & set(above)) for _, _, above in rows] == [number > bound for bound in range(70)]
