@@ -8,6 +8,7 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import inferred_type, typed
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.compaction import unmapped_values
+from changeloom.operators.discovery import collect_schema
 from changeloom.operators.grouping import summarize
 from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.lakehouse import Lakehouse
@@ -23,7 +24,8 @@ def backfill_columns(lake: Lakehouse, spec: TableSpec, schema: str = DEFAULT_SCH
     """Write the consumed log's fields outside ``spec`` into the target, and return what was recovered.
 
     ``spec`` lists the columns that past loads knew. The target gains the columns
-    it lacks; its rows, other columns and checkpoint stay as they are.
+    it lacks; its rows, other columns and checkpoint stay as they are. Later loads
+    keep the new columns current only once a sync has mapped them.
     """
     started = monotonic()
     target = lake.target(spec.name, schema)
@@ -32,8 +34,8 @@ def backfill_columns(lake: Lakehouse, spec: TableSpec, schema: str = DEFAULT_SCH
     applied = Checkpoints(lake, [spec.name], schema).applied()
     recovered = store(unmapped_values(applied, stored, spec), lake.new_output("recovered_values"))
 
-    types = summarize(recovered, ["column_name"], data_type=inferred_type("coalesce(bit_or(kind), 0)")).collect()
-    if types:
+    fields = summarize(recovered, ["column_name"], data_type=inferred_type("coalesce(bit_or(kind), 0)"))
+    if types := collect_schema(fields):
         filled = _fill(target, spec, _columns_for(sorted(types)), recovered)
         attributes = {
             "operation": BACKFILL_OPERATION,
@@ -72,7 +74,7 @@ def _fill(target: Target, spec: TableSpec, columns: dict[str, MappedColumn], rec
     old = StoredRows.of(touched.read(), spec)
     values = {name: old[name] for name in old.names}
     for field, column in columns.items():
-        column, name = spec.find(column.name), literal(field)
+        column, name = spec.column(column.name), literal(field)
         value = typed(f"texts[{name}]", column.sql_type)
         values[column.stored.name] = f"IF(map_contains_key(texts, {name}), {value}, {old[column]})"
     rows = old.rows.join(per_key, spec.key_aliases, "left").selectExpr(*values.values()).toDF(*values)

@@ -10,15 +10,12 @@ from time import monotonic
 
 from changeloom.jobs.results import RunReport, Status, SyncResult
 from changeloom.operators import discovery
-from changeloom.operators.discovery import RunMode
+from changeloom.operators.discovery import RunMode, collect_schema
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import RecordsOf
 from changeloom.sources.run_log import SYNC_OPERATION
 from changeloom.tables import DEFAULT_SCHEMA, MappedColumn, TableSpec, split_names
 
-# More fields than this are data used as names, not a schema. The table's sync fails rather than fetch them.
-MAX_FIELDS = 20_000
-
 
 @dataclass
 class _Findings:
@@ -91,9 +88,7 @@ def _discover(tables: list[str], window: RecordsOf, log: RecordsOf) -> dict[str,
     records = window(tables)
     keys = discovery.message_keys(records).select("table_name", "primary_keys")
     fields = discovery.field_types(discovery.field_values(records)).select(*discovery.FIELD, "data_type")
-    rows = keys.unionByName(fields, allowMissingColumns=True).take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the payloads have {MAX_FIELDS} or more different fields")
+    rows = collect_schema(keys.unionByName(fields, allowMissingColumns=True))
 
     findings = {table: _Findings() for table in tables}
     key_names = {row.table_name: row.primary_keys for row in rows if row.primary_keys is not None}

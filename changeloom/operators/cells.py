@@ -22,7 +22,7 @@ def cells(target: DataFrame, spec: TableSpec, columns: Sequence[MappedColumn]) -
     old = StoredRows.of(target, spec)
 
     def cell(column: MappedColumn) -> str:
-        value = old[spec.find(column.name)]
+        value = old[spec.column(column.name)]
         slots = f"NULL, {value}" if column.sql_type == "DOUBLE" else f"CAST({value} AS STRING), NULL"
         return f"CAST(struct({literal(column.name)}, {literal(column.data_type)}, {slots}) AS {_CELL})"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, time, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from changeloom.functions.documents import members
 from changeloom.functions.sql import literal, lookup
@@ -16,6 +16,9 @@ from changeloom.operators.grouping import summarize
 
 RECENT_DAYS = 5
 
+# More fields than this are data used as names, not a schema.
+MAX_FIELDS = 20_000
+
 FIELD = ("table_name", "column_name")
 LOAD_DATE = "CAST(dw_created_date AS DATE)"
 
@@ -142,6 +145,14 @@ def compare_with_mapping(fields: DataFrame, mapped: DataFrame) -> DataFrame:
     )
 
 
+def collect_schema(fields: DataFrame) -> list[Row]:
+    """Fetch a frame of about one row per field, failing rather than fetching an absurd number."""
+    rows = fields.take(MAX_FIELDS + 1)
+    if len(rows) > MAX_FIELDS:
+        raise ValueError(f"the payloads have {MAX_FIELDS} or more different fields")
+    return rows
+
+
 def _recent_start(now: datetime) -> datetime:
     return datetime.combine(now.date() - timedelta(days=RECENT_DAYS), time.min)
 

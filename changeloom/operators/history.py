@@ -59,7 +59,7 @@ def net_changes(
     records: DataFrame, spec: TableSpec, start: datetime, end: datetime, compared: Sequence[str]
 ) -> DataFrame:
     """The keys that APPEARED, were REMOVED, or were UPDATED in a compared column between two moments."""
-    columns = [spec.find(name) for name in compared]
+    columns = [spec.column(name) for name in compared]
     sides = {"old": start, "new": end}
     entries = changes(records, spec).where(f"{_ON_TIMELINE} AND source_time <= {literal(max(start, end))}")
     cells = ", ".join(f"{payload_value(column)} AS value_{index}" for index, column in enumerate(columns))
@@ -103,7 +103,7 @@ def field_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
 def renamed_fields(logs: Logs) -> DataFrame:
     """Pairs of fields where one gives way to the other, at least half the time with the same value.
 
-    Consecutive upserts of a key are compared; only those whose field sets differ both ways go on.
+    Consecutive upserts of a key are compared: each field that went is set against each that came.
     """
     upserts = timeline(changes_of_all(logs), _ROW, "payload", f"{FIELD_NAMES} AS names").where(IS_UPSERT)
     pairs = upserts.scan(earlier=previous("struct(payload, names)")).rows.where("earlier.names <> names")
@@ -164,8 +164,9 @@ def join_parent_as_of(
     parent's timeline and look back, so no child meets more than one version.
     """
     (child_spec, child_records), (parent_spec, parent_records) = child, parent
-    parent_key = dict(zip((f"parent_{alias}" for alias in parent_spec.key_aliases), map(child_spec.find, foreign_key)))
-    columns = [parent_spec.find(name) for name in wanted]
+    aliases = (f"parent_{alias}" for alias in parent_spec.key_aliases)
+    parent_key = dict(zip(aliases, map(child_spec.column, foreign_key), strict=True))
+    columns = [parent_spec.column(name) for name in wanted]
 
     upserts = timeline(
         changes(child_records, child_spec),

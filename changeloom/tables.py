@@ -90,6 +90,12 @@ class TableSpec:
         """The mapped column of that name in any case."""
         return self._by_name.get(name.upper())
 
+    def column(self, name: str) -> MappedColumn:
+        """Like :meth:`find`, for a column that must exist."""
+        if found := self.find(name):
+            return found
+        raise KeyError(f"{self.name} has no mapped column {name}")
+
     def is_key(self, name: str) -> bool:
         """Whether the name is a key column's, in any case."""
         return any(name.upper() == key.upper() for key in self.keys)

@@ -67,7 +67,7 @@ def test_an_unreadable_log_fails_only_its_own_table(data, open_lake):
 
 
 def test_a_table_that_uses_data_as_names_fails_alone(data, open_lake, monkeypatch):
-    monkeypatch.setattr("changeloom.jobs.sync.MAX_FIELDS", 5)
+    monkeypatch.setattr("changeloom.operators.discovery.MAX_FIELDS", 5)
     add_rows(data, "landing_item", [upsert(1, 1, 5)])
     add_rows(data, "landing_scores", [record(n, "c", {"id": n}, {f"player {n}": 1}) for n in range(9)])
     assert [result.status for result in sync_tables(open_lake(), ["scores", "item"])] == [Status.FAILED, Status.CHANGED]
