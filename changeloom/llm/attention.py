@@ -21,12 +21,15 @@ _LOGIT_LIMIT = 30
 
 @dataclass(frozen=True)
 class AttentionShape:
-    """The network's size. Each window predicts its last ``stride`` tokens; the rest overlaps the window before."""
+    """The network's size. Each window predicts its last ``stride`` tokens; the rest overlaps the window before.
 
-    width: int = 12
+    The defaults are small, as every token of a corpus is both learned from and scored: about a microsecond in all.
+    """
+
+    width: int = 8
     window: int = 16
     stride: int = 12
-    classes: int = 24
+    classes: int = 16
     symbols: int = 1024
 
     def __post_init__(self):

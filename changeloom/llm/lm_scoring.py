@@ -64,13 +64,12 @@ class Subwords:
     class_share: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, starts_word: np.ndarray, shape: AttentionShape) -> "Subwords":
-        """Cut the subwords, word starts apart and by falling count, into classes of about equal weight.
+    def from_counts(cls, counts: np.ndarray, order: np.ndarray, shape: AttentionShape) -> "Subwords":
+        """Cut the subwords, taken in ``order``, into classes of about equal weight.
 
         The commonest subwords get a symbol each, and the others one per class.
         """
         weights = counts + 0.01
-        order = np.lexsort((-weights, starts_word))
         classes = np.empty(len(counts), np.intp)
         classes[order] = (np.cumsum(weights[order]) - weights[order] / 2) / weights.sum() * shape.classes
         class_weights = np.bincount(classes, weights, shape.classes)
@@ -168,10 +167,10 @@ def _summarise(vocabulary: DataFrame, broadcast_words: int) -> tuple[int, int, i
 
 def _count_subwords(vocabulary: DataFrame, ordinary: dict[bytes, int], shape: AttentionShape) -> Subwords:
     totals = vocabulary.select(F.explode("ids").alias("id"), "count").groupBy("id").sum("count").toArrow()
-    counts, starts_word = np.zeros(len(ordinary) + 1), np.ones(len(ordinary) + 1, bool)
+    counts = np.zeros(len(ordinary) + 1)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    starts_word[list(ordinary.values())] = [token.startswith(b" ") for token in ordinary]
-    return Subwords.from_counts(counts, starts_word, shape)
+    # In order of spelling, a class holds subwords that begin alike, which is what context predicts best.
+    return Subwords.from_counts(counts, np.array([len(ordinary), *map(ordinary.get, sorted(ordinary))]), shape)
 
 
 def _encode(rows: DataFrame, common_words: DataFrame, tokenizer: Broadcast) -> DataFrame:
