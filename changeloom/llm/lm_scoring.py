@@ -136,8 +136,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, np.append(starts, len(data))), np.append(0, text_ends)
 
 
+def _encoder(ordinary: dict[bytes, int]) -> BytePairEncoder:
+    """The end's id follows the tokenizer's ordinary ones."""
+    return BytePairEncoder(ordinary, {_END_WORD.decode(): len(ordinary)})
+
+
 def _count_words(rows: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """``word, count, ids`` for every distinct token. The end's id follows the tokenizer's ordinary ones."""
+    """``word, count, ids`` for every distinct token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,11 +151,10 @@ def _count_words(rows: DataFrame, tokenizer: Broadcast) -> DataFrame:
             yield pa.record_batch({"word": counts.field("values"), "count": counts.field("counts")})
 
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(BytePairEncoder(tokenizer.value, {}).encode_words, batches)
+        yield from map(_encoder(tokenizer.value).encode_words, batches)
 
     counted = rows.select("text").mapInArrow(count, "word binary, count long")
-    ids = F.when(F.col("word") == _END_WORD, F.array(F.lit(len(tokenizer.value))))
-    ids = ids.otherwise(F.arrow_udf(split, T.ArrayType(T.IntegerType()))("word"))
+    ids = F.arrow_udf(split, T.ArrayType(T.IntegerType()))("word")
     return counted.groupBy("word").agg(F.sum("count").alias("count")).withColumn("ids", ids)
 
 
@@ -178,7 +182,7 @@ def _encode(rows: DataFrame, common_words: DataFrame, tokenizer: Broadcast) -> D
     common = rows.sparkSession.sparkContext.broadcast(common_words.toArrow().combine_chunks())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(tokenizer.value, {})
+        encoder = _encoder(tokenizer.value)
         known, counts, known_ids = (column.combine_chunks() for column in common.value.columns)
         logs = np.append(np.log10(counts.to_numpy() + 1), 0)
         for batch in slices(batches, "text", _SLICE_BYTES):
