@@ -20,12 +20,12 @@ from changeloom.llm.top_k import quantize, top_k
 # What nearest_vectors returns, in DuckDB SQL.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           CAST(coalesce(list_sum(list_transform(q.vector, (x, i) -> x * c.vector[i])), 0) AS BIGINT) AS score
+           CAST(coalesce(list_sum(list_transform(q.vector, lambda x, i: x * c.vector[i])), 0) AS BIGINT) AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )
