@@ -19,12 +19,6 @@ from changeloom.operators.traffic import LAG_MS, PERCENTILE_ACCURACY
 
 SCORE_THRESHOLD = 5.0
 
-# A source time further than this before the load is not trusted to place the record.
-_LONGEST_LAG_MS = 30 * 24 * 3600 * 1000
-
-# A table that stays silent for longer than this counts as retired, and is no longer flagged.
-RETIRED_AFTER_DAYS = 30
-
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -39,10 +33,10 @@ _SHARES = {
 def hourly_features(records: DataFrame, until: datetime) -> DataFrame:
     """Volume, operation mix, nulls and median lag per table and hour, silent hours before ``until`` included.
 
-    A record belongs to the hour of its source time, or of its load if that is missing or absurd.
+    A record belongs to the hour of its source time, or of its load if it has none.
     """
     load_ms = to_millis("dw_created_date")
-    placed_ms = f"IF({LAG_MS} BETWEEN 0 AND {_LONGEST_LAG_MS}, source_ts_ms, {load_ms})"
+    placed_ms = f"coalesce(source_ts_ms, {load_ms})"
     decoded = evaluate_once(
         decode(records.where(f"NOT {IS_TOMBSTONE}")), cells=f"IF({IS_UPSERT}, map_values({members('payload')}), NULL)"
     )
@@ -66,9 +60,9 @@ def _with_silent_hours(busy: DataFrame, until: datetime) -> DataFrame:
     spans = busy.selectExpr(
         "*",
         f"hour_start >= min(first_load) OVER ({table}) AS watched",
-        f"lead(hour_start, 1, {literal(until)}) OVER ({table} ORDER BY hour_start) - INTERVAL 1 HOUR AS quiet_until",
+        f"lead(hour_start) OVER ({table} ORDER BY hour_start) AS next_busy",
     )
-    last_hour = f"least(greatest(hour_start, quiet_until), hour_start + INTERVAL {RETIRED_AFTER_DAYS} DAYS)"
+    last_hour = f"greatest(hour_start, least(next_busy, {literal(until)}) - INTERVAL 1 HOUR)"
     hours = f"sequence(hour_start, IF(watched, {last_hour}, hour_start), INTERVAL 1 HOUR)"
     counts = ("records", "deletes", "unreadable", "upserts", "null_rows")
     return spans.selectExpr("*", f"posexplode({hours}) AS (silent_hours, moment)").selectExpr(
@@ -76,17 +70,21 @@ def _with_silent_hours(busy: DataFrame, until: datetime) -> DataFrame:
         "moment AS hour_start",
         "watched",
         "silent_hours",
+        f"silent_hours > 0 AND (next_busy < {literal(until)}) IS NOT TRUE AS unended",
         *(f"IF(silent_hours = 0, {name}, 0) AS {name}" for name in counts),
         "IF(silent_hours = 0, log_lag, NULL) AS log_lag",
     )
 
 
 def learn(features: DataFrame) -> DataFrame:
-    """Per table and hour of day the usual volume, beside the table's usual shares and lag."""
+    """Per table and hour of day the usual volume, beside the table's usual shares and lag.
+
+    A silence that has not ended is left out, or a feed that stays dead would become its own norm.
+    """
     volumes = summarize(
         features,
         ["table_name", "hour(hour_start) AS hour_of_day"],
-        usual_records="median(records) FILTER (WHERE watched)",
+        usual_records="median(records) FILTER (WHERE watched AND NOT unended)",
     )
     habits = summarize(
         features,
@@ -100,22 +98,27 @@ def learn(features: DataFrame) -> DataFrame:
 def flag(features: DataFrame, habits: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
     """One row per table, hour and ``finding`` whose ``score`` reaches the threshold.
 
+    A silence is one row that spans all its ``hours``, however many; other findings span one.
     ``observed`` and ``usual`` are shares, records per hour, or for HIGH_LAG seconds.
     """
     hours = features.selectExpr("*", "hour(hour_start) AS hour_of_day").join(habits, ["table_name", "hour_of_day"])
-    silence = "PARTITION BY table_name, hour_start - silent_hours * INTERVAL 1 HOUR ORDER BY hour_start"
-    hours = hours.selectExpr("*", f"sum(IF(silent_hours > 0, usual_records, NULL)) OVER ({silence}) AS missed")
+    silence = "PARTITION BY table_name, hour_start - silent_hours * INTERVAL 1 HOUR, silent_hours > 0"
+    hours = hours.selectExpr(
+        "*",
+        f"count(*) OVER ({silence}) AS hours",
+        f"sum(IF(silent_hours > 0, usual_records, NULL)) OVER ({silence}) AS missed",
+    ).where("silent_hours <= 1")
 
     surplus = "IF(watched, 2 * (sqrt(records + 0.375) - sqrt(usual_records + 0.375)), NULL)"
     lag_excess = "(log_lag - usual_log_lag) * least(sqrt(records), 4) / 4"
     direction = "IF(records > usual_records, 'VOLUME_SPIKE', 'VOLUME_DROP')"
     signals = [
         _signal(direction, "records", "usual_records", f"IF(records > 0, abs({surplus}), NULL)"),
-        _signal("'SILENT_FEED'", "records", "usual_records", "sqrt(2 * missed)"),
+        _signal("'SILENT_FEED'", "records", "missed / hours", "sqrt(2 * missed)"),
         _signal("'HIGH_LAG'", "expm1(log_lag)", "expm1(usual_log_lag)", lag_excess),
         *(_share_signal(finding, *counts) for finding, counts in _SHARES.items()),
     ]
-    residuals = hours.selectExpr("table_name", "hour_start", "records", f"inline(array({', '.join(signals)}))")
+    residuals = hours.selectExpr("table_name", "hour_start", "records", "hours", f"inline(array({', '.join(signals)}))")
     # Silence is judged by chance alone: a long outage must not become the table's norm.
     spreads = summarize(
         residuals,
@@ -126,6 +129,7 @@ def flag(features: DataFrame, habits: DataFrame, threshold: float = SCORE_THRESH
         "table_name",
         "hour_start",
         "finding",
+        "hours",
         "records",
         "round(observed, 4) AS observed",
         "round(usual, 4) AS usual",

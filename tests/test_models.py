@@ -34,17 +34,25 @@ def office_hours_log(hours):
 
 def test_exactly_the_troubled_hours_are_flagged(spark, data):
     add_rows(data, "landing_item", office_hours_log(HOURS))
-    flagged = capacity.change_pattern_anomalies(spark, str(data)).select("hour_start", "finding").collect()
+    flagged = capacity.change_pattern_anomalies(spark, str(data)).select("hour_start", "finding", "hours").collect()
     assert set(flagged) == {
-        (MASS_DELETE, "MASS_DELETE"),
-        (NULL_SURGE, "NULL_SURGE"),
-        (GARBAGE, "UNREADABLE_RECORDS"),
-        (LAGGING, "HIGH_LAG"),
-        (BURST, "VOLUME_SPIKE"),
-        *((hour, "SILENT_FEED") for hour in OUTAGE),
+        (MASS_DELETE, "MASS_DELETE", 1),
+        (NULL_SURGE, "NULL_SURGE", 1),
+        (GARBAGE, "UNREADABLE_RECORDS", 1),
+        (LAGGING, "HIGH_LAG", 1),
+        (BURST, "VOLUME_SPIKE", 1),
+        (OUTAGE[0], "SILENT_FEED", len(OUTAGE)),
     }
 
 
+def test_a_feed_that_has_been_dead_for_months_is_one_uncut_silence(spark, data):
+    hours = [hour - timedelta(days=100) for hour in HOURS[:60]]
+    add_rows(data, "landing_item", office_hours_log(hours))
+    (silence,) = capacity.change_pattern_anomalies(spark, str(data)).collect()
+    assert (silence.finding, silence.hour_start) == ("SILENT_FEED", hours[-1] + timedelta(hours=1))
+    assert silence.hour_start + timedelta(hours=silence.hours) == NOW
+
+
 def test_the_forecast_beats_the_hourly_mean_without_seeing_the_held_out_days(spark, tmp_path):
     def forecast(hours):
         add_rows(tmp_path / str(len(hours)), "landing_item", office_hours_log(hours))
