@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from time import monotonic
@@ -11,7 +10,7 @@ from time import monotonic
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changeloom.functions.sql import literal
+from changeloom.functions.sql import literal, quoted
 from changeloom.jobs.checkpoints import CHECKPOINT_LIFETIME, checkpoint_of
 from changeloom.jobs.positions import consumed_positions
 from changeloom.jobs.results import Counts, LoadResult, Status
@@ -25,10 +24,6 @@ from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
 USE_CHECKPOINT = -1
 
-# A first fill from this many records is written by key range, not by hash. Later
-# changes tend to favour recent keys, and then leave most of its files alone.
-KEY_ORDER_RECORDS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -96,13 +91,13 @@ class TableLoad:
         # Records without a landing key are let through, so that they fail the load instead of making it look idle.
         pending = log.where(f"landing_key > {literal(start)} OR landing_key IS NULL")
         try:
-            extent = batches.measure_batch(pending, spec or TableSpec(self.target.table, ()))
-            if not extent.records:
+            if pending.isEmpty():
                 self._heartbeat(checkpoint)
                 return LoadResult(self.target.table, Status.IDLE, last_landing_key=start)
             if spec is None:
                 return LoadResult(self.target.table, Status.SKIPPED, last_landing_key=start)
             spec = self._as_stored(spec)
+            extent = batches.measure_batch(pending, spec)
             if not self._options.ignore_stale:
                 return self._apply(pending, spec, extent)
             positions = consumed_positions(self.target, log, spec, start)
@@ -138,30 +133,26 @@ class TableLoad:
     ) -> LoadResult:
         if self._options.strict_types:
             _refuse_misfits(records, spec)
-        current = self.target.widened(spec)
+        current = self.target.widened(spec).bucketed_by(spec.stored_keys)
         batch = merge.reduce_batch(records, spec, extent.flagged)
-        if not current.files and extent.records >= KEY_ORDER_RECORDS:
-            batch = replace(batch, rows=batch.rows.repartitionByRange(*spec.key_aliases))
-        # A large target reads the batch three times: to find its files, its rows, and the new keys.
-        with nullcontext(batch.rows) if current.is_small() else staged(batch.rows) as rows:
-            self._commit(self._write(current, replace(batch, rows=rows)), extent.last_landing_key, progress)
+        with current.touched_by(batch.rows, spec.key_aliases) as (rows, touched, kept):
+            self._commit(self._write(touched, kept, replace(batch, rows=rows)), extent.last_landing_key, progress)
         return LoadResult(
             self.target.table, Status.SUCCESS, None, extent.last_landing_key, extent.records, self._counts
         )
 
-    def _write(self, current: Snapshot, batch: merge.ReducedBatch) -> Draft:
-        """Rewrite the files that hold the batch's keys, counting the steps on the way."""
-        key_names = [column.stored.name for column in batch.spec.key_columns]
-        touched, kept = current.split(key_names, batch.rows.select(*batch.spec.key_aliases))
+    def _write(self, touched: Snapshot, kept: Snapshot, batch: merge.ReducedBatch) -> Draft:
+        """Rewrite the buckets of the batch's keys, counting the steps on the way."""
         effects = merge.merge_effects(touched.read(), batch, self._run_time)
+        rows = effects.where("stored OR inserted").select("after", "inserted", "updated", "deleted")
         steps = Observation()
-        counted = effects.observe(
+        counted = kept.gather(rows, [f"after.{quoted(name)}" for name in kept.keys]).observe(
             steps,
             F.expr("count_if(inserted) AS insert_count"),
             F.expr("count_if(updated) AS update_count"),
             F.expr("count_if(deleted) AS delete_count"),
         )
-        written = kept.plus(merge.rows_after(counted), self.target.folder)
+        written = kept.plus(counted.select("after.*"), self.target.folder, gathered=True)
         self._counts = Counts(**steps.get)
         return Draft(written, effects)
 

@@ -8,11 +8,10 @@ from changeloom.functions.sql import literal
 from changeloom.functions.values import inferred_type, typed
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.compaction import unmapped_values
-from changeloom.operators.discovery import collect_schema
 from changeloom.operators.grouping import summarize
 from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.lakehouse import Lakehouse
-from changeloom.sources.scratch import stage_unless_small, store
+from changeloom.sources.scratch import store
 from changeloom.sources.snapshots import Snapshot
 from changeloom.sources.targets import Target
 from changeloom.tables import DEFAULT_SCHEMA, MappedColumn, TableSpec
@@ -35,7 +34,7 @@ def backfill_columns(lake: Lakehouse, spec: TableSpec, schema: str = DEFAULT_SCH
     recovered = store(unmapped_values(applied, stored, spec), lake.new_output("recovered_values"))
 
     fields = summarize(recovered, ["column_name"], data_type=inferred_type("coalesce(bit_or(kind), 0)"))
-    if types := collect_schema(fields):
+    if types := fields.collect():
         filled = _fill(target, spec, _columns_for(sorted(types)), recovered)
         attributes = {
             "operation": BACKFILL_OPERATION,
@@ -67,15 +66,12 @@ def _fill(target: Target, spec: TableSpec, columns: dict[str, MappedColumn], rec
         spec.key_aliases,
         texts="map_from_entries(collect_list(struct(column_name, value_text)))",
     )
-    per_key = stage_unless_small(texts, current.read())
-    key_names = [column.stored.name for column in spec.key_columns]
-    touched, kept = current.split(key_names, per_key.select(*spec.key_aliases))
-
-    old = StoredRows.of(touched.read(), spec)
-    values = {name: old[name] for name in old.names}
-    for field, column in columns.items():
-        column, name = spec.column(column.name), literal(field)
-        value = typed(f"texts[{name}]", column.sql_type)
-        values[column.stored.name] = f"IF(map_contains_key(texts, {name}), {value}, {old[column]})"
-    rows = old.rows.join(per_key, spec.key_aliases, "left").selectExpr(*values.values()).toDF(*values)
-    return kept.plus(rows, target.folder)
+    with current.bucketed_by(spec.stored_keys).touched_by(texts, spec.key_aliases) as (per_key, touched, kept):
+        old = StoredRows.of(touched.read(), spec)
+        values = {name: old[name] for name in old.names}
+        for field, column in columns.items():
+            column, name = spec.column(column.name), literal(field)
+            value = typed(f"texts[{name}]", column.sql_type)
+            values[column.stored.name] = f"IF(map_contains_key(texts, {name}), {value}, {old[column]})"
+        rows = old.rows.join(per_key, spec.key_aliases, "left").selectExpr(*values.values()).toDF(*values)
+        return kept.plus(rows, target.folder)

@@ -17,7 +17,6 @@ from changeloom.operators.batches import is_pending
 from changeloom.operators.discovery import RunMode
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import divided_by_table
-from changeloom.sources.scratch import is_small
 from changeloom.tables import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -109,12 +108,12 @@ def catch_up(
 
 @contextmanager
 def _logs(lake: Lakehouse, checkpoints: Checkpoints, options: LoadOptions) -> Iterator[Callable[[str], DataFrame]]:
-    """Gives each table's log. The new part of a large shared log is divided once, not scanned per table."""
+    """Gives each table's log. The new part of the shared log is divided once, not scanned per table."""
     own = lake.landing.tables_with_own_log()
     starts = {table: options.start(key) for table, key in checkpoints.as_dict().items() if table not in own}
     shared = lake.landing.read
     with ExitStack() as scratch:
-        if len(starts) > 1 and not options.ignore_stale and not is_small(shared(starts)):
+        if len(starts) > 1 and not options.ignore_stale:
             try:
                 shared = scratch.enter_context(divided_by_table(shared(starts).where(is_pending(starts)), starts))
             except Exception:

@@ -1,28 +1,39 @@
 """How far each key has got at the source, kept beside the target for loads that ignore stale changes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from changeloom.functions.sql import literal
 from changeloom.operators.batches import source_positions
+from changeloom.operators.grouping import summarize
 from changeloom.sources.stored import StoredTable
 from changeloom.sources.targets import Target
 from changeloom.tables import TableSpec
 
 
 def consumed_positions(target: Target, log: DataFrame, spec: TableSpec, through_key: int) -> DataFrame:
-    """The :func:`source_positions` of the log up to a landing key, possibly several per key.
+    """The :func:`source_positions` of the log up to a landing key.
 
-    Each call parses only the records since the last and appends them to a narrow
-    stored table. A replay from before that table's end reads the log instead.
+    Each call parses only the records that the stored table does not cover yet: those above its landing key, and
+    those that appeared below it after its last load time. A replay from before that key reads the log instead.
     """
     consumed = log.where(f"landing_key <= {literal(through_key)}")
     from_log = source_positions(consumed, spec)
     stored = StoredTable(target.folder / "source_positions")
     stored.create(from_log.schema)
-    covered = stored.last_mark()
-    if covered is not None:
-        if covered > through_key:
+    covered_time = datetime.min
+    if covered := stored.last_mark():
+        if covered["landing_key"] > through_key:
             return from_log
-        from_log = source_positions(consumed.where(f"landing_key > {literal(covered)}"), spec)
-    stored.append(from_log, mark=through_key)
+        covered_time = datetime.fromisoformat(covered["load_time"])
+        uncovered = f"landing_key > {literal(covered['landing_key'])} OR dw_created_date >= {literal(covered_time)}"
+        consumed = consumed.where(uncovered)
+    ((load_time,),) = consumed.selectExpr("max(dw_created_date)").collect()
+    stored.update(
+        source_positions(consumed, spec),
+        spec.key_aliases,
+        lambda old, new: summarize(old.union(new), spec.key_aliases, reached="max(reached)"),
+        mark={"landing_key": through_key, "load_time": (load_time or covered_time).isoformat()},
+    )
     return stored.read()

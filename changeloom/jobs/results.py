@@ -78,6 +78,7 @@ class SyncResult(TableResult):
     spec: TableSpec | None = None
     new_columns: tuple[MappedColumn, ...] = ()
     first_time: bool = False
+    keyed_records: int | None = None
 
     def as_dict(self) -> dict:
         """The outcome as one flat row."""

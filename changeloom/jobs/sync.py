@@ -8,21 +8,30 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from time import monotonic
 
+from pyspark.sql import functions as F
+
+from changeloom.jobs.concurrency import JobPool
 from changeloom.jobs.results import RunReport, Status, SyncResult
 from changeloom.operators import discovery
-from changeloom.operators.discovery import RunMode, collect_schema
+from changeloom.operators.discovery import RunMode
+from changeloom.sources.control import mapped_columns
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import RecordsOf
 from changeloom.sources.run_log import SYNC_OPERATION
 from changeloom.tables import DEFAULT_SCHEMA, MappedColumn, TableSpec, split_names
 
+_PROBE_EVERY = 16
+_WORKERS = 8
+
 
 @dataclass
 class _Findings:
-    """One table's discovered keys (None without a keyed record), and its fields with their types."""
+    """One table's discovered keys (None without a keyed record), and its unmapped fields with their types."""
 
     keys: tuple[str, ...] | None = None
     fields: dict[str, str] = field(default_factory=dict)
+    has_fields: bool = False
+    keyed_records: int | None = None
 
 
 def sync_table(lake: Lakehouse, table: str, schema: str = DEFAULT_SCHEMA, mode: str = "") -> SyncResult:
@@ -38,9 +47,12 @@ def sync_groups(
 
 
 def sync_tables(
-    lake: Lakehouse, tables: Iterable[str], schema: str = DEFAULT_SCHEMA, mode: str = ""
+    lake: Lakehouse, tables: Iterable[str], schema: str = DEFAULT_SCHEMA, mode: str = "", count_keyed: bool = False
 ) -> RunReport[SyncResult]:
-    """Sync several tables from one scan of their windows. One table's failure stops no other."""
+    """Sync several tables from one scan of their windows. One table's failure stops no other.
+
+    ``count_keyed`` reads the metadata of the whole logs, to report ``keyed_records`` too.
+    """
     run_mode = RunMode.parse(mode)
     return sync_from(
         lake,
@@ -49,6 +61,7 @@ def sync_tables(
         log=lake.landing.read,
         schema=schema,
         always_write=run_mode is not RunMode.DEFAULT,
+        count_keyed=count_keyed,
     )
 
 
@@ -59,23 +72,27 @@ def sync_from(
     log: RecordsOf,
     schema: str = DEFAULT_SCHEMA,
     always_write: bool = False,
+    count_keyed: bool = False,
 ) -> RunReport[SyncResult]:
     """Sync tables from records of the caller's choosing.
 
     Given table names, ``window`` returns their latest records, from which fields
     are taken, and ``log`` all of them. The log is only read for a table whose
-    window has no keyed record. ``always_write`` stamps unchanged control rows too.
+    window shows no keyed record. ``always_write`` stamps unchanged control rows too.
     """
     started = monotonic()
 
     def sync(names: list[str]) -> list[SyncResult]:
         try:
-            findings = _discover(names, window, log)
+            findings = _discover({name: lake.control.lookup(name) for name in names}, window, log, count_keyed)
         except Exception as error:
             if len(names) > 1:
-                return [result for name in names for result in sync([name])]
+                # Halving finds an unreadable log without a scan for each healthy table.
+                return sync(names[: len(names) // 2]) + sync(names[len(names) // 2 :])
             return [_log_failure(lake, schema, SyncResult(names[0], Status.FAILED, error))]
-        return [_register(lake, schema, name, findings[name], always_write, started) for name in names]
+        with JobPool(lake.spark, _WORKERS) as pool:
+            runs = [pool.submit(_register, lake, schema, name, findings[name], always_write, started) for name in names]
+            return [replace(run.result(), keyed_records=findings[name].keyed_records) for name, run in zip(names, runs)]
 
     names = list(dict.fromkeys(tables))
     if not names:
@@ -83,22 +100,31 @@ def sync_from(
     return RunReport(tuple(sync(names))).announce("sync")
 
 
-def _discover(tables: list[str], window: RecordsOf, log: RecordsOf) -> dict[str, _Findings]:
-    """Fetch the schemas: one row per table and one per field."""
-    records = window(tables)
-    keys = discovery.message_keys(records).select("table_name", "primary_keys")
-    fields = discovery.field_types(discovery.field_values(records)).select(*discovery.FIELD, "data_type")
-    rows = collect_schema(keys.unionByName(fields, allowMissingColumns=True))
-
-    findings = {table: _Findings() for table in tables}
-    key_names = {row.table_name: row.primary_keys for row in rows if row.primary_keys is not None}
-    if unkeyed := [table for table in tables if table not in key_names]:
-        key_names.update(discovery.message_keys(log(unkeyed)).select(*keys.columns).dropna().collect())
+def _discover(
+    stored: dict[str, TableSpec | None], window: RecordsOf, log: RecordsOf, count_keyed: bool
+) -> dict[str, _Findings]:
+    """Fetch a row or two per table and one per new column."""
+    records, known = window(stored), [spec for spec in stored.values() if spec]
+    # Stored keys never change, so their table only has to show one keyed record, and a few records nearly always do.
+    has_keys = F.col("table_name").isin([spec.name for spec in known])
+    probed = log(stored) if count_keyed else records.where(~has_keys | (F.hash("landing_key") % _PROBE_EVERY == 0))
+    keys = discovery.message_keys(probed).select("table_name", "primary_keys", "keyed_records")
+    fields = discovery.field_types(discovery.field_values(records))
+    new = discovery.unmapped_fields(fields, mapped_columns(records.sparkSession, known))
+
+    findings, key_names = {table: _Findings(keyed_records=0 if count_keyed else None) for table in stored}, {}
+    for row in keys.unionByName(new, allowMissingColumns=True).collect():
+        found = findings[row.table_name]
+        if row.keyed_records is None:
+            found.has_fields = True
+            found.fields |= {} if row.column_name is None else {row.column_name: row.data_type}
+        elif row.keyed_records:
+            key_names[row.table_name] = row.primary_keys
+            found.keyed_records = row.keyed_records if count_keyed else None
+    if not count_keyed and (unkeyed := [table for table in stored if table not in key_names]):
+        key_names.update(discovery.message_keys(log(unkeyed)).select("table_name", "primary_keys").dropna().collect())
     for table, names in key_names.items():
         findings[table].keys = split_names(names)
-    for row in rows:
-        if row.column_name is not None:
-            findings[row.table_name].fields[row.column_name] = row.data_type
     return findings
 
 
@@ -107,7 +133,7 @@ def _decide(table: str, stored: TableSpec | None, found: _Findings) -> SyncResul
         return SyncResult(table, Status.NO_RECORDS, spec=stored)
     spec = stored or TableSpec(table, found.keys)
     result = SyncResult(table, Status.UNCHANGED, spec=spec, first_time=stored is None)
-    if not found.fields:
+    if not found.has_fields:
         return replace(result, status=Status.NO_COLUMNS)
 
     seen = {name.upper() for name in found.fields}

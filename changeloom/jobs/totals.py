@@ -108,5 +108,5 @@ def _movements(before: DataFrame, moves: DataFrame | None = None) -> DataFrame:
 
 
 def _summary_name(version: Snapshot) -> str:
-    digest = hashlib.sha256(json.dumps(version.files, sort_keys=True).encode()).hexdigest()
+    digest = hashlib.sha256(json.dumps(version.folders, sort_keys=True).encode()).hexdigest()
     return f"summary-{digest}.json"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.grouping import summarize
 from changeloom.operators.run_events import IS_FAILURE, with_attributes
-from changeloom.sources.scratch import stage, stage_unless_small
+from changeloom.sources.scratch import stage
 
 WILDCARD = "<*>"
 NO_TEXT = "(no error text)"
@@ -71,7 +71,7 @@ def _templates(messages: DataFrame) -> DataFrame:
     words = summarize(messages, ["message_id", "words"], variants="sum(variants)").selectExpr(
         "message_id", "variants", "size(words) AS length", "posexplode(words) AS (place, word)"
     )
-    supported = words.join(stage_unless_small(summarize(words, slot, support="sum(variants)")), slot)
+    supported = words.join(stage(summarize(words, slot, support="sum(variants)")), slot)
     # Gathers the words of a single message.
     regrouped = summarize(
         supported,

@@ -12,7 +12,7 @@ from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.logs import Logs, union_over
 from changeloom.operators.merge import pair_rows
 from changeloom.operators.naming import StoredRows, select_named
-from changeloom.sources.scratch import stage_unless_small
+from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
 
@@ -35,7 +35,7 @@ def drifted_keys(applied: DataFrame, target: DataFrame, spec: TableSpec) -> Data
         *(f"{payload_value(column, 'change.payload')} AS value_{index}" for index, column in indexed),
         *(f"{is_sent(column, 'change.payload')} AS sent_{index}" for index, column in indexed),
     )
-    paired = pair_rows(old.rows, stage_unless_small(latest, target), spec.key_aliases)
+    paired = pair_rows(old.rows, stage(latest), spec.key_aliases)
     differing = (
         f"IF(bool_or(sent_{index} AND value_{index} IS DISTINCT FROM {old[column]}), {literal(column.name)}, NULL)"
         for index, column in indexed

@@ -10,7 +10,7 @@ from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
 from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
 from changeloom.operators.grouping import summarize
-from changeloom.sources.scratch import is_small, stage, stage_unless_small
+from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
 # A payload can only hold the placeholder if its text does, plainly or with an escaped letter.
@@ -74,11 +74,9 @@ def source_positions(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def without_stale(pending: DataFrame, positions: DataFrame, spec: TableSpec) -> DataFrame:
-    """Drop each pending change that is no further than one of its key's ``positions``."""
-    if not is_small(positions):
-        positions = positions.join(_keys_of(pending, spec), spec.key_aliases, "left_semi")
-    reached = summarize(positions, spec.key_aliases, reached="max(reached)")
-    compared = decode(pending, spec).join(stage_unless_small(reached, pending), spec.key_aliases, "left")
+    """Drop each pending change that is no further than its key's row of ``positions``."""
+    reached = stage(positions.join(_keys_of(pending, spec), spec.key_aliases, "left_semi"))
+    compared = decode(pending, spec).join(reached, spec.key_aliases, "left")
     stale = f"{is_change(spec)} AND {SOURCE_POSITION} <= reached"
     return compared.where(f"({stale}) IS NOT TRUE").selectExpr(*pending.columns)
 

@@ -13,7 +13,7 @@ from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.naming import StoredRows, select_named
 from changeloom.operators.sequence import KeyedSequence, count_after
 from changeloom.sources.landing import LANDING_COLUMNS
-from changeloom.sources.scratch import stage_unless_small
+from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
 
@@ -74,7 +74,7 @@ def records_to_keep(records: DataFrame, spec: TableSpec, checkpoint: int) -> Dat
         landing_key="element_at(max(position), -1)",
     )
     reasons = summarize(holders, ["landing_key"], keep_reason="IF(bool_or(is_latest), 'LATEST', 'VALUE')")
-    kept = applied.join(stage_unless_small(reasons), "landing_key").select(*LANDING_COLUMNS, "keep_reason")
+    kept = applied.join(stage(reasons), "landing_key").select(*LANDING_COLUMNS, "keep_reason")
     pending = records.where(f"landing_key > {literal(checkpoint)}")
     return kept.union(pending.selectExpr(*LANDING_COLUMNS, "'PENDING' AS keep_reason"))
 

@@ -19,7 +19,7 @@ from changeloom.operators.logs import Logs, decode_all, union_over
 from changeloom.operators.run_events import IS_SUCCESS, apply_events
 from changeloom.operators.sequence import KeyedSequence, count_after, count_before, following, max_after, min_after
 from changeloom.sources.frames import local_frame
-from changeloom.sources.scratch import stage_unless_small
+from changeloom.sources.scratch import stage
 
 # In a stack of records and runs, a run's landing_key is its checkpoint, and it follows records that tie with it.
 _IS_RUN = "logged_at IS NOT NULL"
@@ -72,7 +72,7 @@ def skipped_logs(logs: Logs, runs: DataFrame) -> Logs:
     """
     arrivals = union_over(logs, lambda _, records: _arrivals(records))
     passed = _with_first_run_reaching(_stack(arrivals, runs), ["table_name"])
-    missed = stage_unless_small(
+    missed = stage(
         passed.where("reached_at < load_time").selectExpr("table_name", "landing_key", "reached_at AS passed_at")
     )
     return [(spec, records.join(missed, ["table_name", "landing_key"])) for spec, records in logs]
@@ -100,7 +100,7 @@ def waits(records: DataFrame, runs: DataFrame) -> DataFrame:
         runs_after=count_after(_IS_RUN),
         furthest=max_after(f"IF({_IS_RUN}, landing_key, NULL)"),
     )
-    judged = stage_unless_small(
+    judged = stage(
         scanned.rows.selectExpr(
             "* EXCEPT (position, next_run, furthest)",
             "IF(next_run.landing_key >= landing_key, next_run.logged_at, NULL) AS covered_at",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, time, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from changeloom.functions.documents import members
 from changeloom.functions.sql import literal, lookup
@@ -16,9 +16,6 @@ from changeloom.operators.grouping import summarize
 
 RECENT_DAYS = 5
 
-# More fields than this are data used as names, not a schema.
-MAX_FIELDS = 20_000
-
 FIELD = ("table_name", "column_name")
 LOAD_DATE = "CAST(dw_created_date AS DATE)"
 
@@ -145,12 +142,12 @@ def compare_with_mapping(fields: DataFrame, mapped: DataFrame) -> DataFrame:
     )
 
 
-def collect_schema(fields: DataFrame) -> list[Row]:
-    """Fetch a frame of about one row per field, failing rather than fetching an absurd number."""
-    rows = fields.take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the payloads have {MAX_FIELDS} or more different fields")
-    return rows
+def unmapped_fields(fields: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The fields that match no mapped column, ignoring case. One row without a name stands for a table's others."""
+    known = mapped.selectExpr("table_name", "upper(column_name) AS folded", "true AS known")
+    matched = fields.selectExpr("*", "upper(column_name) AS folded").join(known, ["table_name", "folded"], "left")
+    blanked = (f"IF(known, NULL, {name}) AS {name}" for name in ("column_name", "data_type"))
+    return matched.selectExpr("table_name", *blanked).distinct()
 
 
 def _recent_start(now: datetime) -> datetime:

@@ -20,7 +20,7 @@ from changeloom.functions.values import typed
 from changeloom.operators.decode import IS_DELETE, IS_UPSERT, changes, is_sent, payload_value, with_record_time
 from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.naming import StoredRows, select_named
-from changeloom.sources.scratch import is_small, stage_unless_small
+from changeloom.sources.scratch import stage
 from changeloom.tables import GUARD_NAME, MappedColumn, TableSpec
 
 
@@ -76,12 +76,11 @@ def pair_rows(stored: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFra
     """Full outer join of target rows with a frame of one row per key.
 
     Spark can neither broadcast a full outer join nor split its skewed
-    partitions. A large target is therefore left-joined and the unmatched keys
-    are added, which reads ``per_key`` more than once: pass it staged.
+    partitions. The target is therefore left-joined and the keys that matched
+    nothing are added, which reads ``per_key`` more than once: pass it staged.
     """
-    if is_small(stored):
-        return stored.join(per_key, keys, "full")
-    unmatched = per_key.join(stored.select(*keys).distinct(), keys, "left_anti")
+    matched = stored.select(*keys).join(per_key, keys, "left_semi").distinct()
+    unmatched = per_key.join(matched, keys, "left_anti")
     return stored.join(per_key, keys, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -151,7 +150,7 @@ def change_feed(effects: DataFrame) -> DataFrame:
 def preview(target: DataFrame, batch: ReducedBatch) -> DataFrame:
     """One row per key of the batch, naming what a merge would do to it."""
     spec = batch.spec
-    batch = replace(batch, rows=stage_unless_small(batch.rows, target))
+    batch = replace(batch, rows=stage(batch.rows))
     outcomes = summarize(
         merge_effects(target, batch, run_time=datetime.min).where("changes IS NOT NULL"),
         [*spec.key_aliases, "changes", "winner_landing_key", "winner_operation"],

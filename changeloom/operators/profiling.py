@@ -84,7 +84,6 @@ def sample_field_shares(records: DataFrame, payloads: int = SAMPLE_PAYLOADS) ->
         fields = _per_field(parse_payload(sample))
         sizes = {table: size for table, size in sizes.items() if size > draws}
         if sizes:
-            fields = stage(fields)
             seen = dict(summarize(fields, ["table_name"], payloads="max(payloads)").collect())
             sizes = {table: size for table, size in sizes.items() if seen.get(table, 0) < payloads}
         accepted.append(fields.where(~fields.table_name.isin(list(sizes))))
@@ -162,5 +161,6 @@ def _per_field(parsed: DataFrame, **aggregates: str) -> DataFrame:
         "*", f"IF({has_kind('kind', Kind.VALUE)} AND {IS_FIELD}, CAST(value AS STRING), NULL) AS text"
     )
     fields = summarize(values, FIELD, opened="count_if(coalesce(place, 0) = 0)", present="count(*)", **aggregates)
-    totalled = fields.selectExpr("* EXCEPT (opened)", "sum(opened) OVER (PARTITION BY table_name) AS payloads")
-    return totalled.where(IS_FIELD)
+    fields = stage(fields)
+    totals = summarize(fields, ["table_name"], payloads="sum(opened)")
+    return fields.where(IS_FIELD).drop("opened").join(totals, "table_name")

@@ -13,10 +13,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from changeloom.operators.grouping import summarize
-from changeloom.sources.scratch import is_small, stage
+from changeloom.sources.scratch import stage
 
 _SEGMENTS_PER_PARTITION = 32
 _MAX_SEGMENTS = 8192
@@ -113,13 +114,12 @@ class KeyedSequence:
         """Arrange rows by non-null ``keys`` and the column ``order``.
 
         ``order`` is an array of non-null BIGINTs that differs between the rows of
-        a key. Large inputs are written out first, so pass only the columns needed.
+        a key. The rows are written out first, so pass only the columns needed.
         """
-        if is_small(rows):
-            return cls(rows, tuple(keys), order)
-        rows = stage(rows)
+        written = Observation()
+        rows = stage(rows.observe(written, F.expr("count(*) AS rows")))
         key_hash = f"xxhash64({', '.join(keys)})"
-        cuts = _find_cuts(rows, key_hash, order)
+        cuts = _find_cuts(rows, written.get["rows"], key_hash, order)
         if not cuts:
             return cls(rows, tuple(keys), order)
         return cls(rows.selectExpr("*", f"{_segment(cuts, key_hash, order)} AS segment"), tuple(keys), order, True)
@@ -171,12 +171,12 @@ class KeyedSequence:
         )
 
 
-def _find_cuts(rows: DataFrame, key_hash: str, order: str) -> list[list[int]]:
+def _find_cuts(rows: DataFrame, count: int, key_hash: str, order: str) -> list[list[int]]:
     """Sorted ``[key hash, *order]`` points that cut hot keys; about ``_MAX_SEGMENTS`` at most."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * _SEGMENTS_PER_PARTITION, _MAX_SEGMENTS) * _SAMPLES_PER_SEGMENT
     points = rows.selectExpr(f"{key_hash} AS key_hash", f"{order} AS point")
-    ranked = points.sample(sample_size / max(rows.count(), sample_size), seed=0).selectExpr(
+    ranked = points.sample(sample_size / max(count, sample_size), seed=0).selectExpr(
         "*", "row_number() OVER (PARTITION BY key_hash ORDER BY point) AS place"
     )
     cuts = ranked.where(f"place % {_SAMPLES_PER_SEGMENT} = 0").collect()

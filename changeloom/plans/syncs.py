@@ -11,7 +11,6 @@ from changeloom.jobs.backfill import backfill_columns
 from changeloom.jobs.load import sync_and_load
 from changeloom.jobs.results import SyncResult
 from changeloom.operators.cells import cells, no_cells
-from changeloom.operators.discovery import message_keys
 from changeloom.operators.run_events import logged_since, with_attributes
 from changeloom.plans.business import INVOICE_LINE, MAIN_NAMES, SUBSCRIPTION, open_lakehouse
 from changeloom.sources.frames import local_frame
@@ -27,22 +26,10 @@ def sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily sync over every configured table; return each outcome and the log's keyed records."""
     lake = open_lakehouse(spark, data_dir)
-    report = sync.sync_groups(lake)
-    outcomes = local_frame(
-        spark,
-        (result.as_dict() for result in report),
-        "table_name STRING, status STRING, first_time BOOLEAN, primary_keys STRING, new_columns INT, column_count INT",
-    )
-    keyed = message_keys(lake.landing.read([result.table_name for result in report]))
-    return outcomes.join(keyed.select("table_name", "keyed_records"), "table_name", "left").selectExpr(
-        "table_name",
-        "status",
-        "coalesce(keyed_records, 0) AS keyed_records",
-        "first_time",
-        "primary_keys",
-        "new_columns",
-        "column_count",
-    )
+    report = sync.sync_tables(lake, lake.configured_tables(), count_keyed=True)
+    schema = """table_name STRING, status STRING, keyed_records BIGINT, first_time BOOLEAN,
+        primary_keys STRING, new_columns INT, column_count INT"""
+    return local_frame(spark, (result.as_dict() | {"keyed_records": result.keyed_records} for result in report), schema)
 
 
 def sync_selected_groups_full(spark: SparkSession, data_dir: str) -> DataFrame:

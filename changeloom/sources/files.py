@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from contextlib import suppress
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+# Holds a journal's last number. Spark's readers pass over names that start with an underscore.
+_HINT = "_latest.json"
 
 
 class Folder:
@@ -56,12 +59,6 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def data_files(self) -> dict[str, int]:
-        """Path and size of this file, or of each visible file directly in this folder."""
-        file_system, path = self._resolve()
-        sizes = {status.getPath().toString(): status.getLen() for status in file_system.listStatus(path)}
-        return {file: size for file, size in sizes.items() if file.rpartition("/")[2][0] not in "._"}
-
     def read_json(self, name: str) -> Any:
         """Parse a small JSON file of this folder."""
         file_system, path = (self / name)._resolve()
@@ -71,16 +68,20 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_json(self, name: str, content: Any) -> None:
-        """Write a one-line JSON file that readers see whole or not at all. Never replaces one."""
-        draft = self.fresh(".draft")
-        file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
+    def write_json(self, name: str, content: Any) -> None:
+        """Write a one-line JSON file in place. A reader may find it incomplete."""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.create(path, True)
         try:
             stream.write(json.dumps(content, separators=(",", ":")).encode() + b"\n")
         finally:
             stream.close()
-        draft.move_to(self / name)
+
+    def publish_json(self, name: str, content: Any) -> None:
+        """Write a one-line JSON file that readers see whole or not at all. Never replaces one."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self.write_json(draft, content)
+        (self / draft).move_to(self / name)
 
     def move_to(self, destination: Folder) -> None:
         """Rename this path to one that must not exist yet."""
@@ -130,19 +131,31 @@ class Journal:
         self._folder = folder
 
     def latest(self) -> tuple[int, dict | None]:
-        """The number and content of the last entry, or ``(0, None)``."""
-        name = self._folder.last_name("entry-*.json")
-        if name is None:
-            return 0, None
-        return int(name.removeprefix("entry-").removesuffix(".json")), self._folder.read_json(name)
+        """The number and content of the last entry, or ``(0, None)``. The cost does not grow with the journal."""
+        number = self._some_recent_number()
+        while (self._folder / _entry_name(number + 1)).exists():
+            number += 1
+        return number, self.entry(number) if number else None
+
+    def entry(self, number: int) -> dict:
+        """The content of one entry."""
+        return self._folder.read_json(_entry_name(number))
 
     def append(self, after: int, content: dict) -> None:
         """Add the entry that follows number ``after``."""
-        self._folder.publish_json(f"entry-{after + 1:012d}.json", content)
-
-
-def input_file_sizes(frame: DataFrame) -> Iterator[int]:
-    """The size of each file under a frame, fetched one by one so that a caller can stop early."""
-    for uri in frame._jdf.inputFiles():
-        file_system, path = Folder(frame.sparkSession, unquote(uri))._resolve()
-        yield file_system.getFileStatus(path).getLen()
+        self._folder.publish_json(_entry_name(after + 1), content)
+        # The entry counts from here on, whatever becomes of the hint.
+        with suppress(Py4JJavaError):
+            self._folder.write_json(_HINT, after + 1)
+
+    def _some_recent_number(self) -> int:
+        """From the hint, which may lag. The entries are listed only if it is missing or half written."""
+        if (self._folder / _HINT).exists():
+            with suppress(Py4JJavaError, ValueError):
+                return self._folder.read_json(_HINT)
+        name = self._folder.last_name("entry-*.json") or _entry_name(0)
+        return int(name.removeprefix("entry-").removesuffix(".json"))
+
+
+def _entry_name(number: int) -> str:
+    return f"entry-{number:012d}.json"

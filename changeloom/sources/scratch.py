@@ -7,12 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.sources.files import Folder, TemporaryFolder, input_file_sizes
-
-SMALL_BYTES_SETTING = "spark.changeloom.smallInputBytes"
-_DEFAULT_SMALL_BYTES = 8 * 2**20
-_MOST_SMALL_FILES = 100
-_BYTES_PER_PARSE_TASK = 2**18
+from changeloom.sources.files import Folder, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -22,34 +17,10 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        path = _local_folder()
+        path = _local_folder().name
     return Folder(spark, path) / "changeloom"
 
 
-def small_bytes(spark: SparkSession) -> int:
-    """The input size up to which one task copes with any skew and any rewrite."""
-    return int(spark.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame reads a few files that add up to :func:`small_bytes` or less.
-
-    A frame that reads no files has an unknown size and is not small.
-    """
-    return bool(_small_file_sizes(frame))
-
-
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a small input's rows out to idle cores, ahead of costly work per row.
-
-    Spark sizes tasks by compressed bytes, so it gives a few megabytes of JSON to
-    one task although parsing them takes seconds. Larger inputs are left alone.
-    """
-    sizes = _small_file_sizes(rows)
-    tasks = min(sum(sizes) // _BYTES_PER_PARSE_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, by) if tasks >= 2 * max(len(sizes), 1) else rows
-
-
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its rows. An existing path is an error."""
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -68,14 +39,6 @@ def stage(frame: DataFrame) -> DataFrame:
     return store(frame, (folder / "rows").path)
 
 
-def stage_unless_small(frame: DataFrame, *partners: DataFrame) -> DataFrame:
-    """Like :func:`stage`, unless the frame and all ``partners`` that it will be joined to are small.
-
-    Partners count because Spark splits no skewed join whose other side comes straight from an aggregation.
-    """
-    return frame if all(map(is_small, (frame, *partners))) else stage(frame)
-
-
 @contextmanager
 def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`stage`, but remove the table on leaving the block."""
@@ -86,16 +49,7 @@ def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
         folder.remove()
 
 
-def _small_file_sizes(frame: DataFrame) -> list[int]:
-    """The sizes of a frame's files, or none if they are too large or too many to be small."""
-    sizes, limit = [], small_bytes(frame.sparkSession)
-    for size in () if frame.isStreaming else input_file_sizes(frame):
-        sizes.append(size)
-        if sum(sizes) > limit or len(sizes) > _MOST_SMALL_FILES:
-            return []
-    return sizes
-
-
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="changeloom-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a local master, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="changeloom-", ignore_cleanup_errors=True)

@@ -1,96 +1,114 @@
-"""One version of a Parquet table: a schema and the files that hold its rows.
+"""One version of a Parquet table: a schema and the folders that hold its rows.
 
-Parquet cannot change a row in place. A new version therefore keeps the files
-that a batch does not touch and adds new ones for the rest.
+Parquet cannot change a row in place. A keyed table is therefore laid out in buckets by a hash of the key, one
+folder each. A new version rewrites the buckets that a batch's keys fall into and keeps the others unread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from posixpath import basename
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.functions.sql import quoted
 from changeloom.sources.files import Folder
 from changeloom.sources.frames import empty_frame
-from changeloom.sources.scratch import is_small, small_bytes
+from changeloom.sources.scratch import staged
 
-_UNKNOWN_SIZE = -1
+# How many buckets a table gets when it is first written. The default is one per core of the cluster.
+BUCKETS_SETTING = "spark.changeloom.buckets"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table version. Files that lack a column of the schema read it as null."""
+    """A table version. Files that lack a column of the schema read it as null.
+
+    ``folders`` gives each folder's bucket, or None for one that may hold any key.
+    """
 
     spark: SparkSession
     schema: T.StructType
-    files: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, int | None] = field(default_factory=dict)
+    keys: tuple[str, ...] = ()
+    buckets: int = 0
 
     @classmethod
     def adopt(cls, location: Folder) -> Snapshot:
-        """Describe a plain Parquet table, which later versions refer to but never alter."""
-        schema = location.spark.read.parquet(location.path).schema
-        if not location.is_file() and location.names("*=*"):
-            # Partition values live in folder names, so the first write replaces the whole table.
-            return cls(location.spark, schema, {location.path: _UNKNOWN_SIZE})
-        return cls(location.spark, schema, location.data_files())
+        """Describe a plain Parquet table, which is never altered. The first change copies it into buckets."""
+        return cls(location.spark, location.spark.read.parquet(location.path).schema, {location.path: None})
 
     @classmethod
     def from_json(cls, spark: SparkSession, content: dict) -> Snapshot:
         """The inverse of :meth:`to_json`."""
-        return cls(spark, T.StructType.fromJson(content["schema"]), content["files"])
+        schema = T.StructType.fromJson(content["schema"])
+        return cls(spark, schema, content["folders"], tuple(content["keys"]), content["buckets"])
 
     def to_json(self) -> dict:
-        """The schema and file list as JSON values."""
-        return {"schema": self.schema.jsonValue(), "files": self.files}
+        """The schema and layout as JSON values."""
+        return {"schema": self.schema.jsonValue(), "folders": self.folders, "keys": self.keys, "buckets": self.buckets}
 
     def read(self) -> DataFrame:
         """The rows of this version."""
-        if not self.files:
+        if not self.folders:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*self.files)
+        rows = self.spark.read.schema(self.schema).parquet(*self.folders)
         return rows if rows.columns == self.schema.names else rows.select(*map(quoted, self.schema.names))
 
-    def is_small(self) -> bool:
-        """Whether all files together are within the small-input size."""
-        return sum(self.files.values()) <= small_bytes(self.spark) and _UNKNOWN_SIZE not in self.files.values()
-
     def with_schema(self, schema: T.StructType) -> Snapshot:
         """The same rows under a wider schema. No data is rewritten."""
         return replace(self, schema=schema)
 
-    def split(self, key_names: Sequence[str], keys: DataFrame) -> tuple[Snapshot, Snapshot]:
-        """Divide the files into those to rewrite for ``keys`` and those to keep.
+    def emptied(self) -> Snapshot:
+        """The same schema and layout without rows."""
+        return replace(self, folders={})
+
+    def bucketed_by(self, keys: Iterable[str], buckets: int | None = None) -> Snapshot:
+        """The same rows, to be laid out by these columns from the next write on. A table keeps its bucket count."""
+        keys, buckets = tuple(keys), buckets or self.buckets
+        if (keys, buckets) == (self.keys, self.buckets):
+            return self
+        buckets = buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        return replace(self, folders=dict.fromkeys(self.folders), keys=keys, buckets=buckets)
+
+    @contextmanager
+    def touched_by(self, changes: DataFrame, key: Sequence[str]) -> Iterator[tuple[DataFrame, Snapshot, Snapshot]]:
+        """Stage ``changes``, and give them with the buckets that their ``key`` values fall into and the other buckets.
 
-        The search reads the key columns only and returns one row per file. Small
-        files are rewritten unasked, which keeps frequent loads from piling them up.
+        The buckets are noted while the changes are written, so the table itself is not read.
         """
-        limit = small_bytes(self.spark)
-        large = {path: size for path, size in self.files.items() if size > limit}
-        touched = replace(self, files=large)._names_holding(key_names, keys) if large else set()
-        kept = {path: size for path, size in large.items() if basename(path) not in touched}
-        rewritten = {path: size for path, size in self.files.items() if path not in kept}
-        return replace(self, files=rewritten), replace(self, files=kept)
-
-    def plus(self, rows: DataFrame, table_folder: Folder) -> Snapshot:
-        """Write ``rows`` to a new folder and return the version that includes them."""
-        folder = table_folder.fresh("data")
-        rows.write.parquet(folder.path)
-        return replace(self, files={**self.files, **folder.data_files()})
-
-    def _names_holding(self, key_names: Sequence[str], keys: DataFrame) -> set[str]:
-        key_columns = self.with_schema(T.StructType([self.schema[name] for name in key_names]))
-        stored = key_columns.read().select("*", "_metadata.file_name").toDF(*keys.columns, "file_name")
-        if not is_small(keys):
-            # The join will shuffle, so a key that fills whole files is thinned out first.
-            stored = stored.distinct()
-        hits = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {unquote(row.file_name) for row in hits.collect()}
-        if strangers := names - set(map(basename, self.files)):
-            # Keeping such a file would silently leave its old rows beside the new ones.
-            raise RuntimeError(f"cannot tell which files these are: {sorted(strangers)}")
-        return names
+        seen = Observation()
+        with staged(changes.observe(seen, F.expr(f"collect_set({self._bucket(key)}) AS buckets"))) as rows:
+            hit = {*seen.get["buckets"], None} if seen.get["buckets"] else set()
+            touched = {path: bucket for path, bucket in self.folders.items() if bucket in hit}
+            kept = {path: bucket for path, bucket in self.folders.items() if bucket not in hit}
+            yield rows, replace(self, folders=touched), replace(self, folders=kept)
+
+    def gather(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Bring each bucket's rows together, so that it gets few files. Spark splits a bucket that is too large."""
+        name = _unused_name(rows)
+        return rows.selectExpr("*", f"{self._bucket(key)} AS {name}").hint("rebalance", name).drop(name)
+
+    def plus(self, rows: DataFrame, table_folder: Folder, gathered: bool = False) -> Snapshot:
+        """Write ``rows``, unless they are already ``gathered`` by way of :meth:`gather`, and include them."""
+        folder, key = table_folder.fresh("data"), list(map(quoted, self.keys))
+        if not key:
+            rows.write.parquet(folder.path)
+            return replace(self, folders={**self.folders, folder.path: None})
+        name, rows = _unused_name(rows), rows if gathered else self.gather(rows, key)
+        rows.selectExpr("*", f"{self._bucket(key)} AS {name}").write.parquet(folder.path, partitionBy=name)
+        written = {(folder / child).path: int(child.partition("=")[2]) for child in folder.names(f"{name}=*")}
+        return replace(self, folders=self.folders | written)
+
+    def _bucket(self, key: Sequence[str]) -> str:
+        return f"pmod(xxhash64({', '.join(key)}), {self.buckets})"
+
+
+def _unused_name(rows: DataFrame) -> str:
+    name, taken = "bucket", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -1,7 +1,7 @@
 """A Parquet table that one job keeps current, a whole version at a time."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -10,6 +10,8 @@ from changeloom.functions.sql import quoted
 from changeloom.sources.files import Folder, Journal
 from changeloom.sources.snapshots import Snapshot
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class StoredTable:
     """Readers see the last published version; files of an interrupted write are never listed."""
@@ -27,15 +29,22 @@ class StoredTable:
         """The current rows."""
         return self._latest()[1].read()
 
-    def last_mark(self) -> int | None:
-        """The mark of the last :meth:`append`, if any."""
+    def last_mark(self) -> Any:
+        """The last mark that was given, if any. A mark is a JSON value that says how far the table has got."""
         _, version = self._versions.latest()
         return version and version["mark"]
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the whole table."""
-        number, current, mark = self._latest()
-        self._publish(number, replace(current, files={}).plus(rows, self._folder), mark)
+    def rewrite(self, rows: DataFrame, keys: Sequence[str] = (), mark: Any = None) -> None:
+        """Publish ``rows`` as the whole table, in buckets if ``keys`` are given."""
+        number, current, reached = self._latest()
+        empty = current.emptied().bucketed_by(keys) if keys else current.emptied()
+        self._publish(number, empty.plus(rows, self._folder), reached if mark is None else mark)
+
+    def clear(self) -> None:
+        """Publish the table without rows, if it has any."""
+        number, version = self._versions.latest()
+        if version and version["folders"]:
+            self._versions.append(number, version | {"folders": {}})
 
     def append(self, rows: DataFrame, mark: int) -> None:
         """Add rows under a rising mark, such as a batch id. A mark that was already reached adds nothing."""
@@ -43,22 +52,22 @@ class StoredTable:
         if reached is None or mark > reached:
             self._publish(number, current.plus(rows, self._folder), mark)
 
+    def update(self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Any = None) -> None:
+        """Replace the buckets that the keys of ``changes`` fall into by ``combine(their rows, changes)``."""
+        number, current, reached = self._latest()
+        with current.bucketed_by(keys).touched_by(changes, list(map(quoted, keys))) as (changes, touched, kept):
+            updated = kept.plus(combine(touched.read(), changes), self._folder)
+        self._publish(number, updated, reached if mark is None else mark)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows with the same non-null keys and add the others. Doing so twice changes nothing."""
-        number, current, mark = self._latest()
-        fresh = replace(current, files={}).plus(rows, self._folder)
-        fresh_keys = fresh.read().select(*map(quoted, keys))
-        touched, kept = current.split(keys, fresh_keys)
-        if touched.files:
-            survivors = touched.read().join(fresh_keys, list(keys), "left_anti")
-            kept = kept.plus(survivors, self._folder)
-        self._publish(number, replace(kept, files=kept.files | fresh.files), mark)
-
-    def _latest(self) -> tuple[int, Snapshot, int | None]:
+        self.update(rows, keys, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
+
+    def _latest(self) -> tuple[int, Snapshot, Any]:
         number, version = self._versions.latest()
         if version is None:
             raise LookupError(f"no job has written {self._folder.path} yet")
         return number, Snapshot.from_json(self._folder.spark, version), version["mark"]
 
-    def _publish(self, after: int, snapshot: Snapshot, mark: int | None) -> None:
+    def _publish(self, after: int, snapshot: Snapshot, mark: Any) -> None:
         self._versions.append(after, {**snapshot.to_json(), "mark": mark})

@@ -49,13 +49,14 @@ class Target:
             return Snapshot(self.folder.spark, spec.target_schema())
         return self.snapshot.with_schema(spec.target_schema(self.snapshot.schema))
 
-    def superseded_files(self) -> list[str]:
-        """Data files of older versions and abandoned loads. Jobs never remove them.
+    def superseded_folders(self) -> list[str]:
+        """Bucket folders of older versions and abandoned loads. Jobs never remove them.
 
         They may go once no load of this table is running and no reader is on an older version.
         """
-        written = (path for name in self.folder.names("data-*") for path in (self.folder / name).data_files())
-        return sorted(set(written) - set(self.snapshot.files if self.snapshot else ()))
+        writes = (self.folder / name for name in self.folder.names("data-*"))
+        written = {(write / bucket).path for write in writes for bucket in write.names("bucket*=*")}
+        return sorted(written - set(self.snapshot.folders if self.snapshot else ()))
 
     def publish(
         self,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from changeloom.functions.sql import literal
 from changeloom.sources.files import Folder
-from changeloom.sources.scratch import spread
 
 
 class Replay:
@@ -32,7 +31,7 @@ class Replay:
 
     def __iter__(self) -> Iterator[int]:
         number = " + ".join(["1", *(f"IF(dw_created_date < {literal(cut)}, 0, 1)" for cut in self._cuts)])
-        numbered = spread(self._records, "landing_key").selectExpr("*", f"{number} AS batch")
+        numbered = self._records.selectExpr("*", f"{number} AS batch")
         numbered.write.partitionBy("batch").parquet(self._held.path)
         for batch in range(1, len(self._cuts) + 2):
             held, released = self._held / f"batch={batch}", self._inbox / f"batch-{batch}"

@@ -112,6 +112,11 @@ class TableSpec:
         """The mapped columns outside the key."""
         return tuple(column for column in self.columns if not self.is_key(column.name))
 
+    @property
+    def stored_keys(self) -> list[str]:
+        """What the target calls the key columns."""
+        return [column.stored.name for column in self.key_columns]
+
     @property
     def key_aliases(self) -> list[str]:
         """What operators call the key columns. Source names could clash with their own."""

@@ -7,7 +7,6 @@ import pytest
 
 from changeloom import Lakehouse, build_session
 from changeloom.plans.business import STATE_SETTING
-from changeloom.sources.scratch import SMALL_BYTES_SETTING
 from tests.messy import write_messy_folder
 from tests.naive.world import NOW, World
 
@@ -36,12 +35,6 @@ def set_conf(spark, request):
     return change
 
 
-@pytest.fixture
-def large_inputs(set_conf):
-    """Treat every input as large, so that tiny tables take the code paths meant for a cluster."""
-    set_conf(SMALL_BYTES_SETTING, "0")
-
-
 @pytest.fixture
 def lasting_state(set_conf, tmp_path):
     """A state folder that all plans of the test share."""
@@ -52,6 +45,8 @@ def lasting_state(set_conf, tmp_path):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder that holds the sample business at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,6 +9,7 @@ from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.merge import reduce_batch
 from changeloom.plans import capacity, feeds, histories, monitoring, quality, schemas
 from changeloom.plans.business import SUBSCRIPTION, open_lakehouse
+from changeloom.sources.files import Folder, Journal
 from changeloom.sources.scratch import shared_folder, staged
 
 
@@ -21,7 +22,6 @@ def explain(capsys):
     return physical_plan
 
 
-@pytest.mark.usefixtures("large_inputs")
 def test_a_batch_is_filtered_in_the_scan_parsed_once_and_combined_before_its_one_shuffle(spark, messy, explain):
     pending = Checkpoints(open_lakehouse(spark, messy.folder), ["subscription"]).pending()
     plan = explain(reduce_batch(pending, SUBSCRIPTION, {"notes"}).rows)
@@ -63,6 +63,17 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_journals_last_entry_is_found_without_listing_even_if_the_hint_lags(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(5):
+        Journal(folder).append(number, {"step": number})
+    (tmp_path / "_latest.json").write_text("")
+    assert Journal(folder).latest() == (5, {"step": 4})
+    folder.write_json("_latest.json", 3)
+    monkeypatch.delattr(Folder, "_glob")
+    assert Journal(folder).latest() == (5, {"step": 4})
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

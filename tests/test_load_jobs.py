@@ -3,7 +3,9 @@
 import os
 import time
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from changeloom import LoadOptions, Status, TableSpec, load_groups, load_table, load_tables
@@ -13,6 +15,8 @@ from changeloom.jobs.repair import apply_missed
 from changeloom.jobs.totals import LiveTotals
 from changeloom.operators.run_events import checkpoints
 from changeloom.sources.landing import KEY_COLUMN_SETTING
+from changeloom.sources.snapshots import BUCKETS_SETTING
+from changeloom.sources.stored import StoredTable
 from tests.builders import LANDING, LONG_AGO, RECENTLY, add_rows, event, record, stored_row
 from tests.items import ITEM, ITEM_LAYOUT, logged, sizes, upsert
 from tests.naive.world import NOW
@@ -72,6 +76,15 @@ def test_stale_changes_are_dropped_in_every_later_load_but_not_in_a_replay(data,
     assert sizes(open_lake()) == {1: 5}
 
 
+def test_a_record_that_appears_late_below_the_checkpoint_makes_older_changes_stale(data, open_lake):
+    guarded = LoadOptions(ignore_stale=True)
+    for rows in ([upsert(5, 1, 1, at=10)], [upsert(6, 2, 2)], [upsert(3, 1, 3, at=100, loaded=NOW), upsert(7, 1, 4, at=50)]):
+        add_rows(data, "landing_item", rows)
+        load_table(open_lake(), ITEM, guarded).raise_if_failed()
+    assert sizes(open_lake()) == {1: 1, 2: 2}
+    assert StoredTable(open_lake().target("item").folder / "source_positions").read().count() == 2
+
+
 def test_an_idle_table_without_a_checkpoint_logs_nothing(open_lake):
     assert load_table(open_lake(), ITEM).status is Status.IDLE
     assert logged(open_lake()) == []
@@ -91,7 +104,7 @@ def test_a_failed_load_shows_nothing_and_logs_no_checkpoint(data, open_lake):
     assert (entry.record_type, entry.run_status, entry.error_text) == ("ERROR", "FAILED", "size 5 is too large")
     assert entry.last_landing_key is None
     assert sizes(open_lake()) == {1: 0}
-    assert open_lake().target("item").superseded_files()
+    assert open_lake().target("item").superseded_folders()
 
 
 def test_a_load_that_was_overtaken_fails_instead_of_undoing_the_other(data, open_lake):
@@ -105,7 +118,6 @@ def test_a_load_that_was_overtaken_fails_instead_of_undoing_the_other(data, open
     assert sizes(open_lake()) == {1: 6}
 
 
-@pytest.mark.usefixtures("large_inputs")
 def test_an_unreadable_log_fails_only_its_own_tables(data, open_lake):
     add_rows(data, "landing_item", [upsert(1, 1, 5)])
     # A deliberately corrupted file, made up for the test.
@@ -135,30 +147,46 @@ def test_schemas_have_their_own_targets_and_checkpoints(data, open_lake):
     assert load_table(open_lake(), ITEM).counts.insert_count == 1
 
 
-@pytest.mark.usefixtures("large_inputs")
-def test_only_files_with_changed_keys_are_rewritten(data, open_lake):
+def test_an_inherited_target_is_copied_into_buckets_and_left_as_it_is(data, open_lake):
     for key in (1, 2, 3):
         add_rows(data, "import_item", [stored_row(id=key, size=0)], ITEM_LAYOUT, file=f"ü+ {key}%")
     add_rows(data, "landing_item", [upsert(1, 2, 5), upsert(2, 4, 6)])
     inputs = sorted(data.rglob("*"))
     load_table(open_lake(), ITEM).raise_if_failed()
 
-    kept = [path.rpartition("/")[2] for path in open_lake().target("item").snapshot.files if str(data) in path]
-    assert sorted(kept) == ["ü+ 1%.parquet", "ü+ 3%.parquet"]
+    assert None not in open_lake().target("item").snapshot.folders.values()
     assert open_lake().target("item").read().count() == 4
     assert sizes(open_lake()) == {1: 0, 2: 5, 3: 0, 4: 6}
     assert sorted(data.rglob("*")) == inputs
 
 
-@pytest.mark.usefixtures("large_inputs")
-def test_after_a_large_first_fill_changes_to_recent_keys_touch_one_file(data, open_lake, monkeypatch, set_conf):
-    monkeypatch.setattr("changeloom.jobs.apply.KEY_ORDER_RECORDS", 100)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    add_rows(data, "landing_item", [upsert(key, key, 0) for key in range(1, 201)])
-    assert load_table(open_lake(), ITEM).counts.insert_count == 200
-    add_rows(data, "landing_item", [upsert(key + 200, key, 1) for key in range(181, 201)])
-    assert load_table(open_lake(), ITEM).counts.update_count == 20
-    assert len(open_lake().target("item").superseded_files()) == 1
+def test_after_ten_loads_a_one_key_batch_reads_and_rewrites_one_bucket(data, open_lake, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf(BUCKETS_SETTING, "6")
+    for load in range(10):
+        add_rows(data, "landing_item", [upsert(100 * load + key, 10 * load + key, load) for key in range(1, 31)])
+        load_table(open_lake(), ITEM).raise_if_failed()
+    before, expected = open_lake().target("item").snapshot.folders, sizes(open_lake()) | {7: 70}
+    assert sorted(before.values()) == list(range(6))
+
+    # The other buckets are deliberately corrupted for the length of the load, so reading one would fail it.
+    files = [file for folder in before for file in Path(folder).glob("*.parquet")]
+    others = {file: file.read_bytes() for file in files if 7 not in pq.ParquetFile(file).read()["id"].to_pylist()}
+    for file in others:
+        file.write_text("not parquet")
+    add_rows(data, "landing_item", [upsert(1000, 7, 70)])
+    assert load_table(open_lake(), ITEM).counts.update_count == 1
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == len(before.keys() & open_lake().target("item").snapshot.folders.keys()) == 5
+    assert sizes(open_lake()) == expected
+
+
+def test_a_batch_that_leaves_no_row_still_moves_the_checkpoint(data, open_lake):
+    for entry in (record(1, None, None, None), record(2, "d", {"id": 1}, {})):
+        add_rows(data, "landing_item", [entry])
+        result = load_table(open_lake(), ITEM)
+        assert (result.error, result.last_landing_key, sizes(open_lake())) == (None, entry["landing_key"], {})
 
 
 def test_stored_types_and_unmapped_columns_survive_a_load(spark, data, open_lake):
@@ -224,9 +252,8 @@ def test_packing_the_run_log_loses_and_repeats_no_event(data, open_lake, tmp_pat
     assert sorted(entry.last_landing_key for entry in logged(open_lake())) == [1, 2, 3]
 
 
-@pytest.mark.usefixtures("large_inputs")
 def test_any_field_name_can_be_a_column(data, open_lake):
-    names = ["", " ", "*", "_metadata", "a,b;(c)=", "a`b", "before", "file_name", "key_0", "old_0", "straße", "x\ny"]
+    names = ["", " ", "*", "_metadata", "a,b;(c)=", "a`b", "before", "Bucket", "key_0", "old_0", "straße", "x\ny"]
     for landing_key in (1, 2):
         add_rows(data, "landing_item", [record(landing_key, "u", {"a.b": 1}, dict.fromkeys(names, landing_key))])
         load_table(open_lake(), "item").raise_if_failed()

@@ -5,16 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from changeloom.plans.catalog import all_plans
-from changeloom.sources.scratch import SMALL_BYTES_SETTING
 from tests.comparing import check_plan
 from tests.messy import add_extremes, write_empty_folder, write_messy_folder
 from tests.naive.world import World
 
 PLANS = all_plans()
 
-# No broadcasts, no shortcuts for small inputs, and session settings that must not matter.
+# No broadcasts, and session settings that must not matter.
 CLUSTER_LIKE = {
-    SMALL_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
@@ -23,7 +21,7 @@ CLUSTER_LIKE = {
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "cluster_like", "empty"])
-def checks(request, spark, messy, sample_tables, tmp_path_factory):
+def checks(request, spark, messy, tmp_path_factory):
     """Starts the selected plans' checks a few at a time, since each leaves most cores idle."""
     session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
     if request.param == "cluster_like":
@@ -34,7 +32,7 @@ def checks(request, spark, messy, sample_tables, tmp_path_factory):
     elif request.param == "empty":
         write_empty_folder(folder)
     else:
-        folder = messy.folder if request.param == "messy" else sample_tables / "sf0.001"
+        folder = messy.folder if request.param == "messy" else request.getfixturevalue("sample_tables") / "sf0.001"
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     pool = ThreadPoolExecutor(4)

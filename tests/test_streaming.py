@@ -16,7 +16,7 @@ from tests.items import ITEM, logged, sizes, upsert
 from tests.naive.world import NOW, World
 
 
-@pytest.mark.usefixtures("lasting_state", "large_inputs")
+@pytest.mark.usefixtures("lasting_state")
 @pytest.mark.parametrize(
     "plan",
     [

@@ -3,6 +3,7 @@
 import pytest
 
 from changeloom import Status, load_table, sync_and_load, sync_groups, sync_table, sync_tables
+from changeloom.jobs.sync import sync_from
 from tests.builders import LONG_AGO, add_rows, control_row, record, stored_row
 from tests.items import ITEM_COLUMNS, ITEM_LAYOUT, logged, upsert
 from tests.naive.world import AUDIT, NOW
@@ -66,11 +67,12 @@ def test_an_unreadable_log_fails_only_its_own_table(data, open_lake):
     assert [result.status for result in report] == [Status.FAILED, Status.CHANGED]
 
 
-def test_a_table_that_uses_data_as_names_fails_alone(data, open_lake, monkeypatch):
-    monkeypatch.setattr("changeloom.operators.discovery.MAX_FIELDS", 5)
-    add_rows(data, "landing_item", [upsert(1, 1, 5)])
-    add_rows(data, "landing_scores", [record(n, "c", {"id": n}, {f"player {n}": 1}) for n in range(9)])
-    assert [result.status for result in sync_tables(open_lake(), ["scores", "item"])] == [Status.FAILED, Status.CHANGED]
+def test_many_wide_tables_sync_in_one_scan(spark, data, open_lake):
+    tables, fields = [f"table_{n}" for n in range(250)], {f"field_{n}": n for n in range(100)}
+    add_rows(data, "landing_minor", [record(n, "c", {"field_0": 0}, fields, table=name) for n, name in enumerate(tables)])
+    lake, scans = open_lake(), []
+    report = sync_from(lake, tables, lambda names: scans.append(names) or lake.landing.read(names), lake.landing.read)
+    assert [len(result.new_columns) for result in report] == [100] * 250 and len(scans) == 1
 
 
 def test_nothing_loads_after_a_failed_sync(data, open_lake):
