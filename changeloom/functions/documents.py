@@ -5,19 +5,23 @@ one whole, valid object that repeats no name. Members are turned into text only
 when asked for, because that costs more than the parse itself.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.exponents import without_exponents
 from changeloom.functions.sql import literal
 
 _JSON_SPACE = r"' \t\r\n'"
 
 # Spark's parser stops after the first value and ignores what follows it. Each
 # text is therefore parsed as [text, marker]: the marker is the second element
-# only if nothing trails the object.
+# only if nothing trails the object. Its name is random, so that no text can forge it.
 _OBJECT = "$[0]"
-_MARKER = '{"end of text":0}'
-_MARKER_PATH = '$[1]["end of text"]'
+_MARKER_NAME = token_hex(6)
+_MARKER = f'{{"{_MARKER_NAME}":0}}'
+_MARKER_PATH = f'$[1]["{_MARKER_NAME}"]'
 
 
 def with_documents(frame: DataFrame, **sources: str) -> DataFrame:
@@ -55,7 +59,7 @@ def members(document: str, *names: str) -> str:
 
 def _parse(source: str) -> str:
     opens_object = f"startswith(trim(LEADING {_JSON_SPACE} FROM {source}), '{{')"
-    return f"IF({opens_object}, try_parse_json(concat('[', {source}, ',{_MARKER}]')), NULL)"
+    return f"IF({opens_object}, try_parse_json(concat('[', {without_exponents(source)}, ',{_MARKER}]')), NULL)"
 
 
 def _get(document: str, names: tuple[str, ...], sql_type: str) -> str:

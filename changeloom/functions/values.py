@@ -73,7 +73,7 @@ def holds_placeholder(variant: str) -> str:
 def kind_of(variant: str, schema: str) -> str:
     """The :class:`Kind` of a VARIANT, given its ``schema_of_variant``.
 
-    A number in exponent notation is floating point, so it counts as a fraction.
+    A number of more than 38 digits is floating point, so it counts as a fraction.
     """
     return f"""CASE
         WHEN {schema} = 'BIGINT' THEN {Kind.WHOLE:d}

@@ -115,11 +115,13 @@ def is_change(spec: TableSpec) -> str:
 
 
 def key_values(spec: TableSpec) -> dict[str, str]:
-    """Each key alias with its value: from the message key, else from the payload."""
-    return {
-        alias: f"coalesce({message_key_value(column)}, {payload_value(column)})"
-        for alias, column in zip(spec.key_aliases, spec.key_columns)
-    }
+    """Each key alias with its value: from the message key, else from the payload, which may use the mapped spelling."""
+
+    def value(key: MappedColumn) -> str:
+        spellings = dict.fromkeys([key, spec.find(key.name) or key])
+        return f"coalesce({message_key_value(key)}, {', '.join(map(payload_value, spellings))})"
+
+    return dict(zip(spec.key_aliases, map(value, spec.key_columns)))
 
 
 def message_key_value(column: MappedColumn) -> str:

@@ -54,6 +54,27 @@ def test_text_is_compact_with_sorted_names_and_no_trailing_zeros(spark):
     assert evaluate(spark, expected, text("document", "a")) == expected
 
 
+def test_nothing_that_trails_an_object_passes_for_the_end_of_the_text(spark):
+    forged = ['{"a":5},{"end of text":0}', '{"a":5},{"end of text":0}]']
+    assert evaluate(spark, forged, text("document", "a")) == dict.fromkeys(forged)
+
+
+def test_exponents_are_spelled_out_exactly_but_not_in_strings_or_broken_numbers(spark):
+    values = {"1e3": "1000", "1.5E3": "1500", "-1.0E7": "-10000000", "25e-4": "0.0025", "0e+05": "0", "1e300": "1.0E300"}
+    values |= {"9.007199254740993e15": "9007199254740993", '[1e2 ,"\\"1e2,",true]': '[100,"\\"1e2,",true]'}
+    values |= dict.fromkeys(["01e3", "1.e3", "+1e3", "1e3e3"])
+    expected = {f'{{"a":{value}}}': spelled for value, spelled in values.items()}
+    assert evaluate(spark, expected, text("document", "a")) == expected
+    records = local_frame(spark, [record(1, "c", None, '{"a":1e3}')], RECORD_SCHEMA)
+    assert field_types(field_values(records)).first().data_type == "BIGINT"
+
+
+def test_a_key_spelled_in_another_case_is_found_in_the_payload(spark):
+    rows = [record(1, "u", {"ID": 1}, {"id": 1}), record(2, "u", None, {"id": 2})]
+    decoded = decode(local_frame(spark, rows, RECORD_SCHEMA), TableSpec.of("item", ["ID"], {"id": "BIGINT"}))
+    assert [row.key_0 for row in decoded.select("key_0").collect()] == [1, 2]
+
+
 def test_tombstones(spark):
     expected = dict.fromkeys([None, "", "  0 ", "😀", "null", " null\n"], True)
     expected |= dict.fromkeys(["{}", "10", "NULL"], False)
