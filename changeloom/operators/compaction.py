@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import member, members
 from changeloom.functions.sql import literal
 from changeloom.functions.values import Kind, holds_placeholder
-from changeloom.operators.decode import IS_UPSERT, OPERATION_CLASS, changes, is_sent, payload_value, with_record_time
+from changeloom.operators.decode import (
+    IS_UPSERT,
+    OPERATION_CLASS,
+    changes,
+    decode,
+    is_sent,
+    payload_value,
+    with_record_time,
+)
 from changeloom.operators.fields import IS_FIELD, with_kind
 from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.naming import StoredRows, select_named
-from changeloom.operators.sequence import KeyedSequence, count_after
-from changeloom.sources.landing import LANDING_COLUMNS
 from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
@@ -20,37 +26,33 @@ from changeloom.tables import TableSpec
 def newest_per_class(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's newest upsert, newest delete and newest change without an operation.
 
-    ``rn_primary`` is the change's place among all of the key's, newest first.
+    ``rn_primary`` is the change's place among all of the key's, newest first. Both are found from
+    keys and positions alone, and only the records that they name are read again.
     """
-    entries = with_record_time(changes(records, spec)).selectExpr(
-        *spec.key_aliases,
-        "position",
-        "landing_key",
-        "operation",
-        f"{OPERATION_CLASS} AS operation_class",
-        "record_time",
-        "payload",
-    )
-    scanned = KeyedSequence.of(entries, spec.key_aliases).scan(
-        upserts=count_after("operation_class = 'rcu'"),
-        deletes=count_after("operation_class = 'd'"),
-        others=count_after("operation_class IS NULL"),
+    keys = spec.key_aliases
+    entries = stage(changes(records, spec).selectExpr(*keys, "position", f"{OPERATION_CLASS} AS class"))
+    heads = ", ".join(f"max(position) FILTER (WHERE class <=> {name})" for name in ("'rcu'", "'d'", "NULL"))
+    compared = entries.join(stage(summarize(entries, keys, heads=f"array_compact(array({heads}))")), keys)
+    places = summarize(
+        compared.selectExpr("position", "explode(heads) AS head").where("position >= head"),
+        ["element_at(head, -1) AS landing_key"],
+        rn_primary="count(*)",
     )
     return select_named(
-        scanned.rows.where("CASE operation_class WHEN 'rcu' THEN upserts WHEN 'd' THEN deletes ELSE others END = 0"),
+        with_record_time(decode(records.join(places, "landing_key"), spec)),
         spec,
         "landing_key",
         "operation",
-        "operation_class",
-        "upserts + deletes + others + 1 AS rn_primary",
+        f"{OPERATION_CLASS} AS operation_class",
+        "rn_primary",
         "record_time AS record_created_date",
-        *spec.key_aliases,
+        *keys,
         *((column, payload_value(column)) for column in spec.value_columns),
     )
 
 
-def records_to_keep(records: DataFrame, spec: TableSpec, checkpoint: int) -> DataFrame:
-    """The raw records that a shrunken log needs, each with its ``keep_reason``.
+def keep_reasons(records: DataFrame, spec: TableSpec, checkpoint: int) -> DataFrame:
+    """The ``landing_key`` and ``keep_reason`` of each record that a shrunken log needs.
 
     PENDING: above the checkpoint. LATEST: a key's newest applied change of its
     class. VALUE: the newest applied change that sent some field of a key.
@@ -74,9 +76,8 @@ def records_to_keep(records: DataFrame, spec: TableSpec, checkpoint: int) -> Dat
         landing_key="element_at(max(position), -1)",
     )
     reasons = summarize(holders, ["landing_key"], keep_reason="IF(bool_or(is_latest), 'LATEST', 'VALUE')")
-    kept = applied.join(stage(reasons), "landing_key").select(*LANDING_COLUMNS, "keep_reason")
     pending = records.where(f"landing_key > {literal(checkpoint)}")
-    return kept.union(pending.selectExpr(*LANDING_COLUMNS, "'PENDING' AS keep_reason"))
+    return reasons.union(pending.selectExpr("landing_key", "'PENDING' AS keep_reason"))
 
 
 def recovered_values(records: DataFrame, target: DataFrame, spec: TableSpec, flagged: Collection[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import member, members, text
 from changeloom.functions.sql import literal, quoted
 from changeloom.functions.values import holds_placeholder, is_placeholder, typed
-from changeloom.operators.decode import IS_DELETE, IS_UPSERT, SOURCE_POSITION, changes, payload_value
-from changeloom.operators.fields import FIELD_NAMES, explode_fields
+from changeloom.operators.decode import IS_DELETE, IS_UPSERT, SOURCE_POSITION, changes, is_sent, payload_value
+from changeloom.operators.fields import FIELD_NAMES, IS_FIELD, explode_fields
 from changeloom.operators.grouping import newest, summarize
 from changeloom.operators.logs import Logs, changes_of_all
 from changeloom.operators.naming import select_named
@@ -50,9 +50,27 @@ def versions(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def rows_as_of(records: DataFrame, spec: TableSpec, moment: datetime) -> DataFrame:
     """The table as it stood in the source at a moment, however late its changes were loaded."""
-    known = changes(records, spec).where(f"source_time <= {literal(moment)}")
-    current = _versions(known, spec).where("successor IS NULL")
-    return select_named(current, spec, *_version_columns(spec), "source_time AS changed_at", "landing_key")
+    known = changes(records, spec).where(f"{_ON_TIMELINE} AND source_time <= {literal(moment)}")
+    # The first aggregation leaves one of the changes that tie at the source, and the second one entry per key.
+    standing = summarize(
+        known,
+        [*spec.key_aliases, f"{SOURCE_POSITION} AS source_position"],
+        entry=newest("struct(position, landing_key, operation, source_time, payload)"),
+    ).select(*spec.key_aliases, "entry.*")
+    last_sent = {
+        f"sent_{index}": newest(member("payload", column.name), f"{IS_UPSERT} AND {is_sent(column)}")
+        for index, column in enumerate(spec.value_columns)
+    }
+    last = newest("struct(landing_key, operation, source_time, payload)")
+    states = summarize(standing, spec.key_aliases, entry=last, **last_sent).select("*", "entry.*")
+    texts = (
+        f"IF({member('payload', column.name)} IS NULL, NULL, CAST({sent} AS STRING))"
+        for column, sent in zip(spec.value_columns, last_sent)
+    )
+    values = ((column, typed(value, column.sql_type)) for column, value in zip(spec.value_columns, texts))
+    return select_named(
+        states.where(IS_UPSERT), spec, *spec.key_aliases, *values, "source_time AS changed_at", "landing_key"
+    )
 
 
 def net_changes(
@@ -107,16 +125,17 @@ def renamed_fields(logs: Logs) -> DataFrame:
     """
     upserts = timeline(changes_of_all(logs), _ROW, "payload", f"{FIELD_NAMES} AS names").where(IS_UPSERT)
     pairs = upserts.scan(earlier=previous("struct(payload, names)")).rows.where("earlier.names <> names")
+
+    def only_in(side: str, other: str) -> str:
+        fields = f"(column_name, value) -> {IS_FIELD} AND NOT array_contains({other}names, column_name)"
+        return f"CAST(map_filter({members(f'{side}payload')}, {fields}) AS MAP<STRING, STRING>)"
+
     swaps = pairs.selectExpr(
-        "table_name",
-        "source_time",
-        f"{members('earlier.payload')} AS old",
-        f"{members('payload')} AS new",
-        "array_except(earlier.names, names) AS gone",
-        "array_except(names, earlier.names) AS come",
+        "table_name", "source_time", f"{only_in('earlier.', '')} AS gone", f"{only_in('', 'earlier.')} AS come"
     )
-    swaps = swaps.selectExpr("*", "explode(gone) AS old_name").selectExpr("*", "explode(come) AS new_name")
-    same = f"{typed('CAST(old[old_name] AS STRING)', 'STRING')} = CAST(new[new_name] AS STRING)"
+    swaps = swaps.selectExpr("* EXCEPT (gone)", "explode(gone) AS (old_name, old_text)")
+    swaps = swaps.selectExpr("* EXCEPT (come)", "explode(come) AS (new_name, new_text)")
+    same = f"{typed('old_text', 'STRING')} = new_text"
     counts = summarize(
         swaps,
         ["table_name", "old_name", "new_name"],

@@ -7,7 +7,8 @@ from changeloom.operators import compaction, delivery, profiling
 from changeloom.operators.batches import measure_batch
 from changeloom.operators.decode import typed_feed
 from changeloom.plans.business import SUBSCRIPTION, log_of, main_logs, open_lakehouse
-from changeloom.sources.scratch import store
+from changeloom.sources.landing import LANDING_COLUMNS
+from changeloom.sources.scratch import stage, store
 
 
 def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,13 @@ def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new landing table for subscription: pending records, and those that carry latest state.
 
-    The reason for keeping a record is its folder, so the files have the landing schema.
+    The table has just the landing columns. The reason for keeping each record is added to what is returned.
     """
     lake = open_lakehouse(spark, data_dir)
-    checkpoint = checkpoint_of(lake, SUBSCRIPTION.name)
-    kept = compaction.records_to_keep(log_of(lake, SUBSCRIPTION), SUBSCRIPTION, checkpoint)
-    return store(kept, lake.new_output("landing_subscription"), partition_by=["keep_reason"])
+    log = log_of(lake, SUBSCRIPTION).select(*LANDING_COLUMNS)
+    reasons = stage(compaction.keep_reasons(log, SUBSCRIPTION, checkpoint_of(lake, SUBSCRIPTION.name)))
+    kept = store(log.join(reasons, "landing_key", "left_semi"), lake.new_output("landing_subscription"))
+    return kept.join(reasons, "landing_key")
 
 
 def detect_unavailable(spark: SparkSession, data_dir: str) -> DataFrame:

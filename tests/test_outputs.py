@@ -5,7 +5,7 @@ import pytest
 
 from changeloom.plans import capacity, feeds, histories, streams
 from changeloom.sources.inputs import BATCH_BYTES_SETTING
-from tests.builders import LANDING, add_rows
+from tests.builders import LANDING, add_rows, record
 from tests.comparing import assert_same_rows, check_plan
 
 
@@ -17,13 +17,14 @@ def test_the_quarantine_is_divided_by_table_and_reason(spark, messy, lasting_sta
 
 def test_a_compacted_log_is_a_landing_table_that_cannot_shrink_further(spark, messy, lasting_state, data):
     kept = feeds.compact_landing_log(spark, messy.folder).collect()
-    for file in lasting_state.glob("outputs/landing_subscription-*/*/*.parquet"):
-        rows = pq.ParquetFile(file).read()
-        assert rows.column_names == list(LANDING)
-        add_rows(data, "landing_subscription", rows.to_pylist())
+    (written,) = lasting_state.glob("outputs/landing_subscription-*")
+    assert spark.read.parquet(str(written)).columns == list(LANDING)
+    (data / "landing_subscription.parquet").symlink_to(written)
     add_rows(data, "run_events", messy.read("run_events"))
     assert 0 < len(kept) < len(messy.logs["subscription"])
     assert_same_rows(feeds.compact_landing_log(spark, str(data)).collect(), kept)
+    add_rows(data, "landing_subscription", [record(10**15, "u", {"subscription_id": 1}, {})])
+    assert feeds.compact_landing_log(spark, str(data)).count() == len(kept) + 1
 
 
 @pytest.mark.parametrize(
