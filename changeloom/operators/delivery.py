@@ -20,7 +20,8 @@ from changeloom.operators.decode import (
     with_record_time,
 )
 from changeloom.operators.grouping import newest, summarize
-from changeloom.operators.logs import Logs, changes_of_all, decode_all, union_over
+from changeloom.operators.logs import Logs, changes_of_all, decode_all, key_labels, union_over
+from changeloom.operators.naming import StoredRows
 from changeloom.operators.sequence import KeyedSequence, max_before, previous
 from changeloom.tables import TableSpec
 
@@ -101,27 +102,37 @@ def overtaken_changes(logs: Logs, checkpoints: Mapping[str, int]) -> DataFrame:
     )
 
 
-def unannounced_tombstones(logs: Logs) -> DataFrame:
-    """Keys whose last message is a tombstone although their newest change is no delete.
+def unannounced_tombstones(logs: Logs, targets: Logs) -> DataFrame:
+    """Keys whose last message is a tombstone although their newest change, if they have one, is no delete.
 
     The connector follows every delete with a tombstone, and loads ignore tombstones.
-    So such a key has probably lost its delete, and its row stays live for ever.
+    So such a key has probably lost its delete, and its ``live_rows`` stay live for ever.
+    Where a record time is missing, the landing keys say which message came last.
     """
     messages = with_record_time(decode_all(logs)).where("row_id IS NOT NULL")
+    messages = messages.selectExpr("*", f"{IS_TOMBSTONE} AS is_tombstone", "payload IS NOT NULL AS is_change")
+
+    def live_rows(spec: TableSpec, target: DataFrame) -> DataFrame:
+        old = StoredRows.of(target, spec)
+        live = old.rows.where(f"NOT {old['is_deleted']}")
+        return live.selectExpr(f"{literal(spec.name)} AS table_name", *key_labels(spec), "stored")
+
     keys = summarize(
-        messages.selectExpr("*", f"{IS_TOMBSTONE} AS is_tombstone", "payload IS NOT NULL AS is_change"),
+        messages.unionByName(union_over(targets, live_rows), allowMissingColumns=True),
         ["table_name", "row_id", "row_key"],
         tombstone="max(struct(record_time, landing_key)) FILTER (WHERE is_tombstone)",
         change=newest("struct(record_time, landing_key, operation)", "is_change"),
+        live_rows="count(stored)",
     )
-    lost = keys.where("change.operation IS DISTINCT FROM 'd' AND tombstone.record_time >= change.record_time")
-    return lost.selectExpr(
+    is_last = "coalesce(tombstone.record_time >= change.record_time, tombstone.landing_key > change.landing_key, true)"
+    return keys.where(f"tombstone IS NOT NULL AND change.operation IS DISTINCT FROM 'd' AND {is_last}").selectExpr(
         "table_name",
         "row_key",
         "tombstone.landing_key AS tombstone_landing_key",
         "tombstone.record_time AS tombstone_time",
         "change.landing_key AS last_change_landing_key",
         "change.operation AS last_operation",
+        "live_rows",
     )
 
 

@@ -13,26 +13,27 @@ Logs = Sequence[tuple[TableSpec, DataFrame]]
 
 
 def decode_all(logs: Logs) -> DataFrame:
-    """The decoded records of tables with different keys, as one frame.
-
-    ``row_key`` shows a key to people. ``row_id`` tells keys apart within a table,
-    even if their values contain the separator. Both are null for an incomplete key.
-    """
+    """The decoded records of tables with different keys as one frame, with their :func:`key_labels`."""
 
     def labelled(spec: TableSpec, records: DataFrame) -> DataFrame:
-        parts = [
-            f"hex({alias})" if column.sql_type == "STRING" else alias
-            for alias, column in zip(spec.key_aliases, spec.key_columns)
-        ]
-        return decode(records, spec).selectExpr(
-            f"* EXCEPT ({', '.join(spec.key_aliases)})",
-            f"{row_key(spec.key_aliases)} AS row_key",
-            f"{row_key(parts)} AS row_id",
-        )
+        return decode(records, spec).selectExpr(f"* EXCEPT ({', '.join(spec.key_aliases)})", *key_labels(spec))
 
     return union_over(logs, labelled)
 
 
+def key_labels(spec: TableSpec) -> list[str]:
+    """The key aliases as two texts, both null for an incomplete key.
+
+    ``row_key`` shows a key to people. ``row_id`` tells keys apart within a table,
+    even if their values contain the separator.
+    """
+    parts = [
+        f"hex({alias})" if column.sql_type == "STRING" else alias
+        for alias, column in zip(spec.key_aliases, spec.key_columns)
+    ]
+    return [f"{row_key(spec.key_aliases)} AS row_key", f"{row_key(parts)} AS row_id"]
+
+
 def changes_of_all(logs: Logs) -> DataFrame:
     """The rows of :func:`decode_all` that are changes."""
     return decode_all(logs).where("payload IS NOT NULL AND row_id IS NOT NULL")

@@ -47,7 +47,9 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that a tombstone shows to be gone although no delete came, so that their rows stay live."""
-    return delivery.unannounced_tombstones(main_logs(open_lakehouse(spark, data_dir)))
+    lake = open_lakehouse(spark, data_dir)
+    targets = [(spec, lake.target(spec.name).widened(spec).read()) for spec in MAIN_TABLES]
+    return delivery.unannounced_tombstones(main_logs(lake), targets)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -333,11 +333,15 @@ def out_of_order_changes(world):
 
 
 def lost_deletes(world):
-    for (table, key), records in group(world.main, lambda record: (record.table, record.key)).items():
-        last = newest(record for record in records if record.change)
-        tombstone = max(((r.created, r.id) for r in records if r.tombstone and r.created), default=None)
-        if last and last.created and tombstone and not last.delete and tombstone[0] >= last.created:
-            yield table, row_key(key), tombstone[1], tombstone[0], last.id, last.op
+    for table, names in KEYS.items():
+        live = [tuple(map(row.get, names)) for row in world.target(table) if row["is_deleted"] is False]
+        for key, records in group(world.logs[table], lambda record: record.key).items():
+            last, tombstones = newest(r for r in records if r.change), [r for r in records if r.tombstone]
+            if None in key or not tombstones or (last and last.delete):
+                continue
+            mark = max(tombstones, key=lambda r: (r.created is not None, r.created or 0, r.id))
+            if not last or (mark.created >= last.created if mark.created and last.created else mark.id > last.id):
+                yield table, row_key(key), mark.id, mark.created, last and last.id, last and last.op, live.count(key)
 
 
 def offset_gaps(world):
