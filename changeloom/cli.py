@@ -16,8 +16,8 @@ from changeloom.plans.business import NOW_SETTING, STATE_SETTING
 from changeloom.plans.catalog import all_plans
 from changeloom.session import build_session
 from changeloom.sources.lakehouse import Lakehouse, utc_now
-from changeloom.streaming.apply import MixedStream
 from changeloom.streaming.runner import TEN_MINUTES
+from changeloom.streaming.service import MixedStream
 from changeloom.tables import DEFAULT_SCHEMA, split_names
 
 

@@ -23,6 +23,10 @@ from changeloom.sources.snapshots import Snapshot
 from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
 USE_CHECKPOINT = -1
+REPAIR_OPERATION = "REPAIR"
+
+# How far a stream or another job has got, committed together with the rows.
+Marks = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,7 @@ class LoadOptions:
         checkpoint_lifetime: How long a checkpoint counts; None keeps it for ever.
         strict_types: Fail on a value that does not fit its column, instead of storing null.
         ignore_stale: Drop changes that are no newer than one already consumed for their key.
+        change_feed: Also write the touched rows, before and after, for ``Target.changes_since``.
         before_commit: Called with the :class:`Draft`; raising abandons the load.
         max_workers: How many tables load at once.
     """
@@ -52,6 +57,7 @@ class LoadOptions:
     checkpoint_lifetime: timedelta | None = CHECKPOINT_LIFETIME
     strict_types: bool = False
     ignore_stale: bool = False
+    change_feed: bool = False
     before_commit: Callable[[Draft], None] | None = None
     max_workers: int = 8
 
@@ -84,6 +90,7 @@ class TableLoad:
         self._run_time = self._clock()
         self._started = monotonic()
         self._counts = Counts()
+        self._repairing = False
 
     def from_log(self, log: DataFrame, spec: TableSpec | None, checkpoint: int) -> LoadResult:
         """Merge the records above the checkpoint, or above the bypass key if there is one."""
@@ -92,8 +99,7 @@ class TableLoad:
         pending = log.where(f"landing_key > {literal(start)} OR landing_key IS NULL")
         try:
             if pending.isEmpty():
-                self._heartbeat(checkpoint)
-                return LoadResult(self.target.table, Status.IDLE, last_landing_key=start)
+                return replace(self.heartbeat(checkpoint), last_landing_key=start)
             if spec is None:
                 return LoadResult(self.target.table, Status.SKIPPED, last_landing_key=start)
             spec = self._as_stored(spec)
@@ -107,9 +113,9 @@ class TableLoad:
             return self._fail(error, start)
 
     def from_batch(
-        self, records: DataFrame, spec: TableSpec, progress: Mapping[str, int] | None = None, checkpoint: int = 0
+        self, records: DataFrame, spec: TableSpec, marks: Marks | None = None, checkpoint: int = 0
     ) -> LoadResult:
-        """Merge records whatever their landing keys, and commit a stream's ``progress`` with them.
+        """Merge records whatever their landing keys, and commit a stream's ``marks`` with them.
 
         The logged checkpoint never goes back, neither behind the last commit's nor behind ``checkpoint``.
         """
@@ -119,24 +125,43 @@ class TableLoad:
             if not extent.records and not reached:
                 reached = checkpoint_of(self._lake, self.target.table, self.target.schema)
             extent = replace(extent, last_landing_key=max(extent.last_landing_key or 0, reached))
-            return self._apply(records, self._as_stored(spec), extent, progress)
+            return self._apply(records, self._as_stored(spec), extent, marks)
         except Exception as error:
             return self._fail(error, reached)
 
+    def heartbeat(self, checkpoint: int, marks: Marks | None = None) -> LoadResult:
+        """Repeat a checkpoint above 0 with zero counts, so that a quiet table's does not expire."""
+        try:
+            if checkpoint > 0:
+                self._commit(Draft(), checkpoint, marks)
+            elif self._options.before_commit:
+                self._options.before_commit(Draft())
+            return LoadResult(self.target.table, Status.IDLE, last_landing_key=checkpoint)
+        except Exception as error:
+            return self._fail(error, checkpoint)
+
+    def repair(self, records: DataFrame, spec: TableSpec, marks: Marks, checkpoint: int) -> LoadResult:
+        """Merge records from at or below the ``checkpoint``, which is neither moved nor renewed."""
+        self._repairing = True
+        return self.from_batch(records, spec, marks, checkpoint)
+
     def _as_stored(self, spec: TableSpec) -> TableSpec:
         if not spec.columns or not spec.keys:
             raise ValueError(f"the control row has no {'key' if spec.columns else 'mapped'} columns")
         return spec.stored_as(self.target.widened(spec).schema)
 
     def _apply(
-        self, records: DataFrame, spec: TableSpec, extent: BatchExtent, progress: Mapping[str, int] | None = None
+        self, records: DataFrame, spec: TableSpec, extent: BatchExtent, marks: Marks | None = None
     ) -> LoadResult:
+        if not extent.records and self.target.snapshot:
+            self._commit(Draft(), extent.last_landing_key, marks)
+            return LoadResult(self.target.table, Status.SUCCESS, last_landing_key=extent.last_landing_key)
         if self._options.strict_types:
             _refuse_misfits(records, spec)
         current = self.target.widened(spec).bucketed_by(spec.stored_keys)
         batch = merge.reduce_batch(records, spec, extent.flagged)
         with current.touched_by(batch.rows, spec.key_aliases) as (rows, touched, kept):
-            self._commit(self._write(touched, kept, replace(batch, rows=rows)), extent.last_landing_key, progress)
+            self._commit(self._write(touched, kept, replace(batch, rows=rows)), extent.last_landing_key, marks)
         return LoadResult(
             self.target.table, Status.SUCCESS, None, extent.last_landing_key, extent.records, self._counts
         )
@@ -156,19 +181,17 @@ class TableLoad:
         self._counts = Counts(**steps.get)
         return Draft(written, effects)
 
-    def _heartbeat(self, checkpoint: int) -> None:
-        """Repeat the checkpoint with zero counts, so that a quiet table's does not expire."""
-        if checkpoint > 0:
-            self._commit(Draft(), checkpoint)
-        elif self._options.before_commit:
-            self._options.before_commit(Draft())
-
-    def _commit(self, draft: Draft, checkpoint: int, progress: Mapping[str, int] | None = None) -> None:
+    def _commit(self, draft: Draft, checkpoint: int, marks: Marks | None) -> None:
+        feed = None
+        if self._options.change_feed and draft.effects is not None:
+            feed = self.target.folder.fresh("feed").path
+            merge.change_feed(draft.effects).write.parquet(feed)
         if self._options.before_commit:
             self._options.before_commit(draft)
-        seconds = round(monotonic() - self._started, 3)
-        attributes = self._attributes(last_landing_key=checkpoint, duration_seconds=seconds)
-        self.target.publish(self._clock(), attributes, draft.snapshot, checkpoint, progress)
+        position = {} if self._repairing else {"last_landing_key": checkpoint}
+        attributes = self._attributes(**position, duration_seconds=round(monotonic() - self._started, 3))
+        checkpoint = position.get("last_landing_key")
+        self.target.publish(self._clock(), attributes, draft.snapshot, checkpoint, marks, vars(self._counts), feed)
 
     def _fail(self, error: Exception, start: int) -> LoadResult:
         """Log the error with the counts of the work that is abandoned."""
@@ -177,7 +200,9 @@ class TableLoad:
         return LoadResult(table, Status.FAILED, error, start)
 
     def _attributes(self, **details) -> dict:
-        return {"schema": self.target.schema, "operation": APPLY_OPERATION, **self._counts.as_dict(), **details}
+        # Any success that names a schema sets the checkpoint, so a repair names none.
+        load = {"schema": self.target.schema, "operation": APPLY_OPERATION}
+        return {**({"operation": REPAIR_OPERATION} if self._repairing else load), **self._counts.as_dict(), **details}
 
 
 def _refuse_misfits(records: DataFrame, spec: TableSpec) -> None:

@@ -1,26 +1,37 @@
 """Applying the records that became visible only after a checkpoint had passed them."""
 
+from datetime import datetime
+
+from changeloom.functions.sql import literal
 from changeloom.jobs.apply import LoadOptions, TableLoad
 from changeloom.jobs.checkpoints import Checkpoints
-from changeloom.jobs.results import LoadResult
+from changeloom.jobs.results import LoadResult, Status
 from changeloom.operators.batches import sharing_keys_with
 from changeloom.operators.coverage import checkpointed_runs, skipped_logs
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.scratch import staged
 from changeloom.tables import TableSpec
 
+# The load time of the latest missed record that a repair has applied.
+_REPAIRED_UNTIL = "repaired_until"
+
 
 def apply_missed(lake: Lakehouse, spec: TableSpec, options: LoadOptions = LoadOptions()) -> LoadResult:
-    """Merge again the consumed changes of every key that has a missed one.
+    """Merge again the consumed changes of every key that has a missed one; IDLE if none is left to repair.
 
     Merged alone, a missed change would overwrite newer state; among its key's
-    others it takes its true place. Unlike a replay this rewrites only those
-    keys. The checkpoint stays where it is.
+    others it takes its true place. Unlike a replay this rewrites only those keys.
+    The last checkpoint counts whatever its age, and is neither moved nor renewed.
     """
     attempt = TableLoad(lake, spec.name, options)
-    checkpoints = Checkpoints(lake, [spec.name], options.schema, options.checkpoint_lifetime)
-    consumed = checkpoints.applied()
+    checkpoints = Checkpoints(lake, [spec.name], options.schema, lifetime=None)
+    consumed = unrepaired = checkpoints.applied()
+    if until := attempt.target.commit.marks.get(_REPAIRED_UNTIL):
+        unrepaired = consumed.where(f"dw_created_date > {literal(datetime.fromisoformat(until))}")
     runs = checkpointed_runs(lake.run_log.read(), [spec.name], options.schema)
-    ((_, missed),) = skipped_logs([(spec, consumed)], runs)
+    ((_, missed),) = skipped_logs([(spec, unrepaired)], runs)
+    ((latest,),) = missed.selectExpr("max(dw_created_date)").collect()
+    if latest is None:
+        return LoadResult(spec.name, Status.IDLE, last_landing_key=checkpoints.of(attempt.target))
     with staged(sharing_keys_with(consumed, missed, spec)) as records:
-        return attempt.from_batch(records, spec, checkpoint=checkpoints.of(attempt.target))
+        return attempt.repair(records, spec, {_REPAIRED_UNTIL: latest.isoformat()}, checkpoints.of(attempt.target))

@@ -11,6 +11,7 @@ from changeloom.functions.sql import quoted
 from changeloom.jobs.apply import Draft, LoadOptions
 from changeloom.jobs.load import load_table
 from changeloom.operators.grouping import summarize
+from changeloom.operators.merge import changed_rows
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.snapshots import Snapshot
 from changeloom.tables import TableSpec
@@ -65,7 +66,7 @@ class LiveTotals:
 
     def _moves(self, effects: DataFrame) -> DataFrame:
         """Each changed row leaves its old group and enters its new one, if it is live there."""
-        rows = effects.where("inserted OR updated OR deleted").selectExpr(
+        rows = changed_rows(effects).selectExpr(
             "before.is_deleted IS FALSE AS was_live",
             "after.is_deleted IS FALSE AS is_live",
             f"before.{self._group} AS old_group",

@@ -134,6 +134,11 @@ def rows_after(effects: DataFrame) -> DataFrame:
     return effects.where("stored OR inserted").select("after.*")
 
 
+def changed_rows(effects: DataFrame) -> DataFrame:
+    """The effects on the rows that a merge touched. The first test lets Spark skip all others in the join."""
+    return effects.where("changes IS NOT NULL AND (inserted OR updated OR deleted)")
+
+
 def change_feed(effects: DataFrame) -> DataFrame:
     """The target rows that a merge touched, for readers that follow the table instead of rescanning it.
 
@@ -141,7 +146,7 @@ def change_feed(effects: DataFrame) -> DataFrame:
     DELETE for a row as it is afterwards.
     """
     outcome = "CASE WHEN deleted THEN 'DELETE' WHEN inserted THEN 'INSERT' ELSE 'UPDATE' END"
-    images = effects.where("inserted OR updated OR deleted").selectExpr(
+    images = changed_rows(effects).selectExpr(
         f"stack(2, IF(stored, 'BEFORE', NULL), before, {outcome}, after) AS (change_type, image)"
     )
     return images.where("change_type IS NOT NULL").select("change_type", "image.*")

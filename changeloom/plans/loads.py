@@ -19,7 +19,6 @@ from changeloom.operators.cells import cells, no_cells
 from changeloom.plans.business import INVOICE_LINE, MAIN_TABLES, SUBSCRIPTION, log_of, open_lakehouse
 from changeloom.sources.frames import local_frame
 from changeloom.sources.lakehouse import Lakehouse
-from changeloom.sources.scratch import store
 from changeloom.tables import TableSpec
 
 COUNT_COLUMNS = "insert_count BIGINT, update_count BIGINT, delete_count BIGINT, record_processed BIGINT"
@@ -149,16 +148,14 @@ def repair_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load invoice_line and write the rows it touched, before and after, for downstream readers."""
+    """Load invoice_line and commit the rows it touched, before and after, for downstream readers; return those."""
     lake = open_lakehouse(spark, data_dir)
-    feeds = [lake.target(INVOICE_LINE.name).read().selectExpr("'' AS change_type", "*").limit(0)]
-
-    def capture(draft: Draft) -> None:
-        if draft.effects is not None:
-            feeds.append(store(merge.change_feed(draft.effects), lake.new_output("invoice_line_changes")))
-
-    load_table(lake, INVOICE_LINE, LoadOptions(before_commit=capture)).raise_if_failed()
-    return feeds[-1]
+    last_read = lake.target(INVOICE_LINE.name).commit.number
+    rows = _loaded(lake, INVOICE_LINE, LoadOptions(change_feed=True))
+    target = lake.target(INVOICE_LINE.name)
+    if target.snapshot is None:
+        return rows.selectExpr("'' AS change_type", "*")
+    return target.changes_since(last_read).drop("commit_number")
 
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

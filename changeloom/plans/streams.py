@@ -1,34 +1,34 @@
 """The business's streaming jobs, each run until it has caught up with the stored logs."""
 
+from collections.abc import Collection
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeloom.functions.sql import literal, lookup
+from changeloom.functions.sql import lookup
 from changeloom.jobs.apply import LoadOptions
-from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.cells import cells
-from changeloom.operators.grouping import summarize
 from changeloom.plans.business import INVOICE_LINE, MAIN_TABLES, SUBSCRIPTION, log_of, open_lakehouse
 from changeloom.plans.loads import COUNT_COLUMNS, last_hour_schedule
-from changeloom.sources.frames import empty_frame, local_frame
-from changeloom.streaming.apply import MixedStream, TableStream
+from changeloom.sources.frames import local_frame
+from changeloom.sources.targets import Target
+from changeloom.streaming.apply import TableStream
 from changeloom.streaming.relay import Deduplicator, Router
-from changeloom.streaming.replay import Replay
+from changeloom.streaming.replay import batch_id_of, replay
+from changeloom.streaming.service import MixedStream
 from changeloom.streaming.views import ChangeRates, CurrentState, RunHealth, SchemaDrift
 
 
 def stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream subscription's backlog in the last hour's ten-minute batches; return the table.
 
-    The stream stops after every batch and resumes from its stored progress.
+    The stream stops halfway and resumes from its stored progress, as does a later call on the same state.
     """
     lake = open_lakehouse(spark, data_dir)
     run_times = last_hour_schedule(lake.now())
-    replay = Replay(Checkpoints(lake, [SUBSCRIPTION.name]).pending(), run_times[:-1], lake.state.fresh("replay"))
-    for batch in replay:
-        TableStream(lake, SUBSCRIPTION, name=replay.name, run_time=run_times[batch - 1]).drain(replay.stream)
+    job = TableStream(lake, SUBSCRIPTION, run_times=run_times, name=f"backlog_{lake.now():%Y%m%d%H%M%S}")
+    replay(job, log_of(lake, SUBSCRIPTION).where(job.is_new([SUBSCRIPTION.name])), run_times[:-1])
     return lake.target(SUBSCRIPTION.name).read()
 
 
@@ -38,19 +38,14 @@ def stream_sync_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     The three batches were loaded until a week ago, until three days ago, and since.
     """
     lake = open_lakehouse(spark, data_dir, inherit=False)
-    cuts = [lake.now() - timedelta(days=7), lake.now() - timedelta(days=3)]
-    replay = Replay(log_of(lake, SUBSCRIPTION), cuts, lake.state.fresh("replay"))
-    added_in: dict[str, int] = {}
-    for batch in replay:
-        TableStream(lake, SUBSCRIPTION, name=replay.name, evolve=True).drain(replay.stream)
-        spec = lake.control.lookup(SUBSCRIPTION.name)
-        added = [column for column in spec.columns if not SUBSCRIPTION.find(column.name)]
-        added_in = {column.name: batch for column in added} | added_in
-    return cells(lake.target(spec.name).read(), spec, added).selectExpr(
+    job = TableStream(lake, SUBSCRIPTION, evolve=True, name="rebuild")
+    replay(job, log_of(lake, SUBSCRIPTION), [lake.now() - timedelta(days=days) for days in (7, 3)])
+    spec, added = lake.control.lookup(SUBSCRIPTION.name), job.added_columns()
+    return cells(lake.target(spec.name).read(), spec, list(map(spec.column, added))).selectExpr(
         "BIGINT(row_key) AS subscription_id",
         "column_name",
         "data_type",
-        f"INT({lookup('column_name', added_in)}) AS added_in_batch",
+        f"INT({lookup('column_name', added)}) + 1 AS added_in_batch",
         "value_text",
         "value_number",
         "is_deleted",
@@ -58,33 +53,25 @@ def stream_sync_then_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the configured tables of the shared log from one stream; describe each table after each batch.
+    """Load the configured tables of the shared log from one stream; describe each table after each of its batches.
 
     The two batches were loaded until a week ago and since, with a restart between them.
     The targets are built from empty, in a schema of their own.
     """
     lake = open_lakehouse(spark, data_dir)
-    tables, options = lake.configured_tables(), LoadOptions(schema="STREAMED")
-    replay = Replay(lake.landing.read_shared(), [lake.now() - timedelta(days=7)], lake.state.fresh("replay"))
-    outcomes = []
-    tallies = [empty_frame(spark, "table_name STRING, batch_no INT, waiting BOOLEAN")]
-    for batch in replay:
-        reports = []
-        job = MixedStream(lake, tables, options, name=replay.name, on_batch=reports.append)
-        job.drain(replay.stream)
-        tallies.append(job.waiting().selectExpr("table_name", str(batch), "true"))
-        for result in (result for report in reports for result in report):
-            outcomes.append({"batch_no": batch, **result.as_dict()})
-            if snapshot := lake.target(result.table_name, options.schema).snapshot:
-                live = snapshot.read().where("NOT is_deleted")
-                tallies.append(live.selectExpr(literal(result.table_name), str(batch), "false"))
-
-    key = ["table_name", "batch_no"]
-    statuses = local_frame(spark, outcomes, f"table_name STRING, batch_no INT, status STRING, {COUNT_COLUMNS}")
-    sizes = summarize(
-        reduce(DataFrame.union, tallies), key, waiting_records="count_if(waiting)", live_rows="count_if(NOT waiting)"
-    )
-    return statuses.join(sizes, key, "left").fillna(0, ["waiting_records", "live_rows"])
+    log, cuts = lake.landing.read_shared(), [lake.now() - timedelta(days=7)]
+
+    def arrived(batch_id: int, tables: Collection[str]) -> DataFrame:
+        return log.where(f"{batch_id_of(cuts)} <= {batch_id}").where(F.col("table_name").isin(*tables))
+
+    def live_rows(target: Target, _: dict) -> dict:
+        return {"live_rows": target.read().where("NOT is_deleted").count() if target.snapshot else 0}
+
+    options = LoadOptions(schema="STREAMED")
+    job = MixedStream(lake, lake.configured_tables(), options, measure=live_rows, log_at=arrived, name="rebuild")
+    replay(job, log, cuts)
+    schema = f"table_name STRING, batch_no INT, status STRING, {COUNT_COLUMNS}, waiting_records BIGINT, live_rows BIGINT"
+    return local_frame(spark, (outcome for outcome in job.outcomes() if outcome["arrived_records"]), schema)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Everything a job reads and writes, behind two folder paths."""
 
 from collections.abc import Callable, Iterable
+from copy import copy
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,12 @@ class Lakehouse:
         self.control = ControlTable(self._inherited, self.state / "ddl_control")
         self.run_log = RunLog(self._inherited, self.state / "run_events", StoredTable(self.state / "packed_events"))
 
+    def at(self, moment: datetime) -> Self:
+        """The same folders with the clock stopped at a moment."""
+        stopped = copy(self)
+        stopped.now = lambda: moment
+        return stopped
+
     def target(self, table: str, schema: str = DEFAULT_SCHEMA) -> Target:
         """A typed table as of its last commit."""
         return Target(self._inherited, self.run_log, self.state / "targets", table, schema)

@@ -83,6 +83,6 @@ class LandingZone:
 def divided_by_table(records: DataFrame, tables: Collection[str]) -> Iterator[RecordsOf]:
     """Write mixed records out by table, so that each table's job reads only its own."""
     slots = {table: slot for slot, table in enumerate(tables)}
-    numbered = records.selectExpr("*", f"{lookup('table_name', slots)} AS slot")
+    numbered = records.selectExpr("*", f"INT({lookup('table_name', slots)}) AS slot")
     with staged(numbered, partition_by=["slot"]) as divided:
         yield lambda names: divided.where(F.col("slot").isin([slots[name] for name in names])).drop("slot")

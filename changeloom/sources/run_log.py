@@ -30,13 +30,20 @@ _WRITTEN_AT = "unix_seconds(_metadata.file_modification_time)"
 
 @dataclass(frozen=True)
 class Commit:
-    """Where a target stands after a success. The default is a target not yet written."""
+    """Where a target stands after a success. The default is a target not yet written.
+
+    ``marks`` say how far streams and upkeep jobs have got, and ``counts`` are those of the last load.
+    ``changed_rows`` and ``feed``, the folder that lists those rows, describe this commit alone.
+    """
 
     number: int = 0
     version: str | None = None
     checkpoint: int | None = None
     checkpoint_at: str | None = None
-    stream_batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
+    changed_rows: bool = False
+    feed: str | None = None
 
 
 @dataclass(frozen=True)
@@ -84,7 +91,11 @@ class RunLog:
     def last_commit(self, table: str, schema: str) -> Commit:
         """Where a target stands. Reads one file, however long the log is."""
         _, event = Journal(self._folder_of(table, schema)).latest()
-        return Commit(**json.loads(event["record_attributes"])["commit"]) if event else Commit()
+        return _commit_of(event) if event else Commit()
+
+    def commit(self, table: str, schema: str, number: int) -> Commit:
+        """One of a target's commits."""
+        return _commit_of(Journal(self._folder_of(table, schema)).entry(number))
 
     def log_success(self, table: str, schema: str, at: datetime, attributes: dict, commit: Commit) -> None:
         """Append an INFO/SUCCESS event, which makes ``commit`` the target's state."""
@@ -110,6 +121,10 @@ class RunLog:
         return self.folder.named(schema).named(table)
 
 
+def _commit_of(event: dict) -> Commit:
+    return Commit(**json.loads(event["record_attributes"])["commit"])
+
+
 def _event(at: datetime, level: str, status: str, attributes: dict) -> dict:
     return {
         "logged_at": at.isoformat(),

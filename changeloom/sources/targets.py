@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from changeloom.sources.files import Folder
+from changeloom.sources.frames import empty_frame
 from changeloom.sources.inputs import InputTables
 from changeloom.sources.run_log import RunLog
 from changeloom.sources.snapshots import Snapshot
@@ -58,20 +60,45 @@ class Target:
         written = {(write / bucket).path for write in writes for bucket in write.names("bucket*=*")}
         return sorted(written - set(self.snapshot.folders if self.snapshot else ()))
 
+    def changes_since(self, number: int) -> DataFrame:
+        """The change feeds of the commits after ``number``: ``commit_number``, ``change_type`` and the row.
+
+        Raises LookupError if one of them changed rows without a feed; the reader must then start over from the table.
+        """
+        rows = self.read()
+        schema = T.StructType([T.StructField("change_type", T.StringType()), *rows.schema])
+        feeds = [empty_frame(rows.sparkSession, schema).selectExpr("0L AS commit_number", "*")]
+        for later in range(number + 1, self.commit.number + 1):
+            commit = self._run_log.commit(self.table, self.schema, later)
+            if commit.feed:
+                feeds.append(rows.sparkSession.read.schema(schema).parquet(commit.feed).selectExpr(f"{later}L", "*"))
+            elif commit.changed_rows:
+                raise LookupError(f"commit {later} of {self.schema}.{self.table} has no change feed")
+        return reduce(DataFrame.union, feeds)
+
     def publish(
         self,
         at: datetime,
         attributes: dict,
         snapshot: Snapshot | None = None,
         checkpoint: int | None = None,
-        stream_batches: Mapping[str, int] | None = None,
+        marks: Mapping[str, int | str] | None = None,
+        counts: dict[str, int] | None = None,
+        feed: str | None = None,
     ) -> None:
-        """Log a success that makes a version, a checkpoint and stream progress visible together.
+        """Log a success that makes a version, its change feed, a checkpoint and marks visible together.
 
         What is left out stays as it was. Fails if another run has committed meanwhile.
         """
-        batches = {**self.commit.stream_batches, **(stream_batches or {})}
-        commit = replace(self.commit, number=self.commit.number + 1, stream_batches=batches)
+        last = self.commit
+        commit = replace(
+            last,
+            number=last.number + 1,
+            marks={**last.marks, **(marks or {})},
+            counts=counts or last.counts,
+            changed_rows=snapshot is not None and snapshot.folders != (self.snapshot.folders if self.snapshot else {}),
+            feed=feed,
+        )
         if checkpoint is not None:
             commit = replace(commit, checkpoint=checkpoint, checkpoint_at=at.isoformat())
         if snapshot is not None:

@@ -1,70 +1,69 @@
-"""Loading typed tables from streams: each micro-batch is one merge.
+"""Loading a typed table from a stream: each micro-batch is one merge.
 
 The batch id is committed with the target, so a batch that Spark offers again
 after a restart is recognised and not applied twice.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changeloom.functions.sql import lookup
 from changeloom.jobs.apply import LoadOptions, TableLoad
 from changeloom.jobs.checkpoints import Checkpoints
-from changeloom.jobs.concurrency import JobPool
-from changeloom.jobs.results import LoadResult, RunReport, Status
 from changeloom.jobs.sync import sync_from
-from changeloom.operators import discovery
 from changeloom.operators.batches import is_pending
 from changeloom.sources.files import Journal
 from changeloom.sources.lakehouse import Lakehouse
-from changeloom.sources.landing import RecordsOf, divided_by_table
-from changeloom.sources.run_log import APPLY_OPERATION
-from changeloom.sources.stored import StoredTable
 from changeloom.streaming.runner import StreamJob
 from changeloom.tables import TableSpec
 
 
-class _LoadingStream(StreamJob):
+class LoadingStream(StreamJob):
     """What the one-table and the many-table stream share."""
 
-    def __init__(self, lake: Lakehouse, name: str, options: LoadOptions):
+    def __init__(self, lake: Lakehouse, name: str, options: LoadOptions, run_times: Sequence[datetime]):
         if options.ignore_stale:
             raise ValueError("stale changes are judged against a checkpoint, which streams do not go by")
         super().__init__(lake, name)
         self._options = options
+        self._run_times = run_times
+        self._starts = Journal(self.folder / "start")
 
-    def landing_stream(self, tables: Collection[str]) -> DataFrame:
-        """The tables' landing records above the checkpoints they had when this stream first read them.
+    def is_new(self, tables: Collection[str]) -> str:
+        """Whether a record lies above the checkpoint that its table had when this stream first read it.
 
         That bound, or the bypass key in its place, is stored and never moves, so a
         record that appears late is still applied.
         """
-        journal = Journal(self.folder / "start")
-        number, starts = journal.latest()
+        number, starts = self._starts.latest()
         starts = starts or {}
         if new := [table for table in tables if table not in starts]:
             options = self._options
             checkpoints = Checkpoints(self.lake, new, options.schema, options.checkpoint_lifetime)
             starts |= {table: options.start(key) for table, key in checkpoints.as_dict().items()}
-            journal.append(number, starts)
-        return self.lake.landing.stream(tables).where(is_pending(starts))
+            self._starts.append(number, starts)
+        return is_pending(starts)
+
+    def landing_stream(self, tables: Collection[str]) -> DataFrame:
+        """The tables' new landing records. It yields a batch on every trigger, so quiet tables are visited too."""
+        ticks = self.lake.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        records = self.lake.landing.stream(tables).where(self.is_new(tables))
+        return records.union(ticks.where("value < 0").selectExpr(*["NULL"] * len(records.columns)))
 
-    def _last_batch(self, table: str, identity: str) -> int:
-        return self.lake.target(table, self._options.schema).commit.stream_batches.get(identity, -1)
+    def _lake_at(self, batch_id: int) -> Lakehouse:
+        return self.lake.at(self._run_times[batch_id]) if self._run_times else self.lake
 
 
-class TableStream(_LoadingStream):
+class TableStream(LoadingStream):
     """Applies one table's landing records. A failed merge stops the stream, to be retried on restart.
 
     Args:
         spec: The keys and columns to load.
         evolve: Sync each batch first, so that columns are added as they appear.
             ``spec`` then only seeds a missing control row.
-        run_time: The audit time of every batch, if not the lakehouse's clock.
+        run_times: The time of each batch, if not the lakehouse's clock.
         name: Tells this stream's progress from that of others into the same target.
     """
 
@@ -74,99 +73,38 @@ class TableStream(_LoadingStream):
         spec: TableSpec,
         options: LoadOptions = LoadOptions(),
         evolve: bool = False,
-        run_time: datetime | None = None,
+        run_times: Sequence[datetime] = (),
         name: str = "load",
     ):
-        super().__init__(lake, f"{name}_{options.schema}_{spec.name}", options)
+        super().__init__(lake, f"{name}_{options.schema}_{spec.name}", options, run_times)
         self._spec = spec
         self._evolve = evolve
-        self._run_time = run_time
+        self._added = Journal(self.folder / "added_columns")
+
+    def added_columns(self) -> dict[str, int]:
+        """The id of the batch that brought each column outside ``spec``."""
+        return self._added.latest()[1] or {}
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, unless it is already in the target."""
-        table, identity = self._spec.name, self._identity()
-        if batch_id <= self._last_batch(table, identity):
+        lake, table, identity = self._lake_at(batch_id), self._spec.name, self._identity()
+        if batch_id <= lake.target(table, self._options.schema).commit.marks.get(identity, -1):
             return
-        spec = self._synced(records) if self._evolve else self._spec
-        attempt = TableLoad(self.lake, table, self._options, self._run_time)
-        attempt.from_batch(records, spec, {identity: batch_id}).raise_if_failed()
+        spec = self._synced(lake, records, batch_id) if self._evolve else self._spec
+        TableLoad(lake, table, self._options).from_batch(records, spec, {identity: batch_id}).raise_if_failed()
 
-    def _synced(self, records: DataFrame) -> TableSpec:
+    def _synced(self, lake: Lakehouse, records: DataFrame, batch_id: int) -> TableSpec:
         """Store the grown column list. A failed sync adds nothing, and the merge goes ahead."""
-        lake, table = self.lake, self._spec.name
+        table = self._spec.name
         if lake.control.lookup(table) is None:
             lake.control.save(self._spec, lake.now())
         sync_from(lake, [table], lambda _: records, lake.landing.read, self._options.schema)
-        return lake.control.lookup(table)
+        spec = lake.control.lookup(table)
+        number, earlier = self._added.latest()
+        added = {column.name: batch_id for column in spec.columns if not self._spec.find(column.name)} | (earlier or {})
+        if added != earlier:
+            self._added.append(number, added)
+        return spec
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.apply)
-
-
-class MixedStream(_LoadingStream):
-    """Applies a stream of many tables' records, each to its own target.
-
-    A table that is skipped or fails stops no other. Its records are parked and
-    merged along with its next ones. ``on_batch`` receives each batch's report.
-    """
-
-    def __init__(
-        self,
-        lake: Lakehouse,
-        tables: Collection[str],
-        options: LoadOptions = LoadOptions(),
-        on_batch: Callable[[RunReport[LoadResult]], None] | None = None,
-        name: str = "mixed_load",
-    ):
-        super().__init__(lake, f"{name}_{options.schema}", options)
-        self._tables = list(tables)
-        self._on_batch = on_batch
-        self._parked = StoredTable(self.folder / "parked")
-
-    def waiting(self) -> DataFrame:
-        """The records that have arrived but are not merged yet, with their ``batch_id``."""
-        return self._parked.read().where(self._is_unmerged(self._tables))
-
-    def apply(self, records: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into each target that does not have it yet."""
-        identity = self._identity()
-        arrived = sorted(row.table_name for row in records.select("table_name").distinct().collect())
-        due = [table for table in arrived if batch_id > self._last_batch(table, identity)]
-        if not due:
-            return
-        numbered = records.selectExpr("*", f"{batch_id}L AS batch_id")
-        parked = self._parked.read().where(f"batch_id < {batch_id}")
-        unmerged = parked.unionByName(numbered).where(self._is_unmerged(due))
-        with divided_by_table(unmerged, due) as records_of:
-            report = self._load(due, records_of, {identity: batch_id})
-            if held := [result.table_name for result in report if result.status is not Status.SUCCESS]:
-                self._parked.append(records_of(held).where(f"batch_id = {batch_id}"), batch_id)
-        if self._on_batch:
-            self._on_batch(report)
-
-    def _load(self, tables: list[str], records_of: RecordsOf, progress: dict[str, int]) -> RunReport[LoadResult]:
-        lake, schema = self.lake, self._options.schema
-
-        def load(table: str) -> LoadResult:
-            if spec := lake.control.lookup(table):
-                return TableLoad(lake, table, self._options).from_batch(records_of([table]), spec, progress)
-            lake.run_log.log_skip(table, schema, lake.now(), {"schema": schema, "operation": APPLY_OPERATION})
-            return LoadResult(table, Status.SKIPPED)
-
-        def latest_day(names: Collection[str]) -> DataFrame:
-            return discovery.window(records_of(names), discovery.RunMode.TEST, lake.now())
-
-        with JobPool(lake.spark, self._options.max_workers) as pool:
-            runs = {table: pool.submit(load, table) for table in tables if lake.control.lookup(table)}
-            if unknown := [table for table in tables if table not in runs]:
-                sync_from(lake, unknown, latest_day, records_of, schema)
-                runs.update({table: pool.submit(load, table) for table in unknown})
-            return RunReport(tuple(runs[table].result() for table in tables)).announce("stream load")
-
-    def _is_unmerged(self, tables: Collection[str]) -> str:
-        identity = self._identity()
-        return f"batch_id > {lookup('table_name', {table: self._last_batch(table, identity) for table in tables})}"
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        self._parked.create(source.selectExpr("*", "0L AS batch_id").schema)
-        return source.where(F.col("table_name").isin(self._tables)).writeStream.foreachBatch(self.apply)

@@ -4,40 +4,52 @@ A merge's result depends on where batches are cut. Pointed at a backlog, a
 stream would take it in one gulp; replayed, it cuts where a punctual one would have.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from changeloom.functions.sql import literal
-from changeloom.sources.files import Folder
+from changeloom.sources.files import TemporaryFolder
+from changeloom.streaming.runner import StreamJob
 
 
-class Replay:
-    """Records cut by load time: before the first cut, before the second, ..., and the rest.
+def batch_id_of(cuts: Sequence[datetime]) -> str:
+    """A record's batch by load time: 0 before the first cut, 1 before the second, and so on."""
+    return "(" + " + ".join(["0", *(f"IF(dw_created_date < {literal(cut)}, 0, 1)" for cut in cuts)]) + ")"
 
-    Iterating releases one batch at a time into :attr:`stream` and yields its number, from 1.
-    A stream's progress belongs to its source, so give the job that reads it :attr:`name`.
-    """
 
-    def __init__(self, records: DataFrame, cuts: Sequence[datetime], folder: Folder):
-        self.name = folder.path.rpartition("/")[2].replace("-", "_")
-        self._records = records
-        self._cuts = cuts
-        self._held = folder / "held"
-        self._inbox = (folder / "inbox").create()
-        reader = records.sparkSession.readStream.schema(records.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._inbox.path)
-
-    def __iter__(self) -> Iterator[int]:
-        number = " + ".join(["1", *(f"IF(dw_created_date < {literal(cut)}, 0, 1)" for cut in self._cuts)])
-        numbered = self._records.selectExpr("*", f"{number} AS batch")
-        numbered.write.partitionBy("batch").parquet(self._held.path)
-        for batch in range(1, len(self._cuts) + 2):
-            held, released = self._held / f"batch={batch}", self._inbox / f"batch-{batch}"
-            if held.exists():
-                held.move_to(released)
-            else:
-                # An empty file still makes a micro-batch, which keeps the numbers aligned.
-                self._records.limit(0).write.parquet(released.path)
-            yield batch
+def replay(job: StreamJob, records: DataFrame, cuts: Sequence[datetime]) -> None:
+    """Run ``job`` over the batches that its stored progress lacks, stopping and resuming once halfway.
+
+    A call after a crash carries on from there, and one after the last batch does nothing. The batches are copied
+    into the stream's inbox one by one, and each half's copies are removed once it is committed.
+    """
+    inbox, batches = (job.folder / "inbox").create(), len(cuts) + 1
+    source = job.lake.spark.readStream.schema(records.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    if inbox.names("*"):
+        job.drain(source)
+    first = job.finished_batches()
+    if first >= batches:
+        return
+    held = TemporaryFolder(job.folder)
+    try:
+        numbered = records.selectExpr("*", f"{batch_id_of(cuts)} AS batch").where(f"batch >= {first}")
+        numbered.write.parquet(held.path, mode="append", partitionBy="batch")
+        halfway = max(first, batches // 2)
+        for half in filter(None, [range(first, halfway), range(halfway, batches)]):
+            released = TemporaryFolder(inbox)
+            query = job.start(source, interval="0 seconds")
+            try:
+                for batch in half:
+                    copy = held / f"batch={batch}"
+                    if not copy.exists():
+                        # An empty file still makes a micro-batch, which keeps the numbers aligned.
+                        records.limit(0).write.parquet(copy.path)
+                    copy.move_to(released / f"batch-{batch}")
+                    job.await_batch(query, batch)
+            finally:
+                query.stop()
+            released.remove()
+    finally:
+        held.remove()

@@ -29,6 +29,17 @@ class StreamJob(ABC):
         """Process what has arrived since the last stop, then stop again."""
         self.start(source, interval=None).awaitTermination()
 
+    def finished_batches(self) -> int:
+        """How many batches the stored progress holds."""
+        return max(map(int, (self._progress / "commits").names("[0-9]*")), default=-1) + 1
+
+    def await_batch(self, query: StreamingQuery, batch_id: int) -> None:
+        """Wait until the running query has finished a batch whose input is there."""
+        while self.finished_batches() <= batch_id:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError(f"the stream was stopped before batch {batch_id}")
+
     @abstractmethod
     def _writer(self, source: DataFrame | Logs) -> DataStreamWriter:
         """The transformation of ``source`` and its sink."""

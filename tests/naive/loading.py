@@ -198,7 +198,8 @@ def scheduled_apply_runs(world):
 
 
 def repair_missed_records(world):
-    consumed = world.consumed("subscription")
+    reached = world.checkpoint("subscription", since=datetime.min)
+    consumed = [record for record in world.logs["subscription"] if record.id <= reached]
     missed = {row[1] for row in runs.missed_by_checkpoint(world) if row[0] == "subscription"}
     keys = by_key(record for record in consumed if record.id in missed)
     batch = [record for record in consumed if record.change and record.key in keys]

@@ -283,11 +283,11 @@ class World:
         rows = self.read("table_groups")
         return sorted({row["table_name"] for row in rows if not groups or row["group_name"] in groups})
 
-    def checkpoint(self, table):
+    def checkpoint(self, table, since=NOW - timedelta(hours=6)):
         marks = [
             (event.at, event.key or 0)
             for event in self.events
-            if event.success and event.pair == (table, "IMPORT") and event.at >= NOW - timedelta(hours=6)
+            if event.success and event.pair == (table, "IMPORT") and event.at >= since
         ]
         return max(marks)[1] if marks else 0
 

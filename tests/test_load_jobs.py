@@ -211,6 +211,33 @@ def test_missed_records_take_their_true_place(data, open_lake):
     assert Checkpoints(open_lake(), ["item"]).as_dict() == {"item": 4}
 
 
+def test_a_repair_works_past_an_expired_checkpoint_without_renewing_it_and_only_once(data, open_lake):
+    add_rows(data, "landing_item", [upsert(3, 1, 30, loaded=LONG_AGO)])
+    load_table(open_lake(NOW - timedelta(hours=7)), ITEM)
+    add_rows(data, "landing_item", [upsert(2, 2, 20)])
+    assert apply_missed(open_lake(), ITEM).counts.insert_count == 1
+    assert Checkpoints(open_lake(), ["item"]).as_dict() == {"item": 0}
+    assert checkpoints(open_lake().run_log.read(), RECENTLY).first()[2:] == (0, None, 3)
+    assert apply_missed(open_lake(), ITEM).status is Status.IDLE
+    assert sizes(open_lake()) == {1: 30, 2: 20} and len(logged(open_lake())) == 2
+
+
+def test_the_change_feed_shows_committed_loads_only_and_admits_a_gap(data, open_lake):
+    def refuse(_):
+        raise OSError("disk full")
+
+    for landing_key, before_commit in [(1, None), (2, refuse), (3, None)]:
+        add_rows(data, "landing_item", [upsert(landing_key, 1, landing_key)])
+        load_table(open_lake(), ITEM, LoadOptions(change_feed=True, before_commit=before_commit))
+    feed = open_lake().target("item").changes_since(0).select("commit_number", "change_type", "size")
+    assert sorted(feed.collect()) == [(1, "INSERT", 1), (2, "BEFORE", 1), (2, "UPDATE", 3)]
+    assert open_lake().target("item").changes_since(2).isEmpty()
+
+    load_table(open_lake(), ITEM, LoadOptions(bypass_key=0))
+    with pytest.raises(LookupError, match="commit 3"):
+        open_lake().target("item").changes_since(2)
+
+
 def test_a_backfill_adds_typed_columns_and_leaves_the_rest(data, open_lake):
     extras = {"size": 5, "tax.rate": 0.5, "code": "a", "Code": "b"}
     add_rows(data, "landing_item", [record(1, "c", {"id": 1}, extras), upsert(2, 2, 6)])

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changeloom import LoadOptions, load_table
+from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.plans import streams
-from changeloom.streaming.apply import MixedStream, TableStream
+from changeloom.sources.stored import StoredTable
+from changeloom.streaming.apply import TableStream
+from changeloom.streaming.service import MixedStream
 from changeloom.streaming.views import RunHealth
-from tests.builders import LAYOUTS, RECENTLY, add_rows, event
+from tests.builders import LAYOUTS, RECENTLY, add_rows, event, record
 from tests.comparing import check_plan
 from tests.items import ITEM, logged, sizes, upsert
 from tests.naive.world import NOW, World
@@ -74,28 +77,85 @@ def test_a_failed_batch_is_retried_and_a_repeated_one_ignored(data, open_lake):
     drain(open_lake())
     TableStream(open_lake(), ITEM).apply(open_lake().landing.read(["item"]), batch_id=0)
     assert sizes(open_lake()) == {1: 5}
-    assert sorted(entry.run_status for entry in logged(open_lake())) == ["FAILED", "SUCCESS"]
+    # The restart repeats the failed batch, and its own trigger then gives a heartbeat.
+    runs = sorted((entry.run_status, entry.record_processed) for entry in logged(open_lake()))
+    assert runs == [("FAILED", 1), ("SUCCESS", 0), ("SUCCESS", 1)]
 
 
-def test_a_failed_table_keeps_its_records_for_a_later_batch(data, open_lake):
-    def run(options):
-        job = MixedStream(open_lake(), ["item", "other"], options)
-        job.drain(job.landing_stream(["item", "other"]))
-        return job
+def serve(lake, options=LoadOptions()):
+    job = MixedStream(lake, ["item", "other"], options)
+    job.drain(job.landing_stream(["item", "other"]))
+    return job
+
 
+def test_a_failed_tables_records_are_parked_retried_without_new_ones_and_released(data, open_lake):
     open_lake().control.save(ITEM, open_lake().now())
     add_rows(data, "landing_minor", [upsert(1, 1, "many", table="item"), upsert(2, 1, 5, table="other")])
-    job = run(LoadOptions(strict_types=True))
+    job = serve(open_lake(), LoadOptions(strict_types=True))
     job.apply(open_lake().landing.read(), batch_id=0)
-    assert [row.landing_key for row in job.waiting().collect()] == [1]
-    assert sizes(open_lake(), "other") == {1: 5}
-
+    assert job.waiting() == {"item": 1} and sizes(open_lake(), "other") == {1: 5}
     add_rows(data, "landing_minor", [upsert(3, 2, 6, table="item")])
-    assert run(LoadOptions()).waiting().isEmpty()
+    assert serve(open_lake(), LoadOptions(strict_types=True)).waiting() == {"item": 2}
+
+    assert serve(open_lake()).waiting() == {}
     assert sizes(open_lake()) == {1: None, 2: 6}
+    assert StoredTable(job.folder / "progress/parked/item").read().isEmpty()
     assert sum(entry.record_processed or 0 for entry in logged(open_lake()) if entry.table_name == "other") == 1
 
 
+def test_a_quiet_table_keeps_its_checkpoint_and_gains_columns_from_the_daily_sync(data, open_lake):
+    add_rows(data, "landing_minor", [upsert(1, 1, 5, table="item")])
+    for hours in (-8, -4, -1):
+        serve(open_lake(NOW + timedelta(hours=hours)))
+    assert Checkpoints(open_lake(), ["item", "other"]).as_dict() == {"item": 1, "other": 0}
+
+    add_rows(data, "landing_minor", [record(2, "u", {"id": 1}, {"id": 1, "colour": "red"}, table="item")])
+    serve(open_lake())
+    assert open_lake().target("item").read().first().colour == "red"
+
+
+@pytest.mark.parametrize(
+    ("plan", "batches"),
+    [(streams.stream_apply, 6), (streams.stream_sync_then_apply, 3), (streams.stream_apply_all_tables, 2)],
+)
+def test_a_replay_that_crashes_after_every_batch_ends_like_an_undisturbed_one(
+    spark, messy, data, lasting_state, monkeypatch, plan, batches
+):
+    for name in LAYOUTS:
+        add_rows(data, name, messy.read(name))
+    early, late = ((10**15 - n, NOW - timedelta(minutes=minutes)) for n, minutes in enumerate((55, 5)))
+    rows = [record(key, "c", {"subscription_id": key}, {}, loaded=loaded) for key, loaded in (early, late)]
+    add_rows(data, "landing_subscription", rows)
+    job, crashed = (TableStream if batches != 2 else MixedStream), set()
+
+    def crashing(self, records, batch_id, apply=job.apply):
+        apply(self, records, batch_id)
+        if batch_id not in crashed:
+            crashed.add(batch_id)
+            raise OSError("power cut")
+
+    monkeypatch.setattr(job, "apply", crashing)
+    for _ in range(batches):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            plan(spark, str(data))
+    check_plan(spark, plan, World(data))
+    events = sorted(lasting_state.glob("run_events/**/*.json"))
+    check_plan(spark, plan, World(data))
+    assert sorted(lasting_state.glob("run_events/**/*.json")) == events
+
+
+def test_a_run_that_crashes_between_a_commit_and_its_outcome_reports_the_load_once(data, open_lake):
+    def crash(*_):
+        raise OSError("power cut")
+
+    add_rows(data, "landing_minor", [upsert(1, 1, 5, table="item")])
+    job = MixedStream(open_lake(), ["item", "other"], measure=crash)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.drain(job.landing_stream(["item", "other"]))
+    first = serve(open_lake()).outcomes()[0]
+    assert (first["status"], first["insert_count"], first["update_count"]) == ("SUCCESS", 1, 0)
+
+
 def test_health_follows_the_events_that_jobs_write(data, open_lake):
     add_rows(data, "landing_item", [upsert(1, 1, "many")])
     seen = []
