@@ -104,7 +104,9 @@ def score_documents(docs: DataFrame, train_on: Column, options: ScoringOptions =
     vocabulary = stage(_count_words(rows.where("trained_on"), tokenizer))
     train_tokens, distinct, least_common = _summarise(vocabulary, options.broadcast_words)
     is_common = F.col("count") >= least_common
-    encoded = stage(_encode(rows, vocabulary.where(is_common), tokenizer).withColumn("row", F.monotonically_increasing_id()))
+    encoded = _encode(rows, vocabulary.where(is_common), tokenizer)
+    # The row numbers are stored with the rows, so a retried task cannot change them.
+    encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
     subwords = _count_subwords(vocabulary, ordinary, options.shape)
     weights = _train(encoded.where("trained_on"), train_tokens, subwords, options)
 

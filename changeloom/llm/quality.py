@@ -36,15 +36,17 @@ class QualityModel:
             return reduce(operator.and_, tests)
 
         terms = [F.when(holds(rule), weight).otherwise(0.0) for rule, weight in self.ensemble.weights.items()]
-        odds = F.aggregate(F.array(F.lit(0.0), *terms), F.lit(self.ensemble.intercept), lambda total, term: total + term)
+        terms = F.array(F.lit(self.ensemble.intercept), *terms)
+        odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return 1 / (1 + F.exp(-odds))
 
     def describe(self) -> list[str]:
         """Each rule with its weight, the strongest first."""
 
         def spelled(rule: Rule) -> str:
-            tests = (f"{self.statistics[feature]} {'>' if above else '<='} {limit:.4g}" for feature, above, limit in rule)
-            return " and ".join(tests)
+            return " and ".join(
+                f"{self.statistics[feature]} {'>' if above else '<='} {limit:.4g}" for feature, above, limit in rule
+            )
 
         rules = sorted(self.ensemble.weights.items(), key=lambda entry: -abs(entry[1]))
         return [f"{weight:+.2f} if {spelled(rule)}" for rule, weight in rules]

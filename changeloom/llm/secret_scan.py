@@ -109,7 +109,8 @@ def _with_findings(docs: DataFrame, kept: Column, ownership: Ownership, detector
     finding = F.struct("start", "detector", "end", "kind", "owners", "repositories", "verdict")
     ordered = F.transform(F.sort_array(F.collect_list(finding)), lambda found: found.dropFields("detector"))
     findings = judged.where("certain OR verdict = 'live'").groupBy("key").agg(ordered.alias("findings"))
-    return docs.select(key, kept).join(findings, "key", "left").withColumn("findings", F.coalesce("findings", F.array()))
+    rows = docs.select(key, kept).join(findings, "key", "left")
+    return rows.withColumn("findings", F.coalesce("findings", F.array()))
 
 
 def _matches(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
@@ -118,7 +119,8 @@ def _matches(rows: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
         "key", "owner", "repository", F.inline(F.concat(*(_matches_of(*entry) for entry in enumerate(detectors))))
     )
     value = F.col("value")
-    return found.withColumns({"digest": F.unhex(F.sha2(value, 256)), "looks_random": _looks_random(value)}).drop("value")
+    traits = {"digest": F.unhex(F.sha2(value, 256)), "looks_random": _looks_random(value)}
+    return found.withColumns(traits).drop("value")
 
 
 def _matches_of(number: int, detector: Detector) -> Column:
@@ -139,7 +141,8 @@ def _matches_of(number: int, detector: Detector) -> Column:
 
     # Spark reports no match positions, but splitting gives the gaps. Only texts with a match are read twice.
     def with_gaps(matches: Column) -> Column:
-        return let(F.when(F.size(matches) > 0, F.split("text", detector.pattern)), lambda gaps: described(matches, gaps))
+        between = F.when(F.size(matches) > 0, F.split("text", detector.pattern))
+        return let(between, lambda gaps: described(matches, gaps))
 
     return let(F.regexp_extract_all("text", F.lit(detector.pattern), 0), with_gaps)
 

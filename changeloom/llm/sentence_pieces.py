@@ -32,7 +32,9 @@ _MAY_END_WORD = np.arange(256) != SPACE
 _SEGMENTATIONS = "doc_id long, rank int, score double, ids array<int>"
 
 
-def encode_n_best(docs: DataFrame, n_best: int = N_BEST, model_path: str | None = None, verify: bool = False) -> DataFrame:
+def encode_n_best(
+    docs: DataFrame, n_best: int = N_BEST, model_path: str | None = None, verify: bool = False
+) -> DataFrame:
     """``doc_id, rank, score, ids`` for the ``n_best`` segmentations of each text, or all if it has fewer.
 
     Characters outside the vocabulary, and the word marker itself, are spelled in byte pieces, so decoding restores
@@ -89,7 +91,8 @@ def read_model(path: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
         raise ValueError(f"{path} has pieces that span words")
     scores = np.array([model.get_score(id_) for id_ in ids])
     scores[byte_pieces] = scores.min() - _FALLBACK_PENALTY
-    spelled = {id_: piece for piece, id_ in pieces.items()} | {id_: bytes([byte]) for byte, id_ in enumerate(byte_pieces)}
+    spelled = {id_: piece for piece, id_ in pieces.items()}
+    spelled |= {id_: bytes([byte]) for byte, id_ in enumerate(byte_pieces)}
     surfaces = pa.array([*(spelled.get(id_, b"") for id_ in ids), b""])
     return surfaces, trie_edges(pieces, len(ids)), scores, np.array(byte_pieces)
 

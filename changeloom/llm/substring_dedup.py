@@ -146,7 +146,8 @@ def _passages(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[p
             excerpts = HashedTexts(pa.array([texts[row][start:end] for row, start, end in spans]))
             units = excerpts.passages(repeats.passage_words)
             rows, origins, _ = np.array(spans, np.int32)[units.row].T
-            found.append(_occurrences(part, units._replace(row=rows, start=units.start + origins, end=units.end + origins)))
+            units = units._replace(row=rows, start=units.start + origins, end=units.end + origins)
+            found.append(_occurrences(part, units))
         yield from _settle_batch(found)
 
 

@@ -139,5 +139,6 @@ def _inner_products(queries: np.ndarray, rows: np.ndarray, query: np.ndarray, ro
     for start in range(0, len(query), step):
         left, right = queries[query[start : start + step]], rows[row[start : start + step]]
         exact, rough = np.einsum("ij,ij->i", left, right), np.einsum("ij,ij->i", left, right, dtype=np.float64)
-        scores[start : start + step] = np.select([rough - exact > 2.0**63, exact - rough > 2.0**63], [_HIGHEST, _LOWEST], exact)
+        wrapped = np.abs(rough - exact) > 2.0**63
+        scores[start : start + step] = np.where(wrapped, np.where(rough > 0, _HIGHEST, _LOWEST), exact)
     return scores

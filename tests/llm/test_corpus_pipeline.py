@@ -23,8 +23,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     clean = {n: prose(n, 200) for n in range(40)}
     junk = {n: prose(n, 200).replace(" ", "$$$ ") for n in range(40, 70)}
     head, tail, secret = prose(100, 80), prose(101, 80), hashlib.sha1(b"made up").hexdigest()
-    planted = {70: clean[3].replace(" ", "\t", 3), 71: f"{head} {prose(5, 60)} {tail}", 72: f"{prose(102, 300)} {secret}"}
-    texts = clean | junk | planted
+    planted = {70: clean[3].replace(" ", "\t", 3), 71: f"{head} {prose(5, 60)} {tail}"}
+    texts = clean | junk | planted | {72: f"{prose(102, 300)} {secret}"}
     docs = documents(spark, list(texts.items()), source=["site"] * len(texts))
     folder = write_tables(spark, tmp_path, docs, [(n, int(n in clean)) for n in range(10, 65)])
 

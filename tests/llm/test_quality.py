@@ -32,7 +32,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = quality_scores(spark, sample_dir).collect()
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9
 
 
 def test_a_conjunction_is_learned_with_few_rules():

@@ -44,7 +44,8 @@ def test_the_sample_equals_brute_force_without_python(spark, sample_dir, sample_
 
 
 def test_overlapping_and_failing_matches_equal_brute_force(spark):
-    parts = ["token=", "PassWd' : \"", "api_key", "secret", "ſecret", ":", "=", "AKIA", "Q7" * 5, "AB", HEX[:16], "😀", " "]
+    parts = ["token=", "PassWd' : \"", "api_key", "secret", "ſecret", ":", "="]
+    parts += ["AKIA", "Q7" * 5, "AB", HEX[:16], "😀", " "]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(300)]
     texts += ["token=secret: longenough1", f"{HEX} " * 3000]

@@ -19,7 +19,8 @@ def library():
 def best_scores(text: str, pieces: dict, byte_score: float, n: int) -> list[float]:
     text, table = f" {text}", [[0.0]]
     for end in range(1, len(text) + 1):
-        edges = [(start, pieces[text[start:end]]) for start in range(max(end - 16, 0), end) if text[start:end] in pieces]
+        starts = range(max(end - 16, 0), end)
+        edges = [(start, pieces[text[start:end]]) for start in starts if text[start:end] in pieces]
         if text[end - 1] not in pieces:
             edges.append((end - 1, byte_score * len(text[end - 1].encode())))
         table.append(sorted((before + score for start, score in edges for before in table[start]), reverse=True)[:n])

@@ -1,6 +1,7 @@
 """Exact top-k search against scoring every pair."""
 
 import math
+import operator
 from collections import Counter
 
 import duckdb
@@ -21,7 +22,7 @@ def brute_force(rows, k: int) -> Counter:
     vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
     result = Counter()
     for query_id, query in dict(vectors).items():
-        scores = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id)
+        scores = ((sum(map(operator.mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id)
         best = sorted((-max(min(score, 2**63 - 1), -(2**63)), vec_id) for score, vec_id in scores)[:k]
         result.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1))
     return result
