@@ -32,6 +32,13 @@ def with_documents(frame: DataFrame, **sources: str) -> DataFrame:
     )
 
 
+def as_variants(frame: DataFrame, *columns: str) -> DataFrame:
+    """Turn text columns into VARIANT. A text that is not one whole, valid JSON value of any kind becomes null."""
+    parsed = frame.withColumns({name: F.expr(_marked(name)) for name in columns})
+    value = f"IF(variant_get({{0}}, '{_MARKER_PATH}') IS NULL, NULL, variant_get({{0}}, '{_OBJECT}'))"
+    return parsed.withColumns({name: F.expr(value.format(name)) for name in columns})
+
+
 def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that later filters cannot compute them a second time.
 
@@ -59,7 +66,11 @@ def members(document: str, *names: str) -> str:
 
 def _parse(source: str) -> str:
     opens_object = f"startswith(trim(LEADING {_JSON_SPACE} FROM {source}), '{{')"
-    return f"IF({opens_object}, try_parse_json(concat('[', {without_exponents(source)}, ',{_MARKER}]')), NULL)"
+    return f"IF({opens_object}, {_marked(source)}, NULL)"
+
+
+def _marked(source: str) -> str:
+    return f"try_parse_json(concat('[', {without_exponents(source)}, ',{_MARKER}]'))"
 
 
 def _get(document: str, names: tuple[str, ...], sql_type: str) -> str:

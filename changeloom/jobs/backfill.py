@@ -68,10 +68,9 @@ def _fill(target: Target, spec: TableSpec, columns: dict[str, MappedColumn], rec
     )
     with current.bucketed_by(spec.stored_keys).touched_by(texts, spec.key_aliases) as (per_key, touched, kept):
         old = StoredRows.of(touched.read(), spec)
-        values = {name: old[name] for name in old.names}
+        values = {}
         for field, column in columns.items():
             column, name = spec.column(column.name), literal(field)
             value = typed(f"texts[{name}]", column.sql_type)
             values[column.stored.name] = f"IF(map_contains_key(texts, {name}), {value}, {old[column]})"
-        rows = old.rows.join(per_key, spec.key_aliases, "left").selectExpr(*values.values()).toDF(*values)
-        return kept.plus(rows, target.folder)
+        return kept.plus(old.named(old.rows.join(per_key, spec.key_aliases, "left"), **values), target.folder)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 class JobPool(ThreadPoolExecutor):
     """A thread pool whose jobs keep the caller's job group, and so are cancelled with it."""
 
-    def __init__(self, spark: SparkSession, max_workers: int):
+    def __init__(self, spark: SparkSession, max_workers: int = 8):
         super().__init__(max_workers, thread_name_prefix="changeloom")
         self._spark = spark
 

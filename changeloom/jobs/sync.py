@@ -21,7 +21,6 @@ from changeloom.sources.run_log import SYNC_OPERATION
 from changeloom.tables import DEFAULT_SCHEMA, MappedColumn, TableSpec, split_names
 
 _PROBE_EVERY = 16
-_WORKERS = 8
 
 
 @dataclass
@@ -90,7 +89,7 @@ def sync_from(
                 # Halving finds an unreadable log without a scan for each healthy table.
                 return sync(names[: len(names) // 2]) + sync(names[len(names) // 2 :])
             return [_log_failure(lake, schema, SyncResult(names[0], Status.FAILED, error))]
-        with JobPool(lake.spark, _WORKERS) as pool:
+        with JobPool(lake.spark) as pool:
             runs = [pool.submit(_register, lake, schema, name, findings[name], always_write, started) for name in names]
             return [replace(run.result(), keyed_records=findings[name].keyed_records) for name, run in zip(names, runs)]
 

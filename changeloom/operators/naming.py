@@ -31,6 +31,11 @@ class StoredRows:
         """What a mapped or an audit column is called in ``rows``."""
         return f"old_{self.names.index(column if isinstance(column, str) else column.stored.name)}"
 
+    def named(self, rows: DataFrame, /, **values: str) -> DataFrame:
+        """Rows derived from these, under the target's own names. ``values`` replace or add columns."""
+        values = {name: self[name] for name in self.names} | values
+        return rows.selectExpr(*values.values()).toDF(*values)
+
 
 def select_named(frame: DataFrame, spec: TableSpec, *columns: str | tuple[MappedColumn, str]) -> DataFrame:
     """Project expressions, giving key aliases and ``(column, value)`` pairs their table's names."""

@@ -6,11 +6,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.plans import capacity, feeds, histories, loads, monitoring, quality, schemas, streams, syncs
+from changeloom.plans import capacity, feeds, histories, loads, monitoring, quality, schemas, streams, syncs, upkeep
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, syncs, streams, feeds, schemas, histories, quality, monitoring, capacity)
+_MODULES = (loads, syncs, streams, upkeep, feeds, schemas, histories, quality, monitoring, capacity)
 
 
 def all_plans() -> dict[str, Plan]:

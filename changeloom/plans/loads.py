@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.functions.documents import as_variants
 from changeloom.functions.sql import literal
 from changeloom.jobs.apply import Draft, LoadOptions, MisfitError
 from changeloom.jobs.checkpoints import Checkpoints, checkpoint_of
@@ -19,6 +20,7 @@ from changeloom.operators.cells import cells, no_cells
 from changeloom.plans.business import INVOICE_LINE, MAIN_TABLES, SUBSCRIPTION, log_of, open_lakehouse
 from changeloom.sources.frames import local_frame
 from changeloom.sources.lakehouse import Lakehouse
+from changeloom.sources.landing import DOCUMENT_COLUMNS, LANDING_COLUMNS
 from changeloom.tables import TableSpec
 
 COUNT_COLUMNS = "insert_count BIGINT, update_count BIGINT, delete_count BIGINT, record_processed BIGINT"
@@ -68,6 +70,17 @@ def apply_ignoring_stale_changes(spark: SparkSession, data_dir: str) -> DataFram
     return _loaded(open_lakehouse(spark, data_dir), SUBSCRIPTION, LoadOptions(ignore_stale=True))
 
 
+def load_native_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export subscription's log with upper-case names and VARIANT columns, and replay that; return the table."""
+    lake = open_lakehouse(spark, data_dir)
+    export = lake.new_output("export")
+    native = as_variants(log_of(lake, SUBSCRIPTION).select(*LANDING_COLUMNS), *DOCUMENT_COLUMNS)
+    names = (name.upper() for name in (f"{SUBSCRIPTION.name}_landing_key", *LANDING_COLUMNS[1:]))
+    native.toDF(*names).write.parquet(f"{export}/landing_{SUBSCRIPTION.name}.parquet")
+    exported = Lakehouse(spark, data_dir, lake.state.path, lake.now, landing_dir=export)
+    return _loaded(exported, SUBSCRIPTION, LoadOptions(bypass_key=0))
+
+
 def process_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every configured table from its own checkpoint; return each one's status and counts."""
     return _statuses(spark, load_groups(open_lakehouse(spark, data_dir)))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.sql import lookup
+from changeloom.functions.sql import lookup, quoted
 from changeloom.jobs.apply import LoadOptions
 from changeloom.operators.cells import cells
 from changeloom.plans.business import INVOICE_LINE, MAIN_TABLES, SUBSCRIPTION, log_of, open_lakehouse
@@ -70,10 +70,40 @@ def stream_apply_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     options = LoadOptions(schema="STREAMED")
     job = MixedStream(lake, lake.configured_tables(), options, measure=live_rows, log_at=arrived, name="rebuild")
     replay(job, log, cuts)
-    schema = f"table_name STRING, batch_no INT, status STRING, {COUNT_COLUMNS}, waiting_records BIGINT, live_rows BIGINT"
+    schema = f"""table_name STRING, batch_no INT, status STRING, {COUNT_COLUMNS},
+        waiting_records BIGINT, live_rows BIGINT"""
     return local_frame(spark, (outcome for outcome in job.outcomes() if outcome["arrived_records"]), schema)
 
 
+def stream_loader_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the unattended loader from twenty minutes ago until ten from now; describe each table after each run.
+
+    ``added_values`` counts the values that the columns of the daily sync have received.
+    """
+    lake = open_lakehouse(spark, data_dir)
+    run_times = [lake.now() + timedelta(minutes=minutes) for minutes in (-20, -10, 0, 10)]
+
+    def arrived(batch_id: int, tables: Collection[str]) -> DataFrame:
+        return lake.landing.read(tables).where(f"{batch_id_of(run_times[:-1])} <= {batch_id}")
+
+    def added_values(target: Target, outcome: dict) -> dict:
+        if not outcome["added_columns"]:
+            return {"added_values": 0}
+        spec = lake.control.lookup(target.table)
+        counts = (F.count(quoted(spec.column(name).stored.name)) for name in outcome["added_columns"])
+        return {"added_values": sum(target.widened(spec).read().select(*counts).first())}
+
+    tables = lake.configured_tables()
+    name = f"service_{lake.now():%Y%m%d%H%M%S}"
+    job = MixedStream(lake, tables, measure=added_values, run_times=run_times, log_at=arrived, name=name)
+    replay(job, lake.landing.read(tables).where(job.is_new(tables)), run_times[:-1])
+    schema = """run_time TIMESTAMP_NTZ, table_name STRING, status STRING,
+        insert_count BIGINT, update_count BIGINT, delete_count BIGINT,
+        last_landing_key BIGINT, waiting_records BIGINT, column_count INT, added_values BIGINT"""
+    status = F.expr("IF(status = 'IDLE' AND last_landing_key > 0, 'HEARTBEAT', status)")
+    return local_frame(spark, job.outcomes(), schema).withColumn("status", status)
+
+
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every subscription, whatever order its changes arrive in."""
     lake = open_lakehouse(spark, data_dir)

@@ -1,5 +1,7 @@
 """The read-only data folder: one ``<name>.parquet`` file or folder per table."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from changeloom.sources.files import Folder
@@ -29,6 +31,15 @@ class InputTables:
         location = self.folder / f"{name}{_SUFFIX}"
         return location if location.exists() else None
 
+    def column_types(self, name: str) -> dict[str, str]:
+        """The stored types by lower-case column name. Empty if no file tells, which leaves any error to the read."""
+        location = self.locate(name)
+        try:
+            stored = self.spark.read.parquet(location.path).dtypes if location else []
+        except (PySparkException, Py4JJavaError):
+            stored = []
+        return {column.lower(): data_type for column, data_type in stored}
+
     def read(self, name: str, schema: str) -> DataFrame:
         """The table's rows as of this call; none if it does not exist yet."""
         location = self.locate(name)

@@ -30,7 +30,8 @@ class Lakehouse:
     Without ``state_dir`` the state goes to a new folder under
     ``spark.checkpoint.dir``, so the run starts from the data folder as it is.
     With ``inherit=False`` the data folder's targets, control table and run log
-    are ignored, which rebuilds everything from the landing logs.
+    are ignored, which rebuilds everything from the landing logs. These lie in
+    the data folder too, unless ``landing_dir`` names another.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class Lakehouse:
         state_dir: str | None = None,
         clock: Callable[[], datetime] = utc_now,
         inherit: bool = True,
+        landing_dir: str | None = None,
     ):
         self.spark = spark
         self.now = clock
@@ -48,7 +50,7 @@ class Lakehouse:
         if not self._inputs.folder.exists():
             raise FileNotFoundError(f"no data folder at {data_dir}")
         self._inherited = self._inputs if inherit else NoInputTables(self._inputs.folder)
-        self.landing = LandingZone(self._inputs)
+        self.landing = LandingZone(InputTables(Folder(spark, landing_dir or data_dir)))
         self.control = ControlTable(self._inherited, self.state / "ddl_control")
         self.run_log = RunLog(self._inherited, self.state / "run_events", StoredTable(self.state / "packed_events"))
 

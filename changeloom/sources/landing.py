@@ -15,9 +15,10 @@ LANDING_SCHEMA = (
     "landing_key BIGINT, record_metadata STRING, record_content STRING, dw_created_date TIMESTAMP_NTZ"
 )
 LANDING_COLUMNS = ("landing_key", "record_metadata", "record_content", "dw_created_date")
+DOCUMENT_COLUMNS = ("record_metadata", "record_content")
 RECORD_SCHEMA = f"table_name STRING, {LANDING_SCHEMA}"
 
-# What the key column is called in a table's own log; "{table}" stands for the table's name.
+# The key column of a table's own log that has no landing_key; "{table}" stands for the table's name.
 KEY_COLUMN_SETTING = "spark.changeloom.landingKeyColumn"
 
 # Gives the records of the named tables.
@@ -32,10 +33,12 @@ class LandingZone:
 
     A large source has a log of its own, ``landing_<table>``. All others share
     ``landing_minor``, whose records for a table with its own log are ignored.
+    Column names may be in any case, and metadata and content text or VARIANT.
     """
 
     def __init__(self, inputs: InputTables):
         self._inputs = inputs
+        self._types: dict[str, dict[str, str]] = {}
 
     def read(self, tables: Collection[str] | None = None) -> DataFrame:
         """The records of the given tables, or of all. Each log is scanned once."""
@@ -47,11 +50,11 @@ class LandingZone:
 
     def read_shared(self) -> DataFrame:
         """Every record of the shared log."""
-        return self._inputs.read(_PREFIX + _SHARED, RECORD_SCHEMA)
+        return self._open(self._inputs.read, _SHARED)
 
     def stream_shared(self) -> DataFrame:
         """Like :meth:`read_shared`, as a stream."""
-        return self._inputs.stream(_PREFIX + _SHARED, RECORD_SCHEMA)
+        return self._open(self._inputs.stream, _SHARED)
 
     def tables(self) -> list[str]:
         """Every table with a log of its own or a record in the shared one."""
@@ -65,18 +68,27 @@ class LandingZone:
     def _combine(self, open_log: Callable[[str, str], DataFrame], tables: Collection[str] | None) -> DataFrame:
         names = self._inputs.names(_PREFIX)
         own = [name for name in names if name != _SHARED]
-        logs = [self._open_own(open_log, name) for name in own if tables is None or name in tables]
+        logs = [self._open(open_log, name) for name in own if tables is None or name in tables]
         others = sorted(set(tables or ()) - set(own))
         if others or not logs or (tables is None and _SHARED in names):
             wanted = ~F.col("table_name").isin(own) if tables is None else F.col("table_name").isin(others)
-            shared = open_log(_PREFIX + _SHARED, RECORD_SCHEMA)
-            logs.append(shared.where(wanted).selectExpr("table_name", *LANDING_COLUMNS))
+            logs.append(self._open(open_log, _SHARED).where(wanted))
         return reduce(DataFrame.union, logs)
 
-    def _open_own(self, open_log: Callable[[str, str], DataFrame], table: str) -> DataFrame:
-        key = quoted(self._inputs.spark.conf.get(KEY_COLUMN_SETTING, "landing_key").format(table=table))
-        log = open_log(_PREFIX + table, LANDING_SCHEMA.replace("landing_key", key))
-        return log.selectExpr(f"{literal(table)} AS table_name", f"{key} AS landing_key", *LANDING_COLUMNS[1:])
+    def _open(self, open_log: Callable[[str, str], DataFrame], name: str) -> DataFrame:
+        """One log under the usual names and types, whichever of the accepted ones it has."""
+        types = self._types[name] = self._types.get(name) or self._inputs.column_types(_PREFIX + name)
+        key = "landing_key"
+        if name != _SHARED and key not in types:
+            other = self._inputs.spark.conf.get(KEY_COLUMN_SETTING, "{table}_landing_key").format(table=name)
+            key = quoted(other) if other.lower() in types else key
+        schema = (RECORD_SCHEMA if name == _SHARED else LANDING_SCHEMA).replace("landing_key", key)
+        values = ["table_name" if name == _SHARED else literal(name), key, *LANDING_COLUMNS[1:]]
+        for native in (column for column in DOCUMENT_COLUMNS if types.get(column) == "variant"):
+            schema = schema.replace(f"{native} STRING", f"{native} VARIANT")
+            values[values.index(native)] = f"to_json({native})"
+        named = (f"{value} AS {column}" for value, column in zip(values, ("table_name", *LANDING_COLUMNS)))
+        return open_log(_PREFIX + name, schema).selectExpr(*named)
 
 
 @contextmanager

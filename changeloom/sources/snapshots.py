@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +81,7 @@ class Snapshot:
         The buckets are noted while the changes are written, so the table itself is not read.
         """
         seen = Observation()
-        with staged(changes.observe(seen, F.expr(f"collect_set({self._bucket(key)}) AS buckets"))) as rows:
+        with staged(changes.observe(seen, F.collect_set(self._bucket(key)).alias("buckets"))) as rows:
             hit = {*seen.get["buckets"], None} if seen.get["buckets"] else set()
             touched = {path: bucket for path, bucket in self.folders.items() if bucket in hit}
             kept = {path: bucket for path, bucket in self.folders.items() if bucket not in hit}
@@ -90,7 +90,7 @@ class Snapshot:
     def gather(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Bring each bucket's rows together, so that it gets few files. Spark splits a bucket that is too large."""
         name = _unused_name(rows)
-        return rows.selectExpr("*", f"{self._bucket(key)} AS {name}").hint("rebalance", name).drop(name)
+        return rows.withColumn(name, self._bucket(key)).hint("rebalance", name).drop(name)
 
     def plus(self, rows: DataFrame, table_folder: Folder, gathered: bool = False) -> Snapshot:
         """Write ``rows``, unless they are already ``gathered`` by way of :meth:`gather`, and include them."""
@@ -99,12 +99,12 @@ class Snapshot:
             rows.write.parquet(folder.path)
             return replace(self, folders={**self.folders, folder.path: None})
         name, rows = _unused_name(rows), rows if gathered else self.gather(rows, key)
-        rows.selectExpr("*", f"{self._bucket(key)} AS {name}").write.parquet(folder.path, partitionBy=name)
+        rows.withColumn(name, self._bucket(key)).write.parquet(folder.path, partitionBy=name)
         written = {(folder / child).path: int(child.partition("=")[2]) for child in folder.names(f"{name}=*")}
         return replace(self, folders=self.folders | written)
 
-    def _bucket(self, key: Sequence[str]) -> str:
-        return f"pmod(xxhash64({', '.join(key)}), {self.buckets})"
+    def _bucket(self, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets))
 
 
 def _unused_name(rows: DataFrame) -> str:

@@ -1,10 +1,15 @@
 """Setting a plan's rows against its brute-force version."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.naive import estimates, loading, logs, runs
 from tests.naive.world import World, nulls_last
 
+# The names and types of each plan's columns.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("plan_columns.txt").read_text().splitlines())
+
 
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets, allowing floats to differ by rounding."""
@@ -16,7 +21,9 @@ def assert_same_rows(actual, expected) -> None:
 
 def check_plan(spark, plan, world: World) -> None:
     """Run a plan on the world's folder and check it against the naive version of the same name."""
-    rows = [tuple(row) for row in plan(spark, world.folder).collect()]
+    result = plan(spark, world.folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[plan.__name__]
+    rows = list(map(tuple, result.collect()))
     if hasattr(estimates, plan.__name__):
         getattr(estimates, plan.__name__)(world, rows)
     else:

@@ -16,6 +16,7 @@ from tests.naive.world import (
     infer,
     is_misfit,
     newest,
+    nulls_last,
     row_key,
     text,
     typed,
@@ -357,3 +358,78 @@ def stream_apply_all_tables(world):
                 outcome = _load_by_control(control, table, rows, arrived, waiting)
                 waiting = [] if outcome[0] == "SUCCESS" else waiting
                 yield table, number, *outcome, len(waiting), len(_live(rows))
+
+
+def stream_loader_service(world):
+    control = world.control()
+    for table in world.configured():
+        rows, reached, merged, added = world.target(table), world.checkpoint(table), set(), {}
+        for at in (NOW + timedelta(minutes=minutes) for minutes in (-20, -10, 0, 10)):
+            seen = [record for record in world.logs[table] if record.loaded < at or at > NOW]
+            if at == NOW:
+                _, added = sync(control, table, seen, window(seen, "DEFAULT"))
+            batch = list(set(seen) & set(world.pending(table)) - merged)
+            status, *counts, _ = "HEARTBEAT" if reached > 0 else "IDLE", *NOTHING
+            if batch:
+                status, *counts, _ = _load_by_control(control, table, rows, seen, batch)
+            if status == "SUCCESS":
+                merged, reached, batch = merged | set(batch), max(reached, *(record.id for record in batch)), []
+            values = sum(row.get(name) is not None for row in rows for name in added)
+            yield at, table, status, *counts, reached, len(batch), len(control.get(table, ((), ()))[1]), values
+
+
+def load_native_landing(world):
+    return _listed("subscription", _after(world, "subscription", [r for r in world.logs["subscription"] if r.id > 0]))
+
+
+def _latest_first(row, *names):
+    return nulls_last(*(row.get(name) and NOW - row[name] for name in names))
+
+
+def maintain_joined_view(world):
+    def view(lines, subscriptions, members):
+        parents = [
+            (group(_live(subscriptions), lambda row: row["subscription_id"]), ["member_id", "plan_code", "status"]),
+            (group(_live(members), lambda row: row["member_id"]), ["display_name", "tier"]),
+        ]
+        for line in _live(lines):
+            values = [line.get(name) for name in ("invoice_id", "line_no", "subscription_id", "sku", "amount")]
+            key = line.get("subscription_id")
+            for by_id, names in parents:
+                rows = sorted([] if key is None else by_id[key], key=lambda row: nulls_last(*map(row.get, names)))
+                parent = min(rows, key=lambda row: _latest_first(row, "dw_updated_date"), default={})
+                values, key = [*values, *map(parent.get, names)], parent.get("member_id")
+            yield tuple(values)
+
+    before = set(view(*map(world.target, ("invoice_line", "subscription", "member"))))
+    members = _after(world, "member", [record for record in world.logs["member"] if record.id > 0])
+    after = view(_after(world, "invoice_line"), _after(world, "subscription"), members)
+    return [(*row, row not in before) for row in after]
+
+
+def purge_deleted_rows(world):
+    for table, names in KEYS.items():
+        logged, checkpoint = group(world.logs[table], lambda record: record.key), world.checkpoint(table)
+        for key, rows in group(world.target(table), lambda row: tuple(map(row.get, names))).items():
+            times = [row["is_deleted"] and row["dw_deleted_date"] for row in rows]
+            last = newest(record for record in logged[key] if record.change and record.op is not None)
+            settled = all(record.id <= checkpoint for record in logged[key]) and (not last or last.delete)
+            if None not in key and all(times) and max(times) < datetime(2025, 3, 8) and settled:
+                yield table, row_key(key), max(times), len(rows), len(logged[key])
+
+
+def restore_target_integrity(world):
+    table = "subscription"
+    upserts = by_key(record for record in world.consumed(table) if record.upsert)
+    for key, rows in group(world.target(table), lambda row: row["subscription_id"]).items():
+        rows.sort(key=lambda row: _latest_first(row, "dw_updated_date", "dw_created_date") + nulls_last(*row.values()))
+        if key is not None:
+            stored = rows.pop(0)
+            mended = dict(stored)
+            for name in (name for name in COLUMNS[table] if stored[name] == PLACEHOLDER):
+                sender = newest(record for record in upserts[key,] if record.sent(name))
+                mended[name] = sender and text(sender.fields[name])
+            if stored["is_deleted"] is None:
+                mended["is_deleted"] = stored["record_change_flag"] == "d"
+            yield *mended.values(), "KEPT" if mended == stored else "REPAIRED"
+        yield from ((*row.values(), "NULL_KEY" if key is None else "SURPLUS") for row in rows)

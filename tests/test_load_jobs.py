@@ -1,5 +1,6 @@
 """What loads store and log, seen from a newly opened lakehouse."""
 
+import json
 import os
 import time
 from datetime import timedelta
@@ -14,7 +15,8 @@ from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.jobs.repair import apply_missed
 from changeloom.jobs.totals import LiveTotals
 from changeloom.operators.run_events import checkpoints
-from changeloom.sources.landing import KEY_COLUMN_SETTING
+from changeloom.sources.frames import local_frame
+from changeloom.sources.landing import KEY_COLUMN_SETTING, LANDING_SCHEMA
 from changeloom.sources.snapshots import BUCKETS_SETTING
 from changeloom.sources.stored import StoredTable
 from tests.builders import LANDING, LONG_AGO, RECENTLY, add_rows, event, record, stored_row
@@ -78,7 +80,8 @@ def test_stale_changes_are_dropped_in_every_later_load_but_not_in_a_replay(data,
 
 def test_a_record_that_appears_late_below_the_checkpoint_makes_older_changes_stale(data, open_lake):
     guarded = LoadOptions(ignore_stale=True)
-    for rows in ([upsert(5, 1, 1, at=10)], [upsert(6, 2, 2)], [upsert(3, 1, 3, at=100, loaded=NOW), upsert(7, 1, 4, at=50)]):
+    late = upsert(3, 1, 3, at=100, loaded=NOW)
+    for rows in ([upsert(5, 1, 1, at=10)], [upsert(6, 2, 2)], [late, upsert(7, 1, 4, at=50)]):
         add_rows(data, "landing_item", rows)
         load_table(open_lake(), ITEM, guarded).raise_if_failed()
     assert sizes(open_lake()) == {1: 1, 2: 2}
@@ -128,13 +131,25 @@ def test_an_unreadable_log_fails_only_its_own_tables(data, open_lake):
 
 
 def test_a_key_column_of_another_name_fails_the_load_until_it_is_configured(data, open_lake, set_conf):
-    layout = {name.replace("landing_key", "ITEM_LANDING_KEY"): kind for name, kind in LANDING.items()}
-    add_rows(data, "landing_item", [upsert(7, 1, 5) | {"ITEM_LANDING_KEY": 7}], layout)
+    layout = {name.replace("landing_key", "ITEM_SERIAL"): kind for name, kind in LANDING.items()}
+    add_rows(data, "landing_item", [upsert(7, 1, 5) | {"ITEM_SERIAL": 7}], layout)
     assert "no landing key" in str(load_table(open_lake(), ITEM).error)
-    set_conf(KEY_COLUMN_SETTING, "{table}_landing_key")
+    set_conf(KEY_COLUMN_SETTING, "{table}_serial")
     assert load_table(open_lake(), ITEM).last_landing_key == 7
 
 
+def test_a_log_with_variant_columns_and_its_own_key_name_is_synced_and_loaded(spark, data, open_lake):
+    rows = [upsert(1, 1, 5), upsert(2, 2, None), record(3, "u", {"id": 3}, json.dumps('{"id":3,"size":7}'))]
+    local_frame(spark, rows, LANDING_SCHEMA).selectExpr(
+        "landing_key AS ITEM_LANDING_KEY",
+        "parse_json(record_metadata) AS RECORD_METADATA",
+        "parse_json(record_content) AS Record_Content",
+        "dw_created_date AS DW_CREATED_DATE",
+    ).write.parquet(str(data / "landing_item.parquet"))
+    assert load_table(open_lake(), "item").last_landing_key == 3
+    assert sizes(open_lake()) == {1: 5, 2: None}
+
+
 def test_an_empty_table_list_is_refused(open_lake):
     with pytest.raises(ValueError, match="no tables"):
         load_groups(open_lake(), "nonesuch")
@@ -282,7 +297,7 @@ def test_packing_the_run_log_loses_and_repeats_no_event(data, open_lake, tmp_pat
 def test_any_field_name_can_be_a_column(data, open_lake):
     names = ["", " ", "*", "_metadata", "a,b;(c)=", "a`b", "before", "Bucket", "key_0", "old_0", "straße", "x\ny"]
     for landing_key in (1, 2):
-        add_rows(data, "landing_item", [record(landing_key, "u", {"a.b": 1}, dict.fromkeys(names, landing_key))])
+        add_rows(data, "landing_item", [record(landing_key, "u", {"a.${b}": 1}, dict.fromkeys(names, landing_key))])
         load_table(open_lake(), "item").raise_if_failed()
     (row,) = open_lake().target("item").read().collect()
     assert [row[name] for name in names] == [2] * len(names)

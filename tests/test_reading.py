@@ -60,7 +60,8 @@ def test_nothing_that_trails_an_object_passes_for_the_end_of_the_text(spark):
 
 
 def test_exponents_are_spelled_out_exactly_but_not_in_strings_or_broken_numbers(spark):
-    values = {"1e3": "1000", "1.5E3": "1500", "-1.0E7": "-10000000", "25e-4": "0.0025", "0e+05": "0", "1e300": "1.0E300"}
+    values = {"1e3": "1000", "1.5E3": "1500", "-1.0E7": "-10000000", "25e-4": "0.0025"}
+    values |= {"0e+05": "0", "1e300": "1.0E300"}
     values |= {"9.007199254740993e15": "9007199254740993", '[1e2 ,"\\"1e2,",true]': '[100,"\\"1e2,",true]'}
     values |= dict.fromkeys(["01e3", "1.e3", "+1e3", "1e3e3"])
     expected = {f'{{"a":{value}}}': spelled for value, spelled in values.items()}

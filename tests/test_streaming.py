@@ -115,18 +115,23 @@ def test_a_quiet_table_keeps_its_checkpoint_and_gains_columns_from_the_daily_syn
 
 
 @pytest.mark.parametrize(
-    ("plan", "batches"),
-    [(streams.stream_apply, 6), (streams.stream_sync_then_apply, 3), (streams.stream_apply_all_tables, 2)],
+    ("plan", "job", "batches"),
+    [
+        (streams.stream_apply, TableStream, 6),
+        (streams.stream_sync_then_apply, TableStream, 3),
+        (streams.stream_apply_all_tables, MixedStream, 2),
+        (streams.stream_loader_service, MixedStream, 4),
+    ],
 )
 def test_a_replay_that_crashes_after_every_batch_ends_like_an_undisturbed_one(
-    spark, messy, data, lasting_state, monkeypatch, plan, batches
+    spark, messy, data, lasting_state, monkeypatch, plan, job, batches
 ):
     for name in LAYOUTS:
         add_rows(data, name, messy.read(name))
     early, late = ((10**15 - n, NOW - timedelta(minutes=minutes)) for n, minutes in enumerate((55, 5)))
     rows = [record(key, "c", {"subscription_id": key}, {}, loaded=loaded) for key, loaded in (early, late)]
     add_rows(data, "landing_subscription", rows)
-    job, crashed = (TableStream if batches != 2 else MixedStream), set()
+    crashed = set()
 
     def crashing(self, records, batch_id, apply=job.apply):
         apply(self, records, batch_id)

@@ -69,7 +69,8 @@ def test_an_unreadable_log_fails_only_its_own_table(data, open_lake):
 
 def test_many_wide_tables_sync_in_one_scan(spark, data, open_lake):
     tables, fields = [f"table_{n}" for n in range(250)], {f"field_{n}": n for n in range(100)}
-    add_rows(data, "landing_minor", [record(n, "c", {"field_0": 0}, fields, table=name) for n, name in enumerate(tables)])
+    rows = [record(n, "c", {"field_0": 0}, fields, table=name) for n, name in enumerate(tables)]
+    add_rows(data, "landing_minor", rows)
     lake, scans = open_lake(), []
     report = sync_from(lake, tables, lambda names: scans.append(names) or lake.landing.read(names), lake.landing.read)
     assert [len(result.new_columns) for result in report] == [100] * 250 and len(scans) == 1
