@@ -21,6 +21,12 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def row_key() -> Column:
+    """A never-null ``key`` to join results back on. Ids may be null or repeated, so it covers the text too."""
+    digest = F.xxhash64(doc_id(), text_or_empty()).alias("digest")
+    return F.struct(F.coalesce(doc_id(), F.lit(0)).alias("id"), digest).alias("key")
+
+
 def whole_row(frame: DataFrame) -> Column:
     """All columns in one struct, where their names cannot clash with an operator's own."""
     return F.struct(*map(quoted, frame.columns))

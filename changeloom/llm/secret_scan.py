@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.llm.frames import doc_id, let, salted, text_or_empty, whole_row
+from changeloom.llm.frames import doc_id, let, row_key, salted, text_or_empty, whole_row
 from changeloom.sources.scratch import stage
 
 
@@ -32,7 +32,7 @@ DETECTORS = (
     Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Detector("access", r"AKIA[A-Z0-9]{12,}", 16),
     Detector("hex", r"[0-9a-f]{32,}", 32),
-    Detector("owned", r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}", 20, certain=False),
+    Detector("owned", r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*\d)[\w+/-]+={0,2}", 20, certain=False),
 )
 
 # Words and runs that people write in place of a real value.
@@ -95,10 +95,9 @@ def redact_secrets(
 
 
 def _with_findings(docs: DataFrame, kept: Column, ownership: Ownership, detectors: tuple[Detector, ...]) -> DataFrame:
-    """The column ``kept`` and the findings. Rows are matched by a hash of id and text, as ids may repeat or be null."""
-    key = F.xxhash64(doc_id(), text_or_empty()).alias("key")
+    """The column ``kept`` and each row's findings."""
     holders = (F.xxhash64(ownership.owner).alias("owner"), F.xxhash64(ownership.repository).alias("repository"))
-    matches = stage(_matches(docs.select(key, *holders, text_or_empty().alias("text")), detectors))
+    matches = stage(_matches(docs.select(row_key(), *holders, text_or_empty().alias("text")), detectors))
     candidates = salted(_located(matches), "key")
     # A widely copied value's spread is looked up once per salt and then handed to its occurrences.
     spread = candidates.select("digest", "salt").distinct().join(_spread(matches), "digest")
@@ -109,7 +108,7 @@ def _with_findings(docs: DataFrame, kept: Column, ownership: Ownership, detector
     finding = F.struct("start", "detector", "end", "kind", "owners", "repositories", "verdict")
     ordered = F.transform(F.sort_array(F.collect_list(finding)), lambda found: found.dropFields("detector"))
     findings = judged.where("certain OR verdict = 'live'").groupBy("key").agg(ordered.alias("findings"))
-    rows = docs.select(key, kept).join(findings, "key", "left")
+    rows = docs.select(row_key(), kept).join(findings, "key", "left")
     return rows.withColumn("findings", F.coalesce("findings", F.array()))
 
 

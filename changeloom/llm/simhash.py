@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.llm.components import connect
-from changeloom.llm.frames import doc_id, salted, text_or_empty, whole_row, with_group_min
+from changeloom.llm.frames import doc_id, row_key, salted, text_or_empty, whole_row, with_group_min
 from changeloom.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -70,12 +70,11 @@ def drop_near_duplicates(
 
     It is the one with the least id. Null ids come last, and equal ids are decided by a hash of the text.
     """
-    key = F.xxhash64(doc_id(), text_or_empty()).alias("key")
-    prints = docs.select(doc_id(), key, simhash(text_or_empty(), shingle_words).alias("fingerprint"))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
+    prints = docs.select(doc_id(), row_key(), simhash(text_or_empty(), shingle_words).alias("fingerprint"))
+    first = F.min(F.struct(F.isnull("doc_id"), "key"))["key"].alias("key")
     kept = group_fingerprints(prints, max_distance, cell_size).groupBy("root").agg(first)
-    rows = docs.select(doc_id(), key, whole_row(docs).alias("row")).dropDuplicates(["doc_id", "key"])
-    return rows.join(kept, F.expr("doc_id <=> first.doc_id AND key = first.key"), "left_semi").select("row.*")
+    rows = docs.select(row_key(), whole_row(docs).alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE) -> DataFrame:

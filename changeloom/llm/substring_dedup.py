@@ -108,13 +108,13 @@ def _settled(occurrences: DataFrame) -> DataFrame:
         .when(as_first("check"), _REPEATED)
         .otherwise(_PARTIAL)
     )
-    return occurrences.select("key", "start", "end", state.alias("state")).where("state IS NOT NULL")
+    return occurrences.select("key", "rank", "start", "end", state.alias("state")).where("state IS NOT NULL")
 
 
 def _with_spans(rows: DataFrame, units: DataFrame, state: int) -> DataFrame:
     """Give each row its units of one state. There are fewer of these than its text has characters."""
     spans = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")
-    return rows.join(units.where(F.col("state") == state).groupBy("key").agg(spans), "key", "left")
+    return rows.join(units.where(F.col("state") == state).groupBy("key", "rank").agg(spans), ["key", "rank"], "left")
 
 
 def _merged(spans: pa.ListScalar) -> list[tuple[int, int]]:
