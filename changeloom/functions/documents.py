@@ -26,7 +26,10 @@ _MARKER_PATH = f'$[1]["{_MARKER_NAME}"]'
 
 def with_documents(frame: DataFrame, **sources: str) -> DataFrame:
     """Add one document column per keyword, parsed from the text column it names."""
-    parsed = evaluate_once(frame, **{name: _parse(source) for name, source in sources.items()})
+    # In a step of its own, the rarely taken rewrite does not keep the parse from being compiled.
+    texts = {f"{name}_json": without_exponents(source) for name, source in sources.items()}
+    plain = frame.selectExpr("*", *(f"{value} AS {name}" for name, value in texts.items()))
+    parsed = evaluate_once(plain, **dict(zip(sources, map(_parse, texts)))).drop(*texts)
     return parsed.withColumns(
         {name: F.expr(f"IF(variant_get({name}, '{_MARKER_PATH}') IS NULL, NULL, {name})") for name in sources}
     )
@@ -34,7 +37,7 @@ def with_documents(frame: DataFrame, **sources: str) -> DataFrame:
 
 def as_variants(frame: DataFrame, *columns: str) -> DataFrame:
     """Turn text columns into VARIANT. A text that is not one whole, valid JSON value of any kind becomes null."""
-    parsed = frame.withColumns({name: F.expr(_marked(name)) for name in columns})
+    parsed = frame.withColumns({name: F.expr(_marked(without_exponents(name))) for name in columns})
     value = f"IF(variant_get({{0}}, '{_MARKER_PATH}') IS NULL, NULL, variant_get({{0}}, '{_OBJECT}'))"
     return parsed.withColumns({name: F.expr(value.format(name)) for name in columns})
 
@@ -70,7 +73,7 @@ def _parse(source: str) -> str:
 
 
 def _marked(source: str) -> str:
-    return f"try_parse_json(concat('[', {without_exponents(source)}, ',{_MARKER}]'))"
+    return f"try_parse_json(concat('[', {source}, ',{_MARKER}]'))"
 
 
 def _get(document: str, names: tuple[str, ...], sql_type: str) -> str:
