@@ -91,8 +91,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_
     if not 0 <= max_distance <= 6 or cell_size < 2 ** (max_distance + 1):
         raise ValueError("max_distance must be 0 to 6, and cell_size at least 2 ** (max_distance + 1)")
     cells = _small_cells(prints.select("fingerprint").distinct(), max_distance, cell_size)
-    gathered = cells.groupBy("mask", "cell").agg(F.collect_list("fingerprint").alias("members")).select("members")
-    return gathered.mapInArrow(partial(_link_cells, max_distance=max_distance), "node long, root long")
+    gathered = cells.groupBy("mask", "cell").agg(F.collect_list("fingerprint").alias("members"))
+    # In a fixed order, a retried task merges the same cells and so gives the same links.
+    ordered = gathered.sortWithinPartitions("mask", "cell").select("members")
+    return ordered.mapInArrow(partial(_link_cells, max_distance=max_distance), "node long, root long")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -12,7 +12,7 @@ Each batch settles its own repeats and sends on one delegate per digest, so a un
 only one row per batch into its group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -85,16 +85,18 @@ def _cut_repeats(docs: DataFrame, repeats: Repeats, rank_by: str) -> DataFrame:
         F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
         whole_row(docs).withField("text", F.lit("")).alias("row"),
     )
-    units = _settled(rows.drop("row").mapInArrow(partial(_lines_and_runs, repeats=repeats), _OCCURRENCES))
+    units = _settled(rows.drop("row"), partial(_lines_and_runs, repeats=repeats))
     # Both joins read the same columns of the rows, so Spark shuffles the texts only once.
     doubtful = _with_spans(rows, units, _PARTIAL).where(F.size("spans") > 0)
-    passages = _settled(doubtful.mapInArrow(partial(_passages, repeats=repeats), _OCCURRENCES))
+    passages = _settled(doubtful, partial(_passages, repeats=repeats))
     result = T.StructType([rows.schema["row"], *T.StructType.fromDDL(_CUT)])
     return _with_spans(rows, units.union(passages), _REPEATED).mapInArrow(partial(_cut_out, repeats=repeats), result)
 
 
-def _settled(occurrences: DataFrame) -> DataFrame:
-    """Settle the delegates by the rule of :func:`_settle_batch`. Unique and wholly first units are left out."""
+def _settled(rows: DataFrame, cut: Callable) -> DataFrame:
+    """The partial and repeated units that ``cut`` yields, its delegates settled as in :func:`_settle_batch`."""
+    # In a fixed order, a retried task forms the same batches and so chooses the same delegates.
+    occurrences = rows.sortWithinPartitions("key", "rank").mapInArrow(cut, _OCCURRENCES)
     group = Window.partitionBy("digest").orderBy("rank", "key", "start")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
