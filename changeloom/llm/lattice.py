@@ -83,16 +83,18 @@ class Lattice:
         ids = self._pieces[self._back[ends] - 1, ends].astype(np.int32)
         return list_array(ids, np.append(np.searchsorted(ends, self._first), len(ends)))
 
-    def search(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """Every segmentation of a chain of words, best first, as its loss against the best and each word's ids.
+    def search(self, words: Sequence[int], n_best: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """A chain of words' best segmentations in order, each as its loss against the first and the words' ids.
 
         A* grows paths backward from the chain's end. A node's forward score is exactly the best that the rest of
-        the path can add, so paths complete in order of score and the search never takes a wrong turn.
+        the path can add, so paths complete in order of score, and all but the ``n_best`` first may be forgotten.
         """
         serial = count()
         # Of equal losses, the path nearest to the start goes first.
         queue = [(0.0, len(words), 0, next(serial), None)]
-        while queue:
+        while queue and n_best:
+            if len(queue) > 8 * n_best:
+                queue = sorted(queue)[:n_best]
             loss, place, node, _, path = heapq.heappop(queue)
             if place < len(words) and self._back[node]:
                 for length, piece in enumerate(self._pieces[:, node].tolist(), 1):
@@ -107,6 +109,7 @@ class Lattice:
                 while path:
                     place, piece, path = path
                     ids[place].append(piece)
+                n_best -= 1
                 yield loss, ids
 
     def _viterbi(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ directions work row by row, so nothing is shuffled.
 """
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def _segmentations(matcher: PieceMatcher, texts: pa.Array, n_best: int) -> Itera
         own = words.index[first:past]
         varied = first + np.sort(np.argsort(lattice.regrets[own], kind="stable")[: n_best - 1])
         best_score = lattice.scores[own].sum()
-        for rank, (loss, replacements) in enumerate(islice(lattice.search(words.index[varied]), n_best), 1):
+        for rank, (loss, replacements) in enumerate(lattice.search(words.index[varied], n_best), 1):
             parts, done = [], starts[first]
             for place, ids in zip(varied, replacements):
                 parts += [best[done : starts[place]], np.int32(ids)]
