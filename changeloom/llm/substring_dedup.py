@@ -115,7 +115,8 @@ def _settled(rows: DataFrame, cut: Callable) -> DataFrame:
 
 def _with_spans(rows: DataFrame, units: DataFrame, state: int) -> DataFrame:
     """Give each row its units of one state. There are fewer of these than its text has characters."""
-    spans = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")
+    # Start and length share a long. With the end in place of the length, neighbours would collide in the set.
+    spans = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + (F.col("end") - F.col("start"))).alias("spans")
     return rows.join(units.where(F.col("state") == state).groupBy("key", "rank").agg(spans), ["key", "rank"], "left")
 
 
@@ -124,7 +125,8 @@ def _merged(spans: pa.ListScalar) -> list[tuple[int, int]]:
     if not spans.is_valid:
         return []
     packed = np.sort(spans.values.to_numpy())
-    starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+    starts = packed >> 32
+    ends = np.maximum.accumulate(starts + (packed & 0xFFFFFFFF))
     gaps = starts[1:] > ends[:-1]
     return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
 

@@ -64,6 +64,10 @@ def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
     assert [(row.removed_chars, row.removed_passages) for row in rows] == [(0, 0), (len(passage), 1), (0, 0)]
 
 
+def test_of_one_word_repeated_without_end_one_stays(spark):
+    assert remove_repeats(documents(spark, ["ab " * 300_000])).first().text == "ab  "
+
+
 def test_paragraphs_are_units_and_another_column_can_rank(spark):
     texts = ["a b c\nd e\n\nown words", "other\n\nA b\nc d e", "a b c\nd e\nmore"]
     docs = documents(spark, texts, priority=["2", "1", None])
