@@ -29,6 +29,6 @@ class Adam:
 
 
 def sum_by_row(rows: np.ndarray, gradients: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The gradient of a lookup ``table``, given the rows that were read from it and their gradients."""
-    rows, columns = rows.ravel().astype(np.intp), gradients.reshape(rows.size, -1).T
-    return np.stack([np.bincount(rows, column, len(table)) for column in columns], axis=1).astype(table.dtype)
+    """The gradient of a lookup ``table`` from those of the ``rows`` read, which have its columns as axis -2."""
+    columns = (column.astype(float).ravel() for column in np.moveaxis(gradients, -2, 0))
+    return np.stack([np.bincount(rows.ravel(), column, len(table)) for column in columns], axis=1, dtype=table.dtype)

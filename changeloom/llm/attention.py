@@ -16,6 +16,7 @@ from changeloom.llm.batches import enumerate_rows, offsets_of
 PADDING = 0
 
 _BATCH_WINDOWS = 384
+_SCORING_WINDOWS = 2000
 _LOGIT_LIMIT = 30
 
 
@@ -42,7 +43,7 @@ def initial_weights(shape: AttentionShape, class_shares: np.ndarray) -> Weights:
     random = np.random.default_rng(0)
     weights = {
         "embedding": random.normal(0, 0.3, (shape.symbols, shape.width)),
-        "position": random.normal(0, 0.3, (shape.window, shape.width)),
+        "position": random.normal(0, 0.3, (shape.window, shape.width, 1)),
         "query": random.normal(0, 0.1, (shape.width, shape.width)),
         "value": random.normal(0, 0.1, (shape.width, shape.width)),
         "output": random.normal(0, 0.1, (shape.classes, shape.width)),
@@ -68,21 +69,25 @@ def cut_windows(symbols: np.ndarray, offsets: np.ndarray, shape: AttentionShape)
 
 
 class AttentionNetwork:
-    """Weights, and the class of each symbol."""
+    """Weights, and the class of each symbol.
+
+    Activations are laid out as (position, feature, window), so that every step works on long contiguous vectors
+    however small the network is.
+    """
 
     def __init__(self, shape: AttentionShape, weights: Weights, symbol_class: np.ndarray):
         self.shape, self.weights, self._symbol_class = shape, weights, symbol_class
-        self._visible = np.tri(shape.stride, shape.window, shape.window - shape.stride, weights["query"].dtype)
+        # The causal mask: the positions that each query may attend to. Masked scores are never computed.
+        self._mask = [slice(last + 1) for last in range(shape.window - shape.stride, shape.window)]
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target's class, and zero for padding."""
-        result = np.empty((len(windows), self.shape.stride), self._visible.dtype)
-        for start in range(0, len(windows), _BATCH_WINDOWS):
-            batch = windows[start : start + _BATCH_WINDOWS]
+        """The natural log probability of each window's targets' classes, and zero for padding."""
+        result = np.empty((len(windows), self.shape.stride), self.weights["bias"].dtype)
+        for start in range(0, len(windows), _SCORING_WINDOWS):
+            batch = windows[start : start + _SCORING_WINDOWS].T.astype(np.intp, order="C")
             odds = self._forward(batch)[-1]
             places, real = self._targets(batch)
-            logs = np.log(odds.take(places) / odds.sum(axis=0)) * real
-            result[start : start + len(batch)] = logs.reshape(len(batch), -1)
+            result[start : start + _SCORING_WINDOWS] = (np.log(odds.take(places) / odds.sum(axis=1)) * real).T
         return result
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
@@ -95,61 +100,62 @@ class AttentionNetwork:
 
     def gradients(self, windows: np.ndarray) -> Weights:
         """The gradient of the targets' mean negative log probability."""
-        weights, stride = self.weights, self.shape.stride
-        inputs, own, queries, attention, context, hidden, odds = self._forward(windows)
-        places, real = self._targets(windows)
-        share = (real / real.sum()).astype(odds.dtype)
-        d_logits = np.multiply(odds, share / odds.sum(axis=0), out=odds)
+        weights, stride, batch = self.weights, self.shape.stride, windows.T.astype(np.intp, order="C")
+        inputs, queries, attention, context, hidden, odds = self._forward(batch)
+        places, real = self._targets(batch)
+        share = real * odds.dtype.type(1 / np.count_nonzero(real))
+        d_logits = np.multiply(odds, (share / odds.sum(axis=1))[:, None], out=odds)
         d_logits.ravel()[places] -= share
-        d_hidden = d_logits.T @ weights["output"]
+        d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
-        d_context = (d_hidden @ weights["value"].T).reshape(queries.shape)
-        d_scores = d_context @ inputs.mT
-        d_scores -= _row_sums(d_context * context.reshape(queries.shape))
-        d_scores *= attention
-        d_queries = (d_scores @ inputs).reshape(own.shape)
-        d_inputs = attention.mT @ d_context
-        d_inputs += d_scores.mT @ queries
-        d_inputs[:, -stride:] += (d_hidden + d_queries @ weights["query"].T).reshape(queries.shape)
+        d_context = weights["value"].T @ d_hidden
+        d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
+        expected = np.einsum("qdw,qdw->qw", d_context, context)
+        for query, seen in enumerate(self._mask):
+            d_own = np.einsum("dw,kdw->kw", d_context[query], inputs[seen], out=d_scores[query, seen])
+            d_own -= expected[query]
+            d_own *= attention[query, seen]
+            np.einsum("kw,kdw->dw", d_own, inputs[seen], out=d_queries[query])
+        for key, d_input in enumerate(d_inputs):
+            seeing = slice(max(key + stride - len(inputs), 0), None)
+            np.einsum("qw,qdw->dw", attention[seeing, key], d_context[seeing], out=d_input)
+            d_input += np.einsum("qw,qdw->dw", d_scores[seeing, key], queries[seeing])
+        d_inputs[-stride:] += d_hidden
+        d_inputs[-stride:] += weights["query"].T @ d_queries
         return {
-            "embedding": sum_by_row(windows[:, :-1], d_inputs, weights["embedding"]),
-            "position": d_inputs.sum(axis=0),
-            "query": own.T @ d_queries,
-            "value": context.T @ d_hidden,
-            "output": d_logits @ hidden,
-            "bias": d_logits.sum(axis=1, keepdims=True),
+            "embedding": sum_by_row(batch[:-1], d_inputs, weights["embedding"]),
+            "position": d_inputs.sum(axis=2, keepdims=True),
+            "query": (d_queries @ inputs[-stride:].mT).sum(axis=0),
+            "value": (d_hidden @ context.mT).sum(axis=0),
+            "output": (d_logits @ hidden.mT).sum(axis=0),
+            "bias": d_logits.sum(axis=0).sum(axis=1, keepdims=True),
         }
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every layer's output. The last is unnormalised: one column of class odds per target."""
-        weights, shape = self.weights, self.shape
-        inputs = weights["embedding"].take(windows[:, :-1], axis=0)
+    def _forward(self, batch: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every layer's output. The last is unnormalised: the odds of each class."""
+        weights, stride = self.weights, self.shape.stride
+        inputs = np.ascontiguousarray(weights["embedding"].take(batch[:-1], axis=0).mT)
         inputs += weights["position"]
-        own = inputs[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ weights["query"]).reshape(-1, shape.stride, shape.width)
-        attention = _exponentiate(queries @ inputs.mT)
-        attention *= self._visible
-        attention /= _row_sums(attention)
-        context = (attention @ inputs).reshape(own.shape)
-        hidden = context @ weights["value"]
-        hidden += own
+        queries = weights["query"] @ inputs[-stride:]
+        attention, context = np.empty((stride, *batch[:-1].shape), inputs.dtype), np.empty_like(queries)
+        for query, seen in enumerate(self._mask):
+            own = _exponentiate(np.einsum("dw,kdw->kw", queries[query], inputs[seen], out=attention[query, seen]))
+            own *= 1 / own.sum(axis=0)
+            np.einsum("kw,kdw->dw", own, inputs[seen], out=context[query])
+        hidden = weights["value"] @ context
+        hidden += inputs[-stride:]
         np.maximum(hidden, 0, out=hidden)
-        logits = weights["output"] @ hidden.T
+        logits = weights["output"] @ hidden
         logits += weights["bias"]
-        return inputs, own, queries, attention, context, hidden, _exponentiate(logits)
+        return inputs, queries, attention, context, hidden, _exponentiate(logits)
 
-    def _targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each target's class lies in the flattened odds, and whether the target is more than padding."""
-        targets = windows[:, -self.shape.stride :].ravel()
-        return self._symbol_class.take(targets) * len(targets) + np.arange(len(targets)), targets != PADDING
+        targets, windows = batch[-self.shape.stride :], batch.shape[1]
+        rows = self._symbol_class.take(targets) + np.arange(len(targets))[:, None] * self.shape.classes
+        return rows * windows + np.arange(windows), targets != PADDING
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """In place. Limiting the logits rules out overflow for much less than subtracting each row's maximum."""
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product gives much faster than ``sum``."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
+    """In place. Limiting the logits rules out overflow for less than subtracting each maximum."""
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)

@@ -88,7 +88,7 @@ def gradients(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weig
         d_recurrent += d_mixed @ before.mT
         carried = d_state * (1 - update) + weights["recurrent"].mT @ d_mixed
     return {
-        "input": sum_by_row(rows, d_inputs.mT, weights["input"]),
+        "input": sum_by_row(rows, d_inputs, weights["input"]),
         "recurrent": d_recurrent,
         "output": (d_by_direction @ states[1:].mT).sum(axis=0),
         "bias": d_logits.sum(axis=(0, 2))[:, None],
