@@ -6,9 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from changeloom.llm.batches import ragged, split_before_spaces
+from changeloom.llm.batches import list_array, offsets_of, ragged, raw, split_before_spaces
 
 # The pattern by which byte-level BPE splits a text before merging. White space is taken 64 characters at a time,
 # which matches the same and keeps a very long run from overflowing the regex engine's stack.
@@ -16,6 +17,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{
 
 # The pattern never joins a space to what precedes it, unless that is white space too.
 _MAY_END_WORD = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_PLAIN_WORD = r"^ [^\s\v\x85\pZ]+$"
 
 
 def tokenizer_file(name: str) -> str:
@@ -47,16 +49,23 @@ class BytePairEncoder:
     def __init__(self, ordinary: dict[bytes, int], special: dict[str, int]):
         self._special = set(special)
         self._encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ordinary, special_tokens=special)
+        self._lengths = np.zeros(self._encoding.n_vocab, np.int32)
+        self._lengths[list(ordinary.values())] = list(map(len, ordinary))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
-        ordinary, special = self._encoding.encode_ordinary, self._special
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = list(map(ordinary, texts))
-        for token in special:
-            for place in [place for place, text in enumerate(texts) if token in text]:
-                ids[place] = self._encoding.encode(texts[place], allowed_special=special)
-        return pa.array(ids, pa.list_(pa.int32()))
+        """The ids of each word. Plain words are encoded as one text, and parted again by their lengths."""
+        words = words.cast(pa.string())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._special:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        data, offsets = raw(words.filter(plain))
+        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), np.int32)
+        together = list_array(ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets))
+        others = words.filter(pc.invert(plain)).to_pylist()
+        apart = pa.array([self._encoding.encode(word, allowed_special=self._special) for word in others], together.type)
+        plain = plain.to_numpy(zero_copy_only=False)
+        places = np.where(plain, np.cumsum(plain), len(together) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([together, apart]).take(places)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, as a ragged array."""

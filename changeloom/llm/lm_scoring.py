@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from changeloom.llm.adam import Weights
 from changeloom.llm.attention import AttentionNetwork, AttentionShape, cut_windows, initial_weights
-from changeloom.llm.batches import SPACE, binary_array, list_array, offsets_of, ragged, raw, slices
+from changeloom.llm.batches import SPACE, binary_array, list_array, offsets_of, raw, slices
 from changeloom.llm.bpe import BytePairEncoder, read_vocabulary, tokenizer_file
 from changeloom.llm.frames import doc_id, text_or_empty, uniform
 from changeloom.sources.scratch import stage
@@ -32,12 +32,13 @@ from changeloom.sources.scratch import stage
 # The shares of the training texts at which the phases end. Short early ones give the copies a common direction.
 _PHASE_ENDS = (1 / 64, 1 / 8, 1)
 _RATE = 0.03
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 # Words carry their leading space. No word holds a line break, so one can stand for a text's end.
 _END_WORD = b" \n"
 _NORMAL_BYTES = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
 
+_IDS = pa.list_(pa.uint16())
 _ENCODED = (
     "doc_id long, trained_on boolean, draw double, n_tokens long, n_common long, common_logs double,"
     " rare_words array<binary>, ids binary"
@@ -186,30 +187,46 @@ def _encode(rows: DataFrame, common_words: DataFrame, tokenizer: Broadcast) -> D
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         known, counts, known_ids = (column.combine_chunks() for column in common.value.columns)
-        logs = np.append(np.log10(counts.to_numpy() + 1), 0)
+        logs, known_ids = np.append(np.log10(counts.to_numpy() + 1), 0), known_ids.cast(_IDS)
         for batch in slices(batches, "text", _SLICE_BYTES):
-            words, offsets = _words(batch["text"])
-            index = pc.index_in(words, known).fill_null(len(known)).to_numpy().copy()
-            common_logs = np.add.reduceat(logs[index], offsets[:-1])
-            rare = np.flatnonzero(index == len(known))
-            rare_words, rare_offsets = words.take(rare), np.searchsorted(rare, offsets)
-            index[rare] += np.arange(len(rare), dtype=index.dtype)
-            spellings = pa.concat_arrays([known_ids, encoder.encode_words(rare_words).cast(known_ids.type)])
-            ids, word_offsets = ragged(spellings.take(index))
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in ("doc_id", "trained_on", "draw")},
-                    "n_tokens": np.diff(offsets),
-                    "n_common": np.diff(offsets - rare_offsets),
-                    "common_logs": common_logs,
-                    "rare_words": list_array(rare_words, rare_offsets),
-                    "ids": binary_array(ids.astype("<u2"), word_offsets[offsets]),
-                }
-            )
+            yield _encode_batch(batch, encoder, known, logs, known_ids)
 
     return rows.mapInArrow(encode, _ENCODED)
 
 
+def _encode_batch(
+    batch: pa.RecordBatch, encoder: BytePairEncoder, known: pa.Array, logs: np.ndarray, known_ids: pa.Array
+) -> pa.RecordBatch:
+    index, offsets, rare_words = _look_up(batch["text"], known)
+    spellings = pa.concat_arrays([known_ids, encoder.encode_words(rare_words.values).cast(_IDS)])
+    common_logs = np.add.reduceat(logs.take(index, mode="clip"), offsets[:-1])
+    ids = spellings.take(index)
+    return pa.record_batch(
+        {
+            **{name: batch[name] for name in ("doc_id", "trained_on", "draw")},
+            "n_tokens": np.diff(offsets),
+            "n_common": np.diff(offsets) - rare_words.value_lengths().to_numpy(),
+            "common_logs": common_logs,
+            "rare_words": rare_words,
+            "ids": binary_array(ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]),
+        }
+    )
+
+
+def _look_up(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Each token's place among the known words followed by the rare ones, the texts' offsets, and their rare words."""
+    words, offsets = _words(texts)
+    coded = words.dictionary_encode()
+    # Probing the batch's few words with the known ones needs a much smaller hash table than the other way round.
+    found = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(coded.dictionary) + 1, len(known), np.int32)
+    places[found] = np.arange(len(known))
+    index = places[coded.indices.to_numpy()]
+    rare = np.flatnonzero(index == len(known))
+    index[rare] += np.arange(len(rare), dtype=index.dtype)
+    return index, offsets, list_array(words.take(rare), np.searchsorted(rare, offsets))
+
+
 def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = raw(packed)
     return data.view("<u2"), offsets // 2
@@ -246,7 +263,7 @@ def _score(encoded: DataFrame, weights: Weights, subwords: Subwords, shape: Atte
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = AttentionNetwork(shape, weights, subwords.symbol_class)
-        for batch in slices(batches, "ids", _SLICE_BYTES // 2):
+        for batch in slices(batches, "ids", _SLICE_BYTES):
             ids, offsets = _ids(batch["ids"])
             windows, first_windows = cut_windows(subwords.symbol[ids], offsets, shape)
             of_classes = network.log_probabilities(windows).ravel()
