@@ -8,8 +8,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even if the next step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parsing a megabyte of compressed JSON costs far more than opening a file, so tasks may be that small.
+    # A megabyte of compressed JSON takes far longer to parse or type than a task takes to start.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Payloads in intermediate tables are read back whole, so splitting them into columns is wasted.
     "spark.sql.variant.writeShredding.enabled": "false",
     # Streams keep state for every key or message, which outgrows the heap.

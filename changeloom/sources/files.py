@@ -11,8 +11,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# Holds a journal's last number. Spark's readers pass over names that start with an underscore.
+# Holds a recent number of a journal. Spark's readers pass over names that start with an underscore.
 _HINT = "_latest.json"
+_HINT_EVERY = 16
 
 
 class Folder:
@@ -144,12 +145,13 @@ class Journal:
     def append(self, after: int, content: dict) -> None:
         """Add the entry that follows number ``after``."""
         self._folder.publish_json(_entry_name(after + 1), content)
-        # The entry counts from here on, whatever becomes of the hint.
-        with suppress(Py4JJavaError):
-            self._folder.write_json(_HINT, after + 1)
+        if (after + 1) % _HINT_EVERY == 0:
+            # The entry counts already, whatever becomes of the hint.
+            with suppress(Py4JJavaError):
+                self._folder.write_json(_HINT, after + 1)
 
     def _some_recent_number(self) -> int:
-        """From the hint, which may lag. The entries are listed only if it is missing or half written."""
+        """From the hint, which lags a little. The entries are listed only if it is missing or half written."""
         if (self._folder / _HINT).exists():
             with suppress(Py4JJavaError, ValueError):
                 return self._folder.read_json(_HINT)
