@@ -31,13 +31,13 @@ def test_a_first_sync_creates_the_control_row_and_an_empty_target(spark, data, o
 @pytest.mark.usefixtures("known_item")
 def test_a_sync_only_adds_and_rewrites_no_data(data, open_lake):
     add_rows(data, "landing_item", [record(1, "u", {"other": 1}, {"SIZE": "text", "tax.rate": 0.5})])
-    files = open_lake().target("item").snapshot.files
+    folders = open_lake().target("item").snapshot.folders
     assert [column.name for column in sync_table(open_lake(), "item").new_columns] == ["tax.rate"]
     assert sync_table(open_lake(), "item").status is Status.UNCHANGED
 
     row = open_lake().control.row("item")
     assert (row["primary_keys"], row["created_by"], row["updated_at"]) == ("id", "tester", str(NOW))
-    assert open_lake().target("item").snapshot.files == files
+    assert open_lake().target("item").snapshot.folders == folders
     assert open_lake().target("item").read().first()[:4] == (1, 0, None, LONG_AGO)
 
 
