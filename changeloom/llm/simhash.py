@@ -72,9 +72,10 @@ def drop_near_duplicates(
     """
     prints = docs.select(doc_id(), row_key(), simhash(text_or_empty(), shingle_words).alias("fingerprint"))
     first = F.min(F.struct(F.isnull("doc_id"), "key"))["key"].alias("key")
-    kept = group_fingerprints(prints, max_distance, cell_size).groupBy("root").agg(first)
-    rows = docs.select(row_key(), whole_row(docs).alias("row"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = group_fingerprints(prints, max_distance, cell_size).groupBy("root").agg(first).select("key.*")
+    # On the key's plain fields, the join and the removal of repeated rows share one shuffle.
+    rows = docs.select(row_key(), whole_row(docs).alias("row")).select("key.*", "row")
+    return rows.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("row.*")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE) -> DataFrame:
