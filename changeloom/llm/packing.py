@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few fixed-length training sequences as possible, without needless cuts.
 
 Spark counts the pieces of each length, the plan is made from that histogram, and each piece finds its place from
-its rank among the pieces of its length. The packing is global, yet no task or driver ever holds the corpus.
+its rank among the pieces of its length. The packing is global, yet no process ever holds the corpus.
 """
 
 from collections import Counter, defaultdict
