@@ -14,6 +14,7 @@ from tests.naive.world import NOW, World
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.changeloom.buckets": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",

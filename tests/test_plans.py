@@ -35,7 +35,7 @@ def checks(request, spark, messy, tmp_path_factory):
         folder = messy.folder if request.param == "messy" else request.getfixturevalue("sample_tables") / "sf0.001"
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     names = [case["name"] for case in cases if case["checks"] == request.param]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(7)
     yield {name: pool.submit(lambda plan: check_plan(session, plan, World(folder)), PLANS[name]) for name in names}
     pool.shutdown(cancel_futures=True)
 
