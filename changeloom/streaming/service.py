@@ -63,8 +63,8 @@ class MixedStream(LoadingStream):
 
     def waiting(self) -> dict[str, int]:
         """How many records have arrived but are not merged yet, for the tables that have any."""
-        outcomes = (self._runs.latest()[1] or {}).get("tables", {})
-        return {table: count for table, outcome in outcomes.items() if (count := outcome["waiting_records"])}
+        _, last_run = self._runs.latest()
+        return {table: count for table, count in last_run["waiting"].items() if count} if last_run else {}
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Do one run, or what a crash left undone of it, and store its outcomes."""
@@ -103,7 +103,10 @@ class MixedStream(LoadingStream):
             runs |= {table: pool.submit(visit, table) for table in unknown}
             visits = {table: runs[table].result() for table in self._tables}
         outcomes = {table: outcome for table, (_, outcome) in visits.items()}
-        self._runs.append(number, {"batch_id": batch_id, "run_time": run_time.isoformat(), "tables": outcomes})
+        # A table that is off the list for some runs keeps its parked records.
+        waiting |= {table: outcome["waiting_records"] for table, outcome in outcomes.items()}
+        run = {"batch_id": batch_id, "run_time": run_time.isoformat(), "tables": outcomes, "waiting": waiting}
+        self._runs.append(number, run)
         report = RunReport(tuple(result for result, _ in visits.values())).announce("stream load")
         if self._on_batch:
             self._on_batch(report)

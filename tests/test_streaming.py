@@ -82,9 +82,9 @@ def test_a_failed_batch_is_retried_and_a_repeated_one_ignored(data, open_lake):
     assert runs == [("FAILED", 1), ("SUCCESS", 0), ("SUCCESS", 1)]
 
 
-def serve(lake, options=LoadOptions()):
-    job = MixedStream(lake, ["item", "other"], options)
-    job.drain(job.landing_stream(["item", "other"]))
+def serve(lake, options=LoadOptions(), tables=("item", "other")):
+    job = MixedStream(lake, tables, options)
+    job.drain(job.landing_stream(tables))
     return job
 
 
@@ -96,6 +96,7 @@ def test_a_failed_tables_records_are_parked_retried_without_new_ones_and_release
     assert job.waiting() == {"item": 1} and sizes(open_lake(), "other") == {1: 5}
     add_rows(data, "landing_minor", [upsert(3, 2, 6, table="item")])
     assert serve(open_lake(), LoadOptions(strict_types=True)).waiting() == {"item": 2}
+    assert serve(open_lake(), tables=["other"]).waiting() == {"item": 2}
 
     assert serve(open_lake()).waiting() == {}
     assert sizes(open_lake()) == {1: None, 2: 6}
