@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from changeloom.llm.batches import offsets_of
+
 Weights = dict[str, np.ndarray]
 
 _MOMENTUM = 0.9
@@ -13,19 +15,20 @@ class Adam:
 
     def __init__(self, weights: Weights):
         self._weights = weights
-        self._means = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
+        self._offsets = offsets_of([value.size for value in weights.values()]).tolist()
+        self._mean, self._square = np.zeros((2, self._offsets[-1]), np.float32)
         self._steps = 0
 
     def step(self, gradients: Weights, rate: float) -> None:
         """Move against the gradients."""
         self._steps += 1
         rate *= (1 - _SMOOTHING**self._steps) ** 0.5 / (1 - _MOMENTUM**self._steps)
-        for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SMOOTHING) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+        gradient = np.concatenate([gradients[name].ravel() for name in self._weights])
+        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
+        self._square += (1 - _SMOOTHING) * (gradient * gradient - self._square)
+        move = rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        for value, start in zip(self._weights.values(), self._offsets):
+            value -= move[start : start + value.size].reshape(value.shape)
 
 
 def sum_by_row(rows: np.ndarray, gradients: np.ndarray, table: np.ndarray) -> np.ndarray:

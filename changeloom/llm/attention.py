@@ -101,7 +101,7 @@ class AttentionNetwork:
     def gradients(self, windows: np.ndarray) -> Weights:
         """The gradient of the targets' mean negative log probability."""
         weights, stride, batch = self.weights, self.shape.stride, windows.T.astype(np.intp, order="C")
-        inputs, queries, attention, context, hidden, odds = self._forward(batch)
+        inputs, queries, attention, scales, context, hidden, odds = self._forward(batch)
         places, real = self._targets(batch)
         share = real * odds.dtype.type(1 / np.count_nonzero(real))
         d_logits = np.multiply(odds, (share / odds.sum(axis=1))[:, None], out=odds)
@@ -109,6 +109,7 @@ class AttentionNetwork:
         d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
         d_context = weights["value"].T @ d_hidden
+        d_context *= scales
         d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
         expected = np.einsum("qdw,qdw->qw", d_context, context)
         for query, seen in enumerate(self._mask):
@@ -132,22 +133,25 @@ class AttentionNetwork:
         }
 
     def _forward(self, batch: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every layer's output. The last is unnormalised: the odds of each class."""
+        """Every layer's output. The attention still lacks its scales, and the last are the odds of each class."""
         weights, stride = self.weights, self.shape.stride
         inputs = np.ascontiguousarray(weights["embedding"].take(batch[:-1], axis=0).mT)
         inputs += weights["position"]
         queries = weights["query"] @ inputs[-stride:]
         attention, context = np.empty((stride, *batch[:-1].shape), inputs.dtype), np.empty_like(queries)
+        totals = np.empty_like(queries[:, :1])
         for query, seen in enumerate(self._mask):
             own = _exponentiate(np.einsum("dw,kdw->kw", queries[query], inputs[seen], out=attention[query, seen]))
-            own *= 1 / own.sum(axis=0)
+            np.add.reduce(own, out=totals[query, 0])
             np.einsum("kw,kdw->dw", own, inputs[seen], out=context[query])
+        scales = 1 / totals
+        context *= scales
         hidden = weights["value"] @ context
         hidden += inputs[-stride:]
         np.maximum(hidden, 0, out=hidden)
         logits = weights["output"] @ hidden
         logits += weights["bias"]
-        return inputs, queries, attention, context, hidden, _exponentiate(logits)
+        return inputs, queries, attention, scales, context, hidden, _exponentiate(logits)
 
     def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each target's class lies in the flattened odds, and whether the target is more than padding."""

@@ -239,7 +239,7 @@ def _train(encoded: DataFrame, words: int, subwords: Subwords, options: ScoringO
 
     def learn(shard: pa.Table) -> pa.Table:
         ids, offsets = _ids(shard.sort_by("draw")["ids"].combine_chunks())
-        windows, _ = cut_windows(subwords.symbol[ids], offsets, shape)
+        windows, _ = cut_windows(subwords.symbol.take(ids), offsets, shape)
         own = {name: value.copy() for name, value in weights.items()}
         AttentionNetwork(shape, own, subwords.symbol_class).learn(windows, _RATE)
         flat = np.concatenate([value.ravel() for value in own.values()])
@@ -265,10 +265,10 @@ def _score(encoded: DataFrame, weights: Weights, subwords: Subwords, shape: Atte
         network = AttentionNetwork(shape, weights, subwords.symbol_class)
         for batch in slices(batches, "ids", _SLICE_BYTES):
             ids, offsets = _ids(batch["ids"])
-            windows, first_windows = cut_windows(subwords.symbol[ids], offsets, shape)
+            windows, first_windows = cut_windows(subwords.symbol.take(ids), offsets, shape)
             of_classes = network.log_probabilities(windows).ravel()
             logs = np.add.reduceat(of_classes, first_windows[:-1] * shape.stride, dtype=np.float64)
-            logs += np.add.reduceat(subwords.log_share[ids], offsets[:-1])
+            logs += np.add.reduceat(subwords.log_share.take(ids), offsets[:-1])
             batch = batch.drop_columns("ids").append_column("score", pa.array(logs / log(10)))
             yield batch.append_column("n_subwords", pa.array(np.diff(offsets)))
 
