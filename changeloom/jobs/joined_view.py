@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.sql import quoted
 from changeloom.functions.times import to_micros
 from changeloom.operators.grouping import summarize
+from changeloom.operators.joining import look_up
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.scratch import stage
 from changeloom.sources.stored import StoredTable
@@ -99,7 +100,7 @@ class JoinedView:
             best = summarize(table, [quoted(part.key)], best=f"min_by(struct({', '.join(columns)}), struct({order}))")
             in_use = best.join(child.select(quoted(part.key)).distinct(), part.key)
             child = stage(in_use.select(quoted(part.key), "best.*"))
-            rows = rows.join(child, part.key, "left")
+            rows = look_up(rows, child, [part.key], self._parts[0].columns, "left")
         return rows.select(*(quoted(name) for part in self._parts for name in part.columns))
 
 

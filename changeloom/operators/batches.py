@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from changeloom.functions.documents import members, text, with_documents
 from changeloom.functions.sql import literal, lookup
 from changeloom.functions.values import PLACEHOLDER, is_misfit, is_placeholder
-from changeloom.operators.decode import SOURCE_POSITION, changes, decode, is_change
+from changeloom.operators.decode import SOURCE_POSITION, changes
 from changeloom.operators.grouping import summarize
+from changeloom.operators.joining import look_up
 from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
@@ -75,17 +76,14 @@ def source_positions(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def without_stale(pending: DataFrame, positions: DataFrame, spec: TableSpec) -> DataFrame:
     """Drop each pending change that is no further than its key's row of ``positions``."""
-    reached = stage(positions.join(_keys_of(pending, spec), spec.key_aliases, "left_semi"))
-    compared = decode(pending, spec).join(reached, spec.key_aliases, "left")
-    stale = f"{is_change(spec)} AND {SOURCE_POSITION} <= reached"
-    return compared.where(f"({stale}) IS NOT TRUE").selectExpr(*pending.columns)
+    entries = stage(changes(pending, spec).select(*spec.key_aliases, "landing_key", "position"))
+    stale = look_up(entries, positions, spec.key_aliases, ["landing_key"]).where(f"{SOURCE_POSITION} <= reached")
+    return pending.join(stage(stale.select("landing_key")), "landing_key", "left_anti").select(*pending.columns)
 
 
 def sharing_keys_with(records: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes among ``records``, still raw, whose key also has a change among ``others``."""
-    related = changes(records, spec).join(_keys_of(others, spec), spec.key_aliases, "left_semi")
-    return related.selectExpr(*records.columns)
-
-
-def _keys_of(records: DataFrame, spec: TableSpec) -> DataFrame:
-    return stage(changes(records, spec).select(*spec.key_aliases).distinct())
+    wanted = stage(changes(others, spec).select(*spec.key_aliases).distinct())
+    entries = stage(changes(records, spec).select(*spec.key_aliases, "landing_key"))
+    related = look_up(entries, wanted, spec.key_aliases, ["landing_key"])
+    return records.join(stage(related.select("landing_key")), "landing_key", "left_semi").select(*records.columns)

@@ -18,6 +18,7 @@ from changeloom.operators.decode import (
 )
 from changeloom.operators.fields import IS_FIELD, with_kind
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.joining import look_up
 from changeloom.operators.naming import StoredRows, select_named
 from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
@@ -32,7 +33,7 @@ def newest_per_class(records: DataFrame, spec: TableSpec) -> DataFrame:
     keys = spec.key_aliases
     entries = stage(changes(records, spec).selectExpr(*keys, "position", f"{OPERATION_CLASS} AS class"))
     heads = ", ".join(f"max(position) FILTER (WHERE class <=> {name})" for name in ("'rcu'", "'d'", "NULL"))
-    compared = entries.join(stage(summarize(entries, keys, heads=f"array_compact(array({heads}))")), keys)
+    compared = look_up(entries, summarize(entries, keys, heads=f"array_compact(array({heads}))"), keys, ["position"])
     places = summarize(
         compared.selectExpr("position", "explode(heads) AS head").where("position >= head"),
         ["element_at(head, -1) AS landing_key"],

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from changeloom.functions.sql import literal
 from changeloom.operators.decode import decode
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.joining import look_up
 from changeloom.operators.naming import StoredRows
 from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
@@ -48,6 +49,7 @@ def rows_without(target: DataFrame, spec: TableSpec, keys: DataFrame) -> DataFra
 
 def records_without(log: DataFrame, spec: TableSpec, erased: DataFrame) -> DataFrame:
     """The raw records but those that :func:`expired_keys` counted. A key that is used anew keeps its new ones."""
-    reach = stage(summarize(erased, spec.key_aliases, erased_through="max(last_landing_key)"))
-    marked = decode(log, spec).join(reach, spec.key_aliases, "left")
-    return marked.where("(landing_key <= erased_through) IS NOT TRUE").select(*log.columns)
+    reach = summarize(erased, spec.key_aliases, erased_through="max(last_landing_key)")
+    entries = stage(decode(log, spec).select(*spec.key_aliases, "landing_key"))
+    gone = look_up(entries, reach, spec.key_aliases, ["landing_key"]).where("landing_key <= erased_through")
+    return log.join(stage(gone.select("landing_key")), "landing_key", "left_anti").select(*log.columns)

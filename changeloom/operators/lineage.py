@@ -10,6 +10,7 @@ from changeloom.functions.sql import quoted
 from changeloom.functions.values import typed
 from changeloom.operators.decode import IS_DELETE, changes
 from changeloom.operators.grouping import newest, summarize
+from changeloom.operators.joining import look_up
 from changeloom.sources.scratch import stage
 from changeloom.tables import TableSpec
 
@@ -59,16 +60,12 @@ def follow_links(links: DataFrame) -> DataFrame:
         onward = reduce(DataFrame.union, settled, walks).selectExpr(
             "origin AS final", "struct(final, hops, closed) AS onward"
         )
-        extended = (
-            walks.where("NOT closed")
-            .join(onward, "final", "left")
-            .selectExpr(
-                "origin",
-                "successor",
-                "coalesce(onward.final, final) AS final",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.closed, true) AS closed",
-            )
+        extended = look_up(walks.where("NOT closed"), onward, ["final"], ["origin"], "left").selectExpr(
+            "origin",
+            "successor",
+            "coalesce(onward.final, final) AS final",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.closed, true) AS closed",
         )
         settled.append(walks.where("closed"))
         progress = Observation()
