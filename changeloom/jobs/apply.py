@@ -18,7 +18,7 @@ from changeloom.operators import batches, merge
 from changeloom.operators.batches import BatchExtent
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.run_log import APPLY_OPERATION
-from changeloom.sources.scratch import staged
+from changeloom.sources.scratch import scratch_scope, stage
 from changeloom.sources.snapshots import Snapshot
 from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
@@ -107,7 +107,8 @@ class TableLoad:
             if not self._options.ignore_stale:
                 return self._apply(pending, spec, extent)
             positions = consumed_positions(self.target, log, spec, start)
-            with staged(batches.without_stale(pending, positions, spec)) as fresh:
+            with scratch_scope():
+                fresh = stage(batches.without_stale(pending, positions, spec))
                 return self._apply(fresh, spec, replace(extent, flagged=batches.measure_batch(fresh, spec).flagged))
         except Exception as error:
             return self._fail(error, start)

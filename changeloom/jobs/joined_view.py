@@ -11,7 +11,7 @@ from changeloom.functions.times import to_micros
 from changeloom.operators.grouping import summarize
 from changeloom.operators.joining import look_up
 from changeloom.sources.lakehouse import Lakehouse
-from changeloom.sources.scratch import stage
+from changeloom.sources.scratch import scratch_scope, stage
 from changeloom.sources.stored import StoredTable
 from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
@@ -51,6 +51,7 @@ class JoinedView:
         is_changed = F.col(_CHANGED_IN) == self._table.last_mark()["refresh"]
         return self._table.read().withColumn("is_changed", is_changed).drop(_CHANGED_IN)
 
+    @scratch_scope()
     def refresh(self) -> None:
         """Catch up with the targets' commits. Without a new one this does nothing."""
         targets = [self._lake.target(part.spec.name, self._schema) for part in self._parts]

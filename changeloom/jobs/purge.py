@@ -11,7 +11,7 @@ from changeloom.jobs.concurrency import JobPool
 from changeloom.operators.erasure import expired_keys, records_without, rows_without
 from changeloom.sources.lakehouse import Lakehouse
 from changeloom.sources.landing import LANDING_COLUMNS
-from changeloom.sources.scratch import store
+from changeloom.sources.scratch import scratch_scope, store
 from changeloom.tables import DEFAULT_SCHEMA, TableSpec
 
 PURGE_OPERATION = "PURGE"
@@ -40,6 +40,7 @@ def purge_deleted(
     checkpoints = Checkpoints(lake, [spec.name for spec in specs], schema)
     before = lake.now() - timedelta(days=retention_days)
 
+    @scratch_scope()
     def purge(spec: TableSpec) -> Purged:
         target, log_name = lake.target(spec.name, schema), f"landing_{spec.name}.parquet"
         spec = spec.stored_as(target.widened(spec).schema)

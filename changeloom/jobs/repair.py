@@ -9,13 +9,14 @@ from changeloom.jobs.results import LoadResult, Status
 from changeloom.operators.batches import sharing_keys_with
 from changeloom.operators.coverage import checkpointed_runs, skipped_logs
 from changeloom.sources.lakehouse import Lakehouse
-from changeloom.sources.scratch import staged
+from changeloom.sources.scratch import scratch_scope, stage
 from changeloom.tables import TableSpec
 
 # The load time of the latest missed record that a repair has applied.
 _REPAIRED_UNTIL = "repaired_until"
 
 
+@scratch_scope()
 def apply_missed(lake: Lakehouse, spec: TableSpec, options: LoadOptions = LoadOptions()) -> LoadResult:
     """Merge again the consumed changes of every key that has a missed one; IDLE if none is left to repair.
 
@@ -33,5 +34,5 @@ def apply_missed(lake: Lakehouse, spec: TableSpec, options: LoadOptions = LoadOp
     ((latest,),) = missed.selectExpr("max(dw_created_date)").collect()
     if latest is None:
         return LoadResult(spec.name, Status.IDLE, last_landing_key=checkpoints.of(attempt.target))
-    with staged(sharing_keys_with(consumed, missed, spec)) as records:
-        return attempt.repair(records, spec, {_REPAIRED_UNTIL: latest.isoformat()}, checkpoints.of(attempt.target))
+    records = stage(sharing_keys_with(consumed, missed, spec))
+    return attempt.repair(records, spec, {_REPAIRED_UNTIL: latest.isoformat()}, checkpoints.of(attempt.target))

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.operators import history
 from changeloom.operators.lineage import key_lineage
 from changeloom.plans.business import INVOICE_LINE, MEMBER, SUBSCRIPTION, log_of, main_logs, open_lakehouse
-from changeloom.sources.scratch import store
+from changeloom.sources.scratch import scratch_scope, store
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write subscription's history table: one row per version, with its validity interval."""
     lake = open_lakehouse(spark, data_dir)
-    return store(history.versions(log_of(lake, SUBSCRIPTION), SUBSCRIPTION), lake.new_output("subscription_history"))
+    with scratch_scope():
+        versions = history.versions(log_of(lake, SUBSCRIPTION), SUBSCRIPTION)
+        return store(versions, lake.new_output("subscription_history"))
 
 
 def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.sources.files import Folder, TemporaryFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local master may leave it unset."""
@@ -29,11 +32,13 @@ def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a table that is removed when the application ends.
+    """Compute a frame once, into a table that lasts as long as the enclosing :func:`scratch_scope` or the application.
 
     Besides cutting the lineage, this gives the planner the true size: a join
     broadcasts the table only if it is small, and may split it if it is skewed.
     """
+    if (scope := _SCOPE.get()) is not None:
+        return scope.enter_context(staged(frame))
     folder = TemporaryFolder(shared_folder(frame.sparkSession))
     folder.remove_at_exit()
     return store(frame, (folder / "rows").path)
@@ -49,6 +54,17 @@ def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that this thread stages in the block, or in the decorated function, on leaving it.
+
+    For jobs that write their result: a frame that is still to be computed must not outlive the scope.
+    """
+    with ExitStack() as tables:
+        tables.callback(_SCOPE.reset, _SCOPE.set(tables))
+        yield
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """Stands in for the shared folder under a local master, until the process ends."""

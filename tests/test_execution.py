@@ -7,10 +7,11 @@ import pytest
 
 from changeloom.jobs.checkpoints import Checkpoints
 from changeloom.operators.merge import reduce_batch
-from changeloom.plans import capacity, feeds, histories, monitoring, quality, schemas
+from changeloom.plans import capacity, feeds, histories, loads, monitoring, quality, schemas, upkeep
 from changeloom.plans.business import SUBSCRIPTION, open_lakehouse
 from changeloom.sources.files import Folder, Journal
-from changeloom.sources.scratch import shared_folder, staged
+from changeloom.sources.scratch import scratch_scope, shared_folder, stage, staged
+from tests.comparing import check_plan
 
 
 @pytest.fixture
@@ -63,6 +64,37 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_scope_removes_its_own_tables_alone_even_after_an_error(spark):
+    def staged_file():
+        return Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    with scratch_scope():
+        before = staged_file()
+        with pytest.raises(InterruptedError), scratch_scope():
+            inner = staged_file()
+            raise InterruptedError
+        after = staged_file()
+        assert before.exists() and after.exists() and not inner.exists()
+    assert staged_file().exists() and not before.exists() and not after.exists()
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        histories.change_history,
+        loads.apply_ignoring_stale_changes,
+        loads.repair_missed_records,
+        upkeep.maintain_joined_view,
+        upkeep.purge_deleted_rows,
+    ],
+)
+def test_a_job_that_writes_its_result_leaves_no_scratch_table(spark, messy, plan):
+    shared = Path(shared_folder(spark).path)
+    before = set(shared.glob("stage-*"))
+    check_plan(spark, plan, messy)
+    assert set(shared.glob("stage-*")) == before
+
+
 def test_a_journals_last_entry_is_found_without_listing_even_if_the_hint_lags(spark, tmp_path, monkeypatch):
     folder = Folder(spark, str(tmp_path))
     for number in range(5):
