@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,22 +109,24 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 def _small_cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """Cells of 2 to ``cell_size`` fingerprints that agree under a ``mask``, such that each close pair shares one.
 
-    A cell with f free bits holds at most 2 ** f distinct fingerprints, so the division ends after a few levels.
+    A cell with f free bits holds at most 2 ** f distinct fingerprints, so the division ends after a few levels. Cells
+    are counted and joined in salted parts, so no task meets all the members of a crowded one.
     """
+    part, whole_cell = ["mask", "cell", "salt"], Window.partitionBy("mask", "cell")
     crowded, masks, levels = prints.withColumn("mask", F.lit(0).cast("long")), {0}, []
     while masks:
         finer = {mask: _finer_masks(mask, max_distance) for mask in masks}
         choices = F.map_from_arrays(F.lit(list(finer)).cast("array<long>"), F.lit(list(finer.values())))
         members = crowded.select("fingerprint", F.explode(choices[F.col("mask")].cast("array<long>")).alias("mask"))
         # Two coarser masks can lead to the same finer one.
-        members = members.distinct().withColumn("cell", F.expr("fingerprint & mask"))
-        sizes = stage(members.groupBy("mask", "cell").count().where("count > 1"))
-        too_large = sizes.where(F.col("count") > cell_size)
-        levels.append(members.join(sizes.where(F.col("count") <= cell_size), ["mask", "cell"], "left_semi"))
+        members = salted(members.distinct().withColumn("cell", F.expr("fingerprint & mask")), "fingerprint")
+        sizes = members.groupBy(part).count().select(*part, F.sum("count").over(whole_cell).alias("size"))
+        sizes = stage(sizes.where("size > 1"))
+        too_large = sizes.where(F.col("size") > cell_size)
+        levels.append(members.join(sizes.where(F.col("size") <= cell_size), part, "left_semi"))
         if masks := {row["mask"] for row in too_large.select("mask").distinct().collect()}:
-            crowded = stage(members.join(too_large, ["mask", "cell"], "left_semi"))
-    # Written out so that the joins above feed no aggregation, which leaves Spark free to split a crowded cell.
-    return stage(reduce(DataFrame.unionByName, levels))
+            crowded = stage(members.join(too_large, part, "left_semi"))
+    return reduce(DataFrame.unionByName, levels).drop("salt")
 
 
 def _finer_masks(mask: int, max_distance: int) -> list[int]:
