@@ -13,12 +13,9 @@ from changeloom.llm.quality import filter_quality
 from changeloom.llm.queries import quality_model, read_table
 from changeloom.llm.secret_scan import redact_secrets
 from changeloom.llm.simhash import drop_near_duplicates
-from changeloom.llm.substring_dedup import Repeats, remove_repeats
+from changeloom.llm.substring_dedup import remove_repeats
 from changeloom.sources.scratch import stage
 
-# Headings and licence notices are shared by otherwise original documents, which should pass unchanged.
-REPEATS = Repeats(min_words=20)
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -31,8 +28,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long lines and the passages that occurred before."""
-    return _remeasured(remove_repeats(docs, REPEATS))
+    """Cut out the lines and the passages that occurred before."""
+    return _remeasured(remove_repeats(docs))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

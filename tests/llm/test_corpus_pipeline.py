@@ -34,6 +34,14 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     assert packed == clean | {71: f"{head}  {tail}", 72: f"{prose(102, 300)} <SECRET>"}
 
 
+def test_repeated_lines_of_under_twenty_words_are_cut_and_no_document_is_dropped(spark, tmp_path):
+    shared = "".join(f"{prose(words, words)}\n" for words in (5, 9, 19))
+    texts = [shared + prose(0, 30), shared + prose(1, 30), shared]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    rows = corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert rows == [(n, text, len(text)) for n, text in enumerate([texts[0], prose(1, 30), ""])]
+
+
 def test_each_stage_keeps_the_columns_of_odd_rows(spark, tmp_path):
     folder = write_tables(spark, tmp_path, odd_documents(spark), [(None, None)])
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
