@@ -9,7 +9,7 @@ only runs that match another in part are taken apart into passages for a second
 if every passage had been grouped.
 
 Each batch settles its own repeats and sends on one delegate per digest, so a unit that is in every document puts
-only one row per batch into its group.
+only one row per batch into its group. A short unit has a few delegates, just enough to tell whether it is common.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,9 +30,9 @@ from changeloom.llm.text_units import HashedTexts, Units
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _SLICE_BYTES = 4 * 2**20
 
-# A delegate whose batch has only equal units under its digest, a delegate whose batch has others too, a unit that
-# shares its digest with a different one, and a unit that equals an earlier one.
-_UNIFORM, _MIXED, _PARTIAL, _REPEATED = range(4)
+# A delegate whose batch has only equal units under its digest, a delegate whose batch has others too, a delegate of
+# a short unit, a unit that shares its digest with a different one, and a unit that equals an earlier one.
+_UNIFORM, _MIXED, _SHORT, _PARTIAL, _REPEATED = range(5)
 
 _OCCURRENCES = "key long, rank long, start int, end int, digest long, check int, state byte"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -41,14 +41,18 @@ _CUT = "text string, removed array<struct<start int, end int>>, removed_passages
 
 @dataclass(frozen=True)
 class Repeats:
-    """What is removed: a ``unit`` (line or paragraph) of at least ``min_words``, and any ``passage_words`` in a row.
+    """What is removed: a ``unit`` (line or paragraph) that is not blank, and any ``passage_words`` in a row.
 
-    Shorter lines coincide by chance and stay.
+    A repeated unit stays, as a match by chance, only if it is both short and rare: it has fewer than ``min_words``,
+    these hold fewer than ``min_bytes`` of normalised UTF-8, and the corpus has it fewer than ``min_count`` times.
+    Bytes give due weight to scripts that write dense characters without spaces. With ``min_words=1`` no repeat stays.
     """
 
     unit: str = "line"
     min_words: int = 5
     passage_words: int = 50
+    min_bytes: int = 20
+    min_count: int = 3
 
     def __post_init__(self):
         if self.unit not in _LINE_BREAKS or self.passage_words < 2:
@@ -85,18 +89,18 @@ def _cut_repeats(docs: DataFrame, repeats: Repeats, rank_by: str) -> DataFrame:
         F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
         whole_row(docs).withField("text", F.lit("")).alias("row"),
     )
-    units = _settled(rows.drop("row"), partial(_lines_and_runs, repeats=repeats))
+    units = _settled(rows.drop("row"), _lines_and_runs, repeats)
     # Both joins read the same columns of the rows, so Spark shuffles the texts only once.
     doubtful = _with_spans(rows, units, _PARTIAL).where(F.size("spans") > 0)
-    passages = _settled(doubtful, partial(_passages, repeats=repeats))
+    passages = _settled(doubtful, _passages, repeats)
     result = T.StructType([rows.schema["row"], *T.StructType.fromDDL(_CUT)])
     return _with_spans(rows, units.union(passages), _REPEATED).mapInArrow(partial(_cut_out, repeats=repeats), result)
 
 
-def _settled(rows: DataFrame, cut: Callable) -> DataFrame:
+def _settled(rows: DataFrame, cut: Callable, repeats: Repeats) -> DataFrame:
     """The partial and repeated units that ``cut`` yields, its delegates settled as in :func:`_settle_batch`."""
     # In a fixed order, a retried task forms the same batches and so chooses the same delegates.
-    occurrences = rows.sortWithinPartitions("key", "rank").mapInArrow(cut, _OCCURRENCES)
+    occurrences = rows.sortWithinPartitions("key", "rank").mapInArrow(partial(cut, repeats=repeats), _OCCURRENCES)
     group = Window.partitionBy("digest").orderBy("rank", "key", "start")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -104,8 +108,11 @@ def _settled(rows: DataFrame, cut: Callable) -> DataFrame:
         return F.col(name) == F.first(name).over(whole)
 
     mixed = F.max(F.col("state") == _MIXED).over(whole) | (F.min("check").over(whole) < F.max("check").over(whole))
+    # Copies of a row in different batches send the same place, which counts once.
+    occurrences = occurrences.withColumn("place", F.dense_rank().over(group))
     state = (
         F.when(F.col("state") >= _PARTIAL, F.col("state"))
+        .when((F.col("state") == _SHORT) & (F.max("place").over(whole) < repeats.min_count), None)
         .when(as_first("key") & as_first("start"), F.when(mixed, _PARTIAL))
         .when(as_first("check"), _REPEATED)
         .otherwise(_PARTIAL)
@@ -136,9 +143,10 @@ def _lines_and_runs(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iter
         found = []
         for part in slices([batch], "text", _SLICE_BYTES):
             texts = HashedTexts(part["text"].fill_null(""))
-            found.append(_occurrences(part, texts.blocks(_LINE_BREAKS[repeats.unit], repeats.min_words)))
+            blocks = texts.blocks(_LINE_BREAKS[repeats.unit], repeats.min_words, repeats.min_bytes)
+            found.append(_occurrences(part, blocks))
             found.append(_occurrences(part, texts.runs(repeats.passage_words)))
-        yield from _settle_batch(found)
+        yield from _settle_batch(found, repeats.min_count)
 
 
 def _passages(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
@@ -152,28 +160,33 @@ def _passages(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[p
             rows, origins, _ = np.array(spans, np.int32)[units.row].T
             units = units._replace(row=rows, start=units.start + origins, end=units.end + origins)
             found.append(_occurrences(part, units))
-        yield from _settle_batch(found)
+        yield from _settle_batch(found, repeats.min_count)
 
 
 def _occurrences(rows: pa.RecordBatch, units: Units) -> tuple[np.ndarray, ...]:
     return rows["key"].to_numpy()[units.row], rows["rank"].to_numpy()[units.row], *units[1:]
 
 
-def _settle_batch(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """Under each digest the earliest unit is the delegate. Any other is repeated if it equals that, else partial."""
+def _settle_batch(found: list[tuple[np.ndarray, ...]], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Under each digest the earliest unit is the delegate. Any other is repeated if it equals that, else partial.
+
+    Of a short unit the earliest ``min_count`` are delegates. If there are more, it is known to be common.
+    """
     if not any(len(part[0]) for part in found):
         return
-    key, rank, start, end, digest, check = columns = [np.concatenate(column) for column in zip(*found)]
+    key, rank, start, end, digest, check, short = columns = [np.concatenate(column) for column in zip(*found)]
     order = np.lexsort((start, key, rank, digest))
     # The same place twice comes from a repeated row.
     order = order[_changes(digest[order]) | _changes(key[order]) | _changes(start[order])]
-    key, rank, start, end, digest, check = (column[order] for column in columns)
-    is_delegate = _changes(digest)
-    differs = check != check[is_delegate][np.cumsum(is_delegate) - 1]
+    key, rank, start, end, digest, check, short = (column[order] for column in columns)
+    is_earliest = _changes(digest)
+    earliest = np.flatnonzero(is_earliest)[np.cumsum(is_earliest) - 1]
+    differs = check != check[earliest]
     state = np.where(differs, _PARTIAL, _REPEATED).astype(np.int8)
-    state[is_delegate] = np.where(np.logical_or.reduceat(differs, np.flatnonzero(is_delegate)), _MIXED, _UNIFORM)
+    state[is_earliest] = np.where(np.logical_or.reduceat(differs, np.flatnonzero(is_earliest)), _MIXED, _UNIFORM)
+    state[short & (np.arange(len(state)) - earliest < min_count)] = _SHORT
     # Settled units need meet no others, so they are dealt out by document instead.
-    digest = np.where(is_delegate, digest, key)
+    digest = np.where(state < _PARTIAL, digest, key)
     yield pa.record_batch(
         {"key": key, "rank": rank, "start": start, "end": end, "digest": digest, "check": check, "state": state}
     )

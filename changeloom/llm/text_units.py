@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from changeloom.llm.batches import distinct_words, raw
+from changeloom.llm.batches import distinct_words, offsets_of, raw
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _BASE = 0x9E3779B97F4A7C15
@@ -15,13 +15,14 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 
 class Units(NamedTuple):
-    """Stretches of text, in code points. Equal ones have equal ``digest`` and ``check``."""
+    """Stretches of text, in code points. Equal ones have equal ``digest``, ``check`` and ``short``."""
 
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     digest: np.ndarray
     check: np.ndarray
+    short: np.ndarray
 
 
 class HashedTexts:
@@ -35,23 +36,29 @@ class HashedTexts:
         self._starts, self._ends = np.flatnonzero(border[:-1] & in_word), np.flatnonzero(border[1:] & in_word) + 1
         words = distinct_words(self._data, self._starts, self._offsets)
         spellings = words.distinct.cast(pa.string()).to_numpy(zero_copy_only=False)
-        normal = (unicodedata.normalize("NFKC", word).casefold().rstrip().encode() for word in spellings)
+        normal = [unicodedata.normalize("NFKC", word).casefold().rstrip().encode() for word in spellings]
         self._words = np.fromiter(map(xxhash.xxh64_intdigest, normal), np.uint64, len(spellings))[words.index]
+        self._bytes_before = offsets_of(np.fromiter(map(len, normal), np.int32, len(spellings))[words.index])
         self._rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
         self._continuations = np.flatnonzero(self._data & 0xC0 == 0x80)
 
-    def blocks(self, line_breaks: int, min_words: int) -> Units:
-        """The lines or paragraphs, parted by ``line_breaks`` breaks, each with its last break."""
+    def blocks(self, line_breaks: int, min_words: int, min_bytes: int) -> Units:
+        """The lines or paragraphs that are not blank, parted by ``line_breaks`` breaks, each with its last break.
+
+        One is ``short`` if its normalised words are fewer than ``min_words`` and hold fewer than ``min_bytes``.
+        """
         breaks = np.concatenate([[-1], np.flatnonzero(self._data == ord("\n")), [len(self._data)]])
         line = np.searchsorted(breaks, self._starts)
         first = np.flatnonzero((np.diff(line, prepend=0) >= line_breaks) | (np.diff(self._rows, prepend=-1) > 0))
         past = np.append(first, len(line))[1:]
-        first, past = first[past - first >= min_words], past[past - first >= min_words]
+        sizes = self._bytes_before[past] - self._bytes_before[first]
+        first, past, sizes = first[sizes > 0], past[sizes > 0], sizes[sizes > 0]
         digests = b"".join(xxhash.xxh3_128_digest(self._words[a:b]) for a, b in zip(first.tolist(), past.tolist()))
         halves, rows = np.frombuffer(digests, np.uint64), self._rows[first]
         starts = np.maximum(breaks[line[first] - 1] + 1, self._offsets[rows])
         ends = np.minimum(breaks[line[past - 1]] + 1, self._offsets[rows + 1])
-        return self._units(rows, starts, ends, halves[::2], halves[1::2])
+        short = (past - first < min_words) & (sizes < min_bytes)
+        return self._units(rows, starts, ends, halves[::2], halves[1::2])._replace(short=short)
 
     def passages(self, length: int) -> Units:
         """Every sequence of ``length`` words."""
@@ -89,7 +96,8 @@ class HashedTexts:
     def _units(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest: np.ndarray, check: np.ndarray):
         origins = self._code_points(self._offsets)[rows]
         start, end = ((self._code_points(places) - origins).astype(np.int32) for places in (starts, ends))
-        return Units(rows, start, end, digest.astype(np.int64), (check >> np.uint64(32)).astype(np.int32))
+        check = (check >> np.uint64(32)).astype(np.int32)
+        return Units(rows, start, end, digest.astype(np.int64), check, np.zeros(len(rows), bool))
 
     def _code_points(self, places: np.ndarray) -> np.ndarray:
         return places - np.searchsorted(self._continuations, places)

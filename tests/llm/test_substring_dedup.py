@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from collections import Counter
 
 import pytest
 
@@ -17,9 +18,16 @@ def brute_force(texts: dict, repeats: Repeats = Repeats()) -> dict:
     def normal(text):
         return tuple(unicodedata.normalize("NFKC", word).casefold() for word in re.findall(r"\S+", text, re.ASCII))
 
+    counts = Counter(normal(line) for text in texts.values() for line in text.split("\n"))
+
+    def may_go(line):
+        size = len("".join(line).strip().encode())
+        short = len(line) < repeats.min_words and size < repeats.min_bytes
+        return size > 0 and not (short and counts[line] < repeats.min_count)
+
     for doc_id, text in sorted(texts.items()):
         lines = [(normal(line[0]), *line.span(), seen_lines) for line in re.finditer(r"[^\n]*\n?", text)]
-        units = [line for line in lines if len(line[0]) >= repeats.min_words]
+        units = [line for line in lines if may_go(line[0])]
         places, words, size = list(re.finditer(r"\S+", text, re.ASCII)), normal(text), repeats.passage_words
         for at in range(len(words) - size + 1):
             units.append((words[at : at + size], places[at].start(), places[at + size - 1].end(), seen_passages))
@@ -64,6 +72,30 @@ def test_a_passage_inside_a_line_goes_from_fifty_words_on(spark):
     assert [(row.removed_chars, row.removed_passages) for row in rows] == [(0, 0), (len(passage), 1), (0, 0)]
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "2", "10000"])
+def test_a_short_line_goes_if_it_is_common_in_the_whole_corpus(spark, set_conf, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # The notice and the menu line are made up for the test.
+    own = [f"{prose(n, 8)}\n\n\u00a0\n" + "Yes.\n" * (n < 2) for n in range(6)]
+    texts = [text + "Home\n" * (n % 2 == 0) + "All rights reserved." for n, text in enumerate(own)]
+    kept = remove_repeats(documents(spark, texts).coalesce(1))
+    assert dict(kept.collect()) == dict(enumerate([texts[0], *own[1:]]))
+
+
+def test_a_long_line_without_spaces_goes_the_second_time(spark):
+    # The sentence is made up for the test.
+    line = "这句话是为测试而编写的。\n"
+    kept = remove_repeats(documents(spark, [f"{line}是。", f"{line}是。"]))
+    assert dict(kept.collect()) == {0: f"{line}是。", 1: "是。"}
+
+
+def test_copies_of_a_row_do_not_make_a_short_line_common(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    docs = documents(spark, [(0, "Yes.")] * 4 + [(1, "Yes.")])
+    assert bag(remove_repeats(docs)) == bag(docs)
+    assert bag(remove_repeats(docs, Repeats(min_words=1))) == {(0, "Yes."): 4, (1, ""): 1}
+
+
 def test_of_one_word_repeated_without_end_one_stays(spark):
     assert remove_repeats(documents(spark, ["ab " * 300_000])).first().text == "ab  "
 
