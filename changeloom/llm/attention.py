@@ -1,7 +1,8 @@
 """A one-layer causal self-attention network in numpy.
 
 With a single head, the key projection folds into the query's and the output projection into the value's, so one
-matrix stands for each pair. The network reads symbols and predicts the class of the next one.
+matrix stands for each pair. The network reads symbols and predicts the next one, by a hierarchical softmax over all of
+them: first its class, then the symbol within the class, both from the same hidden state.
 """
 
 from dataclasses import dataclass
@@ -9,29 +10,35 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from changeloom.llm.adam import Adam, Weights, sum_by_row
+from changeloom.llm.adam import Adam, Weights
 from changeloom.llm.batches import enumerate_rows, offsets_of
+from changeloom.llm.lookup import Lookup, RowAdagrad, RowGradient
+from changeloom.llm.symbol_tree import SymbolTree
 
 # The symbol before a text's start and after its end. It is never predicted.
 PADDING = 0
 
 _BATCH_WINDOWS = 384
-_SCORING_WINDOWS = 2000
-_LOGIT_LIMIT = 30
+_LEAST_ODDS = 1e-30
+
+# The weights with a row per symbol. Adagrad's steps shrink as a row is used, so they start larger than Adam's.
+_TABLES = ("embedding", "forks", "fork_bias")
+_TABLE_RATE_FACTOR = 30
 
 
 @dataclass(frozen=True)
 class AttentionShape:
     """The network's size. Each window predicts its last ``stride`` tokens; the rest overlaps the window before.
 
-    The defaults are small, as every token of a corpus is both learned from and scored: about a microsecond in all.
+    ``symbols`` is the size of the vocabulary, padding included, and ``classes`` that of the softmax's first level.
+    The other defaults are small, as every token of a corpus is both learned from and scored.
     """
 
     width: int = 8
     window: int = 16
     stride: int = 12
     classes: int = 16
-    symbols: int = 1024
+    symbols: int = 2**16
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window or not 0 < self.classes < self.symbols:
@@ -43,11 +50,13 @@ def initial_weights(shape: AttentionShape, class_shares: np.ndarray) -> Weights:
     random = np.random.default_rng(0)
     weights = {
         "embedding": random.normal(0, 0.3, (shape.symbols, shape.width)),
-        "position": random.normal(0, 0.3, (shape.window, shape.width, 1)),
+        "position": random.normal(0, 0.3, (shape.window, shape.width)),
         "query": random.normal(0, 0.1, (shape.width, shape.width)),
         "value": random.normal(0, 0.1, (shape.width, shape.width)),
         "output": random.normal(0, 0.1, (shape.classes, shape.width)),
         "bias": np.log(class_shares)[:, None],
+        "forks": random.normal(0, 0.03, (shape.symbols, shape.width)),
+        "fork_bias": np.zeros((shape.symbols, 1)),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -69,97 +78,116 @@ def cut_windows(symbols: np.ndarray, offsets: np.ndarray, shape: AttentionShape)
 
 
 class AttentionNetwork:
-    """Weights, and the class of each symbol.
+    """Weights, the class of each symbol, and the symbols' positive ``counts`` if some are commoner than others.
 
-    Activations are laid out as (position, feature, window), so that every step works on long contiguous vectors
-    however small the network is.
+    Inputs and hidden states have a row per token, as lookups give and take them. Attention, context and odds
+    have a column per token, so that a softmax works on long contiguous vectors however small the network is.
     """
 
-    def __init__(self, shape: AttentionShape, weights: Weights, symbol_class: np.ndarray):
+    def __init__(
+        self, shape: AttentionShape, weights: Weights, symbol_class: np.ndarray, counts: np.ndarray | None = None
+    ):
         self.shape, self.weights, self._symbol_class = shape, weights, symbol_class
-        # The causal mask: the positions that each query may attend to. Masked scores are never computed.
-        self._mask = [slice(last + 1) for last in range(shape.window - shape.stride, shape.window)]
+        self._tree = SymbolTree(symbol_class, np.ones(len(symbol_class)) if counts is None else counts)
+        # The causal mask of a whole batch: no query attends to a later position.
+        later = np.arange(shape.window)[:, None] > np.arange(shape.window - shape.stride, shape.window)
+        self._mask = np.tile(np.where(later, np.float32(-np.inf), 0), _BATCH_WINDOWS)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural log probability of each window's targets' classes, and zero for padding."""
+        """The natural log probability of each window's targets, and zero for padding."""
         result = np.empty((len(windows), self.shape.stride), self.weights["bias"].dtype)
-        for start in range(0, len(windows), _SCORING_WINDOWS):
-            batch = windows[start : start + _SCORING_WINDOWS].T.astype(np.intp, order="C")
-            odds = self._forward(batch)[-1]
-            places, real = self._targets(batch)
-            result[start : start + _SCORING_WINDOWS] = (np.log(odds.take(places) / odds.sum(axis=1)) * real).T
+        for start in range(0, len(windows), _BATCH_WINDOWS):
+            batch = windows[start : start + _BATCH_WINDOWS].astype(np.intp)
+            *_, hidden, odds = self._forward(batch)
+            targets, places, real = self._targets(batch)
+            logs = np.log(odds.take(places).clip(_LEAST_ODDS) / odds.sum(axis=0)) * real
+            logs += self._tree.log_probabilities(self.weights, hidden, targets)
+            result[start : start + _BATCH_WINDOWS] = logs.reshape(len(batch), -1)
         return result
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
         """Pass over the windows once, in seeded random order, at a falling rate."""
-        optimiser = Adam(self.weights)
+        optimiser = Adam({name: value for name, value in self.weights.items() if name not in _TABLES})
+        tables = {name: RowAdagrad(self.weights[name]) for name in _TABLES}
         order = np.random.default_rng(0).permutation(len(windows))
         for start in range(0, len(order), _BATCH_WINDOWS):
-            batch = windows.take(order[start : start + _BATCH_WINDOWS], axis=0)
-            optimiser.step(self.gradients(batch), rate * (1 - start / len(order)))
+            gradients = self.gradients(windows.take(order[start : start + _BATCH_WINDOWS], axis=0))
+            falling = rate * (1 - start / len(order))
+            optimiser.step(gradients, falling)
+            for name, table in tables.items():
+                table.step(gradients[name], falling * _TABLE_RATE_FACTOR)
 
-    def gradients(self, windows: np.ndarray) -> Weights:
+    def gradients(self, windows: np.ndarray) -> dict[str, np.ndarray | RowGradient]:
         """The gradient of the targets' mean negative log probability."""
-        weights, stride, batch = self.weights, self.shape.stride, windows.T.astype(np.intp, order="C")
-        inputs, queries, attention, scales, context, hidden, odds = self._forward(batch)
-        places, real = self._targets(batch)
-        share = real * odds.dtype.type(1 / np.count_nonzero(real))
-        d_logits = np.multiply(odds, (share / odds.sum(axis=1))[:, None], out=odds)
-        d_logits.ravel()[places] -= share
-        d_hidden = weights["output"].T @ d_logits
+        weights, batch = self.weights, windows.astype(np.intp)
+        inputs, recent, queries, attention, context, hidden, odds = self._forward(batch)
+        targets, places, real = self._targets(batch)
+        share = odds.dtype.type(1 / np.count_nonzero(real))
+        d_logits = np.multiply(odds, real * share / odds.sum(axis=0), out=odds)
+        d_logits.ravel()[places] -= real * share
+        d_tree, d_hidden = self._tree.gradients(weights, hidden, targets, share)
+        d_hidden += d_logits.T @ weights["output"]
         d_hidden *= hidden > 0
-        d_context = weights["value"].T @ d_hidden
-        d_context *= scales
-        d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
-        expected = np.einsum("qdw,qdw->qw", d_context, context)
-        for query, seen in enumerate(self._mask):
-            d_own = np.einsum("dw,kdw->kw", d_context[query], inputs[seen], out=d_scores[query, seen])
-            d_own -= expected[query]
-            d_own *= attention[query, seen]
-            np.einsum("kw,kdw->dw", d_own, inputs[seen], out=d_queries[query])
-        for key, d_input in enumerate(d_inputs):
-            seeing = slice(max(key + stride - len(inputs), 0), None)
-            np.einsum("qw,qdw->dw", attention[seeing, key], d_context[seeing], out=d_input)
-            d_input += np.einsum("qw,qdw->dw", d_scores[seeing, key], queries[seeing])
-        d_inputs[-stride:] += d_hidden
-        d_inputs[-stride:] += weights["query"].T @ d_queries
+        d_context = d_hidden @ weights["value"]
+        d_columns = np.ascontiguousarray(d_context.T)
+        d_scores = _per_window(inputs, d_columns)
+        d_scores -= np.einsum("dt,dt->t", d_columns, context)
+        d_scores *= attention
+        d_queries = _per_window(inputs.mT, d_scores)
+        windowed = len(batch), self.shape.stride, self.shape.width
+        d_inputs = _by_window(attention, len(batch)) @ d_context.reshape(windowed)
+        d_inputs += _by_window(d_scores, len(batch)) @ queries.reshape(windowed)
+        d_inputs[:, -self.shape.stride :] += (d_queries.T @ weights["query"] + d_hidden).reshape(windowed)
+        lookup = Lookup(batch[:, :-1].ravel(), len(weights["embedding"]))
         return {
-            "embedding": sum_by_row(batch[:-1], d_inputs, weights["embedding"]),
-            "position": d_inputs.sum(axis=2, keepdims=True),
-            "query": (d_queries @ inputs[-stride:].mT).sum(axis=0),
-            "value": (d_hidden @ context.mT).sum(axis=0),
-            "output": (d_logits @ hidden.mT).sum(axis=0),
-            "bias": d_logits.sum(axis=0).sum(axis=1, keepdims=True),
+            "embedding": lookup.gradient(d_inputs.reshape(-1, self.shape.width)),
+            "position": d_inputs.sum(axis=0),
+            "query": d_queries @ recent,
+            "value": (context @ d_hidden).T,
+            "output": d_logits @ hidden,
+            "bias": d_logits.sum(axis=1, keepdims=True),
+            **d_tree,
         }
 
     def _forward(self, batch: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every layer's output. The attention still lacks its scales, and the last are the odds of each class."""
-        weights, stride = self.weights, self.shape.stride
-        inputs = np.ascontiguousarray(weights["embedding"].take(batch[:-1], axis=0).mT)
+        """Every layer's output. The last are the odds of each class."""
+        weights = self.weights
+        inputs = weights["embedding"].take(batch[:, :-1], axis=0)
         inputs += weights["position"]
-        queries = weights["query"] @ inputs[-stride:]
-        attention, context = np.empty((stride, *batch[:-1].shape), inputs.dtype), np.empty_like(queries)
-        totals = np.empty_like(queries[:, :1])
-        for query, seen in enumerate(self._mask):
-            own = _exponentiate(np.einsum("dw,kdw->kw", queries[query], inputs[seen], out=attention[query, seen]))
-            np.add.reduce(own, out=totals[query, 0])
-            np.einsum("kw,kdw->dw", own, inputs[seen], out=context[query])
-        scales = 1 / totals
-        context *= scales
-        hidden = weights["value"] @ context
-        hidden += inputs[-stride:]
-        np.maximum(hidden, 0, out=hidden)
-        logits = weights["output"] @ hidden
+        recent = inputs[:, -self.shape.stride :].reshape(-1, self.shape.width)
+        queries = recent @ weights["query"].T.copy()
+        scores = _per_window(inputs, np.ascontiguousarray(queries.T))
+        for start in range(0, len(recent), self._mask.shape[1]):
+            scores[:, start : start + self._mask.shape[1]] += self._mask[:, : len(recent) - start]
+        attention = _exponentiate(scores)
+        attention *= 1 / attention.sum(axis=0)
+        context = _per_window(inputs.mT, attention)
+        hidden = context.T @ weights["value"].T.copy()
+        hidden += recent
+        hidden.clip(0, np.inf, out=hidden)
+        logits = weights["output"] @ np.ascontiguousarray(hidden.T)
         logits += weights["bias"]
-        return inputs, queries, attention, scales, context, hidden, _exponentiate(logits)
+        return inputs, recent, queries, attention, context, hidden, _exponentiate(logits)
+
+    def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The targets, where each one's class lies in the flattened odds, and whether it is more than padding."""
+        targets = batch[:, -self.shape.stride :].ravel()
+        return targets, self._symbol_class.take(targets) * len(targets) + np.arange(len(targets)), targets != PADDING
+
+
+def _by_window(columns: np.ndarray, windows: int) -> np.ndarray:
+    """A view of the tokens' columns as one matrix per window."""
+    return columns.reshape(len(columns), windows, -1).swapaxes(0, 1)
+
 
-    def _targets(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each target's class lies in the flattened odds, and whether the target is more than padding."""
-        targets, windows = batch[-self.shape.stride :], batch.shape[1]
-        rows = self._symbol_class.take(targets) + np.arange(len(targets))[:, None] * self.shape.classes
-        return rows * windows + np.arange(windows), targets != PADDING
+def _per_window(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each token's column multiplied by the matrix of its window."""
+    result = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+    np.matmul(matrices, _by_window(columns, len(matrices)), out=_by_window(result, len(matrices)))
+    return result
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """In place. Limiting the logits rules out overflow for less than subtracting each maximum."""
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    """In place, relative to each column's greatest. Clipping instead would falsify the gradient of large logits."""
+    logits -= logits.max(axis=0)
+    return np.exp(logits, out=logits)

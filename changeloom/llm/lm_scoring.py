@@ -1,7 +1,8 @@
 """Scoring texts with a causal self-attention language model, beside a word-unigram baseline.
 
-The model reads a text as the subword ids of its lower-cased words, followed by an end token. Its output is factored:
-the network predicts the next subword's class, and corpus counts give the subword's share of that class.
+The model reads a text as the subword ids of its lower-cased words, followed by an end token. Every subword has its own
+embedding, and the network predicts the next subword among all of them. Corpus counts only lay out its hierarchical
+softmax and give the odds that training starts from.
 
 Everything is learned from all training texts. Spark counts the words, and the network sees every training token
 once: the texts are dealt into shards of bounded size, each task trains a copy on one shard, and the copies are
@@ -11,7 +12,7 @@ Only the commonest words are broadcast, up to a fixed number. The counts of all
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, log, log10
 
 import numpy as np
@@ -34,6 +35,9 @@ _PHASE_ENDS = (1 / 64, 1 / 8, 1)
 _RATE = 0.03
 _SLICE_BYTES = 4 * 2**20
 
+# Weights travel in rows of this many columns while Spark averages them.
+_MOVES = [f"move_{column}" for column in range(16)]
+
 # Words carry their leading space. No word holds a line break, so one can stand for a text's end.
 _END_WORD = b" \n"
 _NORMAL_BYTES = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
@@ -47,7 +51,10 @@ _ENCODED = (
 
 @dataclass(frozen=True)
 class ScoringOptions:
-    """The network's ``shape``, the words in a training shard, and the most words that may be broadcast."""
+    """The network's ``shape``, the words in a training shard, and the most words that may be broadcast.
+
+    The shape's ``symbols`` always follow from the tokenizer.
+    """
 
     shape: AttentionShape = AttentionShape()
     shard_words: int = 2_000_000
@@ -57,28 +64,30 @@ class ScoringOptions:
 
 @dataclass(frozen=True)
 class Subwords:
-    """For each subword id, the symbol that the network reads and the log of its share of its class."""
+    """Each subword id's own symbol, each symbol's class and smoothed count, and each class's share of all counts."""
 
     symbol: np.ndarray
-    log_share: np.ndarray
     symbol_class: np.ndarray
+    symbol_count: np.ndarray
     class_share: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, order: np.ndarray, shape: AttentionShape) -> "Subwords":
-        """Cut the subwords, taken in ``order``, into classes of about equal weight.
+        """Number the subwords in ``order``, after the padding, and cut them into classes of about equal weight.
 
-        The commonest subwords get a symbol each, and the others one per class.
+        The classes only arrange the softmax: however many there are, the network reads and predicts every subword.
         """
-        weights = counts + 0.01
-        classes = np.empty(len(counts), np.intp)
-        classes[order] = (np.cumsum(weights[order]) - weights[order] / 2) / weights.sum() * shape.classes
-        class_weights = np.bincount(classes, weights, shape.classes)
-        common = np.argsort(-weights, kind="stable")[: shape.symbols - shape.classes - 1]
-        symbol = (1 + classes).astype(np.min_scalar_type(shape.symbols))
-        symbol[common] = 1 + shape.classes + np.arange(len(common))
-        symbol_class = np.concatenate([[0], np.arange(shape.classes), classes[common]])
-        return cls(symbol, np.log(weights / class_weights[classes]), symbol_class, class_weights / weights.sum() + 1e-9)
+        weights = counts[order] + 0.01
+        classes = ((np.cumsum(weights) - weights / 2) / weights.sum() * shape.classes).astype(np.intp)
+        classes = classes.clip(max=shape.classes - 1)
+        symbol = np.empty(len(counts), np.min_scalar_type(len(counts)))
+        symbol[order] = 1 + np.arange(len(counts))
+        class_share = np.bincount(classes, weights, shape.classes) / weights.sum() + 1e-9
+        return cls(symbol, np.append(0, classes), np.append(0, weights), class_share)
+
+    def network(self, shape: AttentionShape, weights: Weights) -> AttentionNetwork:
+        """The network over these subwords."""
+        return AttentionNetwork(shape, weights, self.symbol_class, self.symbol_count)
 
 
 def score_documents(docs: DataFrame, train_on: Column, options: ScoringOptions = ScoringOptions()) -> DataFrame:
@@ -95,6 +104,8 @@ def score_documents(docs: DataFrame, train_on: Column, options: ScoringOptions =
     ordinary, _ = read_vocabulary(options.tokenizer_path or tokenizer_file("byte_bpe_50k.json"))
     if max(ordinary.values()) >= min(len(ordinary), 2**16 - 1):
         raise ValueError("the tokenizer's ordinary ids must be gapless and, with the end token, fit 16 bits")
+    # A symbol for each ordinary subword, the end and the padding.
+    options = replace(options, shape=replace(options.shape, symbols=len(ordinary) + 2))
     tokenizer = docs.sparkSession.sparkContext.broadcast(ordinary)
     rows = docs.select(
         doc_id(),
@@ -239,36 +250,48 @@ def _train(encoded: DataFrame, words: int, subwords: Subwords, options: ScoringO
 
     def learn(shard: pa.Table) -> pa.Table:
         ids, offsets = _ids(shard.sort_by("draw")["ids"].combine_chunks())
-        windows, _ = cut_windows(subwords.symbol.take(ids), offsets, shape)
+        windows, _ = cut_windows(subwords.symbol[ids], offsets, shape)
         own = {name: value.copy() for name, value in weights.items()}
-        AttentionNetwork(shape, own, subwords.symbol_class).learn(windows, _RATE)
-        flat = np.concatenate([value.ravel() for value in own.values()])
-        return pa.table({"place": np.arange(len(flat)), "value": flat, "seen": np.full(len(flat), len(windows))})
+        subwords.network(shape, own).learn(windows, _RATE)
+        return _moves(weights, own, len(windows))
 
     for start, end in zip((0, *_PHASE_ENDS), _PHASE_ENDS):
         shards = max(1, ceil(words * (end - start) / options.shard_words))
         texts = encoded.where((F.col("draw") >= start) & (F.col("draw") < end)).select("draw", "ids")
         dealt = texts.withColumn("shard", F.floor((F.col("draw") - start) / (end - start) * shards)).groupBy("shard")
-        copies = dealt.applyInArrow(learn, "place long, value float, seen long")
-        means = copies.groupBy("place").agg(F.expr("sum(double(value) * seen) / sum(seen)")).toArrow()
-        if len(means):
-            flat = means.sort_by("place")[1].to_numpy().astype(np.float32)
-            parts = np.split(flat, offsets_of([value.size for value in weights.values()])[1:-1])
-            weights = {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
+        schema = ", ".join(["place long, seen long", *(f"{name} float" for name in _MOVES)])
+        weights = _add_mean(weights, dealt.applyInArrow(learn, schema))
     return weights
 
 
+def _moves(before: Weights, after: Weights, seen: int) -> pa.Table:
+    """How a shard moved the weights. Untouched rows are left out, except the first, which counts all shards."""
+    flat = np.concatenate([(after[name] - value).ravel() for name, value in before.items()])
+    rows = np.pad(flat, (0, -len(flat) % len(_MOVES))).reshape(-1, len(_MOVES))
+    places = np.union1d(0, np.flatnonzero(rows.any(axis=1)))
+    return pa.table({"place": places, "seen": np.full(len(places), seen), **dict(zip(_MOVES, rows[places].T))})
+
+
+def _add_mean(weights: Weights, moves: DataFrame) -> Weights:
+    """The weights after the mean of the shards' :func:`_moves`."""
+    weighted = (F.sum(F.col(name).cast("double") * F.col("seen")) for name in _MOVES)
+    places, seen, *sums = (own.to_numpy() for own in moves.groupBy("place").agg(F.sum("seen"), *weighted).toArrow())
+    offsets = offsets_of([value.size for value in weights.values()])
+    means = np.zeros((ceil(offsets[-1] / len(_MOVES)), len(_MOVES)), np.float32)
+    means[places] = np.column_stack(sums) / seen.max(initial=1)
+    parts = np.split(means.ravel(), offsets[1:])
+    return {name: value + part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
+
+
 def _score(encoded: DataFrame, weights: Weights, subwords: Subwords, shape: AttentionShape) -> DataFrame:
     """Replace ``ids`` by their number and their log10 probability."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = AttentionNetwork(shape, weights, subwords.symbol_class)
+        network = subwords.network(shape, weights)
         for batch in slices(batches, "ids", _SLICE_BYTES):
             ids, offsets = _ids(batch["ids"])
-            windows, first_windows = cut_windows(subwords.symbol.take(ids), offsets, shape)
-            of_classes = network.log_probabilities(windows).ravel()
-            logs = np.add.reduceat(of_classes, first_windows[:-1] * shape.stride, dtype=np.float64)
-            logs += np.add.reduceat(subwords.log_share.take(ids), offsets[:-1])
+            windows, first_windows = cut_windows(subwords.symbol[ids], offsets, shape)
+            logs = np.add.reduceat(network.log_probabilities(windows).sum(axis=1, dtype=np.float64), first_windows[:-1])
             batch = batch.drop_columns("ids").append_column("score", pa.array(logs / log(10)))
             yield batch.append_column("n_subwords", pa.array(np.diff(offsets)))
 

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -59,11 +60,34 @@ def test_gradients_match_finite_differences(network):
     assert_gradients_match(lambda: -network.log_probabilities(windows).sum() / 30, network.weights, gradients)
 
 
-def test_the_next_subwords_probabilities_sum_to_one(network):
+def test_the_next_subwords_probabilities_sum_to_one():
     subwords = Subwords.from_counts(np.arange(40.0), np.arange(40), SHAPE)
     windows = np.array([[4, 5, 6, 7, 8, 9, symbol] for symbol in subwords.symbol])
-    logs = AttentionNetwork(SHAPE, network.weights, subwords.symbol_class).log_probabilities(windows)[:, -1]
-    assert np.exp(logs + subwords.log_share).sum() == pytest.approx(1)
+    shape = replace(SHAPE, symbols=41)
+    weights = {name: 3 * value.astype(float) for name, value in initial_weights(shape, np.ones(3) / 3).items()}
+    logs = subwords.network(shape, weights).log_probabilities(windows)[:, -1]
+    assert np.exp(logs).sum() == pytest.approx(1)
+
+
+def test_every_subword_of_a_large_vocabulary_has_its_own_symbol():
+    subwords = Subwords.from_counts(10_000 // np.arange(1.0, 50_001), np.arange(50_000), AttentionShape())
+    assert len(set(subwords.symbol.tolist()) - {PADDING}) == 50_000
+
+
+def test_gradients_hold_when_attention_is_very_sharp(network):
+    network.weights["query"] *= 60
+    windows, _ = cut_windows(np.random.default_rng(0).integers(1, 10, 30), np.array([0, 9, 30]), SHAPE)
+    gradients = network.gradients(windows)
+    assert_gradients_match(lambda: -network.log_probabilities(windows).sum() / 30, network.weights, gradients)
+
+
+def test_context_tells_apart_equally_common_subwords_of_one_class(spark):
+    natural, swapped = "red cat blue car ", "red car blue cat "
+    docs = documents(spark, [natural * 500] * 100 + [natural * 10, swapped * 10])
+    scored = score_documents(docs, F.col("doc_id") < 100, ScoringOptions(AttentionShape(classes=1)))
+    usual, unusual = scored.where("doc_id >= 100").orderBy("doc_id").collect()
+    assert usual.base_score == pytest.approx(unusual.base_score)
+    assert unusual.score < usual.base_score < 3 * usual.score
 
 
 def test_the_samples_baseline_equals_plain_counting(spark, sample_dir, sample_texts):
