@@ -25,12 +25,15 @@ _ON_TIMELINE = "operation IS NOT NULL AND source_ts_ms IS NOT NULL"
 _ROW = ("row_id", "table_name")
 
 
-def timeline(decoded: DataFrame, keys: Sequence[str], *carried: str) -> KeyedSequence:
-    """The timelines of decoded changes, with ``carried`` expressions beside each entry."""
+def timeline(decoded: DataFrame, keys: Sequence[str], *carried: str, parts: str = "1") -> KeyedSequence:
+    """The timelines of decoded changes, with ``carried`` expressions beside each entry.
+
+    ``parts`` is the number of rows that an entry will be subdivided into.
+    """
     entries = decoded.where(_ON_TIMELINE).selectExpr(
         *keys, "position", "landing_key", "operation", "source_time", *carried
     )
-    scanned = KeyedSequence.of(entries, keys).scan(next_position=following(SOURCE_POSITION))
+    scanned = KeyedSequence.of(entries, keys, parts=parts).scan(next_position=following(SOURCE_POSITION))
     return scanned.where(f"next_position IS DISTINCT FROM {SOURCE_POSITION}")
 
 
@@ -101,7 +104,8 @@ def net_changes(
 
 def field_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Every time a non-key field was sent with another text than the time before."""
-    upserts = timeline(changes(records, spec), spec.key_aliases, "payload").where(IS_UPSERT)
+    field_count = f"size({members('payload')})"
+    upserts = timeline(changes(records, spec), spec.key_aliases, "payload", parts=field_count).where(IS_UPSERT)
     fields = explode_fields(upserts.rows, *upserts.partition, "position", "landing_key", "source_time")
     sent = fields.where(~fields.column_name.isin(*spec.keys)).where(f"NOT {holds_placeholder('value')}")
     texts = sent.selectExpr("* EXCEPT (value)", "CAST(value AS STRING) AS text")

@@ -5,6 +5,10 @@ finds the keys too large for that and cuts them into segments of similar size.
 Windows run per segment; then each segment receives a one-row digest of the
 segments before or after it. The result is exact wherever the cuts fall, and
 without a hot key it is a plain window.
+
+Spark sizes a shuffle's tasks by compressed bytes and makes no more than
+``spark.sql.shuffle.partitions``, so each sort would grow with the table. Here
+the number of tasks follows from the size that the rows have in memory.
 """
 
 from __future__ import annotations
@@ -12,13 +16,25 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changeloom.functions.sql import quoted
 from changeloom.operators.grouping import summarize
 from changeloom.sources.scratch import stage
 
+# About how many bytes of uncompressed rows one task sorts.
+SORT_BYTES_SETTING = "spark.changeloom.sortBytes"
+
+_DEFAULT_SORT_BYTES = 64 * 2**20
+# What a sort needs for a row beside its values: length, null bits, pointer and prefix.
+_ROW_OVERHEAD = 40
+# Measuring a document costs about as much as parsing it, and the number of tasks needs only an estimate.
+_MEASURE_EVERY = 8
+_SEGMENTS_PER_TASK = 2
 _SEGMENTS_PER_PARTITION = 32
 _MAX_SEGMENTS = 8192
 _SAMPLES_PER_SEGMENT = 32
@@ -108,21 +124,31 @@ class KeyedSequence:
     keys: tuple[str, ...]
     order: str
     segmented: bool = False
+    subkeys: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str = "position") -> KeyedSequence:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str = "position", parts: str = "1") -> KeyedSequence:
         """Arrange rows by non-null ``keys`` and the column ``order``.
 
         ``order`` is an array of non-null BIGINTs that differs between the rows of
         a key. The rows are written out first, so pass only the columns needed.
+        ``parts`` says how many rows :meth:`subdivided` will get for each of these.
         """
-        written = Observation()
-        rows = stage(rows.observe(written, F.expr("count(*) AS rows")))
+        spark, written = rows.sparkSession, Observation()
         key_hash = f"xxhash64({', '.join(keys)})"
-        cuts = _find_cuts(rows, written.get["rows"], key_hash, order)
-        if not cuts:
-            return cls(rows, tuple(keys), order)
-        return cls(rows.selectExpr("*", f"{_segment(cuts, key_hash, order)} AS segment"), tuple(keys), order, True)
+        measured = f"xxhash64({key_hash}, {order}) % {_MEASURE_EVERY} = 0"
+        row_bytes = _row_bytes(rows.schema, [*keys, order], parts)
+        size = f"{_MEASURE_EVERY} * coalesce(sum(IF({measured}, {row_bytes}, 0)), 0) AS bytes"
+        rows = stage(rows.observe(written, F.expr("count(*) AS rows"), F.expr(size)))
+        tasks = ceil(written.get["bytes"] / int(spark.conf.get(SORT_BYTES_SETTING, str(_DEFAULT_SORT_BYTES))))
+        cuts = _find_cuts(rows, written.get["rows"], tasks, key_hash, order)
+        if cuts:
+            rows = rows.selectExpr("*", f"{_segment(cuts, key_hash, order)} AS segment")
+        arranged = cls(rows, tuple(keys), order, bool(cuts))
+        if tasks <= 1:
+            return arranged
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
+        return replace(arranged, rows=rows.repartition(tasks, *map(F.expr, arranged.partition)))
 
     @property
     def partition(self) -> list[str]:
@@ -131,7 +157,7 @@ class KeyedSequence:
 
     def subdivided(self, rows: DataFrame, key: str) -> KeyedSequence:
         """Go on with rows derived from these, which keep ``partition`` and ``order`` and add a key."""
-        return replace(self, rows=rows, keys=(*self.keys, key))
+        return replace(self, rows=rows, subkeys=(*self.subkeys, key))
 
     def where(self, condition: str) -> KeyedSequence:
         """Leave rows out of later scans."""
@@ -139,47 +165,77 @@ class KeyedSequence:
 
     def scan(self, **aggregates: Running) -> KeyedSequence:
         """Add one column per keyword, holding that running aggregate."""
+        group = ", ".join([*self.partition, *self.subkeys])
         inside = self.rows.selectExpr(
             "*",
-            *(
-                f"{running.over(running.value, ', '.join(self.partition), self.order)} AS {name}"
-                for name, running in aggregates.items()
-            ),
+            *(f"{running.over(running.value, group, self.order)} AS {name}" for name, running in aggregates.items()),
         )
         if not self.segmented:
             return replace(self, rows=inside)
-        whole = inside.join(stage(self._other_segments(aggregates)), self.partition, "left").selectExpr(
+        others, outside = self._other_segments(aggregates), {name: f"outside_{name}" for name in aggregates}
+        if self.subkeys:
+            # A join on the subkeys too would shuffle all rows again, so each segment gets a map by subkey.
+            subkey = f"struct({', '.join(self.subkeys)})"
+            maps = {name: f"map_from_entries(collect_list(struct({subkey}, {name})))" for name in outside.values()}
+            others = summarize(others, self.partition, **maps)
+            outside = {name: f"try_element_at({column}, {subkey})" for name, column in outside.items()}
+        whole = inside.join(stage(others), self.partition, "left").selectExpr(
             *self.rows.columns,
-            *(f"{running.combine(name, f'outside_{name}')} AS {name}" for name, running in aggregates.items()),
+            *(f"{running.combine(name, outside[name])} AS {name}" for name, running in aggregates.items()),
         )
         return replace(self, rows=whole)
 
     def _other_segments(self, aggregates: dict[str, Running]) -> DataFrame:
-        """One row per segment of a hot key: each aggregate over the key's other segments."""
+        """One row per segment and subkey of a hot key: each aggregate over the key's other segments."""
+        keys = [*self.keys, *self.subkeys]
         digests = summarize(
             self.rows.where(f"segment <> {_UNCUT}"),
-            [*self.keys, "segment"],
+            [*keys, "segment"],
             **{name: running.digest(self.order) for name, running in aggregates.items()},
         )
         return digests.selectExpr(
-            *self.keys,
+            *keys,
             "segment",
             *(
-                f"{running.over(name, ', '.join(self.keys), 'segment')} AS outside_{name}"
+                f"{running.over(name, ', '.join(keys), 'segment')} AS outside_{name}"
                 for name, running in aggregates.items()
             ),
         )
 
 
-def _find_cuts(rows: DataFrame, count: int, key_hash: str, order: str) -> list[list[int]]:
+def _row_bytes(schema: T.StructType, repeated: Sequence[str], parts: str) -> str:
+    """About the bytes that a row takes in a sort, when split into ``parts`` that each hold the ``repeated`` columns."""
+    each, once = [f"{_ROW_OVERHEAD + 8 * len(schema)}L"], ["0L"]
+    for field in schema:
+        (each if field.name in repeated else once).extend(_extra_bytes(quoted(field.name), field.dataType))
+    return f"greatest({parts}, 1) * ({' + '.join(each)}) + {' + '.join(once)}"
+
+
+def _extra_bytes(value: str, data_type: T.DataType) -> list[str]:
+    """Terms that add up to about the bytes that a value takes beyond its slot in the row."""
+    match data_type:
+        case T.StructType():
+            fields = (_extra_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+            return [f"{8 + 8 * len(data_type)}L", *(term for terms in fields for term in terms)]
+        case T.ArrayType(elementType=T.NumericType()):
+            return [f"coalesce(16 + 8L * array_size({value}), 0)"]
+        case T.StringType() | T.BinaryType() | T.VariantType() | T.ArrayType() | T.MapType():
+            return [f"coalesce(octet_length(CAST({value} AS STRING)), 0)"]
+    return []
+
+
+def _find_cuts(rows: DataFrame, count: int, tasks: int, key_hash: str, order: str) -> list[list[int]]:
     """Sorted ``[key hash, *order]`` points that cut hot keys; about ``_MAX_SEGMENTS`` at most."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * _SEGMENTS_PER_PARTITION, _MAX_SEGMENTS) * _SAMPLES_PER_SEGMENT
+    needed = min(tasks * _SEGMENTS_PER_TASK, _MAX_SEGMENTS)
+    sample_size = max(min(partitions * _SEGMENTS_PER_PARTITION, _MAX_SEGMENTS), needed) * _SAMPLES_PER_SEGMENT
+    # Where a few large rows fill a task, a segment must hold fewer still.
+    step = min(_SAMPLES_PER_SEGMENT, ceil(count / needed)) if tasks > 1 else _SAMPLES_PER_SEGMENT
     points = rows.selectExpr(f"{key_hash} AS key_hash", f"{order} AS point")
     ranked = points.sample(sample_size / max(count, sample_size), seed=0).selectExpr(
         "*", "row_number() OVER (PARTITION BY key_hash ORDER BY point) AS place"
     )
-    cuts = ranked.where(f"place % {_SAMPLES_PER_SEGMENT} = 0").collect()
+    cuts = ranked.where(f"place % {step} = 0").collect()
     return sorted([cut.key_hash, *cut.point] for cut in cuts)
 
 

@@ -1,12 +1,19 @@
 """Ordered scans over a hot key, and pointer chasing."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from changeloom.functions.blocks import blocks_above, blocks_holding
 from changeloom.operators import sequence
+from changeloom.operators.history import field_changes
 from changeloom.operators.lineage import follow_links
 from changeloom.operators.sequence import KeyedSequence
 from changeloom.sources.frames import local_frame
+from tests.builders import add_rows, record
+from tests.items import ITEM
 
 ROWS = 30_000
 
@@ -55,6 +62,39 @@ def test_scans_equal_plain_windows(skewed):
     assert sorted(scanned.rows.select("id", *"abcdefg").collect()) == sorted(plain.collect())
 
 
+@pytest.mark.parametrize("carried", ["text", "struct(text)", "CAST(text AS VARIANT)"])
+def test_a_task_sorts_a_bounded_number_of_bytes_however_well_they_compress(spark, set_conf, carried):
+    set_conf("spark.changeloom.sortBytes", "500000")
+    texts = spark.range(2000).selectExpr("id", "repeat('x', 5000) AS text")
+    rows = texts.selectExpr("id AS key", "array(id) AS position", f"{carried} AS carried")
+    scanned = KeyedSequence.of(rows, ["key"]).scan(older=sequence.count_before("true")).rows.where("older = 0")
+    per_task = Counter(scanned.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 2000 and max(per_task.values()) * 5000 < 2 * 500_000
+
+
+@pytest.mark.parametrize("hot_records", [0, 400])
+def test_field_changes_of_wide_records_are_exact_and_spread_over_many_tasks(spark, set_conf, data, hot_records):
+    set_conf("spark.changeloom.sortBytes", "150000")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = [0 if number < hot_records else 1 + number // 2 for number in range(800)]
+    # The field "rare" skips whole segments of the hot key.
+    sent = [{f"f{field}": number or None for field in range(30)} for number in range(800)]
+    for number in range(0, 800, 90):
+        sent[number]["rare"] = number // 180
+    add_rows(data, "log", [record(number, "u", {"id": keys[number]}, sent[number]) for number in range(800)])
+    values = sorted(
+        (keys[number], name, number, value if value is None else str(value))
+        for number in range(800)
+        for name, value in sent[number].items()
+    )
+    expected = [(*new, old[3]) for old, new in pairwise(values) if old[:2] == new[:2] and old[3] != new[3]]
+
+    feed = field_changes(spark.read.parquet(str(data / "log.parquet")), ITEM)
+    rows = feed.select("id", "column_name", "landing_key", "new_text", "old_text", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in rows) == expected
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 6
+
+
 def test_links_are_followed_through_long_chains_and_stop_at_cycles(spark):
     chain = {node: node + 1 for node in range(70)}
     endless = {100: 101, 101: 102, 102: 100, 103: 100, 104: 104}
